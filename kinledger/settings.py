@@ -1,5 +1,6 @@
 """Session settings, and the size limits that decide between the small-table and the large-table plan."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, fields
 
 from pyspark import SparkConf
@@ -35,9 +36,9 @@ class Limits:
         return cls(**{name: int(value) for name, value in given.items() if value is not None})
 
 
-def build_session(**settings: str) -> SparkSession:
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults, overridden by the launcher's settings and then by `settings`."""
-    conf = SparkConf().setAll(list(settings.items())).setIfMissing("spark.app.name", "kinledger")
+    conf = SparkConf().setAll(list((settings or {}).items())).setIfMissing("spark.app.name", "kinledger")
     for name, value in SESSION_DEFAULTS.items():
         conf.setIfMissing(name, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()
