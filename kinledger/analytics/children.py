@@ -41,7 +41,7 @@ def approx_children_served(spark: SparkSession, source_dir: str, **options) -> D
     One HyperLogLog sketch is built per region and year, and the totals merge those, so nobody counts twice.
     """
     sketches = (
-        live_referrals(Run(spark, source_dir, **options))
+        live_referrals(Run(spark, source_dir, **options), "children")
         .selectExpr("region_code", "year(created_at) AS year", "explode(children.person_id) AS person_id")
         .dropna()
         .groupBy("region_code", "year")

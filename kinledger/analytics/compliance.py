@@ -9,7 +9,7 @@ from kinledger.operators.latest import latest_row
 from kinledger.operators.windows import group_sum, running_sum, with_windows
 from kinledger.plans.run import Run
 from kinledger.records.referrals import live_referrals
-from kinledger.records.reports import ATTENDED, MISSED, current_reports, live_reports
+from kinledger.records.reports import ATTENDED, MISSED, current_reports, live_reports, with_times
 from kinledger.reporting.timeline import with_resolution
 
 # The fewest missed visits in a row that make a streak.
@@ -95,7 +95,8 @@ def missed_visit_streaks(spark: SparkSession, source_dir: str, **options) -> Dat
 def supervisor_double_bookings(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Attended visits whose assigned user was at others at the same time, with how many. Touching is no overlap."""
     run = Run(spark, source_dir, **options)
-    visits = current_reports(run).where(f"{ATTENDED} AND visit_date IS NOT NULL AND start_second < end_second")
+    attended = current_reports(run, with_times).where(ATTENDED)
+    visits = attended.where("visit_date IS NOT NULL AND start_second < end_second")
     assigned = run.sources["user_assignments"].dropna().distinct().withColumnRenamed("report_version_id", "version_id")
     bookings = assigned.join(visits, "version_id").select("user_id", "report_id", "visit_date", "start_second", "end_second")
     heavy = run.heavy_keys("user_assignments", "user_id")

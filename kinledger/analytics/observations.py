@@ -3,18 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinledger.functions.json_text import json_value, json_variant
 from kinledger.operators.asof import as_of_join
 from kinledger.plans.run import Run
-from kinledger.records.referrals import live_referrals
-from kinledger.records.reports import (
-    ANSWER_CODES,
-    QUESTION_TYPE,
-    answer_code,
-    highest_version,
-    marked_current,
-    with_answers,
-)
+from kinledger.records.referrals import join_referrals, live_referrals
+from kinledger.records.reports import ANSWER_CODES, answer_code, question_replies, read_current, with_answers
 
 # An incident must be dated within this many days after the visit that noted it.
 INCIDENT_DUE_DAYS = 2
@@ -25,13 +17,13 @@ def observation_answer_rates(spark: SparkSession, source_dir: str, **options) ->
 
     Answers come in few distinct wordings, so they are counted as text and only the distinct texts are decoded.
     """
-    reports = highest_version(marked_current(Run(spark, source_dir, **options))).where("visit_date IS NOT NULL")
-    questions = F.explode(json_variant("observations", "map<string,variant>")).alias("question", "reply")
+    run = Run(spark, source_dir, **options)
+    reports = read_current(run, lambda versions: versions.withColumn("visit_year", F.year("visit_date")))
     replies = (
-        reports.select(F.year("visit_date").alias("visit_year"), questions)
-        .groupBy("question", "visit_year", F.to_json("reply").alias("reply"))
+        reports.where("visit_year IS NOT NULL")
+        .select("visit_year", F.explode(question_replies("map<string,string>")).alias("question", "reply"))
+        .groupBy("question", "visit_year", "reply")
         .count()
-        .withColumn("reply", json_value("reply", QUESTION_TYPE))
         .withColumn("answer", answer_code("reply"))
     )
     tallies = replies.groupBy("question", "visit_year").agg(
@@ -45,8 +37,9 @@ def unreported_incidents(spark: SparkSession, source_dir: str, **options) -> Dat
     """Live visits that noted an unusual incident for which no incident report followed in time."""
     run = Run(spark, source_dir, **options)
     heavy = run.heavy_keys("visit_reports")
-    reports = highest_version(with_answers(marked_current(run), ["unusual_incidents"]))
-    noted = run.join(
+    reports = read_current(run, lambda versions: with_answers(versions, ["unusual_incidents"]))
+    noted = join_referrals(
+        run,
         "visit_reports",
         reports.where(f"unusual_incidents = {ANSWER_CODES['yes']} AND visit_date IS NOT NULL"),
         live_referrals(run).select("referral_id", "org_id"),

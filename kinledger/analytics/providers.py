@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kinledger.functions.temporal import hours_between
 from kinledger.plans.run import Run
 from kinledger.records.referrals import REGION_OR_UNKNOWN
-from kinledger.records.reports import APPROVED, ATTENDED, MISSED, VISIT_SECONDS, live_reports
+from kinledger.records.reports import APPROVED, ATTENDED, MISSED, VISIT_SECONDS, live_reports, with_times, with_travel
 from kinledger.reporting.attribution import attributed_reports
 
 # A report is late if it is created more than this many days after the visit.
@@ -42,7 +42,7 @@ def service_hours_rollup(spark: SparkSession, source_dir: str, **options) -> Dat
     Visits are totalled per referral and month first, so the rollup's fourfold expansion applies to those totals only.
     """
     per_referral = (
-        live_reports(Run(spark, source_dir, **options), "org_id", F.expr(REGION_OR_UNKNOWN))
+        live_reports(Run(spark, source_dir, **options), ["org_id", REGION_OR_UNKNOWN], with_times, with_travel)
         .where(f"{APPROVED} AND {ATTENDED} AND visit_date IS NOT NULL")
         .groupBy("region_code", "org_id", "referral_id", F.trunc("visit_date", "month").alias("visit_month"))
         .agg(F.expr("count(*) AS visits"), F.expr(f"sum({VISIT_SECONDS}) AS seconds"), F.sum("travel_miles").alias("miles"))
@@ -61,7 +61,7 @@ def approx_approval_delay(spark: SparkSession, source_dir: str, **options) -> Da
     """Estimated median, 90th and 99th percentile of hours from submitting a live report to its approval, by provider."""
     delay = hours_between(F.col("submitted_at"), F.col("approved_at"))
     return (
-        live_reports(Run(spark, source_dir, **options), "org_id")
+        live_reports(Run(spark, source_dir, **options), ["org_id"])
         .where(f"{APPROVED} AND submitted_at <= approved_at")
         .groupBy("org_id")
         .agg(

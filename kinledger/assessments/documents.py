@@ -24,4 +24,4 @@ def kept_cases(run: Run) -> DataFrame:
 
 def kept_forms(run: Run) -> DataFrame:
     """The assessment forms of kept cases."""
-    return run.join("assessment_forms", run.sources["assessment_forms"], kept_cases(run), "left_semi", on="case_id")
+    return run.join("assessment_forms", run.sources["assessment_forms"], kept_cases(run), on="case_id")

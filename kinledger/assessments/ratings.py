@@ -15,79 +15,64 @@ DOMAINS = PERSON_DOMAINS + FAMILY_DOMAINS
 NOT_RATED = -1
 
 
-def flat_ratings(forms: DataFrame, domains: Sequence[str]) -> DataFrame:
-    """One row per rated item of the given domains, which are all person domains or all family domains.
+def _rated_items(forms: DataFrame, domains: Sequence[str]) -> DataFrame:
+    """The forms' columns once per non-null `item` of some domains, with `domain`, `assessment_sequence`, `person_id`.
 
-    Only these domains are read from the nested column. Null and empty assessments still count in the sequence.
+    The domains are all of one kind, and only they are read from the nested column. Null and empty assessments still
+    count in the sequence.
     """
-    per_domain = ", ".join(f"'{domain}', assessments.{domain}" for domain in domains)
-    rows = forms.selectExpr("case_id", "form_id", f"stack({len(domains)}, {per_domain}) AS (domain, lists)")
+    per_domain = ", ".join(f"'{domain}', {domain}" for domain in domains)
+    rows = forms.select("*", *(f"assessments.{domain}" for domain in domains))
+    rows = rows.selectExpr("*", f"stack({len(domains)}, {per_domain}) AS (domain, lists)").drop(*domains)
     rows = rows.selectExpr("*", "posexplode(lists) AS (place, entries)")
-    person = []
     if set(domains) <= set(PERSON_DOMAINS):
-        rows = rows.selectExpr("* EXCEPT (entries)", "inline(entries) AS (person_id, entries)")
-        person = ["person_id"]
-    items = rows.selectExpr("*", "explode(entries) AS item").where("item IS NOT NULL")
-    return items.select(
+        rows = rows.selectExpr("*", "inline(entries) AS (person_id, ratings)")
+    else:
+        rows = rows.selectExpr("*", "string(NULL) AS person_id", "entries AS ratings")
+    items = rows.selectExpr("* EXCEPT (lists, entries)", "place + 1 AS assessment_sequence", "explode(ratings) AS item")
+    return items.where("item IS NOT NULL")
+
+
+def flat_ratings(forms: DataFrame, domains: Sequence[str]) -> DataFrame:
+    """One row per rated item of the given domains, which are all person domains or all family domains."""
+    return _rated_items(forms, domains).select(
         "case_id",
         "form_id",
         "domain",
-        F.expr("place + 1 AS assessment_sequence"),
-        *person,
+        "assessment_sequence",
+        *(["person_id"] if set(domains) <= set(PERSON_DOMAINS) else []),
         "item.item_id",
         F.expr(f"nullif(item.rating, {NOT_RATED}) AS rating"),
         single_spaced("item.comment").alias("comment"),
     )
 
 
-def _marks(domain: str) -> str:
-    """SQL for a form's valid ratings of a domain, sorted by series, then assessment, then rating."""
-
-    def marks_of(ratings: str, person_id: str) -> str:
-        valid = f"filter({ratings}, r -> r.item_id IS NOT NULL AND r.rating BETWEEN 0 AND 3)"
-        mark = f"struct(struct({person_id} AS person_id, r.item_id AS item_id) AS series, i AS place, r.rating AS rating)"
-        return f"coalesce(transform({valid}, r -> {mark}), array())"
-
-    if domain in PERSON_DOMAINS:
-        in_assessment = f"coalesce(flatten(transform(entries, p -> {marks_of('p.ratings', 'p.person_id')})), array())"
-    else:
-        in_assessment = marks_of("entries", "string(NULL)")
-    return f"sort_array(flatten(transform(assessments.{domain}, (entries, i) -> {in_assessment})))"
-
-
 def rating_changes(forms: DataFrame) -> DataFrame:
     """Per service, domain and item: how ratings moved between the first and last assessment that rated them.
 
-    A series is one person's (or the family's) ratings of one item on one form; of two ratings in one assessment the
-    higher counts. A series never leaves its form's row, so its ends are found there and only the totals are shuffled.
+    A series is one person's (or the family's) ratings of one item on one form. Of two ratings in one assessment the
+    higher counts; as ratings are below 4, one number can order by assessment first and rating second.
     """
-    per_domain = ", ".join(f"'{domain}', {_marks(domain)}" for domain in DOMAINS)
+    forms = forms.selectExpr("*", "coalesce(face_sheet.service_type, 'unknown') AS service_type")
     series = (
-        forms.selectExpr(
-            "coalesce(face_sheet.service_type, 'unknown') AS service_type",
-            f"stack({len(DOMAINS)}, {per_domain}) AS (domain, marks)",
-        )
-        .withColumn(
-            "marks",
-            F.expr("filter(marks, (m, i) -> NOT (m.place <=> get(marks, i + 1).place AND m.series <=> get(marks, i + 1).series))"),
-        )
-        .selectExpr(
-            "service_type",
-            "domain",
-            """inline(arrays_zip(
-                filter(marks, (m, i) -> NOT m.series <=> get(marks, i - 1).series),
-                filter(marks, (m, i) -> NOT m.series <=> get(marks, i + 1).series))) AS (opening, closing)""",
+        _rated_items(forms, PERSON_DOMAINS)
+        .unionByName(_rated_items(forms, FAMILY_DOMAINS))
+        .where("item.item_id IS NOT NULL AND item.rating BETWEEN 0 AND 3")
+        .groupBy("form_id", "service_type", "domain", "person_id", "item.item_id")
+        .agg(
+            F.expr("min_by(item.rating, 4 * assessment_sequence - item.rating) AS opening"),
+            F.expr("max_by(item.rating, 4 * assessment_sequence + item.rating) AS closing"),
+            F.expr("min(assessment_sequence) < max(assessment_sequence) AS was_reassessed"),
         )
-        .where("opening.place < closing.place")
-        .selectExpr("*", "opening.series.item_id", "closing.rating - opening.rating AS change")
+        .where("was_reassessed")
     )
     return series.groupBy("service_type", "domain", "item_id").agg(
         F.expr("count(*) AS series_count"),
-        F.expr("count_if(change < 0) AS improved"),
-        F.expr("count_if(change = 0) AS unchanged"),
-        F.expr("count_if(change > 0) AS worsened"),
-        F.expr("avg(opening.rating) AS mean_first"),
-        F.expr("avg(change) AS mean_change"),
+        F.expr("count_if(closing < opening) AS improved"),
+        F.expr("count_if(closing = opening) AS unchanged"),
+        F.expr("count_if(closing > opening) AS worsened"),
+        F.expr("avg(opening) AS mean_first"),
+        F.expr("avg(closing - opening) AS mean_change"),
     )
 
 

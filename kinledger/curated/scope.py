@@ -28,7 +28,8 @@ def contracted_with_lists(run: Run) -> DataFrame:
 
 def contracted_lookup(run: Run, *columns: str) -> DataFrame:
     """The contracted organizations' `org_id` and further SQL expressions, ready to be joined."""
-    return run.lookup(contracted_organizations(run).selectExpr("org_id", *columns), "organizations")
+    contracted = run.once(contracted_lookup, lambda: contracted_organizations(run))
+    return run.lookup(contracted.selectExpr("org_id", *columns), "organizations")
 
 
 def held_by_contracted(run: Run, rows: DataFrame) -> DataFrame:

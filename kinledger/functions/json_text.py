@@ -13,18 +13,18 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _envelope(text: Column | str) -> Column:
-    return F.concat(F.lit('[{"body":'), text, F.lit("}]"))
+    return F.concat(F.lit('[[{"body":'), text, F.lit("}]]"))
 
 
 def json_variant(text: Column | str, data_type: str = "variant") -> Column:
     """The document as `data_type`, with null for every part of another shape; null if the text is no valid JSON."""
-    return F.try_variant_get(F.try_parse_json(_envelope(text)), "$[0].body", data_type)
+    return F.try_variant_get(F.try_parse_json(_envelope(text)), "$[0][0].body", data_type)
 
 
 def json_value(text: Column | str, data_type: str) -> Column:
     """Like `json_variant`, but well-shaped documents take the typed reader, which is nearly twice as fast."""
-    typed = F.from_json(_envelope(text), f"array<struct<body:{data_type}>>", _STRICT)
-    return F.coalesce(F.get(typed, 0)["body"], json_variant(text, data_type))
+    typed = F.from_json(_envelope(text), f"array<array<struct<body:{data_type}>>>", _STRICT)
+    return F.coalesce(F.get(F.get(typed, 0), 0)["body"], json_variant(text, data_type))
 
 
 def json_elements(text: Column | str, fields: Mapping[str, str]) -> Column:

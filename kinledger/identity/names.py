@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinledger.plans.run import Run
-from kinledger.records.referrals import listed_people
-from kinledger.records.reports import live_reports
+from kinledger.records.referrals import live_families
+from kinledger.records.reports import reports_of, with_attendees
 
 # The most single-character edits that still count as a misspelling.
 MOST_EDITS = 2
@@ -27,8 +27,9 @@ def attendee_name_repair(spark: SparkSession, source_dir: str, **options) -> Dat
         AND p.person_id IS NOT NULL AND p.first_name IS NOT NULL AND p.last_name IS NOT NULL)"""
     nearest = f"""array_min(transform({candidates}, (p, i) -> named_struct(
         'edit_distance', levenshtein({folded("p")}, {folded("attendee")}), 'listed', i, 'person_id', p.person_id)))"""
+    run = Run(spark, source_dir, **options)
     return (
-        live_reports(Run(spark, source_dir, **options), listed_people().alias("people"))
+        reports_of(run, live_families(run).select("referral_id", "people"), with_attendees)
         .select("report_id", "people", F.posexplode("attendees").alias("place", "attendee"))
         .where(f"attendee.first_name IS NOT NULL AND attendee.last_name IS NOT NULL AND NOT {recognized}")
         .selectExpr("report_id", "place + 1 AS attendee_position", f"inline(array({nearest}))")

@@ -16,7 +16,8 @@ def networks(run: Run) -> DataFrame:
     would, with one edge per listing, and it gives each person one referral at which to be counted.
     """
     people = "array_distinct(filter(concat(children.person_id, parents.person_id), id -> id <> ''))"
-    listings = live_referrals(run).selectExpr("referral_id", f"explode_outer({people}) AS person_id")
+    referrals = live_referrals(run, "children", "parents")
+    listings = referrals.selectExpr("referral_id", f"explode_outer({people}) AS person_id")
     listings, heavy = run.keyed(listings, "person_id", "service_referrals")
     linked = with_windows(listings, heavy, ["referral_id"], first_referral=group_min("nvl2(person_id, referral_id, NULL)"))
     links = run.stage(linked.groupBy("referral_id", "first_referral").agg(F.count("person_id").alias("people")))

@@ -11,23 +11,25 @@ In order of trust, a mention is identified by
     unidentified  nothing: it has neither id nor name, and is an identity of its own.
 
 Similar names are found through the strings that remain when one letter is dropped. Each such string elects one best
-spelling by aggregation, so the work is linear in the distinct spellings and no pairs are formed.
+spelling, so the work is linear in the distinct spellings and no pairs are formed.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinledger.functions.parsing import digits_as_number
 from kinledger.functions.text import squished
 from kinledger.operators.skew import HeavyKeys, salted_join
 from kinledger.operators.summaries import labelled_union
+from kinledger.operators.windows import group_max, group_min, with_windows
 from kinledger.plans.run import Run
 from kinledger.records.referrals import current_referrals, listed_people
-from kinledger.records.reports import current_reports
+from kinledger.records.reports import current_reports, with_attendees
 
 _TABLES = ("service_referrals", "visit_reports", "incident_reports", "incident_parties")
 # The relationships that the first two codes of the list 'party_type' stand for.
 _PARTY_RELATIONSHIP = "CASE party_type WHEN 1 THEN 'Child' WHEN 2 THEN 'Parent' END"
+_AS_TYPED = ["context", "typed_name", "typed_role"]
 _PERSON = ("person_id", "first_name", "last_name", "relationship")
 
 
@@ -41,8 +43,8 @@ def mentions(run: Run) -> DataFrame:
     incidents = run.sources["incident_reports"].selectExpr("incident_id", "referral_id", "deleted_at AS withdrawn_at")
     parties = run.join("incident_parties", run.sources["incident_parties"], incidents, "left", on="incident_id")
     by_source = {
-        "referral": elements(current_referrals(run), "referral_id", listed_people()),
-        "visit": elements(current_reports(run), "report_id", "attendees").selectExpr("*", "string(NULL) AS person_id"),
+        "referral": elements(current_referrals(run, "children", "parents"), "referral_id", listed_people()),
+        "visit": elements(current_reports(run, with_attendees), "report_id", "attendees").selectExpr("*", "string(NULL) AS person_id"),
         "incident": parties.where("deleted_at IS NULL AND withdrawn_at IS NULL").selectExpr(
             "*",
             "party_id AS record_id",
@@ -55,81 +57,98 @@ def mentions(run: Run) -> DataFrame:
     return labelled_union(alike, "source").withColumn("person_id", F.expr("nullif(trim(person_id), '')"))
 
 
-def _preferred_spellings(spellings: DataFrame) -> DataFrame:
-    """Per `household` and `name`, the spelling it is `meant` to be.
+def _corrections(run: Run, spellings: DataFrame) -> DataFrame:
+    """For each `household` and `name` that is taken for a typo, the spelling that was `meant`.
 
     A name that a referral lists stands for itself, so siblings with similar names stay apart. Any other name follows
     its most trusted neighbour, and from there one step further, which reunites two typos that build on each other.
     """
-    shortened = "transform(sequence(0, length(name)), i -> xxhash64(IF(i = 0, name, overlay(name, '', i, 1))))"
-    variants = spellings.selectExpr(
-        "household", "name", "is_listed", "struct(is_listed, uses, name) AS trust", f"explode({shortened}) AS variant"
-    )
-    elected = variants.groupBy("household", "variant").agg(F.max("trust").alias("best"))
-    neighbours = (
-        variants.join(elected, ["household", "variant"])
+    shortened = "xxhash64(IF(dropped = 0, name, overlay(name, '', dropped, 1)))"
+    variants = spellings.selectExpr("*", "explode(sequence(0, length(name))) AS dropped")
+    # At most one name per letter and position shortens to the same string, which bounds this window.
+    most_trusted = F.max(F.struct("is_listed", "uses", "name")).over(Window.partitionBy("variant", "household"))
+    moves = run.stage(
+        variants.withColumn("variant", F.expr(shortened))
+        .withColumn("best", most_trusted)
+        .where("NOT is_listed AND best.name <> name")
         .groupBy("household", "name")
-        .agg(F.expr("IF(bool_or(is_listed), name, max(best).name) AS neighbour"))
+        .agg(F.expr("max(best).name AS neighbour"))
     )
-    onward = neighbours.selectExpr("household", "name AS neighbour", "neighbour AS meant")
-    return neighbours.join(onward, ["household", "neighbour"]).drop("neighbour")
+    onward = moves.selectExpr("household", "name AS neighbour", "neighbour AS further")
+    followed = moves.join(onward, ["household", "neighbour"], "left")
+    return followed.selectExpr("household", "name", "coalesce(further, neighbour) AS meant")
 
 
-def _identified_names(run: Run, names: DataFrame) -> DataFrame:
+def _identified(run: Run, uses: DataFrame) -> DataFrame:
     """Add to each distinct use of a name the spelling that is `meant` and the id listed under it, if any.
 
     A listing on the same referral and in the same role is preferred to one elsewhere in the household. If several ids
-    share the name, as twins' placeholders do, the lowest is taken and `is_ambiguous` is set.
+    share the name, as twins' placeholders do, the lowest is taken and `is_shared` is set.
     """
-    spellings = names.groupBy("household", "name").agg(F.bool_or("is_listed").alias("is_listed"), F.sum("uses").alias("uses"))
-    corrected = run.stage(names.join(_preferred_spellings(spellings), ["household", "name"]))
-    listed = corrected.where("lowest_id IS NOT NULL")
-    for scope, keys in {"nearby": ["context", "meant", "role"], "related": ["household", "meant"]}.items():
-        ids = F.expr(f"struct(min(lowest_id) AS id, min(lowest_id) < max(highest_id) AS is_shared) AS {scope}")
-        corrected = corrected.join(listed.groupBy(*keys).agg(ids), keys, "left")
-    return corrected.selectExpr("context", "name", "role", "household", "meant", "coalesce(nearby, related) AS listed")
+    heavy = run.heavy_keys_in(uses, "household", *_TABLES)
+    # Unless a household is heavy, one shuffle brings its spellings together before they multiply into variants.
+    spellings = (
+        (uses if heavy else uses.repartition("household"))
+        .groupBy("household", "name")
+        .agg(F.expr("bool_or(is_listed) AS is_listed"), F.expr("sum(uses) AS uses"))
+    )
+    rows = salted_join(uses, _corrections(run, spellings), heavy, "context", "left", also_on=["name"])
+    rows = rows.withColumn("meant", F.coalesce("meant", "name"))
+    for scope, within in {"related": ["meant"], "nearby": ["meant", "context", "role"]}.items():
+        rows = with_windows(rows, heavy, ["context"], within, low=group_min("lowest_id"), high=group_max("highest_id"))
+        rows = rows.selectExpr("* EXCEPT (low, high)", f"nvl2(low, struct(low, high), NULL) AS {scope}")
+    listed = "coalesce(nearby, related)"
+    return rows.selectExpr("*", f"{listed}.low AS listed_id", f"{listed}.low < {listed}.high AS is_shared")
+
+
+def _distinct_uses(run: Run, described: DataFrame, heavy: HeavyKeys) -> DataFrame:
+    """Each name and role as typed on one referral: cleaned, counted, with its household and the ids it comes with."""
+    listings = (
+        described.where("source = 'referral'")
+        .groupBy(*_AS_TYPED)
+        .agg(F.expr("min(person_id) AS lowest_id"), F.expr("max(person_id) AS highest_id"), F.count("*").alias("listings"))
+    )
+    uses = (
+        described.groupBy(*_AS_TYPED)
+        .agg(F.count("*").alias("uses"))
+        .join(listings, _AS_TYPED, "left")
+        .withColumns({"name": F.lower(squished("typed_name")), "role": F.lower(squished("typed_role"))})
+    )
+    case_id = digits_as_number("case_number").alias("case_id")
+    cases = current_referrals(run).select(F.col("referral_id").alias("context"), case_id)
+    return salted_join(uses, cases, heavy, "typed_name", "left").selectExpr(
+        "* EXCEPT (case_id, listings)",
+        "listings IS NOT NULL AS is_listed",
+        "IF(case_id > 0, xxhash64('case', case_id), context) AS household",
+    )
 
 
 def identities(run: Run) -> DataFrame:
     """Every mention with its `identity_id`, the `person_id` behind it if one is known, and the `match_rule` used."""
-    described = run.stage(
-        mentions(run).withColumns(
-            {
-                # A mention without a referral can only be compared with others on its own record.
-                "context": F.expr("coalesce('referral:' || referral_id, source || ':' || record_id)"),
-                "name": F.lower(squished(F.concat_ws(" ", "first_name", "last_name"))),
-                "role": F.expr("lower(trim(coalesce(relationship, '')))"),
-            }
-        )
+    described = run.stage(mentions(run)).selectExpr(
+        "*",
+        # A mention without a referral can only be compared with others on its own record.
+        "coalesce(referral_id, xxhash64(source, record_id)) AS context",
+        "concat_ws(' ', first_name, last_name) AS typed_name",
+        "coalesce(relationship, '') AS typed_role",
     )
-    cases = current_referrals(run).select(
-        F.expr("'referral:' || referral_id AS context"), digits_as_number("case_number").alias("case_id")
-    )
-    heavy = HeavyKeys("context") if run.is_small(*_TABLES) else run.count_keys(described, "context")
-    uses = (
-        described.where("name <> ''")
-        .groupBy("context", "name", "role")
-        .agg(
-            F.expr("count(*) AS uses"),
-            F.expr("bool_or(source = 'referral') AS is_listed"),
-            F.expr("min(person_id) AS lowest_id"),
-            F.expr("max(person_id) AS highest_id"),
-        )
+    heavy = run.heavy_keys_in(described, "context", *_TABLES)
+    uses = run.stage(_distinct_uses(run, described, heavy)).where("name <> ''")
+    verdicts = _identified(run, uses).selectExpr(
+        *_AS_TYPED,
+        "listed_id",
+        "is_shared",
+        "IF(listed_id IS NULL, 'name:' || left(sha2(household || '/' || meant, 256), 32), NULL) AS name_id",
+        "IF(listed_id IS NULL, 'name_only', IF(meant = name, 'same_name', 'similar_name')) AS rule",
     )
-    household = F.expr("coalesce('case:' || nullif(case_id, 0), context)")
-    names = run.stage(salted_join(uses, cases, heavy, "name", "left").withColumn("household", household))
-    resolved = salted_join(described, _identified_names(run, names), heavy, "record_id", "left", also_on=["name", "role"])
+    resolved = salted_join(described, verdicts, heavy, "record_id", "left", also_on=_AS_TYPED[1:])
     return resolved.selectExpr(
         *"source record_id position referral_id first_name last_name relationship".split(),
-        """coalesce('person:' || coalesce(person_id, listed.id),
-                    'name:' || left(sha2(household || '/' || meant, 256), 32),
+        """coalesce('person:' || coalesce(person_id, listed_id), name_id,
                     concat_ws(':', source, record_id, position)) AS identity_id""",
-        "coalesce(person_id, listed.id) AS person_id",
-        """CASE WHEN person_id IS NOT NULL THEN 'person_id'
-                WHEN listed IS NOT NULL THEN IF(meant = name, 'same_name', 'similar_name')
-                WHEN meant IS NOT NULL THEN 'name_only'
-                ELSE 'unidentified' END AS match_rule""",
-        "person_id IS NULL AND listed.is_shared IS TRUE AS is_ambiguous",
+        "coalesce(person_id, listed_id) AS person_id",
+        "IF(person_id IS NULL, coalesce(rule, 'unidentified'), 'person_id') AS match_rule",
+        "person_id IS NULL AND is_shared IS TRUE AS is_ambiguous",
     )
 
 

@@ -41,11 +41,13 @@ def first_needs(forms: DataFrame) -> DataFrame:
 
 def fit_centres(run: Run, needs: DataFrame) -> list[list[float]]:
     """Up to four centres, from least to most total need, so that profile numbers mean the same in every run."""
-    if needs.isEmpty():
-        return []
-    points = needs.select(array_to_vector(F.array(*NEEDS)).alias("features"))
-    starts = {f"seed {seed}": partial(KMeans(k=PROFILES, seed=seed, maxIter=50, tol=1e-3).fit, points) for seed in _SEEDS}
-    best = min(run.in_parallel(starts).values(), key=lambda model: model.summary.trainingCost)
+    distinct = run.stage(needs.groupBy(*NEEDS).agg(F.count("*").alias("forms")))
+    if len(few := distinct.drop("forms").take(PROFILES + 1)) <= PROFILES:
+        return sorted(map(list, few), key=lambda centre: (sum(centre), centre))
+    points = distinct.select(array_to_vector(F.array(*NEEDS)).alias("features"), "forms")
+    learners = [KMeans(k=PROFILES, seed=seed, weightCol="forms", solver="row", maxIter=50, tol=1e-3) for seed in _SEEDS]
+    models = run.in_parallel({learner.uid: partial(learner.fit, points) for learner in learners})
+    best = min(models.values(), key=lambda model: model.summary.trainingCost)
     return sorted((centre.tolist() for centre in best.clusterCenters()), key=sum)
 
 

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from kinledger.sources.store import SnapshotStore
 log = logging.getLogger(__name__)
 
 MODEL_TABLE = "no_show_model"
+RISK_TABLE = "missed_visit_risk"
 QUALITY_TABLE = "no_show_model_quality"
 
 # A history starts from one imagined no-show in six visits, so that a few real visits do not give extreme odds.
@@ -37,8 +39,6 @@ FEATURES = {
     "transport": "double(has_transport)",
 }
 _RECENT_DAYS = 28
-# Risks closer together than this count as tied in the area under the ROC curve.
-_RISK_RESOLUTION = 1e-4
 
 
 @dataclass(frozen=True)
@@ -97,28 +97,23 @@ def fit(days: DataFrame) -> NoShowModel:
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
-    """One row: visits, missed share, mean risk and the area under the ROC curve, from a histogram of the risks."""
-    bins = scored.groupBy(F.floor(F.col("risk") / _RISK_RESOLUTION).alias("bin")).agg(
-        F.expr("sum(missed) AS missed"), F.expr("sum(1 - missed) AS attended"), F.expr("sum(risk) AS risk")
-    )
-    below = F.sum("attended").over(Window.partitionBy(F.isnull("bin")).orderBy("bin")) - F.col("attended") / 2
-    return bins.withColumn("outranked", below).selectExpr(
-        "coalesce(sum(missed + attended), 0) AS visits",
-        "sum(missed) / sum(missed + attended) AS missed_share",
-        "sum(risk) / sum(missed + attended) AS mean_risk",
-        "try_divide(sum(missed * outranked), double(sum(missed)) * sum(attended)) AS area_under_roc",
-    )
+    """One row: visits, missed share, mean risk and the area under the ROC curve, which needs both outcomes."""
+    visits, missed_share, mean_risk = scored.selectExpr("count(*)", "avg(missed)", "avg(risk)").first()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="missed")
+    area = evaluator.evaluate(scored) if visits and 0 < missed_share < 1 else None
+    schema = "visits bigint, missed_share double, mean_risk double, area_under_roc double"
+    return literal_frame(scored.sparkSession, [(visits, missed_share, mean_risk, area)], schema)
 
 
 def missed_visit_risk(spark: SparkSession, source_dir: str, held_out_from: date | None = None, **options) -> DataFrame:
     """Learn from live visits before `held_out_from` and return the no-show risk of each one from that day on.
 
-    By default the last calendar year before the present is held out. The model and its quality there are published.
+    By default the last calendar year before the present is held out. Model, risks and their quality are published.
     """
     run = Run(spark, source_dir, **options)
     held_out = F.col("visit_date") >= F.lit(held_out_from or date(run.as_of.year - 1, 1, 1))
     visits = run.stage(
-        live_reports(run, F.expr(f"({TRANSPORT_PROVIDED}) IS TRUE AS has_transport"))
+        live_reports(run, [f"({TRANSPORT_PROVIDED}) IS TRUE AS has_transport"])
         .where(f"({ATTENDED} OR {MISSED}) AND visit_date IS NOT NULL")
         .selectExpr("report_id", "referral_id", "visit_date", "has_transport", f"int({MISSED}) AS missed")
     )
@@ -127,7 +122,9 @@ def missed_visit_risk(spark: SparkSession, source_dir: str, held_out_from: date
     model.save(run.store, run.run_id)
 
     risks = days.where(held_out).select("referral_id", "visit_date", model.risk().alias("risk"))
-    scored = salted_join(visits.where(held_out), risks, run.heavy_keys("visit_reports"), "report_id", also_on=["visit_date"])
+    heavy = run.heavy_keys("visit_reports")
+    scored = salted_join(visits.where(held_out), risks, heavy, "report_id", also_on=["visit_date"])
+    scored = run.store.publish(RISK_TABLE, scored.select("report_id", "missed", "risk"), run.run_id)
     quality = run.store.publish(QUALITY_TABLE, ranking_quality(scored), run.run_id)
     log.info("no-show model on held-out visits: %s", quality.first())
-    return scored.select("report_id", "missed", "risk")
+    return scored

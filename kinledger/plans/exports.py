@@ -33,8 +33,7 @@ def export_datasets(run: Run, datasets: Sequence[Dataset], export_dir: str | Non
         return dataset.name, records, datetime.now(UTC).replace(tzinfo=None)
 
     delivery.supersede(summary_name)
-    with run.sharing():
-        exported = run.in_parallel({dataset.name: partial(export, dataset) for dataset in datasets})
+    exported = run.in_parallel({dataset.name: partial(export, dataset) for dataset in datasets})
     summary = literal_frame(run.spark, list(exported.values()), SUMMARY_SCHEMA)
     delivery.write(summary_name, summary)
     return summary
@@ -43,7 +42,8 @@ def export_datasets(run: Run, datasets: Sequence[Dataset], export_dir: str | Non
 def reporting_csv_export(spark: SparkSession, source_dir: str, export_dir: str | None = None, **options) -> DataFrame:
     """Export the seventeen reporting datasets with a transfer summary of their row counts."""
     run = resumable_run(spark, source_dir, REPORTING_SOURCES, **options)
-    return export_datasets(run, REPORTING_DATASETS, export_dir, "transfer_summary")
+    with run.sharing():
+        return export_datasets(run, REPORTING_DATASETS, export_dir, "transfer_summary")
 
 
 def billing_export(spark: SparkSession, source_dir: str, export_dir: str | None = None, **options) -> DataFrame:

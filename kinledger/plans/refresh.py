@@ -81,4 +81,5 @@ def refresh_curated(spark: SparkSession, source_dir: str, **options) -> DataFram
 def reporting_refresh(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Refresh the seventeen reporting datasets, resuming after a stop; returns the stored rows of each."""
     run = resumable_run(spark, source_dir, REPORTING_SOURCES, **options)
-    return row_counts(run.publish_all(REPORTING_DATASETS), "dataset")
+    with run.sharing():
+        return row_counts(run.publish_all(REPORTING_DATASETS), "dataset")

@@ -114,7 +114,7 @@ class Run:
         self.run_id = run_id or uuid4().hex
         self.limits = Limits.of(spark)
         self._publishing: set[str] = set()
-        self._sharing = False
+        self.is_sharing = False
         self._results: dict[Hashable, Future] = {}
         self._lock = Lock()
 
@@ -154,14 +154,18 @@ class Run:
         """Rows drawn from `tables`, marked for broadcast if those are small; else Spark chooses how to join them."""
         return F.broadcast(rows) if self.is_small(*tables) else rows
 
+    def spread(self, table: str, rows: DataFrame, key: str) -> DataFrame:
+        """Rows of a source table, hashed over all cores if it is so small that one task would do all their parsing."""
+        return rows.repartition(self.spark.sparkContext.defaultParallelism, key) if self.is_small(table) else rows
+
     def heavy_keys(self, table: str, column: str = "referral_id") -> HeavyKeys:
         """The heavy values of a source column, counted once per run."""
-        if self.is_small(table):
-            return HeavyKeys(column)
-        return self.once((table, column), lambda: self.count_keys(self.sources[table], column))
+        return self.once((table, column), lambda: self.heavy_keys_in(self.sources[table], column, table))
 
-    def count_keys(self, rows: DataFrame, column: str) -> HeavyKeys:
-        """The heavy values of a column of any rows."""
+    def heavy_keys_in(self, rows: DataFrame, column: str, *tables: str) -> HeavyKeys:
+        """The heavy values of a column of any rows. Counting is skipped if they derive from small source `tables`."""
+        if tables and self.is_small(*tables):
+            return HeavyKeys(column)
         return find_heavy_keys(rows, column, self.limits.heavy_key_rows)
 
     def join(
@@ -176,23 +180,21 @@ class Run:
 
     def keyed(self, rows: DataFrame, column: str, *tables: str) -> tuple[DataFrame, HeavyKeys]:
         """Rows derived from `tables`, ready to be read more than once, and the heavy values of a column of theirs."""
-        if self.is_small(*tables):
-            return rows, HeavyKeys(column)
-        staged = self.stage(rows)
-        return staged, self.count_keys(staged, column)
+        rows = rows if self.is_small(*tables) else self.stage(rows)
+        return rows, self.heavy_keys_in(rows, column, *tables)
 
     def share(self, rows: DataFrame) -> DataFrame:
         """Stage rows inside a `sharing` block; elsewhere they have one reader and stay part of its plan."""
-        return self.stage(rows) if self._sharing else rows
+        return self.stage(rows) if self.is_sharing else rows
 
     @contextmanager
     def sharing(self) -> Iterator[None]:
         """Within this block shared results are computed once and staged. The staged tables go when it ends."""
-        self._sharing = True
+        self.is_sharing = True
         try:
             yield
         finally:
-            self._sharing = False
+            self.is_sharing = False
             finished, self._results = self._results, {}
             if "store" in finished:
                 self._results["store"] = finished["store"]
@@ -212,8 +214,7 @@ class Run:
     def publish_all(self, datasets: Sequence[Dataset]) -> dict[str, DataFrame]:
         """Publish datasets side by side, each after those it reads. A failure stops only its dependents."""
         self._publishing.update(dataset.name for dataset in datasets)
-        with self.sharing():
-            return self.in_parallel({dataset.name: partial(dataset, self) for dataset in datasets})
+        return self.in_parallel({dataset.name: partial(dataset, self) for dataset in datasets})
 
     def _store(self, dataset: Dataset) -> DataFrame:
         current = self.store.current(dataset.name)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kinledger.operators.windows import group_min, group_sum, with_windows
 from kinledger.plans.run import Run
-from kinledger.records.reports import APPROVED, current_reports, distinct_attendees
+from kinledger.records.reports import APPROVED, current_reports, distinct_attendees, with_attendees
 
 
 def surplus_reports(run: Run) -> DataFrame:
@@ -16,7 +16,7 @@ def surplus_reports(run: Run) -> DataFrame:
     """
     attendee_set = F.unhex(F.sha2(F.to_json(F.sort_array(distinct_attendees())), 256))
     reports = (
-        current_reports(run)
+        current_reports(run, with_attendees)
         .dropna(subset=["referral_id", "visit_date", "start_time"])
         .withColumns({"attendee_set": attendee_set, "is_approved": F.expr(APPROVED)})
         .select("report_id", "referral_id", "visit_date", "start_time", "report_type", "attendee_set", "is_approved")

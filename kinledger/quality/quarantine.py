@@ -62,7 +62,8 @@ def screen(run: Run, table: str) -> DataFrame:
     Both sets are partitions of one write, so the JSON is read once and no row can end up in both or in neither.
     """
     verdict = F.expr("IF(size(problems) = 0, 'clean', 'quarantined')")
-    screened = with_problems(run.sources[table], table).withColumn(PARTITION, verdict)
+    rows = run.spread(table, run.sources[table], "version_id")
+    screened = with_problems(rows, table).withColumn(PARTITION, verdict)
     run.store.publish_partitions(f"screened/{table}", screened, run.run_id)
     return quarantined_rows(run.store, table)
 

@@ -4,6 +4,8 @@ The *current* version is the highest one that is marked current and not deleted.
 on the agency's own form, and *live* if its current version is ingested and held by a contracted organization.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,20 +33,32 @@ SAFETY_FLAGS = (
     "domestic_violence",
     "other",
 )
-CHILD_FIELDS = {
-    "person_id": "childPersonId",
-    "first_name": "childFirstName",
-    "last_name": "childLastName",
-    "removal_text": "childOpd",
-    "outcome": "initialVisitOutcome",
+# The lists of a referral: the JSON column that holds each, and the JSON key of each of its fields.
+LISTS = {
+    "children": (
+        "child_details",
+        {
+            "person_id": "childPersonId",
+            "first_name": "childFirstName",
+            "last_name": "childLastName",
+            "removal_text": "childOpd",
+            "outcome": "initialVisitOutcome",
+        },
+    ),
+    "parents": (
+        "parent_details",
+        {"person_id": "parentId", "first_name": "parentFirstName", "last_name": "parentLastName"},
+    ),
+    "safety": (
+        "safety_issues",
+        {"person_id": "exhibitorId", "role": "exhibitorRole", **{name: camel_case(name) for name in SAFETY_FLAGS}},
+    ),
 }
-PARENT_FIELDS = {"person_id": "parentId", "first_name": "parentFirstName", "last_name": "parentLastName"}
-SAFETY_FIELDS = {"person_id": "exhibitorId", "role": "exhibitorRole"} | {name: camel_case(name) for name in SAFETY_FLAGS}
 
 
 def listed_children() -> Column:
-    """The elements of a version's `child_details`."""
-    return json_elements("child_details", CHILD_FIELDS)
+    """The elements of any version's `child_details`."""
+    return json_elements(*LISTS["children"])
 
 
 def listed_people() -> Column:
@@ -63,31 +77,44 @@ def identified_children() -> Column:
     return F.expr("filter(children, (child, i) -> array_position(children.person_id, child.person_id) = i + 1)")
 
 
-@shared
-def current_referrals(run: Run) -> DataFrame:
-    """The current version of each referral, with its JSON read into `children`, `parents` and `safety`."""
+def _current(run: Run, lists: Collection[str]) -> DataFrame:
     marked = run.sources["service_referrals"].where("is_current AND deleted_at IS NULL AND referral_id IS NOT NULL")
-    parsed = marked.withColumns(
-        {
-            "children": listed_children(),
-            "parents": json_elements("parent_details", PARENT_FIELDS),
-            "safety": json_elements("safety_issues", SAFETY_FIELDS),
-        }
-    )
-    slim = parsed.drop("child_details", "parent_details", "safety_issues", "notes", "is_current", "deleted_at")
-    return latest_row(slim, ["referral_id"], ["version_id"])
+    if lists:
+        marked = run.spread("service_referrals", marked, "referral_id")
+        marked = marked.withColumns({name: json_elements(*LISTS[name]) for name in lists})
+    return latest_row(marked, ["referral_id"], ["version_id"])
+
+
+@shared
+def _with_all_lists(run: Run) -> DataFrame:
+    return _current(run, LISTS).drop("child_details", "parent_details", "safety_issues", "notes")
 
 
-def ingested_referrals(run: Run) -> DataFrame:
+def current_referrals(run: Run, *lists: str) -> DataFrame:
+    """The current version of each referral, with at least the named `LISTS` read from its JSON."""
+    return _with_all_lists(run) if run.is_sharing else _current(run, lists)
+
+
+def ingested_referrals(run: Run, *lists: str) -> DataFrame:
     """The current referrals that are ingested, whoever holds them."""
-    return current_referrals(run).where(INGESTED)
+    return current_referrals(run, *lists).where(INGESTED)
 
 
-def live_referrals(run: Run) -> DataFrame:
+def live_referrals(run: Run, *lists: str) -> DataFrame:
     """The current versions of the live referrals."""
-    return held_by_contracted(run, ingested_referrals(run))
+    return held_by_contracted(run, ingested_referrals(run, *lists))
+
+
+def live_families(run: Run, *lists: str) -> DataFrame:
+    """The live referrals with their `children`, their `parents`, and both together as `people`."""
+    return live_referrals(run, "children", "parents", *lists).withColumn("people", listed_people())
 
 
 def ingested_versions(run: Run) -> DataFrame:
     """All ingested versions that have a referral id, old and deleted ones included."""
     return run.sources["service_referrals"].where(f"{INGESTED} AND referral_id IS NOT NULL")
+
+
+def join_referrals(run: Run, table: str, rows: DataFrame, referrals: DataFrame) -> DataFrame:
+    """The rows of a source table that belong to one of the referrals, with its columns; a catch-all is spread out."""
+    return run.join(table, rows, run.lookup(referrals, "service_referrals"))

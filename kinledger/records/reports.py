@@ -5,18 +5,21 @@ its referral is live. JSON is read before the shuffle that picks current version
 codes moves a few numbers per report instead of its text.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinledger.curated.scope import in_scope
-from kinledger.functions.json_text import json_elements, json_value
+from kinledger.functions.arrays import sum_of_known
+from kinledger.functions.json_text import json_elements, json_value, json_variant
 from kinledger.functions.parsing import clock_minutes, distance_miles, time_seconds
 from kinledger.functions.text import camel_case
 from kinledger.operators.latest import latest_row
 from kinledger.plans.run import Run, shared
-from kinledger.records.referrals import live_referrals
+from kinledger.records.referrals import join_referrals, live_referrals
+
+Reader = Callable[[DataFrame], DataFrame]
 
 APPROVED = "state = 'approved'"
 ATTENDED = "report_type IN ('Parent', 'Sibling')"
@@ -40,7 +43,13 @@ QUESTIONS = (
 )
 # The boxes of a question and their codes. If several are ticked, the first of these counts.
 ANSWER_CODES = {"yes": 1, "no": 0, "na": 2}
-QUESTION_TYPE = "struct<answers:struct<yes:string,no:string,na:string>>"
+# The reply that the entry form saves for each box. Nearly all replies are one of these, and need no parsing.
+USUAL_REPLIES = {
+    "yes": '{"answers":{"yes":true,"no":false,"na":false}}',
+    "no": '{"answers":{"yes":false,"no":true,"na":false}}',
+    "na": '{"answers":{"yes":false,"no":false,"na":true}}',
+}
+_REPLY_TYPE = "struct<answers:struct<yes:string,no:string,na:string>>"
 
 ATTENDEE_FIELDS = {"first_name": "firstName", "last_name": "lastName", "relationship": "relationship"}
 LEG_FIELDS = {
@@ -53,16 +62,28 @@ LEG_FIELDS = {
 }
 
 
-def answer_code(question: str) -> Column:
-    """The code of the ticked box, given the path of a `QUESTION_TYPE` column; null if none is ticked."""
-    boxes = " ".join(f"WHEN {question}.answers.`{box}` = 'true' THEN {code}" for box, code in ANSWER_CODES.items())
-    return F.expr(f"CASE {boxes} END")
+def question_replies(data_type: str) -> Column:
+    """A version's `observations` as a struct or map that holds the JSON text of each question's reply.
+
+    A reply that is merely a string of JSON would look like the real thing. Such a string needs escaped quotes, so the
+    few documents with a backslash are first rewritten with null for every reply of the wrong shape.
+    """
+    reshaped = F.to_json(json_variant("observations", f"map<string,{_REPLY_TYPE}>"))
+    has_escapes = F.contains("observations", F.lit("\\"))
+    return json_value(F.when(has_escapes, reshaped).otherwise(F.col("observations")), data_type)
+
+
+def answer_code(reply: str) -> Column:
+    """The code of the box that is ticked in a column of reply texts; null if none is."""
+    usual = (f"WHEN {reply} = '{USUAL_REPLIES[box]}' THEN {code}" for box, code in ANSWER_CODES.items())
+    other = (f"WHEN get_json_object({reply}, '$.answers.{box}') = 'true' THEN {n}" for box, n in ANSWER_CODES.items())
+    return F.expr(" ".join(["CASE", *usual, *other, "END"]))
 
 
-def with_answers(versions: DataFrame, questions: Sequence[str]) -> DataFrame:
+def with_answers(versions: DataFrame, questions: Sequence[str] = QUESTIONS) -> DataFrame:
     """Replace `observations` by the answer code of each question."""
-    form = ",".join(f"{camel_case(question)}:{QUESTION_TYPE}" for question in questions)
-    parsed = versions.withColumn("observations", json_value("observations", f"struct<{form}>"))
+    form = ",".join(f"{camel_case(question)}:string" for question in questions)
+    parsed = versions.withColumn("observations", question_replies(f"struct<{form}>"))
     codes = {question: answer_code(f"observations.{camel_case(question)}") for question in questions}
     return parsed.withColumns(codes).drop("observations")
 
@@ -77,9 +98,30 @@ def leg_minutes(leg: Column) -> Column:
     return clock_minutes(leg["end_clock"]) - clock_minutes(leg["start_clock"])
 
 
-def sum_of_known(values: Column) -> Column:
-    """The sum of an array's non-null numbers, as a double; null if it has none."""
-    return F.aggregate(values, F.expr("double(NULL)"), lambda total, value: F.coalesce(total + value, total, value))
+def with_legs(versions: DataFrame) -> DataFrame:
+    """Replace `transport_details` by the array `legs`."""
+    return versions.withColumn("legs", transport_legs()).drop("transport_details")
+
+
+def with_travel(versions: DataFrame) -> DataFrame:
+    """Add `legs` and their totals: `leg_count`, `travel_miles` and `travel_minutes`."""
+    return with_legs(versions).withColumns(
+        {
+            "leg_count": F.expr("bigint(size(legs))"),
+            "travel_miles": sum_of_known(F.transform("legs", lambda leg: distance_miles(leg["distance"]))),
+            "travel_minutes": sum_of_known(F.transform("legs", leg_minutes)).cast("bigint"),
+        }
+    )
+
+
+def with_times(versions: DataFrame) -> DataFrame:
+    """Add the visit's times of day, `start_second` and `end_second`."""
+    return versions.withColumns({"start_second": time_seconds("start_time"), "end_second": time_seconds("end_time")})
+
+
+def with_attendees(versions: DataFrame) -> DataFrame:
+    """Read `attendees` into an array."""
+    return versions.withColumn("attendees", json_elements("attendees", ATTENDEE_FIELDS))
 
 
 def distinct_attendees() -> Column:
@@ -90,9 +132,7 @@ def distinct_attendees() -> Column:
     )
 
 
-def marked_current(run: Run) -> DataFrame:
-    """The undeleted versions that are marked current; a few reports have more than one."""
-    return run.sources["visit_reports"].where("is_current AND deleted_at IS NULL AND report_id IS NOT NULL")
+ALL_READERS = (with_answers, with_travel, with_times, with_attendees)
 
 
 def highest_version(versions: DataFrame) -> DataFrame:
@@ -100,41 +140,36 @@ def highest_version(versions: DataFrame) -> DataFrame:
     return latest_row(versions, ["report_id"], ["version_id"])
 
 
+def read_current(run: Run, *readers: Reader) -> DataFrame:
+    """The current version of each report, after the readers have been applied to the versions marked current."""
+    marked = run.sources["visit_reports"].where("is_current AND deleted_at IS NULL AND report_id IS NOT NULL")
+    if readers:
+        marked = run.spread("visit_reports", marked, "report_id")
+    for read in readers:
+        marked = read(marked)
+    return highest_version(marked)
+
+
 @shared
-def current_reports(run: Run) -> DataFrame:
-    """The current version of each report, with its text read.
+def _fully_read(run: Run) -> DataFrame:
+    return read_current(run, *ALL_READERS).drop("description")
 
-    It has the arrays `attendees` and `legs`, the totals `leg_count`, `travel_miles` and `travel_minutes`, the times of
-    day `start_second` and `end_second`, and one answer code per standard question.
-    """
-    parsed = with_answers(marked_current(run), QUESTIONS).withColumns(
-        {
-            "attendees": json_elements("attendees", ATTENDEE_FIELDS),
-            "legs": transport_legs(),
-            "start_second": time_seconds("start_time"),
-            "end_second": time_seconds("end_time"),
-        }
-    )
-    totalled = parsed.withColumns(
-        {
-            "leg_count": F.expr("bigint(size(legs))"),
-            "travel_miles": sum_of_known(F.transform("legs", lambda leg: distance_miles(leg["distance"]))),
-            "travel_minutes": sum_of_known(F.transform("legs", leg_minutes)).cast("bigint"),
-        }
-    )
-    return highest_version(totalled.drop("transport_details", "description", "is_current", "deleted_at"))
+
+def current_reports(run: Run, *readers: Reader) -> DataFrame:
+    """The current reports with at least the columns of the given `with_` functions of this module."""
+    return _fully_read(run) if run.is_sharing else read_current(run, *readers)
 
 
-def scoped_reports(run: Run) -> DataFrame:
+def scoped_reports(run: Run, *readers: Reader) -> DataFrame:
     """The current reports that are in scope."""
-    return in_scope(run, "visit_reports", current_reports(run))
+    return in_scope(run, "visit_reports", current_reports(run, *readers))
 
 
-def reports_of(run: Run, referrals: DataFrame) -> DataFrame:
-    """The current reports of some referrals, with the referrals' columns. A catch-all referral is spread out."""
-    return run.join("visit_reports", current_reports(run), referrals)
+def reports_of(run: Run, referrals: DataFrame, *readers: Reader) -> DataFrame:
+    """The current reports of some referrals, with the referrals' columns."""
+    return join_referrals(run, "visit_reports", current_reports(run, *readers), referrals)
 
 
-def live_reports(run: Run, *referral_columns: Column | str) -> DataFrame:
-    """The live reports, with the given columns of their referral."""
-    return reports_of(run, live_referrals(run).select("referral_id", *referral_columns))
+def live_reports(run: Run, referral_columns: Sequence[str] = (), *readers: Reader) -> DataFrame:
+    """The live reports, with some SQL expressions over their referral."""
+    return reports_of(run, live_referrals(run).selectExpr("referral_id", *referral_columns), *readers)

@@ -21,4 +21,4 @@ def join_staff(run: Run, rows: DataFrame, user: str, name: Column, spread_by: st
     staff = run.sources["staff_users"].withColumnRenamed("user_id", user).select(user, name)
     if run.is_small("staff_users"):
         return rows.join(run.lookup(staff, "staff_users"), user, how)
-    return salted_join(rows, staff, run.count_keys(rows, user), spread_by, how)
+    return salted_join(rows, staff, run.heavy_keys_in(rows, user), spread_by, how)

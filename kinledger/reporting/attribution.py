@@ -1,9 +1,14 @@
-"""Which provider answers for a visit: the one that held the referral when the report was created."""
+"""Which provider answers for a visit: the one that held the referral when the report was created.
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+An organization's *tenure* starts with its first version of the referral. It ends a millisecond before the next one
+starts, or at the present, and includes both ends.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinledger.curated.scope import held_by_contracted
+from kinledger.functions.arrays import search_sorted
 from kinledger.plans.run import Run
 from kinledger.records.codes import ACCEPTED, HANDED_OFF, SCHEDULED
 from kinledger.records.referrals import ingested_versions, live_referrals
@@ -13,12 +18,10 @@ from kinledger.reporting.timeline import action_log
 PROVIDER_MILESTONES = ("received_at", "accepted_at", "scheduled_date")
 
 
-def tenures(run: Run, with_milestones: bool = False) -> DataFrame:
-    """Per referral, the array `tenures`: when each contracted organization held it, both ends included.
+def with_tenures(run: Run, referrals: DataFrame, with_milestones: bool = False) -> DataFrame:
+    """Add the array `tenures` of each referral's contracted holders, in order.
 
-    A tenure starts with the organization's first version and ends a millisecond before the next one starts, or at
-    the present. A referral has at most one per organization, so the window and the array stay small however many
-    versions it has, and finding a report's tenure needs no range join.
+    It has at most one element per organization, however many versions the referral has.
     """
     versions = ingested_versions(run).where("deleted_at IS NULL AND version_created_at IS NOT NULL")
     starts = (
@@ -26,14 +29,12 @@ def tenures(run: Run, with_milestones: bool = False) -> DataFrame:
         .groupBy("referral_id", "org_id")
         .agg(F.expr("min(version_created_at) AS held_from"))
     )
-    fields = ["provider_id", "held_from", "held_until"]
+    fields = ["held_from", "org_id"]
     if with_milestones:
         starts = starts.join(_latest_events(run), ["referral_id", "org_id"], "left")
         fields += PROVIDER_MILESTONES
-    next_start = F.lead("held_from").over(Window.partitionBy("referral_id").orderBy("held_from", "org_id"))
-    held_until = F.coalesce(next_start - F.expr("INTERVAL '0.001' SECOND"), run.now)
-    spans = starts.withColumns({"provider_id": F.col("org_id"), "held_until": held_until})
-    return spans.groupBy("referral_id").agg(F.collect_list(F.struct(*fields)).alias("tenures"))
+    tenures = starts.groupBy("referral_id").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("tenures"))
+    return referrals.join(tenures, "referral_id", "left")
 
 
 def _latest_events(run: Run) -> DataFrame:
@@ -45,24 +46,30 @@ def _latest_events(run: Run) -> DataFrame:
     )
 
 
-def with_tenure(rows: DataFrame) -> DataFrame:
-    """Replace `tenures` by the fields of the one that contains the row's `created_at`, or by nulls."""
-    containing = "get(filter(tenures, t -> t.held_from <= created_at AND created_at <= t.held_until), 0)"
-    return rows.selectExpr("* EXCEPT (tenures)", f"{containing} AS tenure").selectExpr("* EXCEPT (tenure)", "tenure.*")
+def with_holder(run: Run, rows: DataFrame) -> DataFrame:
+    """Add the `tenure` that contains a row's `created_at`, with its `provider_id`, `held_from` and `held_until`.
+
+    It is found by bisecting the row's `tenures`, where a range join would pair each row with all of them.
+    """
+    placed = rows.withColumn("turn", search_sorted("tenures", "held_from", "created_at"))
+    end = F.coalesce(F.expr("get(tenures, turn + 1).held_from - INTERVAL '0.001' SECOND"), run.now)
+    inside = F.col("created_at").between(F.expr("get(tenures, turn).held_from"), end)
+    held = placed.withColumns({"tenure": F.when(inside, F.get("tenures", "turn")), "held_until": F.when(inside, end)})
+    return held.selectExpr("* EXCEPT (tenures, turn)", "tenure.org_id AS provider_id", "tenure.held_from")
 
 
-def attributed_reports(run: Run, referrals: DataFrame | None = None, with_milestones: bool = False) -> DataFrame:
-    """The reports of the live referrals, or of a frame of them with further columns, each with its tenure."""
-    if referrals is None:
-        referrals = live_referrals(run).select("referral_id")
-    return with_tenure(reports_of(run, referrals.join(tenures(run, with_milestones), "referral_id", "left")))
+def attributed_reports(run: Run, with_milestones: bool = False) -> DataFrame:
+    """The live reports, each with its holder."""
+    referrals = with_tenures(run, live_referrals(run).select("referral_id"), with_milestones)
+    return with_holder(run, reports_of(run, referrals))
 
 
 def milestones_before_visit() -> dict[str, Column]:
-    """The provider's latest milestones, each kept only if it is not after the midnight that begins the visit day."""
+    """The holder's latest milestones, each kept only if it is not after the midnight that begins the visit day."""
     midnight = "CAST(visit_date AS timestamp_ntz)"
     return {
-        name: F.expr(f"IF(CAST({name} AS timestamp_ntz) <= {midnight}, {name}, NULL)") for name in PROVIDER_MILESTONES
+        name: F.expr(f"IF(CAST(tenure.{name} AS timestamp_ntz) <= {midnight}, tenure.{name}, NULL)")
+        for name in PROVIDER_MILESTONES
     }
 
 

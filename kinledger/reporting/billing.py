@@ -7,33 +7,49 @@ payer to price. Nothing is left out for being doubtful: a row that should not be
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinledger.functions.arrays import sum_of_known
 from kinledger.functions.text import flag
 from kinledger.plans.run import Run, dataset
 from kinledger.quality.duplicates import surplus_reports
 from kinledger.records.organizations import provider_identities
-from kinledger.records.referrals import live_referrals
-from kinledger.records.reports import APPROVED, ATTENDED, MISSED, VISIT_SECONDS, leg_minutes, sum_of_known
-from kinledger.reporting.attribution import attributed_reports, tenures, with_tenure
+from kinledger.records.referrals import join_referrals, live_referrals
+from kinledger.records.reports import (
+    APPROVED,
+    ATTENDED,
+    MISSED,
+    VISIT_SECONDS,
+    leg_minutes,
+    reports_of,
+    with_times,
+    with_travel,
+)
+from kinledger.reporting.attribution import with_holder, with_tenures
 
 _PAYEE = ("org_id", "provider_name", "provider_number", "finance_number")
 _CASE = ("referral_id", "visit_plan_id", "region_code", "service_type")
 
 
+def _billed_referrals(run: Run) -> DataFrame:
+    return with_tenures(run, live_referrals(run).select(*_CASE, "org_id"))
+
+
 def _billed_to_holder(run: Run, rows: DataFrame) -> DataFrame:
     """Name the payee: whoever held the referral when the row was created, else whoever holds it now."""
-    return rows.withColumn("org_id", F.coalesce("provider_id", "org_id")).join(provider_identities(run), "org_id")
+    held = with_holder(run, rows).withColumn("org_id", F.coalesce("provider_id", "org_id"))
+    return held.join(provider_identities(run), "org_id")
 
 
 @dataset("visit_billing")
 def visit_charges(run: Run) -> DataFrame:
     """One row per approved live report of an attended visit or a no-show. Times may run past midnight."""
-    reports = attributed_reports(run, live_referrals(run).select(*_CASE, "org_id"))
+    reports = reports_of(run, _billed_referrals(run), with_times, with_travel)
     repeats = surplus_reports(run).selectExpr("report_id", "kept_report_id AS duplicate_of")
     travel_minutes = sum_of_known(F.transform("legs", lambda leg: F.pmod(leg_minutes(leg), F.lit(24 * 60))))
     billable = reports.where(f"{APPROVED} AND ({ATTENDED} OR {MISSED})").withColumns(
         {"travel_hours": travel_minutes / 60, "no_show": flag(MISSED), "is_virtual": flag("is_virtual")}
     )
-    return _billed_to_holder(run, billable.join(repeats, "report_id", "left")).selectExpr(
+    charges = _billed_to_holder(run, billable).join(repeats, "report_id", "left")
+    return charges.selectExpr(
         "report_id",
         *_CASE,
         *_PAYEE,
@@ -70,9 +86,9 @@ def intake_charges(run: Run) -> DataFrame:
 @dataset("incident_billing")
 def incident_charges(run: Run) -> DataFrame:
     """One row per undeleted incident report of a live referral."""
-    referrals = live_referrals(run).select(*_CASE, "org_id").join(tenures(run), "referral_id", "left")
-    incidents = run.join("incident_reports", run.sources["incident_reports"].where("deleted_at IS NULL"), referrals)
-    return _billed_to_holder(run, with_tenure(incidents)).selectExpr(
+    undeleted = run.sources["incident_reports"].where("deleted_at IS NULL")
+    incidents = join_referrals(run, "incident_reports", undeleted, _billed_referrals(run))
+    return _billed_to_holder(run, incidents).selectExpr(
         "incident_id",
         *_CASE,
         *_PAYEE,

@@ -11,7 +11,7 @@ from kinledger.plans.run import Run, shared
 from kinledger.records.codes import with_codes
 from kinledger.records.organizations import routing_traits
 from kinledger.records.referrals import identified_children, ingested_versions, listed_children, live_referrals
-from kinledger.records.reports import APPROVED, ATTENDED, current_reports
+from kinledger.records.reports import APPROVED, ATTENDED, current_reports, with_attendees
 
 # The first-visit outcome by which a provider says that a referral on an emergent route was not urgent.
 NOT_URGENT_OUTCOME = "Not a 72 Hour Referral"
@@ -29,7 +29,7 @@ def roster(run: Run) -> DataFrame:
     history = held_by_contracted(run, ingested_versions(run))
     withdrawn = history.where("deleted_at IS NOT NULL").select("referral_id", F.explode(listed_children()))
     recalled = (
-        history.where("updated_at IS NOT NULL")
+        run.spread("service_referrals", history.where("updated_at IS NOT NULL"), "referral_id")
         .select("referral_id", "updated_at", F.inline(listed_children()))
         .withColumn("dated", leading_date("removal_text"))
         .where("dated IS NOT NULL")
@@ -37,7 +37,7 @@ def roster(run: Run) -> DataFrame:
         .agg(F.expr("max_by(dated, struct(updated_at, -unix_date(dated))) AS recalled_date"))
     )
     children = (
-        live_referrals(run)
+        live_referrals(run, "children")
         .join(withdrawn, "referral_id", "left_anti")
         .join(routing_traits(run, "org_id AS routing_org_id", "by_phrase"), "routing_org_id", "left")
         .select("referral_id", "start_date", "by_phrase", F.inline(identified_children()))
@@ -94,22 +94,23 @@ def first_visits(run: Run) -> DataFrame:
     """Per referral and exact attendee name: the first approved report naming them, and the first attended one.
 
     Reports are reduced to one row per name before they meet the children, so a referral with a huge number of reports
-    never reaches a join.
+    never reaches a join. The report type is a key of the first reduction, as picking a text would force a sort.
     """
-    attended_id = f"IF({ATTENDED}, report_id, NULL)"
-    firsts = (
-        current_reports(run)
+    per_type = (
+        current_reports(run, with_attendees)
         .where(APPROVED)
         .select("referral_id", "report_id", "report_type", "visit_date", "is_virtual", F.inline("attendees"))
-        .groupBy("referral_id", "first_name", "last_name")
-        .agg(
-            F.expr("min(report_id) AS first_report_id"),
-            F.expr("min_by(visit_date, report_id) AS first_report_date"),
-            F.expr(f"min_by(IF({ATTENDED}, 'Attended', report_type), report_id) AS first_report_status"),
-            F.expr(f"min({attended_id}) AS first_visit_id"),
-            F.expr(f"min_by(visit_date, {attended_id}) AS first_visit_date"),
-            F.expr(f"min_by(IF(is_virtual, 1, 0), {attended_id}) AS modality_code"),
-        )
+        .groupBy("referral_id", "first_name", "last_name", "report_type")
+        .agg(*(F.min_by(name, "report_id").alias(name) for name in ("report_id", "visit_date", "is_virtual")))
+    )
+    attended_id = f"IF({ATTENDED}, report_id, NULL)"
+    firsts = per_type.groupBy("referral_id", "first_name", "last_name").agg(
+        F.expr("min(report_id) AS first_report_id"),
+        F.expr("min_by(visit_date, report_id) AS first_report_date"),
+        F.expr(f"min_by(IF({ATTENDED}, 'Attended', report_type), report_id) AS first_report_status"),
+        F.expr(f"min({attended_id}) AS first_visit_id"),
+        F.expr(f"min_by(visit_date, {attended_id}) AS first_visit_date"),
+        F.expr(f"min_by(IF(is_virtual, 1, 0), {attended_id}) AS modality_code"),
     )
     return firsts.selectExpr("*", "CASE modality_code WHEN 1 THEN 'Virtual' WHEN 0 THEN 'In Person' END AS modality")
 
@@ -136,7 +137,7 @@ def child_removal_date_imputation(spark: SparkSession, source_dir: str, **option
 def child_first_visits(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Each child's first reported and first attended visit on a live referral, found by matching attendee names."""
     run = Run(spark, source_dir, **options)
-    children = live_referrals(run).select("referral_id", F.inline(identified_children())).drop("removal_text", "outcome")
+    children = live_referrals(run, "children").select("referral_id", F.inline(identified_children())).drop("removal_text", "outcome")
     return children.join(first_visits(run), ["referral_id", "first_name", "last_name"]).drop("first_name", "last_name")
 
 

@@ -4,7 +4,7 @@ An incident is *reportable* if its referral is live and known staff both submitt
 does not take it out of the record.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinledger.functions.temporal import full_years
@@ -13,7 +13,7 @@ from kinledger.plans.run import Run, dataset
 from kinledger.records.codes import code_list
 from kinledger.records.incidents import named_actions
 from kinledger.records.organizations import provider_number
-from kinledger.records.referrals import live_referrals
+from kinledger.records.referrals import join_referrals, live_referrals
 from kinledger.records.staff import full_name, join_staff
 
 # The code of a child in the list 'party_type'.
@@ -26,19 +26,19 @@ INCIDENT_COLUMNS = """
 """.split()
 
 
-def reportable_incidents(run: Run, *referral_columns: Column | str) -> DataFrame:
-    """The reportable incidents with `submitter_name`, `approver_name` and the given columns of their referral."""
+def reportable_incidents(run: Run, referrals: DataFrame) -> DataFrame:
+    """The reportable incidents with `submitter_name`, `approver_name` and the columns of the live `referrals`."""
     incidents = run.sources["incident_reports"]
     incidents = join_staff(run, incidents, "submitted_by_id", full_name("submitter_name"), "incident_id")
     incidents = join_staff(run, incidents, "approved_by_id", full_name("approver_name"), "incident_id")
-    return run.join("incident_reports", incidents, live_referrals(run).select("referral_id", *referral_columns))
+    return join_referrals(run, "incident_reports", incidents, referrals)
 
 
 @dataset("incident_report_detail")
 def incident_details(run: Run) -> DataFrame:
     """One row per reportable incident, with its case, its provider and everyone who handled it."""
-    incidents = reportable_incidents(
-        run,
+    referrals = live_referrals(run).select(
+        "referral_id",
         "org_id",
         "office",
         "case_number",
@@ -55,14 +55,14 @@ def incident_details(run: Run) -> DataFrame:
         "approved_date": F.expr("date(approved_at)"),
         "notified_name": display_name("notified_first_name", " ", "notified_last_name"),
     }
-    detailed = incidents.join(run.lookup(providers, "organizations"), "org_id").withColumns(derived)
-    return detailed.selectExpr(*INCIDENT_COLUMNS)
+    incidents = reportable_incidents(run, referrals).join(run.lookup(providers, "organizations"), "org_id")
+    return incidents.withColumns(derived).selectExpr(*INCIDENT_COLUMNS)
 
 
 @dataset("incident_report_actions")
 def incident_actions(run: Run) -> DataFrame:
     """The undeleted actions of the reportable incidents."""
-    return named_actions(run, reportable_incidents(run))
+    return named_actions(run, reportable_incidents(run, live_referrals(run).select("referral_id")))
 
 
 @dataset("incident_report_participant")
@@ -71,7 +71,8 @@ def incident_participants(run: Run) -> DataFrame:
 
     A child appears once per id that the referral lists under their name, compared without regard to case.
     """
-    incidents = reportable_incidents(run, "children").where("incident_date IS NOT NULL")
+    referrals = live_referrals(run, "children").select("referral_id", "children")
+    incidents = reportable_incidents(run, referrals).where("incident_date IS NOT NULL")
     parties = run.join(
         "incident_parties",
         run.sources["incident_parties"],

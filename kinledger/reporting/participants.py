@@ -11,8 +11,8 @@ from kinledger.functions.parsing import leading_date
 from kinledger.functions.text import business_key, complete_name, display_name, flag
 from kinledger.plans.run import Run, dataset
 from kinledger.records.codes import with_codes
-from kinledger.records.referrals import SAFETY_FLAGS, listed_people, live_referrals
-from kinledger.records.reports import distinct_attendees, reports_of
+from kinledger.records.referrals import SAFETY_FLAGS, live_families
+from kinledger.records.reports import distinct_attendees, reports_of, with_attendees
 
 # The role codes of an attendee whose relationship is missing, or is not in the list 'role'.
 MISSING_ROLE = 15
@@ -35,16 +35,15 @@ _PARTICIPANTS = """
 """
 
 
-def _referral_people(run: Run) -> DataFrame:
-    """The live referrals with the arrays `people`, as listed, and `participants`."""
-    return live_referrals(run).withColumn("people", listed_people()).withColumn("participants", F.expr(_PARTICIPANTS))
+def _referral_people(run: Run, *lists: str) -> DataFrame:
+    return live_families(run, *lists).withColumn("participants", F.expr(_PARTICIPANTS))
 
 
 @dataset("visitation_referral_participant")
 def referral_participants(run: Run) -> DataFrame:
     """The children and parents of each live referral, flagged by the first safety entry about them in their role."""
     people = (
-        _referral_people(run)
+        _referral_people(run, "safety")
         .selectExpr("referral_id", "safety", "safety_explanation", "inline(participants)")
         .selectExpr(
             "*",
@@ -81,7 +80,7 @@ def visit_participants(run: Run) -> DataFrame:
     matches = """array_distinct(filter(known, k ->
         k.listed.first_name = first_name AND k.listed.last_name = last_name AND k.listed.relationship = relationship))"""
     attendees = (
-        reports_of(run, referrals)
+        reports_of(run, referrals, with_attendees)
         .select("*", F.posexplode(distinct_attendees()).alias("place", "attendee"))
         .selectExpr("*", "attendee.*")
         .selectExpr("*", f"explode_outer({matches}) AS person")

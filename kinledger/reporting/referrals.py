@@ -11,7 +11,7 @@ from kinledger.operators.skew import HeavyKeys, salted_join
 from kinledger.plans.run import Run, dataset
 from kinledger.records.codes import with_codes
 from kinledger.records.organizations import came_through_emergent_desk, with_provider_and_desk
-from kinledger.records.referrals import TRANSPORT_PROVIDED, ingested_referrals, ingested_versions
+from kinledger.records.referrals import LISTS, TRANSPORT_PROVIDED, ingested_referrals, ingested_versions
 from kinledger.records.reports import APPROVED, ATTENDED, current_reports
 from kinledger.reporting.timeline import coordinators, handoffs, milestones
 
@@ -96,12 +96,15 @@ def visit_counts(run: Run) -> DataFrame:
 
 
 def _with_routing(run: Run, versions: DataFrame, heavy: HeavyKeys) -> DataFrame:
-    """Add the holder's milestones and handoff, the two organizations' names, and a row per coordinator of the desk."""
-    at_holder = milestones(run).join(handoffs(run), ["referral_id", "org_id"], "full")
-    at_desk = coordinators(run).selectExpr("referral_id", "org_id AS routing_org_id", "coordinator_id", "coordinator_name")
-    routed = salted_join(versions, at_holder, heavy, "version_id", "left", also_on=["org_id"])
-    routed = salted_join(routed, at_desk, heavy, "version_id", "left", also_on=["routing_org_id"])
-    return with_provider_and_desk(run, routed)
+    """Add the two organizations' names, the holder's milestones and handoff, and a row per coordinator of the desk.
+
+    The outer joins come last, which lets Spark drop them for a reader that needs none of their columns.
+    """
+    queued = coordinators(run).drop("stage_id", "queued_at").withColumnRenamed("org_id", "routing_org_id")
+    routed = with_provider_and_desk(run, versions)
+    for events, organization in ((milestones(run), "org_id"), (handoffs(run), "org_id"), (queued, "routing_org_id")):
+        routed = salted_join(routed, events, heavy, "version_id", "left", also_on=[organization])
+    return routed
 
 
 @dataset("visitation_referral", reused=True)
@@ -109,7 +112,7 @@ def referral_details(run: Run) -> DataFrame:
     """Each ingested, in-scope referral of which no version was ever deleted, once per tied coordinator."""
     intact = referral_histories(run).where("ever_contracted AND NOT ever_deleted")
     referrals = (
-        ingested_referrals(run)
+        ingested_referrals(run, *LISTS)
         .withColumns(family_summary())
         .join(intact, "referral_id", "left_semi")
         .join(visit_counts(run), "referral_id", "left")
@@ -143,7 +146,7 @@ def referral_coded_attributes(spark: SparkSession, source_dir: str, **options) -
 def referral_family_summary(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Children, parents and safety concerns of each ingested referral that lists all three."""
     summary = family_summary()
-    referrals = ingested_referrals(Run(spark, source_dir, **options)).withColumns(summary)
+    referrals = ingested_referrals(Run(spark, source_dir, **options), *LISTS).withColumns(summary)
     return referrals.where("child_count IS NOT NULL").select("referral_id", *summary)
 
 

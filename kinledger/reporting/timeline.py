@@ -116,7 +116,9 @@ def with_resolution(run: Run, referrals: DataFrame) -> DataFrame:
     return candidates.withColumns({"resolved_date": resolved, "visitation_ended": flag(resolved <= run.now.cast("date"))})
 
 
-@dataset("visitation_referral_action_log", order=["-referral_id", "event_date", "event_order"], reused=True)
+@dataset(
+    "visitation_referral_action_log", order=["-referral_id", "event_date", "event_order", "action_at"], reused=True
+)
 def action_log(run: Run) -> DataFrame:
     """The logged steps of in-scope referrals, each once, and every handoff found in version history.
 

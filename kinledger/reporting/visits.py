@@ -12,10 +12,24 @@ from kinledger.functions.temporal import at_second
 from kinledger.functions.text import complete_name, flag
 from kinledger.plans.run import Run, dataset
 from kinledger.records.codes import with_codes
-from kinledger.records.referrals import listed_people, live_referrals
-from kinledger.records.reports import APPROVED, MISSED, QUESTIONS, live_reports, scoped_reports
+from kinledger.records.referrals import join_referrals, live_families
+from kinledger.records.reports import (
+    ALL_READERS,
+    APPROVED,
+    MISSED,
+    QUESTIONS,
+    current_reports,
+    live_reports,
+    reports_of,
+    scoped_reports,
+    with_answers,
+    with_attendees,
+    with_legs,
+    with_times,
+    with_travel,
+)
 from kinledger.records.staff import full_name, join_staff
-from kinledger.reporting.attribution import PROVIDER_MILESTONES, attributed_reports, milestones_before_visit
+from kinledger.reporting.attribution import PROVIDER_MILESTONES, milestones_before_visit, with_holder, with_tenures
 from kinledger.reporting.children import leading_outcomes, roster
 from kinledger.reporting.referrals import referral_details
 
@@ -96,14 +110,15 @@ def with_supervisor(run: Run, reports: DataFrame) -> DataFrame:
 def visit_details(run: Run) -> DataFrame:
     """One row per live report. All that is known of a referral is gathered first and joined to the reports once."""
     referrals = (
-        live_referrals(run)
-        .select("referral_id", "service_type", listed_people().alias("people"))
+        live_families(run)
+        .select("referral_id", "service_type", "people")
         .join(referral_details(run).select("referral_id", *REFERRAL_ATTRIBUTES).distinct(), "referral_id", "left")
         .join(leading_outcomes(run, roster(run)), "referral_id", "left")
     )
-    reports = attributed_reports(run, referrals, with_milestones=True)
-    reports = reports.withColumns(milestones_before_visit() | attendance_flags())
-    return with_visit_codes(run, with_supervisor(run, reports)).selectExpr(*VISIT_COLUMNS)
+    reports = with_supervisor(run, current_reports(run, *ALL_READERS))
+    reports = join_referrals(run, "visit_reports", reports, with_tenures(run, referrals, with_milestones=True))
+    reports = with_holder(run, reports).withColumns(milestones_before_visit() | attendance_flags())
+    return with_visit_codes(run, reports).selectExpr(*VISIT_COLUMNS)
 
 
 @dataset("transport_detail")
@@ -112,7 +127,7 @@ def transport_details(run: Run) -> DataFrame:
 
     `transport_key` is the recipients' traditional key and can collide; `report_id` with `leg` cannot.
     """
-    reports = live_reports(run, "visit_plan_id", "org_id")
+    reports = live_reports(run, ["visit_plan_id", "org_id"], with_legs)
     legs = reports.select("*", F.posexplode("legs").alias("place", "text")).select(
         F.expr("concat(report_id, place + 1) AS transport_key"),
         F.expr("place + 1 AS leg"),
@@ -129,24 +144,26 @@ def transport_details(run: Run) -> DataFrame:
 def visit_coded_attributes(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Each live visit's start and stop times, modality and reporting codes."""
     run = Run(spark, source_dir, **options)
-    return with_visit_codes(run, live_reports(run, "service_type")).select("report_id", *CODED_COLUMNS)
+    reports = live_reports(run, ["service_type"], with_times)
+    return with_visit_codes(run, reports).select("report_id", *CODED_COLUMNS)
 
 
 def visit_observation_flags(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """The answers to the standard observation questions of each in-scope report: 1 yes, 0 no, 2 not applicable."""
-    return scoped_reports(Run(spark, source_dir, **options)).select("report_id", *QUESTIONS)
+    return scoped_reports(Run(spark, source_dir, **options), with_answers).select("report_id", *QUESTIONS)
 
 
 def visit_transport_totals(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Legs, miles and minutes of each in-scope report with transport. Unreadable values add nothing."""
-    reports = scoped_reports(Run(spark, source_dir, **options))
+    reports = scoped_reports(Run(spark, source_dir, **options), with_travel)
     return reports.where("leg_count > 0").select("report_id", "leg_count", "travel_miles", "travel_minutes")
 
 
 def visit_attendance_flags(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """For each live report, whether a parent, or anyone on the referral, was absent."""
     flags = attendance_flags()
-    reports = live_reports(Run(spark, source_dir, **options), listed_people().alias("people"))
+    run = Run(spark, source_dir, **options)
+    reports = reports_of(run, live_families(run).select("referral_id", "people"), with_attendees)
     return reports.withColumns(flags).select("report_id", *flags)
 
 

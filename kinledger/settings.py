@@ -11,11 +11,17 @@ from kinledger.functions.text import camel_case
 # Results do not depend on any of these. A value given to spark-submit wins.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spares a partitioned write the sort of its rows while a task sees few partitions.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # The wide datasets compile several hundred classes and are replanned after each stage; these keep that cheap.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 

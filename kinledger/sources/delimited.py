@@ -62,8 +62,10 @@ class Delivery:
         """An output as the rows that were written, given their schema."""
         times = _timestamp_columns(schema)
         zoned = StructType([StructField(f.name, TimestampType() if f.name in times else f.dataType) for f in schema])
-        reader = self._spark.read.schema(zoned).options(**self._options, multiLine=True, mode="FAILFAST")
-        return reader.csv(f"{self.folder}/{output}").withColumns({name: from_instant(F.col(name)) for name in times})
+        # An empty field is null whatever `nullValue` is; left at its default, empty text would become null as well.
+        reader = self._spark.read.options(**self._options, multiLine=True, mode="FAILFAST", nullValue=uuid4().hex)
+        rows = reader.csv(f"{self.folder}/{output}", zoned)
+        return rows.withColumns({name: from_instant(F.col(name)) for name in times})
 
 
 def _timestamp_columns(schema: StructType) -> list[str]:

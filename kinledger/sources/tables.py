@@ -31,6 +31,7 @@ class Sources:
         self._tables = dict(tables)
         self._format = file_format
         self._files = Files(spark)
+        self._frames: dict[str, DataFrame] = {}
         self._sizes: dict[str, float] = {}
 
     @classmethod
@@ -48,10 +49,15 @@ class Sources:
         return self._tables[table]
 
     def __getitem__(self, table: str) -> DataFrame:
-        origin = self._origin(table)
-        if isinstance(origin, DataFrame):
-            return origin.to(StructType.fromDDL(SCHEMAS[table]))
-        return self.spark.read.load(origin, self._format, SCHEMAS[table], mode="FAILFAST")
+        """The table. Its files are listed once, so all readers see the same ones even if more arrive meanwhile."""
+        if table not in self._frames:
+            origin = self._origin(table)
+            if isinstance(origin, DataFrame):
+                rows = origin.to(StructType.fromDDL(SCHEMAS[table]))
+            else:
+                rows = self.spark.read.load(origin, self._format, SCHEMAS[table], mode="FAILFAST")
+            self._frames.setdefault(table, rows)
+        return self._frames[table]
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, present and future. A streaming DataFrame is passed through."""

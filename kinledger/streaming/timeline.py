@@ -48,7 +48,7 @@ class AcceptanceDeadlines(FactStreamJob):
     def summarize(self, facts: DataFrame) -> DataFrame:
         queued = facts.where(f"stage_type = {QUEUED}").groupBy("referral_id").agg(F.min("event_at").alias("queued_at"))
         accepted = f"min(event_at) FILTER (WHERE stage_type = {ACCEPTED} AND event_at >= queued_at) AS accepted_at"
-        timed = salted_join(facts, queued, self.run.count_keys(facts, "referral_id"), "event_at")
+        timed = salted_join(facts, queued, self.run.heavy_keys_in(facts, "referral_id"), "event_at")
         return self._with_status(timed.groupBy("referral_id", "queued_at").agg(F.expr(accepted)))
 
     def read(self) -> DataFrame:

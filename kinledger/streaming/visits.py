@@ -34,7 +34,7 @@ class LatestVisitReports(StreamJob):
 
     def absorb(self, changes: DataFrame, batch_id: str) -> None:
         foreign = foreign_lookup(self.run).withColumn("is_foreign", F.lit(True))
-        judged = salted_join(changes, foreign, self.run.count_keys(changes, "referral_id"), "version_id", "left")
+        judged = salted_join(changes, foreign, self.run.heavy_keys_in(changes, "referral_id"), "version_id", "left")
         partitions = self.table.partitions_of(changes)
         merged = (
             self._entries(judged)
@@ -82,7 +82,7 @@ class IncidentVisitMatches(FactStreamJob):
             .groupBy("referral_id", "day")
             .agg(F.expr("count(*) AS visits"), F.expr("min(report_id) AS first_report_id"))
         )
-        heavy = self.run.count_keys(incidents, "referral_id")
+        heavy = self.run.heavy_keys_in(incidents, "referral_id")
         return salted_join(incidents, visit_days, heavy, "incident_id", "left", also_on=["day"]).selectExpr(
             "incident_id", "referral_id", "day AS incident_date", "coalesce(visits, 0) AS visit_count", "first_report_id"
         )

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -19,10 +20,19 @@ PROVIDER, OTHER_PROVIDER, DESK, EMERGENT_DESK, OUTSIDER = 1, 2, 31, 339, 90
 STAGES = {6: "Drafted", 7: "Queued", 8: "Accepted", 9: "Confirmed", 10: "Scheduled", 11: "Resolved", 12: "Rejected"}
 
 
+def _arrow_table(table: str, rows: list[dict]) -> pa.Table:
+    return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[table])))
+
+
+def table_frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
+    """Rows with the table's declared schema; a column that a row leaves out is null."""
+    return spark.createDataFrame(_arrow_table(table, rows), SCHEMAS[table])
+
+
 def write_table(path: Path, table: str, rows: list[dict]) -> None:
-    """Write rows with the table's declared schema; a column that a row leaves out is null."""
+    """Write rows as one Parquet file with the table's declared schema."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))), path)
+    pq.write_table(_arrow_table(table, rows), path)
 
 
 def write_sources(folder: Path, **tables: list[dict]) -> str:
@@ -102,7 +112,7 @@ class OddTables:
     OUTCOMES = ("Visit held", "Parent Refused", "Not a 72 Hour Referral", "visit held ")
     FIRST_NAMES = ("Ana", "Ana", "Ana", "Zoë", "Zoë", "ZOË", "Ana ", "Anna", "Bo😀", "")
     LAST_NAMES = ("Moss", "Moss", "Moss", "Moss", "moss", "Mos", "O'Døn")
-    TEXTS = ('a, "b" | c\\', "line\nbreak\r\nhere", "  padded\t", "nb sp em\u0085", "", "\\N", "Émile 😀")
+    TEXTS = ('a, "b" | c\\', "line\nbreak\r\nhere", "  padded\t", "no break em\u0085", "", "\\N", "Émile 😀")
     DATE_TEXTS = ("2024-01-05", "2024-02-29", "2023-11-30T08:00:00Z", "2024-03-01", "2023-02-29", "2024-1-5", "soon", "")
     BROKEN_JSON = ("null", "{}", "[]", "", "7", '"text"', '[{"cut', "[{}] x", "[{}]]", "{}}", "[{'a': 1}]", '{"a": [1]}')
 
@@ -302,7 +312,8 @@ class OddTables:
             )
 
         def reply():
-            usual = {"answers": {box: box == self.random.choice(("yes", "no", "na")) for box in ("yes", "no", "na")}}
+            ticked = self.random.choice(("yes", "no", "na"))
+            usual = {"answers": {box: box == ticked for box in ("yes", "no", "na")}}
             unusual = {"answers": self.fields(yes=self.pick(*ticks), no=self.pick(*ticks), na=self.pick(*ticks))}
             strays = (True, [1], {"answers": [True]}, {"Answers": {"yes": True}}, '{"answers":{"yes":true}}')
             return self.pick(*strays) if self.random.random() < 0.03 else self.random.choice((usual, usual, unusual))
