@@ -55,7 +55,7 @@ def visit_terms_as_of(spark: SparkSession, source_dir: str, **options) -> DataFr
     )
     heavy = run.heavy_keys("visit_reports")
     reports = current_reports(run).select("report_id", "referral_id", "visit_type", "visit_date")
-    matched = as_of_join(run.stage(reports) if heavy else reports, terms, heavy, "visit_date", "report_id")
+    matched = as_of_join(run.stage_for(heavy, reports), terms, heavy, "visit_date", "report_id")
     return matched.selectExpr("* EXCEPT (visit_date)", "ordered_level <> visit_type AS level_differs")
 
 
@@ -72,7 +72,7 @@ def missed_visit_streaks(spark: SparkSession, source_dir: str, **options) -> Dat
         .selectExpr("referral_id", "report_id", "visit_date", f"int({ATTENDED}) AS attended")
     )
     counted = with_windows(
-        run.stage(visits) if heavy else visits,
+        run.stage_for(heavy, visits),
         heavy,
         ["visit_date", "report_id"],
         attended_so_far=running_sum("attended"),
@@ -98,9 +98,10 @@ def supervisor_double_bookings(spark: SparkSession, source_dir: str, **options)
     attended = current_reports(run, with_times).where(ATTENDED)
     visits = attended.where("visit_date IS NOT NULL AND start_second < end_second")
     assigned = run.sources["user_assignments"].dropna().distinct().withColumnRenamed("report_version_id", "version_id")
-    bookings = assigned.join(visits, "version_id").select("user_id", "report_id", "visit_date", "start_second", "end_second")
+    booking = ["user_id", "report_id", "visit_date", "start_second", "end_second"]
+    bookings = assigned.join(visits, "version_id").select(booking)
     heavy = run.heavy_keys("user_assignments", "user_id")
     overlaps = overlap_counts(
-        run.stage(bookings) if heavy else bookings, heavy, ["visit_date"], "start_second", "end_second", "report_id"
+        run.stage_for(heavy, bookings), heavy, ["visit_date"], "start_second", "end_second", "report_id"
     )
     return overlaps.where("overlap_count > 0").select("user_id", "report_id", "visit_date", "overlap_count")

@@ -50,5 +50,5 @@ def unreported_incidents(spark: SparkSession, source_dir: str, **options) -> Dat
         .selectExpr("referral_id", "incident_date AS visit_date", "incident_date AS next_incident_date")
         .distinct()
     )
-    followed = as_of_join(run.stage(noted) if heavy else noted, incident_days, heavy, "visit_date", "report_id", forward=True)
+    followed = as_of_join(run.stage_for(heavy, noted), incident_days, heavy, "visit_date", "report_id", forward=True)
     return followed.where(f"(datediff(next_incident_date, visit_date) <= {INCIDENT_DUE_DAYS}) IS NOT TRUE")

@@ -45,7 +45,11 @@ def service_hours_rollup(spark: SparkSession, source_dir: str, **options) -> Dat
         live_reports(Run(spark, source_dir, **options), ["org_id", REGION_OR_UNKNOWN], with_times, with_travel)
         .where(f"{APPROVED} AND {ATTENDED} AND visit_date IS NOT NULL")
         .groupBy("region_code", "org_id", "referral_id", F.trunc("visit_date", "month").alias("visit_month"))
-        .agg(F.expr("count(*) AS visits"), F.expr(f"sum({VISIT_SECONDS}) AS seconds"), F.sum("travel_miles").alias("miles"))
+        .agg(
+            F.expr("count(*) AS visits"),
+            F.expr(f"sum({VISIT_SECONDS}) AS seconds"),
+            F.expr("sum(travel_miles) AS miles"),
+        )
     )
     totals = per_referral.rollup("region_code", "org_id", "visit_month").agg(
         F.expr("3 - bit_count(grouping_id()) AS depth"),
@@ -58,7 +62,7 @@ def service_hours_rollup(spark: SparkSession, source_dir: str, **options) -> Dat
 
 
 def approx_approval_delay(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Estimated median, 90th and 99th percentile of hours from submitting a live report to its approval, by provider."""
+    """Estimated median, 90th and 99th percentile of hours from submitting a live report to approval, by provider."""
     delay = hours_between(F.col("submitted_at"), F.col("approved_at"))
     return (
         live_reports(Run(spark, source_dir, **options), ["org_id"])

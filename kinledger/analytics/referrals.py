@@ -34,7 +34,7 @@ def referral_attribute_history(spark: SparkSession, source_dir: str, **options)
         "referral_id", "version_id", "valid_from", "place", "versions", *TRACKED_ATTRIBUTES
     )
     periods = with_windows(
-        run.stage(starts) if heavy else starts,
+        run.stage_for(heavy, starts),
         heavy,
         ["version_id"],
         period_number=running_sum("1"),

@@ -1,6 +1,7 @@
 WITH weeks AS (
     SELECT referral_id, visit_frequency,
-           unnest(generate_series(start_date, least(resolved_date, DATE '2024-12-31') - 6, INTERVAL 7 DAY))::DATE AS week
+           least(resolved_date, DATE '2024-12-31') AS last_day,
+           unnest(generate_series(start_date, last_day - 6, INTERVAL 7 DAY))::DATE AS week
     FROM live_referrals JOIN referral_resolution_dates USING (referral_id)
     WHERE visit_frequency >= 1
 ), counted AS (

@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame
 
 from kinledger.plans.run import Run, shared
 
-ASSESSMENT_TABLES = ("case_documents", "assessment_forms")
-
 
 def collection(run: Run, name: str) -> DataFrame:
     """The documents of 'cases', 'referrals', 'providers' or 'timestamps'."""

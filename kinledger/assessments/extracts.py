@@ -16,6 +16,7 @@ from kinledger.assessments.documents import kept_forms
 from kinledger.assessments.ratings import DOMAINS, flat_ratings
 from kinledger.operators.skew import repeated
 from kinledger.operators.summaries import row_counts
+from kinledger.plans.parallel import in_parallel
 from kinledger.plans.run import Run
 from kinledger.sources.delimited import Delivery
 from kinledger.sources.literals import literal_frame
@@ -38,7 +39,7 @@ def write_extracts(run: Run, export_dir: str) -> DataFrame:
         **{domain: partial(_kept_ratings, domain=domain) for domain in DOMAINS},
     }
     with run.sharing():
-        written = run.in_parallel({name: partial(write, name, build) for name, build in builders.items()})
+        written = in_parallel(run.spark, {name: partial(write, name, build) for name, build in builders.items()})
     counts = literal_frame(run.spark, list(written.items()), "table_name string, row_count bigint")
     delivery.write(counts_output, counts)
     return counts
@@ -70,7 +71,7 @@ def load_staging(run: Run) -> dict[str, DataFrame]:
 
     described = with_common_attributes(run, case_referrals(run))
     common = load("common", repeated(described, F.col("copies")).selectExpr(*COMMON_COLUMNS))
-    return {"common": common} | run.in_parallel({domain: partial(load_ratings, domain) for domain in DOMAINS})
+    return {"common": common} | in_parallel(run.spark, {domain: partial(load_ratings, domain) for domain in DOMAINS})
 
 
 def assessment_extract(spark: SparkSession, source_dir: str, export_dir: str | None = None, **options) -> DataFrame:

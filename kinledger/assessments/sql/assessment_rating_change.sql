@@ -10,6 +10,7 @@ WITH highest AS (
 )
 SELECT coalesce(face_sheet.service_type, 'unknown') AS service_type, domain, item_id, count(*) AS series_count,
        count(*) FILTER (closing < opening) AS improved, count(*) FILTER (closing = opening) AS unchanged,
-       count(*) FILTER (closing > opening) AS worsened, avg(opening) AS mean_first, avg(closing - opening) AS mean_change
+       count(*) FILTER (closing > opening) AS worsened,
+       avg(opening) AS mean_first, avg(closing - opening) AS mean_change
 FROM series JOIN assessment_forms USING (form_id)
 GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH sittings AS (
-    SELECT case_id, form_id, unnest(assessments) AS a, generate_subscripts(assessments, 1)::INTEGER AS assessment_sequence
+    SELECT case_id, form_id, unnest(assessments) AS a,
+           generate_subscripts(assessments, 1)::INTEGER AS assessment_sequence
     FROM assessment_forms
 ), people AS (
     SELECT *, 'child_functioning' AS domain, unnest(a.child_functioning) AS p FROM sittings

@@ -19,7 +19,8 @@ def networks(run: Run) -> DataFrame:
     referrals = live_referrals(run, "children", "parents")
     listings = referrals.selectExpr("referral_id", f"explode_outer({people}) AS person_id")
     listings, heavy = run.keyed(listings, "person_id", "service_referrals")
-    linked = with_windows(listings, heavy, ["referral_id"], first_referral=group_min("nvl2(person_id, referral_id, NULL)"))
+    first_referral = group_min("IF(person_id IS NULL, NULL, referral_id)")
+    linked = with_windows(listings, heavy, ["referral_id"], first_referral=first_referral)
     links = run.stage(linked.groupBy("referral_id", "first_referral").agg(F.count("person_id").alias("people")))
 
     components = connected_components(links.selectExpr("referral_id AS a", "first_referral AS b"), run.stage)

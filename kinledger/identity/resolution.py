@@ -42,9 +42,10 @@ def mentions(run: Run) -> DataFrame:
 
     incidents = run.sources["incident_reports"].selectExpr("incident_id", "referral_id", "deleted_at AS withdrawn_at")
     parties = run.join("incident_parties", run.sources["incident_parties"], incidents, "left", on="incident_id")
+    attendees = elements(current_reports(run, with_attendees), "report_id", "attendees")
     by_source = {
         "referral": elements(current_referrals(run, "children", "parents"), "referral_id", listed_people()),
-        "visit": elements(current_reports(run, with_attendees), "report_id", "attendees").selectExpr("*", "string(NULL) AS person_id"),
+        "visit": attendees.selectExpr("*", "string(NULL) AS person_id"),
         "incident": parties.where("deleted_at IS NULL AND withdrawn_at IS NULL").selectExpr(
             "*",
             "party_id AS record_id",
@@ -106,7 +107,11 @@ def _distinct_uses(run: Run, described: DataFrame, heavy: HeavyKeys) -> DataFram
     listings = (
         described.where("source = 'referral'")
         .groupBy(*_AS_TYPED)
-        .agg(F.expr("min(person_id) AS lowest_id"), F.expr("max(person_id) AS highest_id"), F.count("*").alias("listings"))
+        .agg(
+            F.expr("count(*) AS listings"),
+            F.expr("min(person_id) AS lowest_id"),
+            F.expr("max(person_id) AS highest_id"),
+        )
     )
     uses = (
         described.groupBy(*_AS_TYPED)

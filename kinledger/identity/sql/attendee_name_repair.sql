@@ -2,7 +2,8 @@ SELECT DISTINCT ON (report_id, a.place)
        report_id, a.place::INTEGER AS attendee_position, p.person_id,
        -- The distance function counts bytes, so each distinct character is first replaced by a single byte.
        levenshtein(array_to_string([chr(list_position(typed || listed, c)) FOR c IN typed], ''),
-                   array_to_string([chr(list_position(typed || listed, c)) FOR c IN listed], ''))::INTEGER AS edit_distance
+                   array_to_string([chr(list_position(typed || listed, c)) FOR c IN listed], '')
+       )::INTEGER AS edit_distance
 FROM live_reports v
 JOIN (SELECT *, split(lower(trim(first_name, ' ') || ' ' || trim(last_name, ' ')), '') AS typed
       FROM attendee_elements) a ON a.version_id = v.version_id

@@ -36,6 +36,7 @@ from kinledger.learning.no_shows import missed_visit_risk
 from kinledger.plans.exports import billing_export, reporting_csv_export
 from kinledger.plans.refresh import curated_rebuild, refresh_curated, reporting_refresh
 from kinledger.plans.replication import source_replication
+from kinledger.quality.attrition import holder_timeline_mismatches, referral_exclusion_reasons
 from kinledger.quality.duplicates import duplicate_visit_reports
 from kinledger.quality.emergent import emergent_rule_comparison
 from kinledger.quality.keys import key_uniqueness_audit, orphan_reference_audit
@@ -146,6 +147,8 @@ __all__ = [
     "assessment_person_ratings",
     "assessment_family_ratings",
     "assessment_rating_change",
+    "referral_exclusion_reasons",
+    "holder_timeline_mismatches",
     "duplicate_visit_reports",
     "emergent_rule_comparison",
     "key_uniqueness_audit",

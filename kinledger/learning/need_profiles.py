@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kinledger.assessments.documents import kept_forms
 from kinledger.assessments.ratings import PERSON_DOMAINS
+from kinledger.plans.parallel import in_parallel
 from kinledger.plans.run import Run
 from kinledger.sources.literals import literal_frame
 
@@ -46,7 +47,7 @@ def fit_centres(run: Run, needs: DataFrame) -> list[list[float]]:
         return sorted(map(list, few), key=lambda centre: (sum(centre), centre))
     points = distinct.select(array_to_vector(F.array(*NEEDS)).alias("features"), "forms")
     learners = [KMeans(k=PROFILES, seed=seed, weightCol="forms", solver="row", maxIter=50, tol=1e-3) for seed in _SEEDS]
-    models = run.in_parallel({learner.uid: partial(learner.fit, points) for learner in learners})
+    models = in_parallel(run.spark, {learner.uid: partial(learner.fit, points) for learner in learners})
     best = min(models.values(), key=lambda model: model.summary.trainingCost)
     return sorted((centre.tolist() for centre in best.clusterCenters()), key=sum)
 

@@ -1,9 +1,12 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by contraction.
 
-In each pass every node merges into the member of its neighbourhood with the lowest hash. The graph shrinks by a
-constant share per pass whatever its shape, so long chains need only logarithmically many passes. A node's neighbours
-are reduced by a map-side minimum and never gathered, and both sides of each join come straight from a shuffle, which
-lets adaptive execution split the partition of a node with very many edges.
+In each pass every node merges into the lowest member of its neighbourhood. Ranking nodes by their id collapses stars
+and bushy clusters at once, but crawls along a sorted chain. So as soon as a pass fails to halve the edges, nodes are
+ranked by a fresh hash instead, which shrinks any graph by a constant share per pass (Bögeholz, Brand and Todor,
+"In-database connected component analysis", ICDE 2020). Either way the number of passes is logarithmic.
+
+A node's neighbours are reduced by a map-side minimum and never gathered. Both sides of each join come straight from a
+shuffle, which lets adaptive execution split the partition of a node with very many edges.
 """
 
 from collections.abc import Callable
@@ -20,9 +23,12 @@ def connected_components(edges: DataFrame, stage: Callable[[DataFrame], DataFram
     """
     merges = []
     remaining = stage(_simplified(edges))
-    while not remaining.isEmpty():
-        merges.append(stage(_merge_targets(remaining, seed=len(merges))))
+    size, by_id = remaining.count(), True
+    while size:
+        merges.append(stage(_merge_targets(remaining, seed=None if by_id else len(merges))))
         remaining = stage(_simplified(_renamed(_renamed(remaining, "a", merges[-1]), "b", merges[-1])))
+        before, size = size, remaining.count()
+        by_id = by_id and size <= before / 2
     if not merges:
         return remaining.selectExpr("a AS node", "b AS component")
 
@@ -36,10 +42,12 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS target"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", lower_end)
-    return offers.groupBy("node").agg(F.expr(f"min_by(target, xxhash64({seed}, target)) AS component"))
+def _merge_targets(edges: DataFrame, seed: int | None) -> DataFrame:
+    def rank(node: str) -> str:
+        return node if seed is None else f"xxhash64({seed}, {node})"
+
+    offers = edges.selectExpr("explode(array(a, b)) AS node", f"IF({rank('a')} < {rank('b')}, a, b) AS target")
+    return offers.groupBy("node").agg(F.expr(f"min_by(target, {rank('target')}) AS component"))
 
 
 def _renamed(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:

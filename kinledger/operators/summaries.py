@@ -19,7 +19,8 @@ def labelled_union(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 def row_counts(frames: Mapping[str, DataFrame], label: str, *more: str) -> DataFrame:
     """One row per frame, also if it is empty: its name, `row_count` and any further SQL aggregates."""
-    return labelled_union({name: rows.selectExpr("count(*) AS row_count", *more) for name, rows in frames.items()}, label)
+    counts = {name: rows.selectExpr("count(*) AS row_count", *more) for name, rows in frames.items()}
+    return labelled_union(counts, label)
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], include_null: bool = False) -> DataFrame:

@@ -115,7 +115,8 @@ def with_windows(
 
 def _block_edges(blocked: DataFrame, group: list[str], order: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
     """Two rows per block: `_edge` -1 stands for all earlier blocks of its group, and `_edge` 1 for all later ones."""
-    blocks = blocked.groupBy(*group, "_block").agg(*(m.of_block(name, order).alias(name) for name, m in measures.items()))
+    totals = (m.of_block(name, order).alias(name) for name, m in measures.items())
+    blocks = blocked.groupBy(*group, "_block").agg(*totals)
 
     def edge(side: int, frame: Frame) -> Column:
         window = frame.window(group, ["_block"])

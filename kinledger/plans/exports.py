@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinledger.plans.parallel import in_parallel
 from kinledger.plans.refresh import REPORTING_DATASETS, REPORTING_SOURCES, resumable_run
 from kinledger.plans.run import Dataset, Run
 from kinledger.reporting.billing import BILLING_DATASETS
@@ -33,7 +34,7 @@ def export_datasets(run: Run, datasets: Sequence[Dataset], export_dir: str | Non
         return dataset.name, records, datetime.now(UTC).replace(tzinfo=None)
 
     delivery.supersede(summary_name)
-    exported = run.in_parallel({dataset.name: partial(export, dataset) for dataset in datasets})
+    exported = in_parallel(run.spark, {dataset.name: partial(export, dataset) for dataset in datasets})
     summary = literal_frame(run.spark, list(exported.values()), SUMMARY_SCHEMA)
     delivery.write(summary_name, summary)
     return summary

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from kinledger.operators.summaries import row_counts
+from kinledger.plans.parallel import in_parallel
 from kinledger.plans.run import Run
 from kinledger.sources.store import SnapshotStore
 from kinledger.sources.tables import SourceError
@@ -31,7 +32,7 @@ def replicate(run: Run, tables: Sequence[str] = ALLOW_LIST) -> dict[str, DataFra
     def copy(table: str) -> DataFrame:
         return run.store.publish(f"replica/{table}", run.sources[table], run.run_id)
 
-    return run.in_parallel({table: partial(copy, table) for table in tables})
+    return in_parallel(run.spark, {table: partial(copy, table) for table in tables})
 
 
 def replica_paths(store: SnapshotStore) -> dict[str, str]:

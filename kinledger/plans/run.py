@@ -5,31 +5,25 @@ dataset is built and stored once, before anything that reads it, and nothing can
 """
 
 import logging
-from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial, wraps
-from threading import Lock
-from typing import TypeVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 from kinledger.functions.temporal import timestamp_literal
-from kinledger.operators.skew import HeavyKeys, find_heavy_keys, salted_join
 from kinledger.operators.summaries import repeated_keys
-from kinledger.settings import Limits
-from kinledger.sources.schemas import ROW_IDS
-from kinledger.sources.scratch import Scratch, session_folder
+from kinledger.plans.parallel import Once, in_parallel
+from kinledger.plans.workspace import Workspace
+from kinledger.sources.scratch import session_folder
 from kinledger.sources.store import SnapshotStore
 from kinledger.sources.tables import Sources
 
 log = logging.getLogger(__name__)
-T = TypeVar("T")
 Builder = Callable[["Run"], DataFrame]
 
 # The present of a run that names none: the close of the 2024 reporting year. Being fixed, it makes results repeatable.
@@ -41,14 +35,6 @@ class DuplicateKeyError(ValueError):
     """A dataset was withheld because its key repeats."""
 
 
-class JobError(RuntimeError):
-    """Some outputs of a job were not produced. `failures` holds each one's error, or that of an input it needed."""
-
-    def __init__(self, failures: Mapping[str, BaseException]):
-        super().__init__("not produced: " + "; ".join(f"{name} ({error})" for name, error in failures.items()))
-        self.failures = dict(failures)
-
-
 @dataclass(frozen=True)
 class Dataset:
     """A result that can be published. Calling it with a run gives its rows, from the store if the run publishes it.
@@ -86,12 +72,12 @@ def shared(build: Builder) -> Builder:
 
     @wraps(build)
     def once_per_run(run: "Run") -> DataFrame:
-        return run.once(build, lambda: run.share(build(run)))
+        return run.once(build, lambda: run.stage(build(run)) if run.is_sharing else build(run))
 
     return once_per_run
 
 
-class Run:
+class Run(Workspace):
     """The sources, the present time and the target of one execution.
 
     `source` is a folder of Parquet tables or a `Sources`. Datasets are published below `target_dir`; without one they
@@ -107,28 +93,13 @@ class Run:
         as_of: datetime = DEFAULT_AS_OF,
         run_id: str | None = None,
     ):
-        self.spark = spark
-        self.sources = source if isinstance(source, Sources) else Sources.in_folder(spark, source)
+        super().__init__(spark, source)
         self.target_dir = target_dir
         self.as_of = as_of.astimezone(UTC).replace(tzinfo=None) if as_of.tzinfo else as_of
         self.run_id = run_id or uuid4().hex
-        self.limits = Limits.of(spark)
-        self._publishing: set[str] = set()
         self.is_sharing = False
-        self._results: dict[Hashable, Future] = {}
-        self._lock = Lock()
-
-    def once(self, key: Hashable, compute: Callable[[], T]) -> T:
-        """Compute something once per run. Later and concurrent callers get the same result or the same error."""
-        mine = Future()
-        with self._lock:
-            result = self._results.setdefault(key, mine)
-        if result is mine:
-            try:
-                mine.set_result(compute())
-            except BaseException as error:
-                mine.set_exception(error)
-        return result.result()
+        self._publishing: set[str] = set()
+        self._lasting = Once()
 
     @property
     def now(self) -> Column:
@@ -136,7 +107,10 @@ class Run:
 
     @property
     def store(self) -> SnapshotStore:
-        return self.once("store", lambda: SnapshotStore(self.spark, self.target_dir or session_folder(self.spark).path))
+        def opened() -> SnapshotStore:
+            return SnapshotStore(self.spark, self.target_dir or session_folder(self.spark).path)
+
+        return self._lasting(SnapshotStore, opened)
 
     @property
     def default_export_dir(self) -> str:
@@ -144,48 +118,7 @@ class Run:
 
     def require_declared_columns(self, tables: Sequence[str]) -> None:
         """Stop before anything is written if a source table has lost a column."""
-        self.in_parallel({table: partial(self.sources.require_declared_columns, table) for table in tables})
-
-    def is_small(self, *tables: str) -> bool:
-        """Whether the source tables together are within the small-table limit on disk."""
-        return sum(map(self.sources.size, tables)) <= self.limits.small_table_bytes
-
-    def lookup(self, rows: DataFrame, *tables: str) -> DataFrame:
-        """Rows drawn from `tables`, marked for broadcast if those are small; else Spark chooses how to join them."""
-        return F.broadcast(rows) if self.is_small(*tables) else rows
-
-    def spread(self, table: str, rows: DataFrame, key: str) -> DataFrame:
-        """Rows of a source table, hashed over all cores if it is so small that one task would do all their parsing."""
-        return rows.repartition(self.spark.sparkContext.defaultParallelism, key) if self.is_small(table) else rows
-
-    def heavy_keys(self, table: str, column: str = "referral_id") -> HeavyKeys:
-        """The heavy values of a source column, counted once per run."""
-        return self.once((table, column), lambda: self.heavy_keys_in(self.sources[table], column, table))
-
-    def heavy_keys_in(self, rows: DataFrame, column: str, *tables: str) -> HeavyKeys:
-        """The heavy values of a column of any rows. Counting is skipped if they derive from small source `tables`."""
-        if tables and self.is_small(*tables):
-            return HeavyKeys(column)
-        return find_heavy_keys(rows, column, self.limits.heavy_key_rows)
-
-    def join(
-        self, table: str, rows: DataFrame, lookup: DataFrame, how: str = "inner", on: str = "referral_id"
-    ) -> DataFrame:
-        """Join rows of a source table, which still carry its row id, to a lookup, spreading its heavy keys."""
-        return salted_join(rows, lookup, self.heavy_keys(table, on), ROW_IDS[table], how)
-
-    def stage(self, rows: DataFrame) -> DataFrame:
-        """Write rows to shared storage and read them back."""
-        return self.once("scratch", lambda: Scratch(self.spark)).stage(rows)
-
-    def keyed(self, rows: DataFrame, column: str, *tables: str) -> tuple[DataFrame, HeavyKeys]:
-        """Rows derived from `tables`, ready to be read more than once, and the heavy values of a column of theirs."""
-        rows = rows if self.is_small(*tables) else self.stage(rows)
-        return rows, self.heavy_keys_in(rows, column, *tables)
-
-    def share(self, rows: DataFrame) -> DataFrame:
-        """Stage rows inside a `sharing` block; elsewhere they have one reader and stay part of its plan."""
-        return self.stage(rows) if self.is_sharing else rows
+        in_parallel(self.spark, {table: partial(self.sources.require_declared_columns, table) for table in tables})
 
     @contextmanager
     def sharing(self) -> Iterator[None]:
@@ -195,15 +128,11 @@ class Run:
             yield
         finally:
             self.is_sharing = False
-            finished, self._results = self._results, {}
-            if "store" in finished:
-                self._results["store"] = finished["store"]
-            if "scratch" in finished:
-                finished["scratch"].result().discard()
+            self.clear()
 
     def rows_of(self, dataset: Dataset) -> DataFrame:
         if dataset.name in self._publishing:
-            return self.once(("published", dataset.name), partial(self._store, dataset))
+            return self._lasting(dataset.name, partial(self._store, dataset))
         return shared(dataset.build)(self) if dataset.reused else dataset.build(self)
 
     def publish(self, dataset: Dataset) -> DataFrame:
@@ -214,7 +143,7 @@ class Run:
     def publish_all(self, datasets: Sequence[Dataset]) -> dict[str, DataFrame]:
         """Publish datasets side by side, each after those it reads. A failure stops only its dependents."""
         self._publishing.update(dataset.name for dataset in datasets)
-        return self.in_parallel({dataset.name: partial(dataset, self) for dataset in datasets})
+        return in_parallel(self.spark, {dataset.name: partial(dataset, self) for dataset in datasets})
 
     def _store(self, dataset: Dataset) -> DataFrame:
         current = self.store.current(dataset.name)
@@ -228,12 +157,3 @@ class Run:
         stored = self.store.publish(dataset.name, stamped, self.run_id, dataset.require_unique_key)
         log.info("published %s", dataset.name)
         return stored.drop(REFRESHED_AT)
-
-    def in_parallel(self, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
-        """Submit Spark actions together, so that the tail of one does not leave the cluster idle."""
-        with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-            futures = {name: pool.submit(inheritable_thread_target(self.spark)(act)) for name, act in actions.items()}
-        failures = {name: future.exception() for name, future in futures.items() if future.exception()}
-        if failures:
-            raise JobError(failures) from next(iter(failures.values()))
-        return {name: future.result() for name, future in futures.items()}

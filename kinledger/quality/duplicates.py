@@ -23,7 +23,7 @@ def surplus_reports(run: Run) -> DataFrame:
     )
     heavy = run.heavy_keys("visit_reports")
     grouped = with_windows(
-        run.stage(reports) if heavy else reports,
+        run.stage_for(heavy, reports),
         heavy,
         ["report_id"],
         ["visit_date", "start_time", "report_type", "attendee_set"],
@@ -32,7 +32,8 @@ def surplus_reports(run: Run) -> DataFrame:
         group_size=group_sum("1"),
     )
     judged = grouped.withColumn("kept_report_id", F.coalesce("first_approved", "first_filed"))
-    return judged.where("report_id <> kept_report_id").select("report_id", "referral_id", "kept_report_id", "group_size")
+    surplus = judged.where("report_id <> kept_report_id")
+    return surplus.select("report_id", "referral_id", "kept_report_id", "group_size")
 
 
 def duplicate_visit_reports(spark: SparkSession, source_dir: str, **options) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kinledger.functions.json_text import is_valid_json, opens_with
 from kinledger.functions.parsing import clock_minutes, distance_miles, leading_date
 from kinledger.operators.summaries import labelled_union
+from kinledger.plans.parallel import in_parallel
 from kinledger.plans.run import Run
 from kinledger.records.referrals import listed_children
 from kinledger.records.reports import transport_legs
@@ -25,7 +26,9 @@ UNSET_CLOCK = "0"
 
 def _finding(column: str, problem: Column | str, occurrences: Column) -> Column:
     return F.struct(
-        F.lit(column).alias("column_name"), F.lit(problem).alias("problem"), occurrences.cast("bigint").alias("occurrences")
+        F.lit(column).alias("column_name"),
+        F.lit(problem).alias("problem"),
+        occurrences.cast("bigint").alias("occurrences"),
     )
 
 
@@ -81,6 +84,6 @@ def quarantined_rows(store: SnapshotStore, table: str) -> DataFrame:
 def json_quarantine(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Screen referrals and visit reports; returns one row per version, column and problem found."""
     run = Run(spark, source_dir, **options)
-    quarantined = run.in_parallel({table: partial(screen, run, table) for table in JSON_COLUMNS})
+    quarantined = in_parallel(run.spark, {table: partial(screen, run, table) for table in JSON_COLUMNS})
     problems = {table: rows.select("version_id", F.inline("problems")) for table, rows in quarantined.items()}
     return labelled_union(problems, "table_name")

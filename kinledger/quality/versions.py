@@ -39,4 +39,5 @@ def suspect_histories(run: Run, table: str, entity_id: str) -> DataFrame:
 def version_history_audit(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """The referrals and visit reports whose version history is inconsistent."""
     run = Run(spark, source_dir, **options)
-    return labelled_union({name: suspect_histories(run, *where) for name, where in VERSIONED_ENTITIES.items()}, "entity")
+    suspects = {entity: suspect_histories(run, table, key) for entity, (table, key) in VERSIONED_ENTITIES.items()}
+    return labelled_union(suspects, "entity")

@@ -69,9 +69,8 @@ def dated_roster(run: Run) -> DataFrame:
     rows = rows.selectExpr("*", "IF(is_emergent = 0, known_date, NULL) AS stated")
     rows = with_windows(rows, heavy, order, ["stated"], opener=group_min("referral_id"))
     rows = with_windows(rows, heavy, order, opened=previous("IF(referral_id = opener, stated, NULL)"))
-    rows = rows.selectExpr(*ROSTER_COLUMNS, "IF(is_emergent = 0, coalesce(stated, opened, start_date), NULL) AS settled")
-    if heavy:
-        rows = run.stage(rows)
+    settled = "IF(is_emergent = 0, coalesce(stated, opened, start_date), NULL) AS settled"
+    rows = run.stage_for(heavy, rows.selectExpr(*ROSTER_COLUMNS, settled))
 
     rows = with_windows(rows, heavy, order, ["settled"], closer=group_max("referral_id"))
     rows = with_windows(
@@ -137,7 +136,8 @@ def child_removal_date_imputation(spark: SparkSession, source_dir: str, **option
 def child_first_visits(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Each child's first reported and first attended visit on a live referral, found by matching attendee names."""
     run = Run(spark, source_dir, **options)
-    children = live_referrals(run, "children").select("referral_id", F.inline(identified_children())).drop("removal_text", "outcome")
+    listed = live_referrals(run, "children").select("referral_id", F.inline(identified_children()))
+    children = listed.select("referral_id", "person_id", "first_name", "last_name")
     return children.join(first_visits(run), ["referral_id", "first_name", "last_name"]).drop("first_name", "last_name")
 
 

@@ -78,7 +78,8 @@ def visit_participants(run: Run) -> DataFrame:
            )) AS known""",
     )
     matches = """array_distinct(filter(known, k ->
-        k.listed.first_name = first_name AND k.listed.last_name = last_name AND k.listed.relationship = relationship))"""
+        k.listed.relationship = relationship AND k.listed.first_name = first_name AND k.listed.last_name = last_name
+    ))"""
     attendees = (
         reports_of(run, referrals, with_attendees)
         .select("*", F.posexplode(distinct_attendees()).alias("place", "attendee"))

@@ -5,7 +5,8 @@ WITH listed AS (
     SELECT c.referral_id, c.person_id, report_id, visit_date, report_type, is_attended, is_virtual
     FROM listed c
     JOIN current_reports v ON v.referral_id = c.referral_id AND v.state = 'approved'
-    JOIN attendee_elements a ON a.version_id = v.version_id AND a.first_name = c.first_name AND a.last_name = c.last_name
+    JOIN attendee_elements a
+      ON a.version_id = v.version_id AND a.first_name = c.first_name AND a.last_name = c.last_name
 )
 SELECT referral_id, person_id, r.report_id AS first_report_id, r.visit_date AS first_report_date,
        if(r.is_attended, 'Attended', r.report_type) AS first_report_status,

@@ -11,7 +11,8 @@ WITH picked AS (
 SELECT opening.episode_key, person_id, removal_date, opening.own_date, opening.imputed_date, opening.is_imputed,
        opening.start_date, opening.is_emergent, closing.resolved_date, closing.visitation_ended,
        visited.referral_id AS first_referral_id, visited.first_visit_id, visited.first_visit_date,
-       if(reported.first_report_date < opening.first_visit_date, reported.first_report_date, NULL) AS first_attempt_date,
+       if(reported.first_report_date < opening.first_visit_date, reported.first_report_date, NULL)
+           AS first_attempt_date,
        visited.modality_code, if(visited.modality_code = 1, 'Virtual', 'In Person') AS modality,
        referral_count, urgent.outcome, code AS outcome_code
 FROM picked LEFT JOIN text_codes ON list_name = 'outcome' AND name = urgent.outcome

@@ -18,6 +18,7 @@ WITH present AS (
 )
 SELECT concat_ws('_', coalesce(person_id, 'R' || seat), report_id, role_code) AS attendee_key, report_id, referral_id,
        (SELECT min(participant_key) FROM visitation_referral_participant p
-        WHERE p.referral_id = a.referral_id AND p.person_id = a.person_id AND p.role = a.relationship) AS participant_key,
+        WHERE p.referral_id = a.referral_id AND p.person_id = a.person_id AND p.role = a.relationship
+       ) AS participant_key,
        person_id, participant_name, role, role_code, no_show
 FROM coded a

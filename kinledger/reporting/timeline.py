@@ -60,7 +60,9 @@ def coordinators(run: Run) -> DataFrame:
         f"stage_type = {QUEUED} AND referral_id IS NOT NULL AND org_id IS NOT NULL"
     )
     latest = latest_with_ties(queued, run.heavy_keys("timeline_stages"), ["org_id"], "created_at", "stage_id")
-    steps = latest.selectExpr("stage_id", "referral_id", "org_id", "created_at AS queued_at", "user_id AS coordinator_id")
+    steps = latest.selectExpr(
+        "stage_id", "referral_id", "org_id", "created_at AS queued_at", "user_id AS coordinator_id"
+    )
     name = display_name("last_name", ", ", "first_name").alias("coordinator_name")
     return join_staff(run, steps, "coordinator_id", name, "stage_id").select(*steps.columns, "coordinator_name")
 
@@ -93,7 +95,9 @@ def with_resolution(run: Run, referrals: DataFrame) -> DataFrame:
 
     A logged resolution is void if the referral was queued afresh after it, or has been reopened.
     """
-    kinds = code_list(run, "stage", "code AS stage_type", "default_order = 1 AS starts", "name = 'Resolved' AS resolves")
+    kinds = code_list(
+        run, "stage", "code AS stage_type", "default_order = 1 AS starts", "name = 'Resolved' AS resolves"
+    )
     resolution_id = "IF(resolves AND deleted_at IS NULL, stage_id, NULL)"
     logged = (
         run.sources["timeline_stages"]
@@ -113,7 +117,8 @@ def with_resolution(run: Run, referrals: DataFrame) -> DataFrame:
         f"date_add(coalesce(start_date, date(created_at)), {REFERRAL_LIMIT_DAYS}) AS limit_date",
     )
     resolved = F.least("manual_date", "end_date", "limit_date")
-    return candidates.withColumns({"resolved_date": resolved, "visitation_ended": flag(resolved <= run.now.cast("date"))})
+    has_ended = flag(resolved <= run.now.cast("date"))
+    return candidates.withColumns({"resolved_date": resolved, "visitation_ended": has_ended})
 
 
 @dataset(
@@ -132,7 +137,11 @@ def action_log(run: Run) -> DataFrame:
         .selectExpr("* EXCEPT (happened_at, updated_at)", "coalesce(happened_at, updated_at) AS action_at")
     )
     derived = _handoff_events(run, "is_desk AND NOT by_queue").selectExpr(
-        "referral_id", "org_id", f"{HANDED_OFF} AS stage_type", "date(handed_at) AS stage_date", "handed_at AS action_at"
+        "referral_id",
+        "org_id",
+        f"{HANDED_OFF} AS stage_type",
+        "date(handed_at) AS stage_date",
+        "handed_at AS action_at",
     )
     coded = (
         steps.unionByName(derived)
@@ -178,7 +187,7 @@ def referral_resolution_dates(spark: SparkSession, source_dir: str, **options) -
     """When each ingested referral ends, with the three candidate dates and the day it was first accepted."""
     run = Run(spark, source_dir, **options)
     return with_resolution(run, ingested_referrals(run)).select(
-        "referral_id", "manual_date", "end_date", "limit_date", "resolved_date", "visitation_ended", "first_accepted_date"
+        *"referral_id manual_date end_date limit_date resolved_date visitation_ended first_accepted_date".split()
     )
 
 

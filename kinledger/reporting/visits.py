@@ -37,7 +37,9 @@ CODED_COLUMNS = """
     visit_start visit_stop modality_code modality virtual_flag in_person_flag status_code approved_flag location_code
     visit_type_code service_type service_type_code
 """.split()
-REFERRAL_ATTRIBUTES = "region_code region_name office_code office worker_id worker_name parent_count child_count".split()
+REFERRAL_ATTRIBUTES = """
+    region_code region_name office_code office worker_id worker_name parent_count child_count
+""".split()
 VISIT_COLUMNS = [
     *"report_id referral_id case_number state location_type visit_type provider_id".split(),
     *PROVIDER_MILESTONES,

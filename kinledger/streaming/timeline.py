@@ -15,7 +15,7 @@ ACCEPTANCE_HOURS = 72
 
 
 class DailyStageCounts(FactStreamJob):
-    """Undeleted steps per day, organization and stage. Steps equal in referral, organization, stage and time are one."""
+    """Undeleted steps per day, organization and stage. A step sent twice has the same time and counts once."""
 
     name = "daily_stage_counts"
     fact_partitioning = by_month("event_at")
@@ -23,7 +23,8 @@ class DailyStageCounts(FactStreamJob):
 
     def changes(self) -> DataFrame:
         steps = self.source("timeline_stages").where("deleted_at IS NULL")
-        events = steps.selectExpr("referral_id", "org_id", "stage_type", f"coalesce({STEP_TIME}, updated_at) AS event_at")
+        event_at = f"coalesce({STEP_TIME}, updated_at) AS event_at"
+        events = steps.selectExpr("referral_id", "org_id", "stage_type", event_at)
         return events.dropna()
 
     def summarize(self, facts: DataFrame) -> DataFrame:

@@ -27,7 +27,8 @@ class LatestVisitReports(StreamJob):
         self.table = PartitionedTable(run.store, self.name, by_id_range("report_id"))
 
     def changes(self) -> DataFrame:
-        return self.source("visit_reports").where("report_id IS NOT NULL").select("report_id", *REPORT_COLUMNS, "deleted_at")
+        versions = self.source("visit_reports").where("report_id IS NOT NULL")
+        return versions.select("report_id", *REPORT_COLUMNS, "deleted_at")
 
     def prepare(self, changes: DataFrame) -> None:
         self.table.define(self._entries(changes.withColumn("is_foreign", F.lit(False))))
@@ -84,7 +85,11 @@ class IncidentVisitMatches(FactStreamJob):
         )
         heavy = self.run.heavy_keys_in(incidents, "referral_id")
         return salted_join(incidents, visit_days, heavy, "incident_id", "left", also_on=["day"]).selectExpr(
-            "incident_id", "referral_id", "day AS incident_date", "coalesce(visits, 0) AS visit_count", "first_report_id"
+            "incident_id",
+            "referral_id",
+            "day AS incident_date",
+            "coalesce(visits, 0) AS visit_count",
+            "first_report_id",
         )
 
 

@@ -20,7 +20,8 @@ LARGE_TABLE_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session({"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    settings = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    session = build_session(settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -113,8 +113,8 @@ class OddTables:
     FIRST_NAMES = ("Ana", "Ana", "Ana", "Zoë", "Zoë", "ZOË", "Ana ", "Anna", "Bo😀", "")
     LAST_NAMES = ("Moss", "Moss", "Moss", "Moss", "moss", "Mos", "O'Døn")
     TEXTS = ('a, "b" | c\\', "line\nbreak\r\nhere", "  padded\t", "no break em\u0085", "", "\\N", "Émile 😀")
-    DATE_TEXTS = ("2024-01-05", "2024-02-29", "2023-11-30T08:00:00Z", "2024-03-01", "2023-02-29", "2024-1-5", "soon", "")
-    BROKEN_JSON = ("null", "{}", "[]", "", "7", '"text"', '[{"cut', "[{}] x", "[{}]]", "{}}", "[{'a': 1}]", '{"a": [1]}')
+    DATE_TEXTS = ("2024-01-05", "2024-02-29", "2023-11-30T08:00Z", "2024-03-01", "2023-02-29", "2024-1-5", "soon", "")
+    BROKEN_JSON = ("null", "{}", "[]", "", "7", '"x"', '[{"cut', "[{}] x", "[{}]]", "{}}", "[{'a': 1}]", '{"a": [1]}')
 
     def __init__(self, seed: int):
         self.random = random.Random(seed)
@@ -248,10 +248,14 @@ class OddTables:
                 "office": self.pick("Elm (41)", "Unit 2 Elm (41)", "Elm (41) (annex)", "(a) (7)", "Elm", "", "(4\n)"),
                 **self.names("worker_first_name", "worker_last_name"),
                 **self.names("case_first_name", "case_last_name"),
-                "referral_reason": self.pick("Initial", "2nd Re-referral - Parent Emergent 72", "Emergent 72-hour visit"),
+                "referral_reason": self.pick(
+                    "Initial", "2nd Re-referral - Parent Emergent 72", "Emergent 72-hour visit"
+                ),
                 "service_type": self.pick("Sibling", "Parent / Child", "Sibling with Transportation", "sibling"),
                 "supervision_level": self.pick(*self.LEVELS),
-                "transportation_type": self.pick("With Transportation", "Without Transportation", "Transportation Only"),
+                "transportation_type": self.pick(
+                    "With Transportation", "Without Transportation", "Transportation Only"
+                ),
                 "visit_frequency": self.pick(0, 1, 2, 3),
                 "hours_per_visit": self.pick("2", " 1.50 ", "2.", ".5", ".", "1.2.3", "2 hrs", "1e2", "-1", ""),
                 **self.texts("safety_explanation", "notes"),
@@ -272,12 +276,16 @@ class OddTables:
                     lambda: self.fields(
                         exhibitorId=self.person_id(referral_id),
                         exhibitorRole=self.pick("Child", "Parent", "parent"),
-                        **{camel_case(flag): self.pick(True, "true", "True", False, 1, null=0.5) for flag in SAFETY_FLAGS},
+                        **{
+                            camel_case(flag): self.pick(True, "true", "True", False, 1, null=0.5)
+                            for flag in SAFETY_FLAGS
+                        },
                     )
                 ),
             }
 
-        catch_all = version(900, 1) | {"org_id": 1, "routing_org_id": 31, "is_current": True, "form_version": "Ingested"}
+        live = {"org_id": 1, "routing_org_id": 31, "is_current": True, "form_version": "Ingested"}
+        catch_all = version(900, 1) | live
         return [version(version_id, self.skewed(90)) for version_id in range(-20, 430)] + [catch_all]
 
     def timeline_stages(self) -> list[dict]:
@@ -327,7 +335,7 @@ class OddTables:
                 "referral_id": self.skewed(95),
                 "is_current": self.pick(True, True, True, False),
                 "state": self.pick("approved", "approved", "approved", "in-review", "Approved"),
-                "report_type": self.pick("Parent", "Parent", "Sibling", "Missed-no-show", "Missed-no-show", "Cancelled"),
+                "report_type": self.pick("Parent", "Parent", "Sibling", *["Missed-no-show"] * 2, "Cancelled"),
                 "cancellation_type": self.pick("No-show", "With notice"),
                 "caused_by": self.pick("Parent", "Child", "Sibling"),
                 "visit_type": self.pick(*self.LEVELS),
@@ -428,7 +436,11 @@ class OddTables:
     def assessment_forms(self) -> list[dict]:
         def ratings() -> list | None:
             return self.several(
-                lambda: {"item_id": self.pick("a", "b"), "rating": self.pick(-1, 0, 1, 2, 3, 4), **self.texts("comment")},
+                lambda: {
+                    "item_id": self.pick("a", "b"),
+                    "rating": self.pick(-1, 0, 1, 2, 3, 4),
+                    **self.texts("comment"),
+                },
                 most=4,
             )
 

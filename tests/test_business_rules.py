@@ -5,7 +5,17 @@ from datetime import date, datetime, timedelta
 
 from kinledger import jobs
 from tests.comparison import rows_of
-from tests.sample_data import DESK, EMERGENT_DESK, OTHER_PROVIDER, PROVIDER, child, parent, referral, report, write_sources
+from tests.sample_data import (
+    DESK,
+    EMERGENT_DESK,
+    OTHER_PROVIDER,
+    PROVIDER,
+    child,
+    parent,
+    referral,
+    report,
+    write_sources,
+)
 
 MAY = datetime(2024, 5, 1)
 MILLISECOND = timedelta(milliseconds=1)
@@ -54,14 +64,16 @@ def test_an_erased_removal_date_is_recalled_from_the_last_update(spark, tmp_path
         updated = MAY + timedelta(days=day)
         return referral(1, version_id, [child("c", removed=removed)], is_current=version_id == 4, updated_at=updated)
 
-    versions = [version(1, "2024-01-09", 5), version(2, "2024-01-08", 5), version(3, "2024-01-01", 2), version(4, None, 9)]
+    dated = [version(1, "2024-01-09", 5), version(2, "2024-01-08", 5), version(3, "2024-01-01", 2)]
+    versions = [*dated, version(4, None, 9)]
     roster = jobs.child_referral_roster(spark, write_sources(tmp_path, service_referrals=versions))
     assert rows_of(roster.select("own_date", "known_date")) == [(None, date(2024, 1, 8))]
 
 
 def test_a_report_belongs_to_whoever_held_the_referral_to_the_millisecond(spark, tmp_path):
     handover = MAY + timedelta(days=10)
-    times = [MAY - MILLISECOND, MAY, handover - MILLISECOND, handover - MILLISECOND / 2, handover, datetime(2025, 1, 2), None]
+    around_handover = [handover - MILLISECOND, handover - MILLISECOND / 2, handover]
+    times = [MAY - MILLISECOND, MAY, *around_handover, datetime(2025, 1, 2), None]
     source = write_sources(
         tmp_path,
         service_referrals=[
@@ -72,7 +84,8 @@ def test_a_report_belongs_to_whoever_held_the_referral_to_the_millisecond(spark,
     )
     holders = by_key(jobs.visit_provider_attribution(spark, source), "report_id", "provider_id")
     assert list(holders.values()) == [None, PROVIDER, PROVIDER, None, OTHER_PROVIDER, None, None]
-    later = by_key(jobs.visit_provider_attribution(spark, source, as_of=datetime(2026, 1, 1)), "report_id", "provider_id")
+    a_year_on = jobs.visit_provider_attribution(spark, source, as_of=datetime(2026, 1, 1))
+    later = by_key(a_year_on, "report_id", "provider_id")
     assert later[6] == OTHER_PROVIDER
 
 
@@ -102,12 +115,13 @@ def test_the_later_answer_is_the_decision_and_a_tie_is_none(spark, tmp_path):
         for n, (referral_id, kind, day) in enumerate(answers)
     ]
     milestones = jobs.referral_milestones(spark, write_sources(tmp_path, timeline_stages=steps))
-    assert by_key(milestones, "referral_id", "decision") == {1: "Rejected", 2: "Accepted", 3: None, 4: None, 5: "Rejected"}
+    decisions = by_key(milestones, "referral_id", "decision")
+    assert decisions == {1: "Rejected", 2: "Accepted", 3: None, 4: None, 5: "Rejected"}
 
 
 def test_a_parent_who_was_removed_is_a_child(spark, tmp_path):
     family = referral(1, children=[child(7, "Pia", removed="2024-01-01")], parents=[parent("7"), parent("8", "Ole")])
-    present = [("Pia", "Moss", "Parent"), ("Ole", "Moss", "Parent"), ("ole", "Moss", "Parent"), ("Ole", "Moss", "Parent")]
+    present = [(first_name, "Moss", "Parent") for first_name in ("Pia", "Ole", "ole", "Ole")]
     source = write_sources(tmp_path, service_referrals=[family], visit_reports=[report(5, 1, present)])
     assert by_key(jobs.visitation_referral_participant(spark, source), "participant_key", "role") == {
         "7_1_1": "Child",

@@ -41,7 +41,8 @@ def source_dir(request, odd_dir, data_dir) -> str:
 
 
 def test_children_served_is_close_to_the_exact_count(spark, source_dir):
-    estimated, exact = rows_of(jobs.approx_children_served(spark, source_dir)), rows_of(run_sql(CHILDREN_SERVED, source_dir))
+    estimated = rows_of(jobs.approx_children_served(spark, source_dir))
+    exact = rows_of(run_sql(CHILDREN_SERVED, source_dir))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     assert [row[3] for row in estimated] == pytest.approx([row[3] for row in exact], rel=0.03, abs=1)
 
@@ -79,7 +80,8 @@ def test_a_risk_does_not_know_its_own_day_or_later_ones(spark, tmp_path):
             is_missed = day >= missed_from or (number * 7) % 11 < family
             kind = "Missed-no-show" if is_missed else "Parent"
             reports.append(report(number + 1, family + 1, visit_date=day, report_type=kind))
-        source = write_sources(tmp_path / name, service_referrals=[referral(n) for n in range(1, 7)], visit_reports=reports)
+        families = [referral(number) for number in range(1, 7)]
+        source = write_sources(tmp_path / name, service_referrals=families, visit_reports=reports)
         return dict(rows_of(jobs.missed_visit_risk(spark, source).select("report_id", "risk")))
 
     plain, altered = risks("plain", date.max), risks("altered", date(2024, 1, 10))
@@ -89,17 +91,20 @@ def test_a_risk_does_not_know_its_own_day_or_later_ones(spark, tmp_path):
 
 
 def test_risks_exist_even_with_nothing_to_learn_from(spark, tmp_path):
-    source = write_sources(tmp_path, service_referrals=[referral(1)], visit_reports=[report(1, 1, visit_date=date(2024, 5, 1))])
+    only_visit = report(1, 1, visit_date=date(2024, 5, 1))
+    source = write_sources(tmp_path, service_referrals=[referral(1)], visit_reports=[only_visit])
     ((_, _, risk),) = rows_of(jobs.missed_visit_risk(spark, source))
     assert 0 < risk < 1
 
 
 def test_no_show_risk_scores_every_odd_visit(large_table_spark, odd_dir):
-    assert_same_table(jobs.missed_visit_risk(large_table_spark, odd_dir).dropna().drop("risk"), run_sql(HELD_OUT_VISITS, odd_dir))
+    scored = jobs.missed_visit_risk(large_table_spark, odd_dir).dropna()
+    assert_same_table(scored.drop("risk"), run_sql(HELD_OUT_VISITS, odd_dir))
 
 
 def test_needs_are_the_means_of_the_first_assessment(spark, source_dir):
-    assert_same_table(jobs.assessment_need_profiles(spark, source_dir).drop("profile"), run_sql(FIRST_NEEDS, source_dir))
+    needs = jobs.assessment_need_profiles(spark, source_dir).drop("profile")
+    assert_same_table(needs, run_sql(FIRST_NEEDS, source_dir))
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])

@@ -88,14 +88,16 @@ def test_unicode_white_space_is_collapsed(spark):
 
 def test_full_years_count_anniversaries(spark):
     leap_day = date(2020, 2, 29)
-    spans = [(leap_day, date(2021, 2, 28)), (leap_day, date(2021, 3, 1)), (date(2023, 2, 28), leap_day), (None, leap_day)]
+    spans = [(leap_day, date(2021, 2, 28)), (leap_day, date(2021, 3, 1))]
+    spans += [(date(2023, 2, 28), leap_day), (None, leap_day)]
     assert evaluate(spark, temporal.full_years("a", "b"), spans, "a date, b date") == [0, 1, -2, None]
 
 
 def test_time_arithmetic_ignores_the_session_zone(large_table_spark):
     skipped_locally = datetime(2024, 3, 10, 2, 30, 0, 123_000)
     millis = [1_710_037_800_123, 2**62]
-    assert evaluate(large_table_spark, temporal.from_epoch_millis(F.col("x")), millis, "x long") == [skipped_locally, None]
+    moments = temporal.from_epoch_millis(F.col("x"))
+    assert evaluate(large_table_spark, moments, millis, "x long") == [skipped_locally, None]
     hours = temporal.hours_between(temporal.timestamp_literal(datetime(2024, 3, 10)), F.col("x"))
     assert evaluate(large_table_spark, hours, [datetime(2024, 3, 11)], "x timestamp_ntz") == [24]
 

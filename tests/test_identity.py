@@ -1,4 +1,4 @@
-"""Identity resolution on hand-built families and on generated typos whose true identities are known. Names are made up."""
+"""Identity resolution on hand-built families, and on generated typos of known people. All names are made up."""
 
 import random
 import string
@@ -21,7 +21,8 @@ MENTIONS = with_definitions("""
 
 
 def resolved(spark, source: str) -> dict:
-    return {(row.source, row.record_id, row.position): row for row in jobs.person_identity_resolution(spark, source).collect()}
+    mentions = jobs.person_identity_resolution(spark, source).collect()
+    return {(row.source, row.record_id, row.position): row for row in mentions}
 
 
 def test_each_rule_on_one_family(spark, tmp_path):
@@ -40,7 +41,9 @@ def test_each_rule_on_one_family(spark, tmp_path):
             report(13, 3, [("Sam", "Moss", "Parent"), ("Sam", "Moss", "Child"), ("Mara", "Moss", "Child")]),
         ],
         incident_reports=[{"incident_id": 1, "referral_id": 2}],
-        incident_parties=[{"party_id": 20, "incident_id": 1, "first_name": "Mira", "last_name": "Mosss", "party_type": 1}],
+        incident_parties=[
+            {"party_id": 20, "incident_id": 1, "first_name": "Mira", "last_name": "Mosss", "party_type": 1}
+        ],
     )
     found = resolved(spark, source)
     verdicts = {place: (row.person_id, row.match_rule) for place, row in found.items()}
@@ -63,12 +66,14 @@ def test_generated_typos_are_resolved_accurately(spark, tmp_path):
     chance = random.Random(11)
 
     def name() -> str:
-        return "".join(chance.choice("bdgklmnprst") + chance.choice("aeiouø") for _ in range(chance.randint(2, 4))).title()
+        syllables = [chance.choice("bdgklmnprst") + chance.choice("aeiouø") for _ in range(chance.randint(2, 4))]
+        return "".join(syllables).title()
 
     def mistyped(text: str) -> str:
         at, letter = chance.randrange(len(text) - 1), chance.choice(string.ascii_lowercase)
         start, rest = text[:at], text[at:]
-        slips = [text.upper(), text + " ", start + rest[1:], start + letter + rest, start + rest[1] + rest[0] + rest[2:]]
+        swapped = start + rest[1] + rest[0] + rest[2:]
+        slips = [text.upper(), text + " ", start + rest[1:], start + letter + rest, swapped]
         return chance.choice([*slips, start + letter + rest[1:]]) if chance.random() < 0.1 else text
 
     first_names, last_names = [name() for _ in range(60)], [name() for _ in range(15)]

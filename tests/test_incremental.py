@@ -55,7 +55,8 @@ def test_only_a_newer_version_brings_a_deleted_referral_back(spark, store):
 
 def test_a_restart_skips_finished_batches_and_spares_other_partitions(spark, store):
     table = LatestReferrals(store, by_id_range("referral_id", ids_per_partition=10))
-    first, second = (table_frame(spark, "service_referrals", rows) for rows in ([referral(1), referral(11)], [referral(12)]))
+    first = table_frame(spark, "service_referrals", [referral(1), referral(11)])
+    second = table_frame(spark, "service_referrals", [referral(12)])
     table.merge(first, "first")
     with stopping_at("latest_referrals"):
         table.merge(second, "second")
@@ -84,7 +85,9 @@ def test_monthly_totals_equal_totals_computed_once(spark, store, odd_tables):
 def test_a_load_rewrites_only_the_months_it_changes_and_survives_a_stop(spark, store):
     def versions(first_version: int, *reports: tuple):
         rows = [
-            report(report_id, 1, version_id=first_version + report_id, visit_date=date(2024, month, 9), deleted_at=deleted)
+            report(
+                report_id, 1, version_id=first_version + report_id, visit_date=date(2024, month, 9), deleted_at=deleted
+            )
             for report_id, month, deleted in reports
         ]
         return table_frame(spark, "visit_reports", rows)

@@ -127,7 +127,8 @@ def test_latest_row_and_latest_ties(frame, rows, heavy):
 @pytest.mark.parametrize("forward", [False, True])
 def test_as_of_join_matches_brute_force(spark, frame, rows, heavy, forward):
     events = [(1, 1, "a"), (1, 2, None), (1, 4, "c"), (1, None, "d"), (2, 0, "e"), (3, 9, "f"), (None, 1, "g")]
-    result = as_of_join(frame, literal_frame(spark, events, "key int, time int, label string"), heavy, "time", "id", forward)
+    labels = literal_frame(spark, events, "key int, time int, label string")
+    result = as_of_join(frame, labels, heavy, "time", "id", forward)
 
     def label(key, time):
         usable = [e for e in events if None not in (key, time, e[1]) and e[0] == key]
@@ -154,13 +155,17 @@ def test_overlap_counts_match_pairwise_comparison(spark, heavy):
     pick = random.Random(2).randrange
     spans = [(n, 1 + pick(3), start := pick(12), start + 1 + pick(3)) for n in range(150)]
     result = overlap_counts(literal_frame(spark, spans, "id int, key int, a int, b int"), heavy, [], "a", "b", "id")
-    expected = [(s[1], s[0], sum(o != s and o[1] == s[1] and o[2] < s[3] and s[2] < o[3] for o in spans)) for s in spans]
+    expected = [
+        (key, n, sum(m != n and k == key and a < end and start < b for m, k, a, b in spans))
+        for n, key, start, end in spans
+    ]
     assert Counter(rows_of(result)) == Counter(expected)
 
 
 def test_open_days_skip_gaps_and_include_both_ends(spark):
     day = [date(2024, 2, 27) + timedelta(days=n) for n in range(12)]
-    spans = literal_frame(spark, [(1, day[0], day[3]), (1, day[3], day[3]), (1, day[9], day[10])], "k int, a date, b date")
+    stays = [(1, day[0], day[3]), (1, day[3], day[3]), (1, day[9], day[10])]
+    spans = literal_frame(spark, stays, "k int, a date, b date")
     assert sorted(rows_of(open_per_day(spans, ["k"], "a", "b").drop("k"))) == [
         (day[0], 1, 1, 0),
         (day[1], 1, 0, 0),

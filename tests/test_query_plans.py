@@ -38,7 +38,8 @@ def test_the_visit_dataset_reads_the_reports_once_and_without_their_long_text(sp
 
 
 def test_scoping_the_largest_table_does_not_shuffle_it(spark, odd_dir, plan_of):
-    exchanges = [node for node in plan_of(scoped_report_versions(Run(spark, odd_dir))).split("\n\n") if ") Exchange" in node]
+    plan = plan_of(scoped_report_versions(Run(spark, odd_dir)))
+    exchanges = [node for node in plan.split("\n\n") if ") Exchange" in node]
     assert exchanges and not any("description" in exchange for exchange in exchanges)
 
 

@@ -12,9 +12,10 @@ from kinledger import jobs
 from kinledger.__main__ import main
 from kinledger.assessments.cases import COMMON_COLUMNS
 from kinledger.curated.snapshots import ACTIVITY_SNAPSHOTS, CURATED_SNAPSHOTS
+from kinledger.plans.parallel import JobError
 from kinledger.plans.refresh import REPORTING_DATASETS
 from kinledger.plans.replication import ALLOW_LIST, replica_paths, replicate
-from kinledger.plans.run import DEFAULT_AS_OF, REFRESHED_AT, DuplicateKeyError, JobError, Run
+from kinledger.plans.run import DEFAULT_AS_OF, REFRESHED_AT, DuplicateKeyError, Run
 from kinledger.quality.quarantine import JSON_COLUMNS, clean_rows, quarantined_rows
 from kinledger.reporting.billing import BILLING_DATASETS
 from kinledger.sources.delimited import Delivery
@@ -197,7 +198,8 @@ def test_staging_tables_carry_the_case_and_are_never_overwritten(spark, odd_dir,
         jobs.assessment_staging_load(spark, odd_dir, target_dir=str(tmp_path), run_id="load")
     counts = jobs.assessment_staging_load(spark, odd_dir, target_dir=str(tmp_path), run_id="load")
     assert_same_table(counts, run_sql(definition("assessment_staging_load"), odd_dir))
-    assert {*COMMON_COLUMNS, "rating"} < set(SnapshotStore(spark, str(tmp_path)).read("staging/child_functioning").columns)
+    ratings = SnapshotStore(spark, str(tmp_path)).read("staging/child_functioning")
+    assert {*COMMON_COLUMNS, "rating"} < set(ratings.columns)
     with pytest.raises(FileExistsError, match="common"):
         jobs.assessment_staging_load(spark, odd_dir, target_dir=str(tmp_path))
 
@@ -214,7 +216,8 @@ def test_every_row_is_either_clean_or_quarantined(spark, odd_dir, tmp_path):
 
 def test_the_command_line_runs_a_job(spark, odd_dir, tmp_path):
     store, output = SnapshotStore(spark, str(tmp_path / "store")), str(tmp_path / "rows")
-    main(["provider_directory", odd_dir, "--target-dir", store.root, "--as-of=2024-05-05T22:00-07:00", "--output", output])
+    options = ["--target-dir", store.root, "--as-of=2024-05-05T22:00-07:00", "--output", output]
+    main(["provider_directory", odd_dir, *options])
     assert store.read("provider_directory").first()[REFRESHED_AT] == datetime(2024, 5, 6, 5)
     assert_same_table(spark.read.parquet(output), run_sql(definition("provider_directory"), odd_dir))
     with pytest.raises(SystemExit):
