@@ -5,10 +5,14 @@ An organization is *contracted* if it holds a contract with the agency, even if
 that is not foreign, so rows of unknown referrals stay in.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinledger.operators.skew import HeavyKeys, salted_join
 from kinledger.plans.run import Run, dataset
+from kinledger.sources.schemas import ROW_IDS
 
 # The reporting agency's number as a contract owner.
 AGENCY_OWNER = 21
@@ -57,22 +61,31 @@ def foreign_referrals(run: Run) -> DataFrame:
     return referral_histories(run).where("NOT ever_contracted").select("referral_id")
 
 
-def foreign_lookup(run: Run) -> DataFrame:
-    """The foreign ids, marked for broadcast while their number allows it, which spares the large tables a shuffle."""
+def join_foreign(run: Run, rows: DataFrame, row_id: str, how: str, heavy: Callable[[], HeavyKeys]) -> DataFrame:
+    """Join rows to the foreign ids, which carry `is_foreign`.
+
+    The ids are broadcast while their number allows it, which spares the large tables a shuffle. Only beyond that are
+    the rows' `heavy` keys asked for.
+    """
 
-    def sized() -> DataFrame:
+    def sized() -> tuple[DataFrame, bool]:
+        ids = foreign_referrals(run).withColumn("is_foreign", F.lit(True))
         if run.is_small("service_referrals"):
-            return F.broadcast(foreign_referrals(run))
-        ids = run.stage(foreign_referrals(run))
-        return F.broadcast(ids) if ids.count() <= run.limits.broadcast_ids else ids
+            return ids, True
+        ids = run.stage(ids)
+        return ids, ids.count() <= run.limits.broadcast_ids
 
-    return run.once(foreign_lookup, sized)
+    foreign, is_few = run.once(join_foreign, sized)
+    if is_few:
+        return rows.join(F.broadcast(foreign), "referral_id", how)
+    return salted_join(rows, foreign, heavy(), row_id, how)
 
 
 def in_scope(run: Run, table: str, rows: DataFrame) -> DataFrame:
     """The in-scope ones among rows of a source table."""
     named = rows.where("referral_id IS NOT NULL")
-    return run.join(table, named, foreign_lookup(run), "left_anti").selectExpr(*rows.columns)
+    kept = join_foreign(run, named, ROW_IDS[table], "left_anti", lambda: run.heavy_keys(table))
+    return kept.selectExpr(*rows.columns)
 
 
 def curated_organizations(spark: SparkSession, source_dir: str, **options) -> DataFrame:

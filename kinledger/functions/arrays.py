@@ -9,10 +9,12 @@ def sum_of_known(values: Column) -> Column:
     return F.aggregate(values, F.expr("double(NULL)"), lambda total, value: F.coalesce(total + value, total, value))
 
 
-def search_sorted(array: str, field: str, value: str) -> Column:
-    """The index of the last struct whose `field` is at most `value`, or 0, by bisecting an array sorted by `field`."""
+def search_sorted(array: str, value: str, field: str | None = None) -> Column:
+    """The index of the last element that is at most `value`, or 0, by bisecting a sorted array; both are SQL.
+
+    The elements may be structs that are sorted and compared by one `field`.
+    """
     probe = "found + shiftleft(1, bit)"
-    return F.expr(
-        f"""aggregate(sequence(int(log2(size({array}))), 0, -1), 0,
-                      (found, bit) -> IF(get({array}, {probe}).{field} <= {value}, {probe}, found))"""
-    )
+    element = f"get({array}, {probe})" + (f".{field}" if field else "")
+    bits = f"sequence(int(log2(size({array}))), 0, -1)"
+    return F.expr(f"aggregate({bits}, 0, (found, bit) -> IF({element} <= {value}, {probe}, found))")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kinledger.sources.store import PARTITION, SnapshotStore
 
 
-def by_id_range(column: str, ids_per_partition: int = 1 << 20, partitions: int = 4096) -> str:
+def by_id_range(column: str, ids_per_partition: int = 65_536, partitions: int = 4096) -> str:
     """Partition by ranges of an id, reusing a fixed number of partitions.
 
     Ids rise with arrival and most changes concern recent records, so a batch touches few ranges, where it would touch
@@ -32,11 +32,12 @@ class PartitionedTable:
     def __init__(self, store: SnapshotStore, name: str, partitioning: str):
         self.store = store
         self.name = name
+        self._partitioning = partitioning
         self._partition = F.expr(f"coalesce(string({partitioning}), 'none')").alias(PARTITION)
 
     def define(self, like: DataFrame) -> None:
         """Create the table, empty and with the columns of `like`, unless it exists."""
-        self.store.define(self.name, like.schema)
+        self.store.define(self.name, like.schema, self._partitioning)
 
     def last_batch(self) -> str | None:
         """The id of the batch that last changed the table."""
@@ -64,5 +65,6 @@ class PartitionedTable:
         """Replace the partitions that changes fall into by `combine` of their rows and the changes; returns those."""
         self.define(changes)
         partitions = self.partitions_of(changes)
-        self.replace(partitions, combine(changes.unionByName(self.read(partitions))), batch_id)
+        # The stored rows come first so that the plan belongs to their session: a stream's has no adaptive execution.
+        self.replace(partitions, combine(self.read(partitions).unionByName(changes)), batch_id)
         return partitions

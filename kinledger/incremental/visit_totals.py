@@ -40,14 +40,15 @@ class MonthlyVisitTotals:
         if self.totals.last_batch() not in (self.ledger.last_batch(), load_id):
             raise RuntimeError(f"load {self.totals.last_batch()} was stopped halfway; repeat it first")
 
-        partitions = self.ledger.partitions_of(arrived)
-        held = self.ledger.read(partitions)
+        held = self.ledger.read(self.ledger.partitions_of(arrived)).selectExpr("report_id", "struct(*) AS old")
+        compared = highest_version(arrived).join(held, "report_id", "left")
         scratch = Scratch(versions.sparkSession)
         try:
-            standing = scratch.stage(highest_version(held.unionByName(arrived)))
-            taken_back = held.withColumns({name: -F.col(name) for name in TOTALS})
-            self.totals.merge(_summed(standing.unionByName(taken_back)), _summed, load_id)
-            self.ledger.replace(partitions, standing, load_id)
+            changes = scratch.stage(compared.where("old IS NULL OR old.version_id < version_id"))
+            entered = changes.drop("old")
+            left = changes.where("old IS NOT NULL").select("old.*").withColumns({name: -F.col(name) for name in TOTALS})
+            self.totals.merge(_summed(entered.unionByName(left)), _summed, load_id)
+            self.ledger.merge(entered, highest_version, load_id)
         finally:
             scratch.discard()
 

@@ -86,12 +86,6 @@ from kinledger.streaming.timeline import stream_acceptance_deadlines, stream_dai
 from kinledger.streaming.visits import stream_current_visit_reports, stream_incident_visit_matches
 
 __all__ = [
-    "reporting_csv_export",
-    "billing_export",
-    "curated_rebuild",
-    "refresh_curated",
-    "reporting_refresh",
-    "source_replication",
     "curated_organizations",
     "foreign_referral_ids",
     "curated_organization_locations",
@@ -140,6 +134,12 @@ __all__ = [
     "visit_supervisors",
     "visit_report_detail",
     "transport_detail",
+    "reporting_csv_export",
+    "billing_export",
+    "curated_rebuild",
+    "refresh_curated",
+    "reporting_refresh",
+    "source_replication",
     "assessment_providers",
     "assessment_common",
     "assessment_extract",

@@ -12,14 +12,13 @@ MOST_HEAVY_KEYS = 1000
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """The values of `column` whose rows must be spread over tasks, about `block_rows` to a task.
+    """The values of `column` whose rows must be spread over tasks.
 
-    Which of the occurring values are listed only affects speed; with none, operators use their plain form.
+    Which values are listed only affects speed, never a result. With none, operators take their plain form.
     """
 
     column: str
     values: tuple = ()
-    block_rows: int = 100_000
 
     def __bool__(self) -> bool:
         return bool(self.values)
@@ -30,16 +29,16 @@ class HeavyKeys:
         listed = key.isin([value for value in self.values if value is not None])
         return key.isNull() | listed if None in self.values else key.isNotNull() & listed
 
-    def block_of(self, row_id: str) -> Column:
-        """Consecutive ranges of an integer column. A range of unique ids cannot exceed `block_rows` rows."""
-        return F.expr(f"`{row_id}` div {self.block_rows}")
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-def find_heavy_keys(rows: DataFrame, column: str, block_rows: int) -> HeavyKeys:
-    """The most frequent keys with over `block_rows` rows, from one map-side aggregated pass over that column alone."""
-    counts = rows.groupBy(column).agg(F.count("*").alias("_rows")).where(F.col("_rows") > block_rows)
+
+def find_heavy_keys(rows: DataFrame, column: str, limit: int) -> HeavyKeys:
+    """The most frequent keys with over `limit` rows, from one map-side aggregated pass over that column alone."""
+    counts = rows.groupBy(column).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)
     heaviest = counts.orderBy(F.desc("_rows"), column).take(MOST_HEAVY_KEYS)
-    return HeavyKeys(column, tuple(row[0] for row in heaviest), block_rows)
+    return HeavyKeys(column, tuple(row[0] for row in heaviest))
 
 
 def salted_join(
@@ -53,25 +52,25 @@ def salted_join(
     """Join on `heavy.column` and `also_on`, sharing the facts of each heavy key among all shuffle partitions.
 
     A fact's partition follows from its `spread_by` column, so a retried task repeats its choice. Only the lookup rows
-    of heavy keys are copied. A right join drops the copies that found no fact, so it needs a non-null `spread_by` and
-    heavy keys that were counted in these very facts.
+    of heavy keys are copied. Where unmatched lookup rows are part of the result, they are copied only to the salts
+    that their facts use, which takes a second read of the facts.
     """
-    if how not in ("inner", "left", "right", "left_semi", "left_anti"):
-        raise ValueError(f"a salted join cannot be of type {how!r}")
     on = [heavy.column, *also_on]
     if not heavy:
         return facts.join(lookup, on, how)
-    salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_copied = heavy.matches() & F.isnotnull(heavy.column)
-    salted = facts.withColumn("_salt", F.when(heavy.matches(), F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_copied, salts - 1).otherwise(0))))
-    joined = salted.join(copied, [*on, "_salt"], how).drop("_salt")
-    return joined.where(F.isnotnull(spread_by) | ~is_copied) if how == "right" else joined
+    salts = F.when(heavy.matches(), 4 * shuffle_partitions(facts)).otherwise(1)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    if how in ("inner", "left", "left_semi", "left_anti"):
+        copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    else:
+        used = salted.where(heavy.matches()).select(*on, "_salt").distinct()
+        copied = lookup.join(used, on, "left").fillna(0, "_salt")
+    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
 def repeated(rows: DataFrame, times: Column, block_rows: int = 10_000) -> DataFrame:
     """Each row `times` times, at least once. Large counts are cut into blocks and shuffled before they are expanded."""
     blocks = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), times, F.lit(block_rows))))
-    spread = blocks.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spread = blocks.repartition(shuffle_partitions(rows), *blocks.columns)
     copies = F.sequence("_first", F.least(times, F.col("_first") + (block_rows - 1)))
     return spread.withColumn("_copy", F.explode(copies)).drop("_first", "_copy")

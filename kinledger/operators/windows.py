@@ -13,7 +13,11 @@ from enum import Enum, auto
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kinledger.operators.skew import HeavyKeys
+from kinledger.functions.arrays import search_sorted
+from kinledger.operators.skew import HeavyKeys, shuffle_partitions
+
+# More ranges would make blocks smaller, but there would be more summaries for one task to put in order.
+_MOST_RANGES = 2048
 
 
 class Frame(Enum):
@@ -92,8 +96,8 @@ def with_windows(
 ) -> DataFrame:
     """Add one column per measure, taken over the rows equal in `heavy.column` and `within`; null equals null.
 
-    The last `order` column must be an integer that identifies a row among those equal in the other columns; blocks
-    are ranges of it. With heavy keys `rows` is read twice, so stage it first if it is costly to compute.
+    The last `order` column is an integer that tells rows apart, and any before it have few values, such as days. With
+    heavy keys `rows` is read three times, so stage it first if it is costly to compute.
     """
     group = [heavy.column, *within]
     if not heavy:
@@ -101,7 +105,7 @@ def with_windows(
             {name: m.aggregate(F.expr(m.expression)).over(m.frame.window(group, order)) for name, m in measures.items()}
         )
 
-    block = F.when(heavy.matches(), F.struct(*order[:-1], heavy.block_of(order[-1]).alias("_range")))
+    block = F.when(heavy.matches(), F.struct(*order[:-1], _range_of(rows, heavy, order[-1]).alias("_range")))
     values = {name: F.expr(m.expression) for name, m in measures.items()}
     blocked = rows.withColumns({"_block": block, "_edge": F.lit(0), **values})
     edges = _block_edges(blocked.where(heavy.matches()), group, order, measures)
@@ -113,6 +117,14 @@ def with_windows(
     return padded.withColumns(windows).where("_edge = 0").drop("_block", "_edge")
 
 
+def _range_of(rows: DataFrame, heavy: HeavyKeys, row_id: str) -> Column:
+    """Numbers the ranges of an id that hold equal shares of the heavy rows, however dense or sparse the ids are."""
+    ranges = min(4 * shuffle_partitions(rows), _MOST_RANGES)
+    shares = ", ".join(f"{number / ranges}D" for number in range(ranges))
+    (starts,) = rows.where(heavy.matches()).selectExpr(f"percentile_approx(`{row_id}`, array({shares}))").first()
+    return search_sorted(f"array({', '.join(f'{start}L' for start in starts or [0])})", f"`{row_id}`")
+
+
 def _block_edges(blocked: DataFrame, group: list[str], order: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
     """Two rows per block: `_edge` -1 stands for all earlier blocks of its group, and `_edge` 1 for all later ones."""
     totals = (m.of_block(name, order).alias(name) for name, m in measures.items())

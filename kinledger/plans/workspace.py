@@ -57,7 +57,7 @@ class Workspace:
         return self._scratch.stage(rows)
 
     def stage_for(self, heavy: HeavyKeys, rows: DataFrame) -> DataFrame:
-        """The input of a window, staged if there are heavy keys, since splitting those reads it twice."""
+        """The input of a window, staged if there are heavy keys, since splitting those reads it repeatedly."""
         return self.stage(rows) if heavy else rows
 
     def keyed(self, rows: DataFrame, column: str, table: str) -> tuple[DataFrame, HeavyKeys]:

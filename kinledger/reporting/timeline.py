@@ -59,7 +59,8 @@ def coordinators(run: Run) -> DataFrame:
     queued = run.sources["timeline_stages"].where(
         f"stage_type = {QUEUED} AND referral_id IS NOT NULL AND org_id IS NOT NULL"
     )
-    latest = latest_with_ties(queued, run.heavy_keys("timeline_stages"), ["org_id"], "created_at", "stage_id")
+    heavy = run.heavy_keys("timeline_stages")
+    latest = latest_with_ties(queued, heavy, ["org_id"], "created_at", "stage_id")
     steps = latest.selectExpr(
         "stage_id", "referral_id", "org_id", "created_at AS queued_at", "user_id AS coordinator_id"
     )

@@ -31,7 +31,7 @@ class Limits:
 
     # A source table up to this size on disk may be broadcast, and is too small to hold a heavy key.
     small_table_bytes: int = 16 * 1024 * 1024
-    # A key with more rows is spread over tasks, in blocks of about this many.
+    # A key with more rows than this is spread over tasks.
     heavy_key_rows: int = 100_000
     # A counted list of ids up to this length is broadcast.
     broadcast_ids: int = 5_000_000

@@ -10,6 +10,7 @@ stopped job leaves the previous version intact and a long read outlives a refres
 import json
 from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
+from itertools import islice
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +25,16 @@ _WHOLE_TABLE = ""
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. `folders` maps each partition to its folder below the table's."""
+    """One published state of a table. `folders` maps each partition to its folder below the table's.
+
+    `layout` records how a table's writer assigns rows to partitions, which must not change over the table's life.
+    """
 
     number: int
     run_id: str
     schema: StructType
     folders: dict[str, str]
+    layout: str
 
 
 class SnapshotStore:
@@ -48,7 +53,7 @@ class SnapshotStore:
         newest = self._files.last_name(f"{self.root}/{table}/versions/*.json")
         for number in range(int(newest.removesuffix(".json")) if newest else 0, 0, -1):
             record = json.loads(self._files.read_text(self._record_path(table, number)))
-            yield Version(number, record["run_id"], StructType.fromJson(record["schema"]), record["folders"])
+            yield Version(number, **record | {"schema": StructType.fromJson(record["schema"])})
 
     def current(self, table: str) -> Version | None:
         return next(self.history(table), None)
@@ -68,10 +73,13 @@ class SnapshotStore:
             return empty_frame(self.spark, version.schema)
         return self.spark.read.schema(version.schema).parquet(*paths)
 
-    def define(self, table: str, schema: StructType) -> None:
+    def define(self, table: str, schema: StructType, layout: str = "") -> None:
         """Create the table without rows, unless it exists."""
-        if self.current(table) is None:
-            self._commit(table, None, "definition", schema, {})
+        current = self.current(table)
+        if current is None:
+            self._commit(table, Version(0, "", schema, {}, layout), "definition", schema, {})
+        elif current.layout != layout:
+            raise ValueError(f"{table} is partitioned by {current.layout!r}, not by {layout!r}")
 
     def publish(
         self, table: str, rows: DataFrame, run_id: str, check: Callable[[DataFrame], None] | None = None
@@ -101,19 +109,20 @@ class SnapshotStore:
         written = {name.partition("=")[2]: f"{folder}/{name}" for name in self._files.names(f"{path}/{PARTITION}=*")}
         kept = {}
         if base and replacing is not None:
-            kept = {partition: base.folders[partition] for partition in base.folders.keys() - set(replacing)}
+            kept = {partition: base.folders[partition] for partition in sorted(base.folders.keys() - set(replacing))}
         if strays := sorted(kept.keys() & written.keys()):
             raise ValueError(f"rows for {table} fall into partitions that are not being replaced: {strays}")
         self._commit(table, base, run_id, rows.drop(PARTITION).schema, kept | written)
 
     def _commit(self, table: str, base: Version | None, run_id: str, schema: StructType, folders: dict) -> None:
         """Record the version after `base`; fails if another writer has done so in the meantime."""
-        record = {"run_id": run_id, "schema": schema.jsonValue(), "folders": folders}
-        self._files.create_text(self._record_path(table, base.number + 1 if base else 1), json.dumps(record))
+        number, layout = (base.number + 1, base.layout) if base else (1, "")
+        record = {"run_id": run_id, "schema": schema.jsonValue(), "folders": folders, "layout": layout}
+        self._files.create_text(self._record_path(table, number), json.dumps(record))
 
     def superseded_paths(self, table: str, keep_versions: int = 2) -> list[str]:
         """The data folders that the newest versions do not use, for a retention job to expire while no job writes."""
-        versions = [version for version, _ in zip(self.history(table), range(keep_versions))]
+        versions = islice(self.history(table), keep_versions)
         used = {folder.split("/")[1] for version in versions for folder in version.folders.values()}
         data = f"{self.root}/{table}/data"
         return [f"{data}/{name}" for name in self._files.names(f"{data}/*") if name not in used]

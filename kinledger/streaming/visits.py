@@ -1,9 +1,11 @@
 """Live views of the visit reports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinledger.curated.scope import foreign_lookup
+from kinledger.curated.scope import join_foreign
 from kinledger.incremental.tables import PartitionedTable, by_id_range, by_month
 from kinledger.operators.skew import salted_join
 from kinledger.plans.run import Run
@@ -34,20 +36,9 @@ class LatestVisitReports(StreamJob):
         self.table.define(self._entries(changes.withColumn("is_foreign", F.lit(False))))
 
     def absorb(self, changes: DataFrame, batch_id: str) -> None:
-        foreign = foreign_lookup(self.run).withColumn("is_foreign", F.lit(True))
-        judged = salted_join(changes, foreign, self.run.heavy_keys_in(changes, "referral_id"), "version_id", "left")
-        partitions = self.table.partitions_of(changes)
-        merged = (
-            self._entries(judged)
-            .unionByName(self.table.read(partitions))
-            .groupBy("report_id")
-            .agg(
-                F.expr("max(highest_version) AS highest_version"),
-                F.expr("max_by(report, highest_version) AS report"),
-                F.expr("sum(version_count) AS version_count"),
-            )
-        )
-        self.table.replace(partitions, merged, batch_id)
+        heavy = partial(self.run.heavy_keys_in, changes, "referral_id")
+        judged = join_foreign(self.run, changes, "version_id", "left", heavy)
+        self.table.merge(self._entries(judged), self._combined, batch_id)
 
     @staticmethod
     def _entries(versions: DataFrame) -> DataFrame:
@@ -55,6 +46,14 @@ class LatestVisitReports(StreamJob):
         report = f"IF({shown}, struct({', '.join(REPORT_COLUMNS)}), NULL) AS report"
         return versions.selectExpr("report_id", "version_id AS highest_version", report, "1L AS version_count")
 
+    @staticmethod
+    def _combined(entries: DataFrame) -> DataFrame:
+        return entries.groupBy("report_id").agg(
+            F.expr("max(highest_version) AS highest_version"),
+            F.expr("max_by(report, highest_version) AS report"),
+            F.expr("sum(version_count) AS version_count"),
+        )
+
     def read(self) -> DataFrame:
         return self.table.read().where("report IS NOT NULL").select("report_id", "report.*", "version_count")
 

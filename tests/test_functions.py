@@ -104,5 +104,5 @@ def test_time_arithmetic_ignores_the_session_zone(large_table_spark):
 
 def test_bisection_finds_the_last_element_not_above_the_value(spark):
     cases = [([{"k": n // 2} for n in range(size)], value) for size in range(1, 19) for value in range(-1, 11)]
-    found = evaluate(spark, arrays.search_sorted("items", "k", "v"), cases, "items array<struct<k:int>>, v int")
+    found = evaluate(spark, arrays.search_sorted("items", "v", "k"), cases, "items array<struct<k:int>>, v int")
     assert found == [max(sum(item["k"] <= value for item in items) - 1, 0) for items, value in cases]

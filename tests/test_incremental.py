@@ -108,3 +108,10 @@ def test_a_load_rewrites_only_the_months_it_changes_and_survives_a_stop(spark, s
     assert set(after) == {"202401", "202404"} and after["202401"] == before["202401"]
     totals.load(corrections, "second again")
     assert store.current("visit_month_totals").folders == after
+
+
+def test_a_table_keeps_the_partitioning_it_was_created_with(spark, store):
+    versions = table_frame(spark, "service_referrals", [referral(1)])
+    LatestReferrals(store).merge(versions, "first")
+    with pytest.raises(ValueError, match="is partitioned by"):
+        LatestReferrals(store, by_id_range("referral_id", ids_per_partition=10)).merge(versions, "second")

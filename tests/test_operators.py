@@ -26,7 +26,7 @@ SCHEMA = "id bigint, key int, time int, value int"
 
 @pytest.fixture(params=[(), (1,), (None, 1, 2)], ids=["unsplit", "one_key_split", "null_key_split"])
 def heavy(request) -> HeavyKeys:
-    return HeavyKeys("key", request.param, block_rows=16)
+    return HeavyKeys("key", request.param)
 
 
 @pytest.fixture(scope="module")
@@ -64,7 +64,7 @@ def test_heavy_keys_are_those_above_the_limit(frame, rows):
     assert not find_heavy_keys(frame, "key", len(rows))
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "right", "left_semi", "left_anti"])
+@pytest.mark.parametrize("how", ["inner", "left", "right", "full", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(spark, frame, heavy, how):
     lookup = literal_frame(spark, [(1, "a"), (1, "b"), (3, "c"), (9, "d"), (None, "e")], "key int, label string")
     assert_same_table(salted_join(frame, lookup, heavy, "id", how), frame.join(lookup, "key", how))
@@ -76,9 +76,12 @@ def test_salting_spreads_a_heavy_key(lopsided):
     assert largest_task_share(salted_join(lopsided, lookup, find_heavy_keys(lopsided, "key", 500), "id"), "last") < 0.1
 
 
-def test_windows_spread_a_heavy_key(lopsided):
-    heavy = find_heavy_keys(lopsided, "key", 500)
-    assert largest_task_share(windows.with_windows(lopsided, heavy, ["id"], n=windows.running_sum("id")), "n") < 0.1
+@pytest.mark.parametrize("ids", ["id", "xxhash64(id)", "IF(id = 0, 1000000000000, id)"])
+def test_windows_spread_a_heavy_key_however_its_ids_lie(lopsided, ids):
+    rows = lopsided.withColumn("id", F.expr(ids))
+    numbered = windows.with_windows(rows, find_heavy_keys(rows, "key", 500), ["id"], n=windows.running_sum("1"))
+    assert largest_task_share(numbered, "n") < 0.1
+    assert numbered.agg(F.max("n")).first()[0] == 20_000
 
 
 @pytest.mark.parametrize("within", [[], ["time"]])
