@@ -20,6 +20,11 @@ def kept_cases(run: Run) -> DataFrame:
     return cases.select("case_id").distinct()
 
 
+def all_forms(run: Run) -> DataFrame:
+    """The assessment forms, ready for their ratings to be unnested."""
+    return run.spread("assessment_forms", run.sources["assessment_forms"], "form_id")
+
+
 def kept_forms(run: Run) -> DataFrame:
     """The assessment forms of kept cases."""
-    return run.join("assessment_forms", run.sources["assessment_forms"], kept_cases(run), on="case_id")
+    return run.join("assessment_forms", all_forms(run), kept_cases(run), on="case_id")

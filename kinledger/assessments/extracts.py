@@ -12,12 +12,12 @@ from kinledger.assessments.cases import (
     therapy_providers,
     with_common_attributes,
 )
-from kinledger.assessments.documents import kept_forms
+from kinledger.assessments.documents import all_forms, kept_forms
 from kinledger.assessments.ratings import DOMAINS, flat_ratings
 from kinledger.operators.skew import repeated
 from kinledger.operators.summaries import row_counts
 from kinledger.plans.parallel import in_parallel
-from kinledger.plans.run import Run
+from kinledger.plans.run import Builder, Run
 from kinledger.sources.delimited import Delivery
 from kinledger.sources.literals import literal_frame
 
@@ -30,7 +30,7 @@ def write_extracts(run: Run, export_dir: str) -> DataFrame:
     counts_output = f"row_counts_{run.as_of.date()}"
     delivery.supersede(counts_output)
 
-    def write(name: str, build) -> int:
+    def write(name: str, build: Builder) -> int:
         return delivery.write(name, build(run).withColumn("extracted_at", run.now))
 
     builders = {
@@ -64,7 +64,7 @@ def load_staging(run: Run) -> dict[str, DataFrame]:
         return run.store.read(table) if held[name] else run.store.publish(table, rows, run.run_id)
 
     def load_ratings(domain: str) -> DataFrame:
-        ratings = flat_ratings(run.sources["assessment_forms"], [domain])
+        ratings = flat_ratings(all_forms(run), [domain])
         attributes = common.withColumnRenamed("form_id", "common_form_id")
         joined = run.join("assessment_forms", ratings, attributes, on="case_id")
         return load(domain, joined.withColumnsRenamed({"form_id": "rated_form_id", "common_form_id": "form_id"}))

@@ -31,8 +31,8 @@ def surplus_reports(run: Run) -> DataFrame:
         first_filed=group_min("report_id"),
         group_size=group_sum("1"),
     )
-    judged = grouped.withColumn("kept_report_id", F.coalesce("first_approved", "first_filed"))
-    surplus = judged.where("report_id <> kept_report_id")
+    decided = grouped.withColumn("kept_report_id", F.coalesce("first_approved", "first_filed"))
+    surplus = decided.where("report_id <> kept_report_id")
     return surplus.select("report_id", "referral_id", "kept_report_id", "group_size")
 
 

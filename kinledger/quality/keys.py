@@ -96,8 +96,8 @@ def exclusion_counts(tables: Mapping[str, DataFrame], lists: Mapping[str, DataFr
     every_table = literal_frame(spark, [(name, 0) for name in tables], "table_name string, rows bigint")
 
     def verdicts(members: DataFrame) -> DataFrame:
-        judged = with_not_in(per_key, members, HeavyKeys(key), "table_name", "is_kept")
-        return judged.unionByName(every_table, allowMissingColumns=True)
+        decided = with_not_in(per_key, members, HeavyKeys(key), "table_name", "is_kept")
+        return decided.unionByName(every_table, allowMissingColumns=True)
 
     return (
         labelled_union({name: verdicts(members) for name, members in lists.items()}, "list_name")

@@ -33,6 +33,12 @@ _PARTICIPANTS = """
                 'person_id', p.person_id, 'role', IF(removal IS NULL, p.relationship, 'Child'),
                 'first_name', p.first_name, 'last_name', p.last_name, 'removal_text', removal)))))
 """
+# Each distinct listing, and whether that person is a participant in the role that they are listed in.
+_KNOWN_NAMES = """
+    transform(array_distinct(people), p -> named_struct(
+        'person_id', p.person_id, 'first_name', p.first_name, 'last_name', p.last_name, 'relationship', p.relationship,
+        'in_role', exists(participants, q -> q.person_id = p.person_id AND q.role = p.relationship)))
+"""
 
 
 def _referral_people(run: Run, *lists: str) -> DataFrame:
@@ -70,25 +76,17 @@ def visit_participants(run: Run) -> DataFrame:
 
     An attendee without a person id is keyed by 'R' and their place in the report, which is the same in every run.
     """
-    referrals = _referral_people(run).selectExpr(
-        "referral_id",
-        "service_type = 'Sibling' AS siblings_meet",
-        """transform(people, p -> struct(
-               p AS listed, exists(participants, q -> q.person_id = p.person_id AND q.role = p.relationship) AS in_role
-           )) AS known""",
-    )
-    matches = """array_distinct(filter(known, k ->
-        k.listed.relationship = relationship AND k.listed.first_name = first_name AND k.listed.last_name = last_name
-    ))"""
+    referrals = _referral_people(run).selectExpr("referral_id", "service_type", f"{_KNOWN_NAMES} AS known")
+    same_person = "k.relationship = relationship AND k.first_name = first_name AND k.last_name = last_name"
     attendees = (
         reports_of(run, referrals, with_attendees)
         .select("*", F.posexplode(distinct_attendees()).alias("place", "attendee"))
         .selectExpr("*", "attendee.*")
-        .selectExpr("*", f"explode_outer({matches}) AS person")
+        .selectExpr("*", f"explode_outer(filter(known, k -> {same_person})) AS person")
         .selectExpr(
             "*",
-            "person.listed.person_id",
-            "IF(siblings_meet AND relationship = 'Child', 'Sibling', relationship) AS role",
+            "person.person_id",
+            "IF(service_type = 'Sibling' AND relationship = 'Child', 'Sibling', relationship) AS role",
         )
     )
     coded = with_codes(run, attendees, role_code=("role", "role")).withColumn(
@@ -101,7 +99,7 @@ def visit_participants(run: Run) -> DataFrame:
         "referral_id",
         F.when(F.col("person.in_role"), participant_key).alias("participant_key"),
         "person_id",
-        complete_name("person.listed.last_name", ", ", "person.listed.first_name").alias("participant_name"),
+        complete_name("person.last_name", ", ", "person.first_name").alias("participant_name"),
         "role",
         "role_code",
         flag("cancellation_type = 'No-show' AND caused_by = relationship").alias("no_show"),

@@ -53,7 +53,7 @@ class AcceptanceDeadlines(FactStreamJob):
         return self._with_status(timed.groupBy("referral_id", "queued_at").agg(F.expr(accepted)))
 
     def read(self) -> DataFrame:
-        """The stored rows, judged at this run's present: a deadline also passes when no step arrives."""
+        """The stored rows with their status at this run's present: a deadline also passes when no step arrives."""
         return self._with_status(super().read())
 
     def _with_status(self, referrals: DataFrame) -> DataFrame:

@@ -37,8 +37,8 @@ class LatestVisitReports(StreamJob):
 
     def absorb(self, changes: DataFrame, batch_id: str) -> None:
         heavy = partial(self.run.heavy_keys_in, changes, "referral_id")
-        judged = join_foreign(self.run, changes, "version_id", "left", heavy)
-        self.table.merge(self._entries(judged), self._combined, batch_id)
+        marked = join_foreign(self.run, changes, "version_id", "left", heavy)
+        self.table.merge(self._entries(marked), self._combined, batch_id)
 
     @staticmethod
     def _entries(versions: DataFrame) -> DataFrame:

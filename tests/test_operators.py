@@ -17,6 +17,7 @@ from kinledger.operators.latest import latest_row, latest_with_ties
 from kinledger.operators.quantiles import exact_quantile
 from kinledger.operators.skew import HeavyKeys, find_heavy_keys, repeated, salted_join
 from kinledger.operators.summaries import repeated_keys
+from kinledger.quality.keys import exclusion_counts
 from kinledger.sources.literals import literal_frame
 from kinledger.sources.scratch import Scratch
 from tests.comparison import assert_same_table, rows_of
@@ -154,6 +155,20 @@ def test_not_in_is_three_valued(spark, frame, rows, heavy, members):
     assert Counter(rows_of(result.select("id", "kept"))) == Counter((row[0], verdict(row[1])) for row in rows)
 
 
+def test_exclusion_counts_add_up_for_every_table(spark):
+    def keys(*values):
+        return literal_frame(spark, [(value,) for value in values], "key int")
+
+    lists = {"plain": keys(1), "with_null": keys(1, None), "empty": keys()}
+    counts = exclusion_counts({"full": keys(1, 1, 2, None), "bare": keys()}, lists, "key")
+    assert {row[:2]: row[2:] for row in rows_of(counts)} == {
+        ("plain", "full"): (1, 2, 1),
+        ("with_null", "full"): (0, 2, 2),
+        ("empty", "full"): (4, 0, 0),
+        **{(name, "bare"): (0, 0, 0) for name in lists},
+    }
+
+
 def test_overlap_counts_match_pairwise_comparison(spark, heavy):
     pick = random.Random(2).randrange
     spans = [(n, 1 + pick(3), start := pick(12), start + 1 + pick(3)) for n in range(150)]
