@@ -11,7 +11,7 @@ from kinledger.curated.scope import (
     held_by_contracted,
     in_scope,
 )
-from kinledger.operators.summaries import repeated_keys
+from kinledger.operators.summaries import most_repeated
 from kinledger.operators.windows import running_sum, with_windows
 from kinledger.plans.run import REFRESHED_AT, Run, dataset
 from kinledger.records.incidents import named_actions
@@ -32,9 +32,11 @@ SNAPSHOT_CODE_LISTS = ("stage", "party_type", "action_type")
 
 @dataset("curated_organization_locations")
 def contracted_locations(run: Run) -> DataFrame:
-    """One row per site that a contracted organization lists."""
+    """One row per site that a contracted organization lists. Repeated ids stay, with a warning in the log."""
     sites = held_by_contracted(run, run.sources["organizations"]).select("org_id", F.explode("locations").alias("site"))
     flat = sites.where("site IS NOT NULL").select("site.*", "org_id")
+    if examples := most_repeated(flat, ["location_id"]):
+        log.warning("location ids repeat, among them %s", examples)
     return flat.select("location_id", "org_id", *flat.columns[1:-1])
 
 
@@ -113,11 +115,8 @@ CURATED_SNAPSHOTS = (
 
 
 def curated_organization_locations(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Publish the sites of contracted organizations, and log a warning if location ids repeat."""
-    locations = Run(spark, source_dir, **options).publish(contracted_locations)
-    if examples := repeated_keys(locations, ["location_id"]).take(20):
-        log.warning("location ids repeat, among them %s", [row.location_id for row in examples])
-    return locations
+    """Publish the sites of contracted organizations."""
+    return Run(spark, source_dir, **options).publish(contracted_locations)
 
 
 def curated_service_referrals(spark: SparkSession, source_dir: str, **options) -> DataFrame:

@@ -23,7 +23,8 @@ def networks(run: Run) -> DataFrame:
     linked = with_windows(listings, heavy, ["referral_id"], first_referral=first_referral)
     links = run.stage(linked.groupBy("referral_id", "first_referral").agg(F.count("person_id").alias("people")))
 
-    components = connected_components(links.selectExpr("referral_id AS a", "first_referral AS b"), run.stage)
+    edges = links.selectExpr("referral_id AS a", "first_referral AS b")
+    components = connected_components(edges, run.stage, run.limits.heavy_key_rows)
     members = (
         links.groupBy("referral_id")
         .agg(F.expr("sum(IF(first_referral = referral_id, people, 0)) AS new_people"))

@@ -5,8 +5,7 @@ and bushy clusters at once, but crawls along a sorted chain. So as soon as a pas
 ranked by a fresh hash instead, which shrinks any graph by a constant share per pass (Bögeholz, Brand and Todor,
 "In-database connected component analysis", ICDE 2020). Either way the number of passes is logarithmic.
 
-A node's neighbours are reduced by a map-side minimum and never gathered. Both sides of each join come straight from a
-shuffle, which lets adaptive execution split the partition of a node with very many edges.
+A node's neighbours are reduced by a map-side minimum and never gathered, and joins on a hub are salted.
 """
 
 from collections.abc import Callable
@@ -14,27 +13,37 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinledger.operators.skew import HeavyKeys, find_heavy_keys, salted_join
 
-def connected_components(edges: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+
+def connected_components(edges: DataFrame, stage: Callable[[DataFrame], DataFrame], hub_edges: int) -> DataFrame:
     """For edges between non-null nodes `a` and `b`: each linked `node` and its `component`, named by some member.
 
-    A node without an edge to another node gives no row. `stage` stores a frame durably and returns the stored rows,
-    which keeps plans short and lets a pass survive the loss of an executor.
+    A node without an edge to another node gives no row, and one with more than `hub_edges` is a hub. `stage` stores a
+    frame durably and returns the stored rows, which keeps plans short and lets a pass survive the loss of an executor.
     """
-    merges = []
+
+    def hubs(rows: DataFrame, column: str, edge_count: int) -> HeavyKeys:
+        return find_heavy_keys(rows, column, hub_edges) if edge_count > hub_edges else HeavyKeys(column)
+
+    passes = []
     remaining = stage(_simplified(edges))
     size, by_id = remaining.count(), True
     while size:
-        merges.append(stage(_merge_targets(remaining, seed=None if by_id else len(merges))))
-        remaining = stage(_simplified(_renamed(_renamed(remaining, "a", merges[-1]), "b", merges[-1])))
+        merged = stage(_merge_targets(remaining, seed=None if by_id else len(passes)))
+        passes.append((merged, size))
+        contracted = remaining
+        for end, other_end in (("a", "b"), ("b", "a")):
+            contracted = _renamed(contracted, hubs(remaining, end, size), other_end, merged)
+        remaining = stage(_simplified(contracted))
         before, size = size, remaining.count()
         by_id = by_id and size <= before / 2
-    if not merges:
+    if not passes:
         return remaining.selectExpr("a AS node", "b AS component")
 
-    components = merges.pop()
-    while merges:
-        components = _renamed(merges.pop(), "component", components)
+    components, _ = passes.pop()
+    for merged, size in reversed(passes):
+        components = _renamed(merged, hubs(merged, "component", size), "node", components)
     return components.select("node", "component")
 
 
@@ -50,6 +59,8 @@ def _merge_targets(edges: DataFrame, seed: int | None) -> DataFrame:
     return offers.groupBy("node").agg(F.expr(f"min_by(target, {rank('target')}) AS component"))
 
 
-def _renamed(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
-    names = components.selectExpr(f"node AS {column}", "component AS _name")
-    return rows.join(names, column, "left").withColumn(column, F.coalesce("_name", column)).drop("_name")
+def _renamed(rows: DataFrame, heavy: HeavyKeys, spread_by: str, components: DataFrame) -> DataFrame:
+    """The rows with each node in `heavy.column` replaced by its component, if it has one."""
+    names = components.selectExpr(f"node AS {heavy.column}", "component AS _name")
+    named = salted_join(rows, names, heavy, spread_by, "left")
+    return named.withColumn(heavy.column, F.coalesce("_name", heavy.column)).drop("_name")

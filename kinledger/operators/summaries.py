@@ -29,3 +29,8 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], include_null: bool = Fals
     if include_null:
         offending = reduce(lambda condition, name: condition | F.isnull(name), key, offending)
     return rows.groupBy(*key).agg(F.count("*").alias("row_count")).where(offending)
+
+
+def most_repeated(rows: DataFrame, key: Sequence[str], examples: int = 10) -> list[dict]:
+    """The worst offenders against a key, for a message; empty exactly if the key is unique."""
+    return [row.asDict() for row in repeated_keys(rows, key).orderBy(F.desc("row_count"), *key).take(examples)]

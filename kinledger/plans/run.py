@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinledger.functions.temporal import timestamp_literal
-from kinledger.operators.summaries import repeated_keys
+from kinledger.operators.summaries import most_repeated
 from kinledger.plans.parallel import Once, in_parallel
 from kinledger.plans.workspace import Workspace
 from kinledger.sources.scratch import session_folder
@@ -56,8 +56,8 @@ class Dataset:
         return [F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc_nulls_last(name) for name in self.order]
 
     def require_unique_key(self, rows: DataFrame) -> None:
-        if self.unique and (examples := repeated_keys(rows, self.unique).take(3)):
-            raise DuplicateKeyError(f"{self.name} repeats its key: {[row.asDict() for row in examples]}")
+        if self.unique and (examples := most_repeated(rows, self.unique)):
+            raise DuplicateKeyError(f"{self.name} repeats its key: {examples}")
 
 
 def dataset(

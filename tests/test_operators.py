@@ -213,7 +213,8 @@ def test_components_of_a_long_chain_a_hub_and_odd_edges(spark):
         staged.append(rows)
         return scratch.stage(rows)
 
-    labels = rows_of(connected_components(literal_frame(spark, chain + hub + odd, "a bigint, b bigint"), stage))
+    edges = literal_frame(spark, chain + hub + odd, "a bigint, b bigint")
+    labels = rows_of(connected_components(edges, stage, hub_edges=900))
     found = [sorted(node for node, label in labels if label == name) for name in {label for _, label in labels}]
     assert sorted(found) == [list(range(-999, 0)), list(range(2001)), [7000, 7001]]
     assert len(staged) < 40
