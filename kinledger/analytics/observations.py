@@ -17,11 +17,12 @@ def observation_answer_rates(spark: SparkSession, source_dir: str, **options) ->
 
     Answers come in few distinct wordings, so they are counted as text and only the distinct texts are decoded.
     """
-    run = Run(spark, source_dir, **options)
-    reports = read_current(run, lambda versions: versions.withColumn("visit_year", F.year("visit_date")))
+    questions = F.explode(question_replies("map<string,string>")).alias("question", "reply")
     replies = (
-        reports.where("visit_year IS NOT NULL")
-        .select("visit_year", F.explode(question_replies("map<string,string>")).alias("question", "reply"))
+        read_current(Run(spark, source_dir, **options))
+        .where("visit_date IS NOT NULL")
+        .select(F.year("visit_date").alias("visit_year"), "observations")
+        .select("visit_year", questions)
         .groupBy("question", "visit_year", "reply")
         .count()
         .withColumn("answer", answer_code("reply"))

@@ -27,7 +27,8 @@ def roster(run: Run) -> DataFrame:
     the most recently updated version that had one, and on the earliest date among equally recent ones.
     """
     history = held_by_contracted(run, ingested_versions(run))
-    withdrawn = history.where("deleted_at IS NOT NULL").select("referral_id", F.explode(listed_children()))
+    deleted_listings = history.where("deleted_at IS NOT NULL").select("referral_id", F.explode(listed_children()))
+    withdrawn = deleted_listings.select("referral_id").distinct()
     recalled = (
         run.spread("service_referrals", history.where("updated_at IS NOT NULL"), "referral_id")
         .select("referral_id", "updated_at", F.inline(listed_children()))

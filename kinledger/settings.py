@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, fields
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 from kinledger.functions.text import camel_case
@@ -44,7 +44,10 @@ class Limits:
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults, overridden by the launcher's settings and then by `settings`."""
-    conf = SparkConf().setAll(list((settings or {}).items())).setIfMissing("spark.app.name", "kinledger")
+    given = list((settings or {}).items())
+    # The launcher's settings only become visible once the JVM is attached.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(given))
+    conf = SparkConf().setAll(given)
     for name, value in SESSION_DEFAULTS.items():
         conf.setIfMissing(name, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()

@@ -10,29 +10,14 @@ from kinledger import jobs
 from kinledger.learning.need_profiles import CENTRES_TABLE, NEEDS
 from kinledger.learning.no_shows import FEATURES, QUALITY_TABLE, NoShowModel
 from kinledger.sources.store import SnapshotStore
-from kinledger.sql_definitions import with_definitions
+from kinledger.sql_definitions import definition
 from tests.comparison import assert_same_table, rows_of, run_sql
 from tests.sample_data import referral, report, write_sources
 
-CHILDREN_SERVED = with_definitions("""
-    SELECT coalesce(region_code::VARCHAR, 'all'), coalesce(year(created_at)::VARCHAR, 'all'),
-           count(*), count(DISTINCT person_id)
-    FROM live_referrals JOIN child_elements USING (version_id)
-    WHERE person_id IS NOT NULL AND region_code IS NOT NULL AND created_at IS NOT NULL
-    GROUP BY CUBE (region_code, year(created_at))""")
-APPROVAL_DELAYS = with_definitions("""
-    SELECT org_id, list_sort(list(date_diff('microsecond', submitted_at, approved_at) / 3.6e9))
-    FROM current_reports JOIN live_referrals USING (referral_id)
-    WHERE state = 'approved' AND approved_at >= submitted_at
-    GROUP BY org_id""")
-HELD_OUT_VISITS = with_definitions("""
-    SELECT report_id, is_missed::INTEGER AS missed
-    FROM live_reports WHERE (is_attended OR is_missed) AND visit_date >= DATE '2024-01-01'""")
-FIRST_NEEDS = with_definitions(f"""
-    SELECT form_id, {", ".join(f"avg(rating) FILTER (domain = '{domain}') AS {need}" for need, domain in NEEDS.items())}
-    FROM rating_elements SEMI JOIN kept_cases USING (case_id)
-    WHERE assessment_sequence = 1 AND rating BETWEEN 0 AND 3
-    GROUP BY form_id HAVING count(DISTINCT domain) = 4""")
+CHILDREN_SERVED = definition("exact_children_served")
+APPROVAL_DELAYS = definition("sorted_approval_delays")
+HELD_OUT_VISITS = definition("held_out_visits")
+FIRST_NEEDS = definition("first_assessment_needs")
 
 
 @pytest.fixture(params=["odd", "sf0.1"])

@@ -5,20 +5,10 @@ import string
 from collections import Counter
 
 from kinledger import jobs
-from kinledger.sql_definitions import with_definitions
+from kinledger.sql_definitions import definition
 from tests.comparison import assert_same_table, run_sql
 from tests.sample_data import child, parent, referral, report, write_sources
 
-MENTIONS = with_definitions("""
-    SELECT 'referral' AS source, referral_id AS record_id, first_name, last_name
-    FROM current_referrals JOIN (FROM child_elements UNION ALL BY NAME FROM parent_elements) USING (version_id)
-    UNION ALL
-    SELECT 'visit', report_id, first_name, last_name FROM current_reports JOIN attendee_elements USING (version_id)
-    UNION ALL
-    SELECT 'incident', party_id, first_name, last_name
-    FROM incident_parties p LEFT JOIN incident_reports i USING (incident_id)
-    WHERE p.deleted_at IS NULL AND i.deleted_at IS NULL""")
-
 
 def resolved(spark, source: str) -> dict:
     mentions = jobs.person_identity_resolution(spark, source).collect()
@@ -104,5 +94,5 @@ def test_generated_typos_are_resolved_accurately(spark, tmp_path):
 def test_every_odd_mention_gets_the_same_identity_under_both_plans(spark, large_table_spark, odd_dir):
     identities = jobs.person_identity_resolution(spark, odd_dir)
     named = identities.where("identity_id IS NOT NULL").select("source", "record_id", "first_name", "last_name")
-    assert_same_table(named, run_sql(MENTIONS, odd_dir))
+    assert_same_table(named, run_sql(definition("person_mentions"), odd_dir))
     assert_same_table(jobs.person_identity_resolution(large_table_spark, odd_dir), identities)
