@@ -19,6 +19,14 @@ def business_key(*parts: Column | str) -> Column:
     return F.concat_ws("_", *parts)
 
 
+def digest(*parts: Column | str) -> Column:
+    """A 64-bit stand-in for some texts that is far cheaper to shuffle and compare; null if any of them is.
+
+    Different texts agree by a chance of 1 in 2^64, so it suits comparisons within a record and not global keys.
+    """
+    return F.when(F.concat(*parts).isNotNull(), F.xxhash64(*parts))
+
+
 def flag(condition: Column | str) -> Column:
     """1 where the condition, a column or SQL text, holds; 0 where it is false or unknown."""
     return F.when(F.expr(condition) if isinstance(condition, str) else condition, 1).otherwise(0)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kinledger.curated.scope import held_by_contracted
 from kinledger.functions.json_text import json_elements
-from kinledger.functions.text import camel_case
+from kinledger.functions.text import camel_case, digest
 from kinledger.operators.latest import latest_row
 from kinledger.plans.run import Run, shared
 
@@ -72,6 +72,11 @@ def listed_people() -> Column:
     return F.expr(f"concat({listed_as('children', 'Child')}, {listed_as('parents', 'Parent')})")
 
 
+def presence_digest(person: Column) -> Column:
+    """What a listed person and an attendee have in common if they agree exactly in both names and in relationship."""
+    return digest(person["first_name"], person["last_name"], person["relationship"])
+
+
 def identified_children() -> Column:
     """The `children` that have an id; of a child listed twice, the first listing."""
     return F.expr("filter(children, (child, i) -> array_position(children.person_id, child.person_id) = i + 1)")

@@ -14,10 +14,10 @@ from kinledger.curated.scope import in_scope
 from kinledger.functions.arrays import sum_of_known
 from kinledger.functions.json_text import json_elements, json_value, json_variant
 from kinledger.functions.parsing import clock_minutes, distance_miles, time_seconds
-from kinledger.functions.text import camel_case
+from kinledger.functions.text import camel_case, digest
 from kinledger.operators.latest import latest_row
 from kinledger.plans.run import Run, shared
-from kinledger.records.referrals import join_referrals, live_referrals
+from kinledger.records.referrals import join_referrals, live_referrals, presence_digest
 
 Reader = Callable[[DataFrame], DataFrame]
 
@@ -124,6 +124,16 @@ def with_attendees(versions: DataFrame) -> DataFrame:
     return versions.withColumn("attendees", json_elements("attendees", ATTENDEE_FIELDS))
 
 
+def with_attendee_digests(versions: DataFrame) -> DataFrame:
+    """Read `attendees`, and add for exact matching their `name_digests` and, with relationship, `presence_digests`."""
+    return with_attendees(versions).withColumns(
+        {
+            "name_digests": F.transform("attendees", lambda a: digest(a["first_name"], a["last_name"])),
+            "presence_digests": F.transform("attendees", presence_digest),
+        }
+    )
+
+
 def distinct_attendees() -> Column:
     """A report's `attendees` without repeats. An element that is no object equals one without any field."""
     return F.expr(
@@ -132,7 +142,7 @@ def distinct_attendees() -> Column:
     )
 
 
-ALL_READERS = (with_answers, with_travel, with_times, with_attendees)
+ALL_READERS = (with_answers, with_travel, with_times, with_attendee_digests)
 
 
 def highest_version(versions: DataFrame) -> DataFrame:

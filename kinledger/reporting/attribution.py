@@ -51,11 +51,12 @@ def with_holder(run: Run, rows: DataFrame) -> DataFrame:
 
     It is found by bisecting the row's `tenures`, where a range join would pair each row with all of them.
     """
-    placed = rows.withColumn("turn", search_sorted("tenures", "created_at", "held_from"))
-    end = F.coalesce(F.expr("get(tenures, turn + 1).held_from - INTERVAL '0.001' SECOND"), run.now)
-    inside = F.col("created_at").between(F.expr("get(tenures, turn).held_from"), end)
-    held = placed.withColumns({"tenure": F.when(inside, F.get("tenures", "turn")), "held_until": F.when(inside, end)})
-    return held.selectExpr("* EXCEPT (tenures, turn)", "tenure.org_id AS provider_id", "tenure.held_from")
+    turn = search_sorted("tenures", "created_at", "held_from")
+    narrowed = rows.withColumn("tenures", F.slice("tenures", turn + 1, 2))
+    end = F.coalesce(F.expr("get(tenures, 1).held_from - INTERVAL '0.001' SECOND"), run.now)
+    inside = F.col("created_at").between(F.expr("get(tenures, 0).held_from"), end)
+    held = narrowed.withColumns({"tenure": F.when(inside, F.get("tenures", 0)), "held_until": F.when(inside, end)})
+    return held.selectExpr("* EXCEPT (tenures)", "tenure.org_id AS provider_id", "tenure.held_from")
 
 
 def attributed_reports(run: Run, with_milestones: bool = False) -> DataFrame:

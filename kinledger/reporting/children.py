@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from kinledger.curated.scope import held_by_contracted
 from kinledger.functions.parsing import leading_date
-from kinledger.functions.text import flag
+from kinledger.functions.text import digest, flag
 from kinledger.operators.windows import following, group_max, group_min, previous, with_windows
 from kinledger.plans.run import Run, shared
 from kinledger.records.codes import with_codes
 from kinledger.records.organizations import routing_traits
 from kinledger.records.referrals import identified_children, ingested_versions, listed_children, live_referrals
-from kinledger.records.reports import APPROVED, ATTENDED, current_reports, with_attendees
+from kinledger.records.reports import APPROVED, ATTENDED, current_reports, with_attendee_digests
 
 # The first-visit outcome by which a provider says that a referral on an emergent route was not urgent.
 NOT_URGENT_OUTCOME = "Not a 72 Hour Referral"
@@ -90,21 +90,21 @@ def dated_roster(run: Run) -> DataFrame:
     return dated.withColumn("is_imputed", flag("own_date IS NULL AND removal_date IS NOT NULL"))
 
 
-def first_visits(run: Run) -> DataFrame:
-    """Per referral and exact attendee name: the first approved report naming them, and the first attended one.
+def with_first_visits(run: Run, children: DataFrame, how: str) -> DataFrame:
+    """Join children to the first approved report of their referral that names them exactly, and the first attended one.
 
     Reports are reduced to one row per name before they meet the children, so a referral with a huge number of reports
-    never reaches a join. The report type is a key of the first reduction, as picking a text would force a sort.
+    never reaches the join. The report type is a key of the first reduction, as picking a text would force a sort.
     """
     per_type = (
-        current_reports(run, with_attendees)
+        current_reports(run, with_attendee_digests)
         .where(APPROVED)
-        .select("referral_id", "report_id", "report_type", "visit_date", "is_virtual", F.inline("attendees"))
-        .groupBy("referral_id", "first_name", "last_name", "report_type")
+        .withColumn("name", F.explode("name_digests"))
+        .groupBy("referral_id", "name", "report_type")
         .agg(*(F.min_by(name, "report_id").alias(name) for name in ("report_id", "visit_date", "is_virtual")))
     )
     attended_id = f"IF({ATTENDED}, report_id, NULL)"
-    firsts = per_type.groupBy("referral_id", "first_name", "last_name").agg(
+    firsts = per_type.groupBy("referral_id", "name").agg(
         F.expr("min(report_id) AS first_report_id"),
         F.expr("min_by(visit_date, report_id) AS first_report_date"),
         F.expr(f"min_by(IF({ATTENDED}, 'Attended', report_type), report_id) AS first_report_status"),
@@ -112,7 +112,9 @@ def first_visits(run: Run) -> DataFrame:
         F.expr(f"min_by(visit_date, {attended_id}) AS first_visit_date"),
         F.expr(f"min_by(IF(is_virtual, 1, 0), {attended_id}) AS modality_code"),
     )
-    return firsts.selectExpr("*", "CASE modality_code WHEN 1 THEN 'Virtual' WHEN 0 THEN 'In Person' END AS modality")
+    named = children.withColumn("name", digest("first_name", "last_name"))
+    modality = "CASE modality_code WHEN 1 THEN 'Virtual' WHEN 0 THEN 'In Person' END AS modality"
+    return named.join(firsts, ["referral_id", "name"], how).selectExpr("* EXCEPT (name)", modality)
 
 
 def leading_outcomes(run: Run, children: DataFrame) -> DataFrame:
@@ -139,7 +141,7 @@ def child_first_visits(spark: SparkSession, source_dir: str, **options) -> DataF
     run = Run(spark, source_dir, **options)
     listed = live_referrals(run, "children").select("referral_id", F.inline(identified_children()))
     children = listed.select("referral_id", "person_id", "first_name", "last_name")
-    return children.join(first_visits(run), ["referral_id", "first_name", "last_name"]).drop("first_name", "last_name")
+    return with_first_visits(run, children, "inner").drop("first_name", "last_name")
 
 
 def referral_outcome_precedence(spark: SparkSession, source_dir: str, **options) -> DataFrame:

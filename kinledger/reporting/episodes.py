@@ -10,7 +10,7 @@ from kinledger.plans.run import Run, dataset
 from kinledger.records.codes import with_codes
 from kinledger.records.referrals import current_referrals
 from kinledger.records.reports import current_reports
-from kinledger.reporting.children import dated_roster, first_visits
+from kinledger.reporting.children import dated_roster, with_first_visits
 from kinledger.reporting.timeline import with_resolution
 
 # Two names for visits without a supervisor; moving from one to the other is no change of level.
@@ -43,8 +43,7 @@ def referral_episodes(run: Run) -> DataFrame:
         "imputed_date": F.expr("IF(is_imputed = 1, removal_date, NULL)"),
     }
     return (
-        dated_roster(run)
-        .join(first_visits(run), ["referral_id", "first_name", "last_name"], "left")
+        with_first_visits(run, dated_roster(run), "left")
         .join(resolutions, "referral_id", "left")
         .withColumns(keys)
         .selectExpr(*REFERRAL_EPISODE_COLUMNS)

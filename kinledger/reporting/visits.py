@@ -12,7 +12,7 @@ from kinledger.functions.temporal import at_second
 from kinledger.functions.text import complete_name, flag
 from kinledger.plans.run import Run, dataset
 from kinledger.records.codes import with_codes
-from kinledger.records.referrals import join_referrals, live_families
+from kinledger.records.referrals import join_referrals, live_families, presence_digest
 from kinledger.records.reports import (
     ALL_READERS,
     APPROVED,
@@ -23,7 +23,7 @@ from kinledger.records.reports import (
     reports_of,
     scoped_reports,
     with_answers,
-    with_attendees,
+    with_attendee_digests,
     with_legs,
     with_times,
     with_travel,
@@ -83,17 +83,25 @@ def with_visit_codes(run: Run, reports: DataFrame) -> DataFrame:
     )
 
 
+def expected_people(run: Run) -> DataFrame:
+    """The live referrals with their `service_type` and the digests of their fully named children and parents."""
+
+    def expected(relationship: str) -> Column:
+        listed = F.expr(f"filter(people, p -> p.relationship = '{relationship}')")
+        return F.array_compact(F.transform(listed, presence_digest))
+
+    children, parents = expected("Child").alias("expected_children"), expected("Parent").alias("expected_parents")
+    return live_families(run).select("referral_id", "service_type", children, parents)
+
+
 def attendance_flags() -> dict[str, Column]:
-    """Whether a parent, or anyone, among the referral's fully named `people` is not among the `attendees`.
+    """Whether a parent, or anyone, among the `expected_people` is not among a report's attendees.
 
     A missed visit lists those who were expected, so it sets both flags regardless.
     """
-    absent = """p.first_name IS NOT NULL AND p.last_name IS NOT NULL AND NOT exists(attendees, a ->
-        a.first_name <=> p.first_name AND a.last_name <=> p.last_name AND a.relationship <=> p.relationship)"""
-    return {
-        "parent_missed": flag(f"{MISSED} OR exists(people, p -> p.relationship = 'Parent' AND {absent})"),
-        "any_missed": flag(f"{MISSED} OR exists(people, p -> {absent})"),
-    }
+    parent_missed = f"{MISSED} OR size(array_except(expected_parents, presence_digests)) > 0"
+    child_missed = "size(array_except(expected_children, presence_digests)) > 0"
+    return {"parent_missed": flag(parent_missed), "any_missed": flag(f"{parent_missed} OR {child_missed}")}
 
 
 def with_supervisor(run: Run, reports: DataFrame) -> DataFrame:
@@ -112,8 +120,7 @@ def with_supervisor(run: Run, reports: DataFrame) -> DataFrame:
 def visit_details(run: Run) -> DataFrame:
     """One row per live report. All that is known of a referral is gathered first and joined to the reports once."""
     referrals = (
-        live_families(run)
-        .select("referral_id", "service_type", "people")
+        expected_people(run)
         .join(referral_details(run).select("referral_id", *REFERRAL_ATTRIBUTES).distinct(), "referral_id", "left")
         .join(leading_outcomes(run, roster(run)), "referral_id", "left")
     )
@@ -165,7 +172,7 @@ def visit_attendance_flags(spark: SparkSession, source_dir: str, **options) -> D
     """For each live report, whether a parent, or anyone on the referral, was absent."""
     flags = attendance_flags()
     run = Run(spark, source_dir, **options)
-    reports = reports_of(run, live_families(run).select("referral_id", "people"), with_attendees)
+    reports = reports_of(run, expected_people(run), with_attendee_digests)
     return reports.withColumns(flags).select("report_id", *flags)
 
 
