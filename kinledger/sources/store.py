@@ -53,7 +53,7 @@ class SnapshotStore:
         newest = self._files.last_name(f"{self.root}/{table}/versions/*.json")
         for number in range(int(newest.removesuffix(".json")) if newest else 0, 0, -1):
             record = json.loads(self._files.read_text(self._record_path(table, number)))
-            yield Version(number, **record | {"schema": StructType.fromJson(record["schema"])})
+            yield Version(**record | {"schema": StructType.fromJson(record["schema"])})
 
     def current(self, table: str) -> Version | None:
         return next(self.history(table), None)
@@ -77,7 +77,7 @@ class SnapshotStore:
         """Create the table without rows, unless it exists."""
         current = self.current(table)
         if current is None:
-            self._commit(table, Version(0, "", schema, {}, layout), "definition", schema, {})
+            self._record(table, Version(1, "", schema, {}, layout))
         elif current.layout != layout:
             raise ValueError(f"{table} is partitioned by {current.layout!r}, not by {layout!r}")
 
@@ -117,8 +117,11 @@ class SnapshotStore:
     def _commit(self, table: str, base: Version | None, run_id: str, schema: StructType, folders: dict) -> None:
         """Record the version after `base`; fails if another writer has done so in the meantime."""
         number, layout = (base.number + 1, base.layout) if base else (1, "")
-        record = {"run_id": run_id, "schema": schema.jsonValue(), "folders": folders, "layout": layout}
-        self._files.create_text(self._record_path(table, number), json.dumps(record))
+        self._record(table, Version(number, run_id, schema, folders, layout))
+
+    def _record(self, table: str, version: Version) -> None:
+        record = vars(version) | {"schema": version.schema.jsonValue()}
+        self._files.create_text(self._record_path(table, version.number), json.dumps(record))
 
     def superseded_paths(self, table: str, keep_versions: int = 2) -> list[str]:
         """The data folders that the newest versions do not use, for a retention job to expire while no job writes."""
