@@ -15,7 +15,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     return f"file:{tempfile.gettempdir()}"
 
@@ -28,13 +28,19 @@ def session_folder(spark: SparkSession) -> OwnFolder:
 
 
 class Scratch:
-    """Tables written to cut lineage or to compute something once for several readers."""
+    """Tables written to cut lineage or to compute something once for several readers. A `with` block discards them."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = session_folder(spark)
         self._numbers = count()
 
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.discard()
+
     def stage(self, rows: DataFrame) -> DataFrame:
         """Write the rows and read them back. Readers get column pruning, and the optimizer gets their true size."""
         path = f"{self._folder.path}/stage-{next(self._numbers)}"
