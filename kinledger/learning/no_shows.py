@@ -99,7 +99,7 @@ def fit(days: DataFrame) -> NoShowModel:
 def ranking_quality(scored: DataFrame) -> DataFrame:
     """One row: visits, missed share, mean risk and the area under the ROC curve, which needs both outcomes."""
     visits, missed_share, mean_risk = scored.selectExpr("count(*)", "avg(missed)", "avg(risk)").first()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="missed")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="missed", numBins=0)
     area = evaluator.evaluate(scored) if visits and 0 < missed_share < 1 else None
     schema = "visits bigint, missed_share double, mean_risk double, area_under_roc double"
     return literal_frame(scored.sparkSession, [(visits, missed_share, mean_risk, area)], schema)
