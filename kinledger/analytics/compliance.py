@@ -1,15 +1,19 @@
 """Visits that did not go as ordered."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinledger.operators.asof import as_of_join
 from kinledger.operators.intervals import overlap_counts
 from kinledger.operators.latest import latest_row
+from kinledger.operators.skew import salted_join
 from kinledger.operators.windows import group_sum, running_sum, with_windows
 from kinledger.plans.run import Run
 from kinledger.records.referrals import live_referrals
 from kinledger.records.reports import ATTENDED, MISSED, current_reports, live_reports, with_times
+from kinledger.records.staff import assignments
 from kinledger.reporting.timeline import with_resolution
 
 # The fewest missed visits in a row that make a streak.
@@ -97,9 +101,9 @@ def supervisor_double_bookings(spark: SparkSession, source_dir: str, **options)
     run = Run(spark, source_dir, **options)
     attended = current_reports(run, with_times).where(ATTENDED)
     visits = attended.where("visit_date IS NOT NULL AND start_second < end_second")
-    assigned = run.sources["user_assignments"].dropna().distinct().withColumnRenamed("report_version_id", "version_id")
+    crowded = replace(run.heavy_keys("user_assignments", "report_version_id"), column="version_id")
     booking = ["user_id", "report_id", "visit_date", "start_second", "end_second"]
-    bookings = assigned.join(visits, "version_id").select(booking)
+    bookings = salted_join(assignments(run), visits, crowded, "user_id").select(booking)
     heavy = run.heavy_keys("user_assignments", "user_id")
     overlaps = overlap_counts(
         run.stage_for(heavy, bookings), heavy, ["visit_date"], "start_second", "end_second", "report_id"

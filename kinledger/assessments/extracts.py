@@ -14,7 +14,7 @@ from kinledger.assessments.cases import (
 )
 from kinledger.assessments.documents import all_forms, kept_forms
 from kinledger.assessments.ratings import DOMAINS, flat_ratings
-from kinledger.operators.skew import repeated
+from kinledger.operators.skew import repeated, salted_join
 from kinledger.operators.summaries import row_counts
 from kinledger.plans.parallel import in_parallel
 from kinledger.plans.run import Builder, Run
@@ -49,6 +49,20 @@ def _kept_ratings(run: Run, domain: str) -> DataFrame:
     return flat_ratings(kept_forms(run), [domain])
 
 
+def with_common_rows(run: Run, ratings: DataFrame, common: DataFrame) -> DataFrame:
+    """Join ratings to the stored common rows of their case, spreading a case by whichever side it is heavy on.
+
+    Common rows can be wholly repeated, so they are told apart by their place in the stored files.
+    """
+    crowded = run.once(with_common_rows, lambda: run.heavy_keys_in(common, "case_id"))
+    if not crowded:
+        return run.join("assessment_forms", ratings, common, on="case_id")
+    is_crowded = crowded.matches()
+    placed = common.withColumn("_place", F.expr("xxhash64(_metadata.file_name, _metadata.row_index)"))
+    spread = salted_join(placed.where(is_crowded), ratings.where(is_crowded), crowded, "_place").drop("_place")
+    return run.join("assessment_forms", ratings, common.where(~is_crowded), on="case_id").unionByName(spread)
+
+
 def load_staging(run: Run) -> dict[str, DataFrame]:
     """Store the five staging tables and return them. Tables that another run has loaded are never replaced.
 
@@ -65,8 +79,7 @@ def load_staging(run: Run) -> dict[str, DataFrame]:
 
     def load_ratings(domain: str) -> DataFrame:
         ratings = flat_ratings(all_forms(run), [domain])
-        attributes = common.withColumnRenamed("form_id", "common_form_id")
-        joined = run.join("assessment_forms", ratings, attributes, on="case_id")
+        joined = with_common_rows(run, ratings, common.withColumnRenamed("form_id", "common_form_id"))
         return load(domain, joined.withColumnsRenamed({"form_id": "rated_form_id", "common_form_id": "form_id"}))
 
     described = with_common_attributes(run, case_referrals(run))

@@ -1,12 +1,14 @@
 """Finding the keys that hold too many rows for one task, and joining on them."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Only this many keys are split. Any other key then holds under a thousandth of the rows.
+# This many keys are split, or one per shuffle partition if that is more. Any other holds less than an average task.
 MOST_HEAVY_KEYS = 1000
 
 
@@ -14,11 +16,13 @@ MOST_HEAVY_KEYS = 1000
 class HeavyKeys:
     """The values of `column` whose rows must be spread over tasks.
 
-    Which values are listed only affects speed, never a result. With none, operators take their plain form.
+    Which values are listed only affects speed, never a result. With none, operators take their plain form. `shares`
+    says, where it is known, over how many tasks each value should be spread.
     """
 
     column: str
     values: tuple = ()
+    shares: tuple[int, ...] = ()
 
     def __bool__(self) -> bool:
         return bool(self.values)
@@ -29,16 +33,28 @@ class HeavyKeys:
         listed = key.isin([value for value in self.values if value is not None])
         return key.isNull() | listed if None in self.values else key.isNotNull() & listed
 
+    def salts(self, most: int) -> Column:
+        """Over how many tasks a row's key is spread: its share, up to `most`, or one if it is not heavy."""
+        by_share = defaultdict(list)
+        for value, share in zip_longest(self.values, self.shares, fillvalue=most):
+            by_share[min(share, most)].append(value)
+        cases = (F.when(HeavyKeys(self.column, tuple(values)).matches(), share) for share, values in by_share.items())
+        return F.coalesce(*cases, F.lit(1))
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def find_heavy_keys(rows: DataFrame, column: str, limit: int) -> HeavyKeys:
-    """The most frequent keys with over `limit` rows, from one map-side aggregated pass over that column alone."""
+    """The most frequent keys with over `limit` rows, from one map-side aggregated pass over that column alone.
+
+    A key's share is the power of two that leaves under half the limit to each task.
+    """
     counts = rows.groupBy(column).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)
-    heaviest = counts.orderBy(F.desc("_rows"), column).take(MOST_HEAVY_KEYS)
-    return HeavyKeys(column, tuple(row[0] for row in heaviest))
+    heaviest = counts.orderBy(F.desc("_rows"), column).take(max(MOST_HEAVY_KEYS, shuffle_partitions(rows)))
+    shares = (1 << (2 * count // max(limit, 1)).bit_length() for _, count in heaviest)
+    return HeavyKeys(column, tuple(value for value, _ in heaviest), tuple(shares))
 
 
 def salted_join(
@@ -49,7 +65,7 @@ def salted_join(
     how: str = "inner",
     also_on: Sequence[str] = (),
 ) -> DataFrame:
-    """Join on `heavy.column` and `also_on`, sharing the facts of each heavy key among all shuffle partitions.
+    """Join on `heavy.column` and `also_on`, sharing the facts of each heavy key among the tasks that it needs.
 
     A fact's partition follows from its `spread_by` column, so a retried task repeats its choice. Only the lookup rows
     of heavy keys are copied. Where unmatched lookup rows are part of the result, they are copied only to the salts
@@ -58,7 +74,7 @@ def salted_join(
     on = [heavy.column, *also_on]
     if not heavy:
         return facts.join(lookup, on, how)
-    salts = F.when(heavy.matches(), 4 * shuffle_partitions(facts)).otherwise(1)
+    salts = heavy.salts(most=4 * shuffle_partitions(facts))
     salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     if how in ("inner", "left", "left_semi", "left_anti"):
         copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -1,4 +1,6 @@
-"""Naming staff users."""
+"""Staff users: their names and their assignments."""
+
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 
@@ -12,13 +14,30 @@ def full_name(alias: str) -> Column:
     return display_name("first_name", " ", "last_name").alias(alias)
 
 
-def join_staff(run: Run, rows: DataFrame, user: str, name: Column, spread_by: str, how: str = "inner") -> DataFrame:
+def join_staff(
+    run: Run,
+    rows: DataFrame,
+    user: str,
+    name: Column,
+    spread_by: str,
+    how: str = "inner",
+    counted_in: tuple[str, str] | None = None,
+) -> DataFrame:
     """Add `name`, an expression over the user's `first_name` and `last_name`, for the id in the column `user`.
 
-    The staff table grows with the system. It is broadcast while it is small; beyond that the busiest users are
-    counted and their rows are spread by the column `spread_by`.
+    The staff table grows with the system. It is broadcast while it is small; beyond that the rows of the busiest users
+    are spread by the column `spread_by`. They are `counted_in` the source table and column that the ids come from.
+    Without one the rows are staged first, so that counting does not compute them a second time.
     """
     staff = run.sources["staff_users"].withColumnRenamed("user_id", user).select(user, name)
     if run.is_small("staff_users"):
         return rows.join(run.lookup(staff, "staff_users"), user, how)
-    return salted_join(rows, staff, run.heavy_keys_in(rows, user), spread_by, how)
+    if counted_in:
+        return salted_join(rows, staff, replace(run.heavy_keys(*counted_in), column=user), spread_by, how)
+    rows, heavy = run.keyed(rows, user, "staff_users")
+    return salted_join(rows, staff, heavy, spread_by, how)
+
+
+def assignments(run: Run) -> DataFrame:
+    """Each `user_id` that is assigned to a report's `version_id`, once however often the row is repeated."""
+    return run.sources["user_assignments"].selectExpr("report_version_id AS version_id", "user_id").dropna().distinct()

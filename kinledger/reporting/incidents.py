@@ -29,8 +29,9 @@ INCIDENT_COLUMNS = """
 def reportable_incidents(run: Run, referrals: DataFrame) -> DataFrame:
     """The reportable incidents with `submitter_name`, `approver_name` and the columns of the live `referrals`."""
     incidents = run.sources["incident_reports"]
-    incidents = join_staff(run, incidents, "submitted_by_id", full_name("submitter_name"), "incident_id")
-    incidents = join_staff(run, incidents, "approved_by_id", full_name("approver_name"), "incident_id")
+    for user, name in (("submitted_by_id", "submitter_name"), ("approved_by_id", "approver_name")):
+        source = ("incident_reports", user)
+        incidents = join_staff(run, incidents, user, full_name(name), "incident_id", counted_in=source)
     return join_referrals(run, "incident_reports", incidents, referrals)
 
 

@@ -103,9 +103,10 @@ def _with_routing(run: Run, versions: DataFrame, heavy: HeavyKeys) -> DataFrame:
     routed = with_provider_and_desk(run, versions)
     for events in (milestones(run), handoffs(run)):
         routed = salted_join(routed, events, heavy, "version_id", "left", also_on=["org_id"])
-    queued = coordinators(run).withColumnRenamed("org_id", "routing_org_id")
+    busy = run.heavy_keys("timeline_stages")
+    queued = run.stage_for(busy, coordinators(run)).withColumnRenamed("org_id", "routing_org_id")
     # Ties are not bounded, so a referral that is heavy in the timeline can be heavy among the coordinators too.
-    if run.heavy_keys("timeline_stages") and (tied := run.heavy_keys_in(queued, "referral_id")):
+    if busy and (tied := run.heavy_keys_in(queued, "referral_id")):
         return salted_join(queued, routed, tied, "stage_id", "right", also_on=["routing_org_id"])
     return salted_join(routed, queued, heavy, "version_id", "left", also_on=["routing_org_id"])
 

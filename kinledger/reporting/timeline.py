@@ -65,7 +65,8 @@ def coordinators(run: Run) -> DataFrame:
         "stage_id", "referral_id", "org_id", "created_at AS queued_at", "user_id AS coordinator_id"
     )
     name = display_name("last_name", ", ", "first_name").alias("coordinator_name")
-    return join_staff(run, steps, "coordinator_id", name, "stage_id").select(*steps.columns, "coordinator_name")
+    named = join_staff(run, steps, "coordinator_id", name, "stage_id", counted_in=("timeline_stages", "user_id"))
+    return named.select(*steps.columns, "coordinator_name")
 
 
 def _handoff_events(run: Run, desk: str) -> DataFrame:
