@@ -11,13 +11,16 @@ In order of trust, a mention is identified by
     unidentified  nothing: it has neither id nor name, and is an identity of its own.
 
 Similar names are found through the strings that remain when one letter is dropped. Each such string elects one best
-spelling, so the work is linear in the distinct spellings and no pairs are formed.
+spelling, so the work is linear in the distinct spellings and no pairs are formed. A name is only taken for a typo of
+one in the same kind of role (child, parent or other), and never of one that stands beside it on some record.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kinledger.functions.parsing import digits_as_number
 from kinledger.functions.text import squished
 from kinledger.operators.skew import HeavyKeys, salted_join
 from kinledger.operators.summaries import labelled_union
@@ -29,16 +32,20 @@ from kinledger.records.reports import current_reports, with_attendees
 _TABLES = ("service_referrals", "visit_reports", "incident_reports", "incident_parties")
 # The relationships that the first two codes of the list 'party_type' stand for.
 _PARTY_RELATIONSHIP = "CASE party_type WHEN 1 THEN 'Child' WHEN 2 THEN 'Parent' END"
+# A mention without a role may be of any kind.
+_ROLE_KIND = "IF(role IN ('child', 'sibling'), 'child', IF(role IN ('', 'parent'), role, 'other'))"
+# The groups of digits of a case number, without leading zeros. Its letters and punctuation vary from clerk to clerk.
+_CASE_DIGITS = "array_join(regexp_extract_all(case_number, '0*([0-9]+)'), '-')"
 _AS_TYPED = ["context", "typed_name", "typed_role"]
 _PERSON = ("person_id", "first_name", "last_name", "relationship")
 
 
 def mentions(run: Run) -> DataFrame:
-    """Everyone named on a current referral, at a current visit or in an undeleted incident."""
+    """Everyone named on a current referral, at a current visit or in an undeleted incident, which is their `scene`."""
 
     def elements(rows: DataFrame, record_id: str, people) -> DataFrame:
         listed = rows.select(F.col(record_id).alias("record_id"), "referral_id", F.posexplode(people))
-        return listed.selectExpr("record_id", "pos + 1 AS position", "referral_id", "col.*")
+        return listed.selectExpr("*", "col.*", "pos + 1 AS position", "record_id AS scene", "col.relationship AS role")
 
     incidents = run.sources["incident_reports"].selectExpr("incident_id", "referral_id", "deleted_at AS withdrawn_at")
     parties = run.join("incident_parties", run.sources["incident_parties"], incidents, "left", on="incident_id")
@@ -52,14 +59,17 @@ def mentions(run: Run) -> DataFrame:
             "1 AS position",
             "string(NULL) AS person_id",
             f"{_PARTY_RELATIONSHIP} AS relationship",
+            "coalesce(incident_id, xxhash64(party_id)) AS scene",
+            f"coalesce({_PARTY_RELATIONSHIP}, string(party_type)) AS role",
         ),
     }
-    alike = {name: rows.select("record_id", "position", "referral_id", *_PERSON) for name, rows in by_source.items()}
+    columns = ("record_id", "position", "referral_id", "scene", "role", *_PERSON)
+    alike = {name: rows.select(*columns) for name, rows in by_source.items()}
     return labelled_union(alike, "source").withColumn("person_id", F.expr("nullif(trim(person_id), '')"))
 
 
-def _corrections(run: Run, spellings: DataFrame) -> DataFrame:
-    """For each `household` and `name` that is taken for a typo, the spelling that was `meant`.
+def _corrections(run: Run, spellings: DataFrame, seen_together: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """For each `household`, `name` and `kind` of role that is taken for a typo, the spelling that was `meant`.
 
     A name that a referral lists stands for itself, so siblings with similar names stay apart. Any other name follows
     its most trusted neighbour, and from there one step further, which reunites two typos that build on each other.
@@ -67,20 +77,30 @@ def _corrections(run: Run, spellings: DataFrame) -> DataFrame:
     shortened = "xxhash64(IF(dropped = 0, name, overlay(name, '', dropped, 1)))"
     variants = spellings.selectExpr("*", "explode(sequence(0, length(name))) AS dropped")
     # At most one name per letter and position shortens to the same string, which bounds this window.
-    most_trusted = F.max(F.struct("is_listed", "uses", "name")).over(Window.partitionBy("variant", "household"))
+    alike, trust = Window.partitionBy("variant", "household"), F.struct("is_listed", "uses", "name")
+    best = F.max(trust).over(alike)
+    for kind in ("child", "parent", "other"):
+        best = F.when(F.col("kind") == kind, F.max(F.when(F.col("kind") == kind, trust)).over(alike)).otherwise(best)
     moves = run.stage(
         variants.withColumn("variant", F.expr(shortened))
-        .withColumn("best", most_trusted)
+        .withColumn("best", best)
         .where("NOT is_listed AND best.name <> name")
-        .groupBy("household", "name")
+        .groupBy("household", "kind", "name")
         .agg(F.expr("max(best).name AS neighbour"))
     )
-    onward = moves.selectExpr("household", "name AS neighbour", "neighbour AS further")
-    followed = moves.join(onward, ["household", "neighbour"], "left")
-    return followed.selectExpr("household", "name", "coalesce(further, neighbour) AS meant")
+
+    def followed(steps: DataFrame) -> DataFrame:
+        onward = steps.selectExpr("household", "kind", "name AS neighbour", "neighbour AS further")
+        both = "posexplode(array_compact(array(neighbour, further))) AS (distance, neighbour)"
+        return steps.join(onward, ["household", "kind", "neighbour"], "left").selectExpr(*spelling, both)
+
+    spelling, link = ["household", "kind", "name"], ["household", "name", "neighbour"]
+    apart = run.stage(seen_together(followed(moves).select(link).distinct()))
+    reached = followed(moves.join(apart, link, "left_anti")).join(apart, link, "left_anti")
+    return reached.groupBy(spelling).agg(F.expr("max_by(neighbour, distance) AS meant"))
 
 
-def _identified(run: Run, uses: DataFrame) -> DataFrame:
+def _identified(run: Run, uses: DataFrame, seen_together: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Add to each distinct use of a name the spelling that is `meant` and the id listed under it, if any.
 
     A listing on the same referral and in the same role is preferred to one elsewhere in the household. If several ids
@@ -90,10 +110,12 @@ def _identified(run: Run, uses: DataFrame) -> DataFrame:
     # Unless a household is heavy, one shuffle brings its spellings together before they multiply into variants.
     spellings = (
         (uses if heavy else uses.repartition("household"))
-        .groupBy("household", "name")
+        .groupBy("household", "name", "kind")
         .agg(F.expr("bool_or(is_listed) AS is_listed"), F.expr("sum(uses) AS uses"))
+        .withColumn("is_listed", F.bool_or("is_listed").over(Window.partitionBy("household", "name")))
     )
-    rows = salted_join(uses, _corrections(run, spellings), heavy, "context", "left", also_on=["name"])
+    corrections = _corrections(run, spellings, seen_together)
+    rows = salted_join(uses, corrections, heavy, "context", "left", also_on=["name", "kind"])
     rows = rows.withColumn("meant", F.coalesce("meant", "name"))
     for scope, within in {"related": ["meant"], "nearby": ["meant", "context", "role"]}.items():
         rows = with_windows(rows, heavy, ["context"], within, low=group_min("lowest_id"), high=group_max("highest_id"))
@@ -119,27 +141,37 @@ def _distinct_uses(run: Run, described: DataFrame, heavy: HeavyKeys) -> DataFram
         .join(listings, _AS_TYPED, "left")
         .withColumns({"name": F.lower(squished("typed_name")), "role": F.lower(squished("typed_role"))})
     )
-    case_id = digits_as_number("case_number").alias("case_id")
-    cases = current_referrals(run).select(F.col("referral_id").alias("context"), case_id)
+    cases = current_referrals(run).selectExpr("referral_id AS context", f"{_CASE_DIGITS} AS case_id")
     return salted_join(uses, cases, heavy, "typed_name", "left").selectExpr(
         "* EXCEPT (case_id, listings)",
         "listings IS NOT NULL AS is_listed",
-        "IF(case_id > 0, xxhash64('case', case_id), context) AS household",
+        f"{_ROLE_KIND} AS kind",
+        "IF(case_id RLIKE '[1-9]', xxhash64('case', case_id), context) AS household",
     )
 
 
+def _seen_together(run: Run, described: DataFrame, uses: DataFrame, heavy: HeavyKeys, links: DataFrame) -> DataFrame:
+    """The `links` of a `household` from a `name` to a `neighbour` whose two spellings occur in one scene."""
+    large = run.heavy_keys_in(uses, "household", *_TABLES)
+    typed = salted_join(uses, links, large, "context", also_on=["name"]).select(*_AS_TYPED, *links.columns)
+    doubtful = salted_join(described, typed, heavy, "record_id", also_on=_AS_TYPED[1:]).select("scene", *links.columns)
+    present = described.select("scene", F.lower(squished("typed_name")).alias("neighbour")).distinct()
+    return doubtful.distinct().join(present, ["scene", "neighbour"]).select(links.columns).distinct()
+
+
 def identities(run: Run) -> DataFrame:
     """Every mention with its `identity_id`, the `person_id` behind it if one is known, and the `match_rule` used."""
     described = run.stage(mentions(run)).selectExpr(
-        "*",
+        "* EXCEPT (scene, role)",
+        "xxhash64(source, scene) AS scene",
         # A mention without a referral can only be compared with others on its own record.
         "coalesce(referral_id, xxhash64(source, record_id)) AS context",
         "concat_ws(' ', first_name, last_name) AS typed_name",
-        "coalesce(relationship, '') AS typed_role",
+        "coalesce(role, '') AS typed_role",
     )
     heavy = run.heavy_keys_in(described, "context", *_TABLES)
     uses = run.stage(_distinct_uses(run, described, heavy)).where("name <> ''")
-    verdicts = _identified(run, uses).selectExpr(
+    verdicts = _identified(run, uses, partial(_seen_together, run, described, uses, heavy)).selectExpr(
         *_AS_TYPED,
         "listed_id",
         "is_shared",

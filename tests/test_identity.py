@@ -52,6 +52,30 @@ def test_each_rule_on_one_family(spark, tmp_path):
     assert [place for place, row in found.items() if row.is_ambiguous] == [("visit", 12, 1)]
 
 
+def test_look_alikes_stay_apart(spark, tmp_path):
+    young_parent = {"children": [child("5", "Tess")], "parents": [parent(None, "Tess")]}
+    source = write_sources(
+        tmp_path,
+        service_referrals=[
+            referral(1, children=[child("1", "Mara")], parents=[parent("2", "Daniel")], case_number="12-345"),
+            referral(2, children=[child(None, "Mara")], case_number="123-45"),
+            referral(3, children=[child(None, "Mara")], case_number="No. 012/345"),
+            referral(4, **young_parent),
+        ],
+        visit_reports=[
+            report(10, 1, [("Mara", "Moss", "Child"), ("Maya", "Moss", "Sibling"), ("Daniel", "Moss", "Parent")]),
+            report(11, 1, [("Mark", "Moss", "Relative"), ("Daniela", "Moss", "Child"), ("Maya", "Moss", "Sibling")]),
+            report(12, 1, [("Marra", "Moss", "Sibling"), ("Danel", "Moss", None)]),
+        ],
+    )
+    found = resolved(spark, source)
+    assert [found["visit", 11, position].person_id for position in (1, 2, 3)] == [None] * 3
+    assert found["visit", 10, 2].identity_id == found["visit", 11, 3].identity_id
+    assert [found["visit", 12, position].person_id for position in (1, 2)] == ["1", "2"]
+    assert [found["referral", referral_id, 1].person_id for referral_id in (2, 3)] == [None, "1"]
+    assert found["referral", 4, 2].person_id == "5"
+
+
 def test_generated_typos_are_resolved_accurately(spark, tmp_path):
     chance = random.Random(11)
 
@@ -71,12 +95,15 @@ def test_generated_typos_are_resolved_accurately(spark, tmp_path):
     for family in range(1, 81):
         last = chance.choice(last_names)
         people = [(f"{family}-{n}", first, last) for n, first in enumerate(chance.sample(first_names, 4))]
+        # An unlisted sibling and a relative, each one letter away from a listed child.
+        people += [(f"{family}-{4 + n}", people[n][1][:-1] + "y", last) for n in range(2)]
+        roles = [*["Child"] * 4, "Sibling", "Relative"]
         for referral_id in (2 * family, 2 * family + 1):
             listed = [child(key if chance.random() < 0.7 else None, first, last) for key, first, last in people[:3]]
             referrals.append(referral(referral_id, children=listed, case_number=str(family)))
             truth |= {("referral", referral_id, n + 1): people[n][0] for n in range(3)}
             for _ in range(6):
-                present = [(mistyped(first), mistyped(last), "Child") for _, first, last in people]
+                present = [(mistyped(first), mistyped(last), role) for (_, first, last), role in zip(people, roles)]
                 reports.append(report(len(reports) + 1, referral_id, present))
                 truth |= {("visit", len(reports), n + 1): person[0] for n, person in enumerate(people)}
 
