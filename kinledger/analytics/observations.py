@@ -6,30 +6,19 @@ from pyspark.sql import functions as F
 from kinledger.operators.asof import as_of_join
 from kinledger.plans.run import Run
 from kinledger.records.referrals import join_referrals, live_referrals
-from kinledger.records.reports import ANSWER_CODES, answer_code, question_replies, read_current, with_answers
+from kinledger.records.reports import ANSWER_CODES, read_current, with_all_answers, with_answers
 
 # An incident must be dated within this many days after the visit that noted it.
 INCIDENT_DUE_DAYS = 2
 
 
 def observation_answer_rates(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Yearly answers to every question that occurs in a current report, standard or not.
-
-    Answers come in few distinct wordings, so they are counted as text and only the distinct texts are decoded.
-    """
-    questions = F.explode(question_replies("map<string,string>")).alias("question", "reply")
-    replies = (
-        read_current(Run(spark, source_dir, **options))
-        .where("visit_date IS NOT NULL")
-        .select(F.year("visit_date").alias("visit_year"), "observations")
-        .select("visit_year", questions)
-        .groupBy("question", "visit_year", "reply")
-        .count()
-        .withColumn("answer", answer_code("reply"))
-    )
-    tallies = replies.groupBy("question", "visit_year").agg(
-        *(F.expr(f"sum(IF(answer = {code}, count, 0)) AS {box}_count") for box, code in ANSWER_CODES.items()),
-        F.expr("sum(IF(answer IS NULL, count, 0)) AS unanswered_count"),
+    """Yearly answers to every question that occurs in a current report, standard or not."""
+    reports = read_current(Run(spark, source_dir, **options), with_all_answers).where("visit_date IS NOT NULL")
+    answers = reports.selectExpr("year(visit_date) AS visit_year", "inline(answers)")
+    tallies = answers.groupBy("question", "visit_year").agg(
+        *(F.expr(f"count_if(answer = {code}) AS {box}_count") for box, code in ANSWER_CODES.items()),
+        F.expr("count_if(answer IS NULL) AS unanswered_count"),
     )
     return tallies.withColumn("yes_rate", F.expr("try_divide(yes_count, yes_count + no_count)"))
 

@@ -1,5 +1,7 @@
 """Expressions over an array inside one row."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ def sum_of_known(values: Column) -> Column:
     return F.aggregate(values, F.expr("double(NULL)"), lambda total, value: F.coalesce(total + value, total, value))
 
 
+def count_unreadable(texts: Column | str, parse: Callable[[Column], Column], *blanks: str) -> Column:
+    """How many of an array's texts `parse` refuses, of those that are neither null, empty nor one of the `blanks`."""
+    return F.size(F.filter(texts, lambda text: ~text.isin("", *blanks) & parse(text).isNull()))
+
+
 def search_sorted(array: str, value: str, field: str | None = None) -> Column:
     """The index of the last element that is at most `value`, or 0, by bisecting a sorted array; both are SQL.
 

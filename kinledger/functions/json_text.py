@@ -1,50 +1,105 @@
-"""Reading JSON held in text columns.
+"""Reading JSON held in text columns, by one strict test of the whole text and one rule for values.
 
-Spark's JSON readers are more forgiving than the standard: they stop after the first value, take a lone object for an
-array and accept single quotes. Parsing the text inside an envelope, with the extensions off, makes them strict.
+Spark's JSON reader is more forgiving than the standard: it stops after the first value, takes a lone object for an
+array and carries on after some errors. So the text is parsed between two seals in an array, with the extensions off.
+It is one valid value exactly if that array comes back without error, with three elements and both seals. No text can
+imitate the seal, which is drawn afresh by each process.
+
+Values are read as text: strings unescaped, and numbers with the digits that they were written with. Of a repeated key
+the last value counts. The functions take the name of the text column.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = f"s{uuid4().hex[:12]}"
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
+
+_STRING_BODY = r'(?:[^"\\]++|\\[\s\S])*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+# The opening quote of a string, other than a key, whose content begins like an object.
+_STRING_LIKE_OBJECT = rf'"(?=(?: |\\[nrt]|\\u00(?:0[9aAdD]|20))*+(?:\{{|\\u007[bB]))(?!{_STRING_BODY}"\s*:)'
+
+
+def _sealed(text: str, data_type: str, seal: str) -> str:
+    """SQL for the text as `data_type`, of which `seal` is a JSON value; null unless it is valid and of that shape."""
+    envelope = f"""concat('{{"{_SEAL}":[{seal},', {text}, ',{seal}]}}')"""
+    parsed = f"from_json({envelope}, '{_SEAL} array<{data_type}>, error string', {_STRICT})"
+    is_intact = f"p.error IS NULL AND size(p.{_SEAL}) = 3 AND get(p.{_SEAL}, 0) = get(p.{_SEAL}, 2)"
+    return f"get(get(filter(array({parsed}), p -> {is_intact}), 0).{_SEAL}, 1)"
+
+
+def _is_valid(text: str) -> str:
+    as_text = _sealed(text, "string", f'"{_SEAL}"')
+    return rf"({as_text} IS NOT NULL OR {text} RLIKE r'\A[ \t\r\n]*null[ \t\r\n]*\z')"
+
+
+def _opens_with(text: str, bracket: str) -> str:
+    return rf"{text} RLIKE r'\A[ \t\r\n]*\{bracket}'"
 
 
-def _envelope(text: Column | str) -> Column:
-    return F.concat(F.lit('[[{"body":'), text, F.lit("}]]"))
+def _numbers_quoted(text: str) -> str:
+    """The reader would pass fractions through a double and print them its own way, so they are made strings first."""
+    quoted = rf"""regexp_replace({text}, r'"({_STRING_BODY})"?|({_NUMBER})(?=\s*[,}}\]])', '"$1$2"')"""
+    return rf"IF({text} RLIKE r':\s*(?:-0|-?\d+[.eE])', {quoted}, {text})"
 
 
-def json_variant(text: Column | str, data_type: str = "variant") -> Column:
-    """The document as `data_type`, with null for every part of another shape; null if the text is no valid JSON."""
-    return F.try_variant_get(F.try_parse_json(_envelope(text)), "$[0][0].body", data_type)
+def _objects_unmistakable(text: str) -> str:
+    """Once read as text, a string of JSON would pass for the real thing. Such strings are given a prefix."""
+    return f"""regexp_replace({text}, r'{_STRING_LIKE_OBJECT}', '"_')"""
 
 
-def json_value(text: Column | str, data_type: str) -> Column:
-    """Like `json_variant`, but well-shaped documents take the typed reader, which is nearly twice as fast."""
-    typed = F.from_json(_envelope(text), f"array<array<struct<body:{data_type}>>>", _STRICT)
-    return F.coalesce(F.get(F.get(typed, 0), 0)["body"], json_variant(text, data_type))
+def _without_imitations(text: str) -> str:
+    # A string can only imitate an object's keys with escaped or single quotes, and few texts have either.
+    return rf"IF(contains({text}, '\\') OR contains({text}, '\''), {_objects_unmistakable(text)}, {text})"
 
 
-def json_elements(text: Column | str, fields: Mapping[str, str]) -> Column:
+def _text_fields(names: Sequence[str]) -> str:
+    return "struct<" + ",".join(f"`{name}`:string" for name in names) + ">"
+
+
+def is_valid_json(text: str) -> Column:
+    """Whether the text is exactly one JSON value."""
+    return F.expr(_is_valid(text))
+
+
+def opens_with(text: str, bracket: str) -> Column:
+    """Whether the first character after JSON white space is `bracket`, which tells the shape of a valid document."""
+    return F.expr(_opens_with(text, bracket))
+
+
+def json_array(text: str, fields: Mapping[str, str]) -> Column:
     """The elements of a JSON array as structs of text fields; `fields` maps each field's name to its JSON key.
 
-    Text that is null or no valid array has no elements. An element that is no object keeps its place, as a null.
+    Text that is no valid array gives null. An element that is no object keeps its place, as a null; only arrays with
+    such elements are read a second time, element by element.
     """
+    keys = list(fields.values())
+    whole = _sealed("json", f"array<{_text_fields(keys)}>", f'[{{"{keys[0]}":"{_SEAL}"}}]')
+    elements, shapes = (f"from_json({json}, 'array<string>')" for json in ("json", _objects_unmistakable("json")))
+    element = f"IF(startswith(shape, '{{'), from_json(element, '{_text_fields(keys)}'), NULL)"
+    is_array = f"{_opens_with('json', '[')} AND {_is_valid('json')}"
+    one_by_one = f"IF({is_array}, zip_with({elements}, {shapes}, (element, shape) -> {element}), NULL)"
+    read = F.expr(f"transform(array({_numbers_quoted(text)}), json -> coalesce({whole}, {one_by_one}))[0]")
+    return read.cast(f"array<{_text_fields(list(fields))}>")
 
-    def array_of(names):
-        return "array<struct<" + ",".join(f"`{name}`:string" for name in names) + ">>"
 
-    return F.coalesce(json_value(text, array_of(fields.values())).cast(array_of(fields)), F.array())
+def json_elements(text: str, fields: Mapping[str, str]) -> Column:
+    """Like `json_array`, but text that is null or no valid array has no elements."""
+    return F.coalesce(json_array(text, fields), F.array())
 
 
-def is_valid_json(text: Column | str) -> Column:
-    """Whether the text is exactly one JSON value. Nothing is kept of it, so this is cheaper than reading it."""
-    checked = F.from_json(F.concat(F.lit('{"body":'), text, F.lit(',"":0}')), "struct<``:int>", _STRICT)
-    return checked.getField("").isNotNull()
+def json_members(text: str, keys: Sequence[str]) -> Column:
+    """A struct with the text of some members of a JSON object, for looking into those that are objects themselves."""
+    return F.expr(_sealed(_without_imitations(text), _text_fields(keys), f'{{"{keys[0]}":"{_SEAL}"}}'))
 
 
-def opens_with(text: Column | str, bracket: str) -> Column:
-    """Whether the first character after JSON white space is `bracket`, which tells the shape of a valid document."""
-    return F.regexp_like(text, F.lit(rf"^[ \t\r\n]*\{bracket}"))
+def json_entries(text: str) -> Column:
+    """Like `json_members`, but all of them, as an array of `key` and `value`."""
+    is_object = f"{_opens_with(text, '{')} AND {_is_valid(text)}"
+    entries = f"IF({is_object}, map_entries(from_json({_without_imitations(text)}, 'map<string,string>')), NULL)"
+    last_of_each = "filter(e, (entry, i) -> NOT array_contains(slice(e.key, i + 2, size(e)), entry.key))"
+    return F.expr(f"transform(array({entries}), e -> IF(size(array_distinct(e.key)) = size(e), e, {last_of_each}))[0]")

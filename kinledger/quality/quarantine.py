@@ -1,18 +1,18 @@
 """Setting aside rows whose JSON, or the dates, clocks and distances in it, cannot be read."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinledger.functions.arrays import count_unreadable
 from kinledger.functions.json_text import is_valid_json, opens_with
-from kinledger.functions.parsing import clock_minutes, distance_miles, leading_date
+from kinledger.functions.parsing import leading_date
 from kinledger.operators.summaries import labelled_union
 from kinledger.plans.parallel import in_parallel
 from kinledger.plans.run import Run
 from kinledger.records.referrals import listed_children
-from kinledger.records.reports import transport_legs
+from kinledger.records.reports import transport_legs, unreadable_leg_fields
 from kinledger.sources.store import PARTITION, SnapshotStore
 
 # Each table's JSON columns, and the bracket that a document of the right shape opens with.
@@ -20,8 +20,6 @@ JSON_COLUMNS = {
     "service_referrals": {"child_details": "[", "parent_details": "[", "safety_issues": "["},
     "visit_reports": {"attendees": "[", "transport_details": "[", "observations": "{"},
 }
-# What the entry form saves for a clock that was left alone.
-UNSET_CLOCK = "0"
 
 
 def _finding(column: str, problem: Column | str, occurrences: Column) -> Column:
@@ -32,17 +30,12 @@ def _finding(column: str, problem: Column | str, occurrences: Column) -> Column:
     )
 
 
-def _unreadable(texts: Column | str, parse: Callable[[Column], Column], *blanks: str) -> Column:
-    return F.size(F.filter(texts, lambda text: ~text.isin("", *blanks) & parse(text).isNull()))
-
-
 def _field_findings(table: str) -> tuple[Column, list[Column]]:
     """The array whose fields are checked, and the findings about it once it is named `elements`."""
     if table == "service_referrals":
-        dates = _unreadable("elements.removal_text", leading_date)
+        dates = count_unreadable("elements.removal_text", leading_date)
         return listed_children(), [_finding("child_details", "bad_date", dates)]
-    clocks = _unreadable(F.concat("elements.start_clock", "elements.end_clock"), clock_minutes, UNSET_CLOCK)
-    distances = _unreadable("elements.distance", distance_miles)
+    clocks, distances = unreadable_leg_fields("elements")
     return transport_legs(), [
         _finding("transport_details", "bad_clock", clocks),
         _finding("transport_details", "bad_distance", distances),

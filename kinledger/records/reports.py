@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinledger.curated.scope import in_scope
-from kinledger.functions.arrays import sum_of_known
-from kinledger.functions.json_text import json_elements, json_value, json_variant
+from kinledger.functions.arrays import count_unreadable, sum_of_known
+from kinledger.functions.json_text import json_array, json_elements, json_entries, json_members
 from kinledger.functions.parsing import clock_minutes, distance_miles, time_seconds
 from kinledger.functions.text import camel_case, digest
 from kinledger.operators.latest import latest_row
@@ -49,7 +49,8 @@ USUAL_REPLIES = {
     "no": '{"answers":{"yes":false,"no":true,"na":false}}',
     "na": '{"answers":{"yes":false,"no":false,"na":true}}',
 }
-_REPLY_TYPE = "struct<answers:struct<yes:string,no:string,na:string>>"
+# What the entry form saves for a clock that was left alone.
+UNSET_CLOCK = "0"
 
 ATTENDEE_FIELDS = {"first_name": "firstName", "last_name": "lastName", "relationship": "relationship"}
 LEG_FIELDS = {
@@ -62,32 +63,27 @@ LEG_FIELDS = {
 }
 
 
-def question_replies(data_type: str) -> Column:
-    """A version's `observations` as a struct or map that holds the JSON text of each question's reply.
-
-    A reply that is merely a string of JSON would look like the real thing. Such a string needs escaped quotes, so the
-    few documents with a backslash are first rewritten with null for every reply of the wrong shape.
-    """
-    reshaped = F.to_json(json_variant("observations", f"map<string,{_REPLY_TYPE}>"))
-    has_escapes = F.contains("observations", F.lit("\\"))
-    return json_value(F.when(has_escapes, reshaped).otherwise(F.col("observations")), data_type)
-
-
-def answer_code(reply: str) -> Column:
-    """The code of the box that is ticked in a column of reply texts; null if none is."""
+def answer_code(reply: str) -> str:
+    """SQL for the code of the box that is ticked in the JSON text of a reply; null if none is."""
     usual = (f"WHEN {reply} = '{USUAL_REPLIES[box]}' THEN {code}" for box, code in ANSWER_CODES.items())
     other = (f"WHEN get_json_object({reply}, '$.answers.{box}') = 'true' THEN {n}" for box, n in ANSWER_CODES.items())
-    return F.expr(" ".join(["CASE", *usual, *other, "END"]))
+    return " ".join(["CASE", *usual, *other, "END"])
 
 
 def with_answers(versions: DataFrame, questions: Sequence[str] = QUESTIONS) -> DataFrame:
     """Replace `observations` by the answer code of each question."""
-    form = ",".join(f"{camel_case(question)}:string" for question in questions)
-    parsed = versions.withColumn("observations", question_replies(f"struct<{form}>"))
-    codes = {question: answer_code(f"observations.{camel_case(question)}") for question in questions}
+    parsed = versions.withColumn("observations", json_members("observations", list(map(camel_case, questions))))
+    codes = {question: F.expr(answer_code(f"observations.{camel_case(question)}")) for question in questions}
     return parsed.withColumns(codes).drop("observations")
 
 
+def with_all_answers(versions: DataFrame) -> DataFrame:
+    """Replace `observations` by `answers`: the `question` and `answer` code of every key, standard or not."""
+    coded = f"transform(observations, e -> struct(e.key AS question, {answer_code('e.value')} AS answer)) AS answers"
+    parsed = versions.withColumn("observations", json_entries("observations"))
+    return parsed.selectExpr("* EXCEPT (observations)", coded)
+
+
 def transport_legs() -> Column:
     """The elements of a version's `transport_details`."""
     return json_elements("transport_details", LEG_FIELDS)
@@ -98,9 +94,17 @@ def leg_minutes(leg: Column) -> Column:
     return clock_minutes(leg["end_clock"]) - clock_minutes(leg["start_clock"])
 
 
+def unreadable_leg_fields(legs: str) -> tuple[Column, Column]:
+    """How many clocks, and how many distances, in a column of legs are filled in but cannot be read."""
+    clocks = F.concat(f"{legs}.start_clock", f"{legs}.end_clock")
+    return count_unreadable(clocks, clock_minutes, UNSET_CLOCK), count_unreadable(f"{legs}.distance", distance_miles)
+
+
 def with_legs(versions: DataFrame) -> DataFrame:
-    """Replace `transport_details` by the array `legs`."""
-    return versions.withColumn("legs", transport_legs()).drop("transport_details")
+    """Replace `transport_details` by the array `legs`, and `legs_lost` if there was a text but no valid array."""
+    parsed = versions.withColumn("legs", json_array("transport_details", LEG_FIELDS))
+    lost = "transport_details IS NOT NULL AND legs IS NULL AS legs_lost"
+    return parsed.selectExpr("* EXCEPT (transport_details, legs)", lost, "coalesce(legs, array()) AS legs")
 
 
 def with_travel(versions: DataFrame) -> DataFrame:
@@ -150,13 +154,17 @@ def highest_version(versions: DataFrame) -> DataFrame:
     return latest_row(versions, ["report_id"], ["version_id"])
 
 
-def read_current(run: Run, *readers: Reader) -> DataFrame:
-    """The current version of each report, after the readers have been applied to the versions marked current."""
+def _read_marked(run: Run, *readers: Reader) -> DataFrame:
     marked = run.sources["visit_reports"].where("is_current AND deleted_at IS NULL AND report_id IS NOT NULL")
     marked = run.spread("visit_reports", marked, "report_id")
     for read in readers:
         marked = read(marked)
-    return highest_version(marked)
+    return marked
+
+
+def read_current(run: Run, *readers: Reader) -> DataFrame:
+    """The current version of each report, after the readers have been applied to the versions marked current."""
+    return highest_version(_read_marked(run, *readers))
 
 
 @shared
@@ -169,6 +177,11 @@ def current_reports(run: Run, *readers: Reader) -> DataFrame:
     return _fully_read(run) if run.is_sharing else read_current(run, *readers)
 
 
+def report_contents(run: Run) -> DataFrame:
+    """At least the current versions, fully read, to be joined by `version_id` to those chosen on their ids alone."""
+    return _fully_read(run) if run.is_sharing else _read_marked(run, *ALL_READERS)
+
+
 def scoped_reports(run: Run, *readers: Reader) -> DataFrame:
     """The current reports that are in scope."""
     return in_scope(run, "visit_reports", current_reports(run, *readers))

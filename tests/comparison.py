@@ -30,6 +30,11 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns), strict=True), key=_sort_key)
 
 
+def by_key(rows: DataFrame, key: str, *columns: str) -> dict:
+    """The value of one column, or the tuple of several, for each value of a key."""
+    return {row[0]: row[1:] if len(columns) > 1 else row[1] for row in rows_of(rows.select(key, *columns))}
+
+
 def _same(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))

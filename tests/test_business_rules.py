@@ -4,7 +4,7 @@ import json
 from datetime import date, datetime, timedelta
 
 from kinledger import jobs
-from tests.comparison import rows_of
+from tests.comparison import by_key, rows_of
 from tests.sample_data import (
     DESK,
     EMERGENT_DESK,
@@ -21,10 +21,6 @@ MAY = datetime(2024, 5, 1)
 MILLISECOND = timedelta(milliseconds=1)
 
 
-def by_key(rows, key: str, *columns: str) -> dict:
-    return {row[0]: row[1:] if len(columns) > 1 else row[1] for row in rows_of(rows.select(key, *columns))}
-
-
 def test_removal_dates_flow_forward_to_ordinary_and_backward_to_emergent_referrals(spark, tmp_path):
     def listing(referral_id: int, removed: str | None, is_emergent: bool = False) -> dict:
         listed = child("c", removed=removed, outcome="Visit held")
