@@ -11,7 +11,7 @@ from kinledger.curated.scope import (
     held_by_contracted,
     in_scope,
 )
-from kinledger.operators.summaries import most_repeated
+from kinledger.operators.summaries import repeated_keys
 from kinledger.operators.windows import running_sum, with_windows
 from kinledger.plans.run import REFRESHED_AT, Run, dataset
 from kinledger.records.incidents import named_actions
@@ -32,14 +32,21 @@ SNAPSHOT_CODE_LISTS = ("stage", "party_type", "action_type")
 
 @dataset("curated_organization_locations")
 def contracted_locations(run: Run) -> DataFrame:
-    """One row per site that a contracted organization lists. Repeated ids stay, with a warning in the log."""
+    """One row per site that a contracted organization lists. Repeated ids stay, and `repeated_locations` lists them."""
     sites = held_by_contracted(run, run.sources["organizations"]).select("org_id", F.explode("locations").alias("site"))
     flat = sites.where("site IS NOT NULL").select("site.*", "org_id")
-    if examples := most_repeated(flat, ["location_id"]):
-        log.warning("location ids repeat, among them %s", examples)
     return flat.select("location_id", "org_id", *flat.columns[1:-1])
 
 
+@dataset("repeated_location_ids")
+def repeated_locations(run: Run) -> DataFrame:
+    """Every location id that occurs more than once in the snapshot of sites, with its `row_count`."""
+    repeats = repeated_keys(contracted_locations(run), ["location_id"])
+    if not repeats.isEmpty():
+        log.warning("location ids repeat; repeated_location_ids lists them all")
+    return repeats
+
+
 @dataset("curated_service_referrals", unique=["version_id"])
 def contracted_referral_versions(run: Run) -> DataFrame:
     """Every version held by a contracted organization, with service flags and its rank among the kept versions."""
@@ -115,8 +122,9 @@ CURATED_SNAPSHOTS = (
 
 
 def curated_organization_locations(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Publish the sites of contracted organizations."""
-    return Run(spark, source_dir, **options).publish(contracted_locations)
+    """Publish the sites of contracted organizations, and beside them the location ids that repeat."""
+    published = Run(spark, source_dir, **options).publish_all([contracted_locations, repeated_locations])
+    return published[contracted_locations.name]
 
 
 def curated_service_referrals(spark: SparkSession, source_dir: str, **options) -> DataFrame:

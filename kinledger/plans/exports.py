@@ -1,13 +1,15 @@
 """Handing datasets to the agency as CSV files in a folder named for the run's date."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinledger.plans.attempts import attempting
 from kinledger.plans.parallel import in_parallel
-from kinledger.plans.refresh import REPORTING_DATASETS, REPORTING_SOURCES, resumable_run
+from kinledger.plans.refresh import REPORTING_DATASETS, REPORTING_SOURCES
 from kinledger.plans.run import Dataset, Run
 from kinledger.reporting.billing import BILLING_DATASETS
 from kinledger.sources.delimited import Delivery
@@ -21,8 +23,7 @@ SUMMARY_SCHEMA = "table_name string, row_count bigint, exported_at timestamp_ntz
 def export_datasets(run: Run, datasets: Sequence[Dataset], export_dir: str | None, summary_name: str) -> DataFrame:
     """Export datasets and then their summary, which is returned. Its presence tells that the transfer is complete.
 
-    A run with a target exports what it has published there, first publishing whatever is missing. A run without one
-    writes the files directly.
+    A run with a target first publishes there whatever it has not yet. A run without one writes the files directly.
     """
     root = export_dir or run.default_export_dir
     delivery = Delivery(run.spark, root, str(run.as_of.date()), time_zone=RECIPIENT_TIME_ZONE)
@@ -42,8 +43,8 @@ def export_datasets(run: Run, datasets: Sequence[Dataset], export_dir: str | Non
 
 def reporting_csv_export(spark: SparkSession, source_dir: str, export_dir: str | None = None, **options) -> DataFrame:
     """Export the seventeen reporting datasets with a transfer summary of their row counts."""
-    run = resumable_run(spark, source_dir, REPORTING_SOURCES, **options)
-    with run.sharing():
+    run = Run(spark, source_dir, **options)
+    with attempting(run, "export", REPORTING_SOURCES) if run.target_dir else nullcontext(), run.sharing():
         return export_datasets(run, REPORTING_DATASETS, export_dir, "transfer_summary")
 
 

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinledger.curated.snapshots import ACTIVITY_SNAPSHOTS, CURATED_SNAPSHOTS
+from kinledger.curated.snapshots import CURATED_SNAPSHOTS, contracted_locations, repeated_locations
 from kinledger.operators.summaries import labelled_union, row_counts
+from kinledger.plans.attempts import attempting
 from kinledger.plans.replication import ALLOW_LIST
 from kinledger.plans.run import Dataset, Run
 from kinledger.reporting import episodes, incidents, participants, providers, referrals, timeline, visits
@@ -31,31 +32,15 @@ REPORTING_DATASETS = (
     incidents.incident_participants,
 )
 REPORTING_SOURCES = (*ALLOW_LIST, "staff_users", "user_assignments")
-ACTIVITY_SOURCES = tuple(table for table in ALLOW_LIST if table != "code_lists")
 
 
-def resumable_run(spark: SparkSession, source_dir: str, tables: Sequence[str], **options) -> Run:
-    """A run that, unless it is given an id, is identified by its present time and the state of its source tables.
-
-    Starting a stopped job again thus finishes it, while newer sources or a later present start it afresh.
-    """
-    run = Run(spark, source_dir, **options)
-    run.require_declared_columns(tables)
-    if not options.get("run_id"):
-        run.run_id = f"{run.as_of.isoformat()}/{run.sources.fingerprint(tables)}"
-    return run
-
-
-def changes_of(run: Run, snapshot: Dataset) -> DataFrame:
-    """One row that compares the keys of a published snapshot with those of the version it replaced."""
-    versions = run.store.history(snapshot.name)
-    after = run.store.read(snapshot.name, next(versions))
-    replaced = next(versions, None)
-    before = run.store.read(snapshot.name, replaced) if replaced else after.where("false")
-    sides = before.selectExpr(*snapshot.unique, "1 AS was", "0 AS stays").unionByName(
-        after.selectExpr(*snapshot.unique, "0 AS was", "1 AS stays")
-    )
-    per_key = sides.groupBy(*snapshot.unique).agg(F.sum("was").alias("was"), F.sum("stays").alias("stays"))
+def changes_of(run: Run, snapshot: Dataset, base: int | None) -> DataFrame:
+    """One row that compares a published snapshot with its version `base`, by its key or else by whole rows."""
+    after = snapshot(run)
+    before = run.store.read(snapshot.name, run.store.version(snapshot.name, base)) if base else after.where("false")
+    key = snapshot.unique or after.columns
+    sides = before.selectExpr(*key, "1 AS was", "0 AS stays").union(after.selectExpr(*key, "0", "1"))
+    per_key = sides.groupBy(*key).agg(F.sum("was").alias("was"), F.sum("stays").alias("stays"))
     return per_key.selectExpr(
         "coalesce(sum(was), 0) AS rows_before",
         "coalesce(sum(stays), 0) AS rows_after",
@@ -64,22 +49,32 @@ def changes_of(run: Run, snapshot: Dataset) -> DataFrame:
     )
 
 
+def publish_curated(run: Run, snapshots: Sequence[Dataset] = CURATED_SNAPSHOTS) -> dict[str, DataFrame]:
+    """Publish snapshots and return them. The locations come with the report of their repeated ids."""
+    published = run.publish_all([*snapshots, repeated_locations] if contracted_locations in snapshots else snapshots)
+    return {snapshot.name: published[snapshot.name] for snapshot in snapshots}
+
+
 def curated_rebuild(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Build all ten curated snapshots afresh, whatever the target holds; returns the stored rows of each."""
     run = Run(spark, source_dir, **options)
     run.require_declared_columns(ALLOW_LIST)
-    return row_counts(run.publish_all(CURATED_SNAPSHOTS), "snapshot")
+    return row_counts(publish_curated(run), "snapshot")
 
 
-def refresh_curated(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Refresh the six activity snapshots, resuming after a stop; returns the rows and keys each gained and lost."""
-    run = resumable_run(spark, source_dir, ACTIVITY_SOURCES, **options)
-    run.publish_all(ACTIVITY_SNAPSHOTS)
-    return labelled_union({snapshot.name: changes_of(run, snapshot) for snapshot in ACTIVITY_SNAPSHOTS}, "snapshot")
+def refresh_curated(
+    spark: SparkSession, source_dir: str, snapshots: Sequence[Dataset] = CURATED_SNAPSHOTS, **options
+) -> DataFrame:
+    """Refresh all ten snapshots, or some, resuming after a stop; returns the rows and keys each gained and lost."""
+    run = Run(spark, source_dir, **options)
+    with attempting(run, "curated", ALLOW_LIST, CURATED_SNAPSHOTS) as attempt:
+        publish_curated(run, snapshots)
+    changes = {snapshot.name: changes_of(run, snapshot, attempt.base.get(snapshot.name)) for snapshot in snapshots}
+    return labelled_union(changes, "snapshot")
 
 
 def reporting_refresh(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Refresh the seventeen reporting datasets, resuming after a stop; returns the stored rows of each."""
-    run = resumable_run(spark, source_dir, REPORTING_SOURCES, **options)
-    with run.sharing():
+    run = Run(spark, source_dir, **options)
+    with attempting(run, "reporting", REPORTING_SOURCES), run.sharing():
         return row_counts(run.publish_all(REPORTING_DATASETS), "dataset")

@@ -9,7 +9,7 @@ from kinledger.operators.summaries import row_counts
 from kinledger.plans.parallel import in_parallel
 from kinledger.plans.run import Run
 from kinledger.sources.store import SnapshotStore
-from kinledger.sources.tables import SourceError
+from kinledger.sources.tables import SourceError, Sources
 
 ALLOW_LIST = (
     "organizations",
@@ -30,6 +30,9 @@ def replicate(run: Run, tables: Sequence[str] = ALLOW_LIST) -> dict[str, DataFra
     run.require_declared_columns(tables)
 
     def copy(table: str) -> DataFrame:
+        held = run.store.current(f"replica/{table}")
+        if held and held.run_id == run.run_id:
+            return run.store.read(f"replica/{table}", held)
         return run.store.publish(f"replica/{table}", run.sources[table], run.run_id)
 
     return in_parallel(run.spark, {table: partial(copy, table) for table in tables})
@@ -41,6 +44,14 @@ def replica_paths(store: SnapshotStore) -> dict[str, str]:
     return {table: store.paths(f"replica/{table}", version)[0] for table, version in versions.items() if version}
 
 
+def from_replica(sources: Sources, store: SnapshotStore) -> Sources:
+    """The sources with every allow-listed table taken from a store's replica. Other tables stay where they are."""
+    paths = replica_paths(store)
+    if missing := [table for table in ALLOW_LIST if table not in paths]:
+        raise SourceError(f"{store.root} holds no replica of {', '.join(missing)}")
+    return sources.replace(paths, "parquet")
+
+
 def source_replication(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Replicate the allow-listed tables; returns the rows and the deleted rows of each stored copy."""
     replica = replicate(Run(spark, source_dir, **options))

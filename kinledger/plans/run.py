@@ -35,6 +35,10 @@ class DuplicateKeyError(ValueError):
     """A dataset was withheld because its key repeats."""
 
 
+class MissingTargetError(ValueError):
+    """A job whose results are meant to last was given no folder to keep them in."""
+
+
 @dataclass(frozen=True)
 class Dataset:
     """A result that can be published. Calling it with a run gives its rows, from the store if the run publishes it.
@@ -72,7 +76,7 @@ def shared(build: Builder) -> Builder:
 
     @wraps(build)
     def once_per_run(run: "Run") -> DataFrame:
-        return run.once(build, lambda: run.stage(build(run)) if run.is_sharing else build(run))
+        return run.once(build, lambda: run.stage(build(run)) if run.shares(once_per_run) else build(run))
 
     return once_per_run
 
@@ -81,8 +85,8 @@ class Run(Workspace):
     """The sources, the present time and the target of one execution.
 
     `source` is a folder of Parquet tables or a `Sources`. Datasets are published below `target_dir`; without one they
-    go to a folder that lasts as long as the Spark application. A dataset that the target already holds under this
-    `run_id` is not built again, which is how a stopped job resumes.
+    go to a folder that lasts as long as the Spark application, unless they `must_last`. A dataset that the target
+    already holds under this `run_id` is not built again, which is how a stopped job resumes.
     """
 
     def __init__(
@@ -92,13 +96,17 @@ class Run(Workspace):
         target_dir: str | None = None,
         as_of: datetime = DEFAULT_AS_OF,
         run_id: str | None = None,
+        must_last: bool = False,
     ):
         super().__init__(spark, source)
         self.target_dir = target_dir
         self.as_of = as_of.astimezone(UTC).replace(tzinfo=None) if as_of.tzinfo else as_of
         self.run_id = run_id or uuid4().hex
+        self.is_named = run_id is not None
         self.is_sharing = False
+        self._must_last = must_last
         self._publishing: set[str] = set()
+        self._shared: set[Builder] = set()
         self._lasting = Once()
 
     @property
@@ -108,6 +116,8 @@ class Run(Workspace):
     @property
     def store(self) -> SnapshotStore:
         def opened() -> SnapshotStore:
+            if self._must_last:
+                self.require_target()
             return SnapshotStore(self.spark, self.target_dir or session_folder(self.spark).path)
 
         return self._lasting(SnapshotStore, opened)
@@ -116,6 +126,14 @@ class Run(Workspace):
     def default_export_dir(self) -> str:
         return f"{self.store.root}/exports"
 
+    def require_target(self) -> None:
+        if not self.target_dir:
+            raise MissingTargetError("this job stores its results, so it needs a target folder")
+
+    def reading(self, sources: Sources) -> "Run":
+        """This run carried on over other sources, with the same target, present time and id."""
+        return Run(self.spark, sources, self.store.root, self.as_of, self.run_id)
+
     def require_declared_columns(self, tables: Sequence[str]) -> None:
         """Stop before anything is written if a source table has lost a column."""
         in_parallel(self.spark, {table: partial(self.sources.require_declared_columns, table) for table in tables})
@@ -130,6 +148,13 @@ class Run(Workspace):
             self.is_sharing = False
             self.clear()
 
+    def share(self, *results: Builder) -> None:
+        """Have these shared results staged even outside `sharing`, because one dataset reads them several times."""
+        self._shared.update(results)
+
+    def shares(self, result: Builder) -> bool:
+        return self.is_sharing or result in self._shared
+
     def rows_of(self, dataset: Dataset) -> DataFrame:
         if dataset.name in self._publishing:
             return self._lasting(dataset.name, partial(self._store, dataset))

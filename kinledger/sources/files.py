@@ -1,6 +1,8 @@
 """The few file operations the jobs need, on whichever Hadoop file system a path names."""
 
 import posixpath
+from bisect import bisect_left
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -30,21 +32,17 @@ class Files:
         system, located = self._locate(path)
         return system.getContentSummary(located).getLength()
 
-    def modified_at(self, path: str) -> int:
-        """Epoch milliseconds of the last change."""
-        system, located = self._locate(path)
-        return system.getFileStatus(located).getModificationTime()
-
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
         system, located = self._locate(pattern)
         return [entry.getPath().getName() for entry in system.globStatus(located) or ()]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of `names`, without fetching the others."""
-        system, located = self._locate(pattern)
-        entries = system.globStatus(located)
-        return entries[len(entries) - 1].getPath().getName() if entries else None
+    def last_number(self, path_of: Callable[[int], str]) -> int:
+        """The highest number of a series of files numbered from 1 without gaps, or 0. It is bisected, never listed."""
+        beyond = 1
+        while self.exists(path_of(beyond)):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self.exists(path_of(n))) - 1
 
     def read_text(self, path: str) -> str:
         system, located = self._locate(path)

@@ -10,6 +10,7 @@ stopped job leaves the previous version intact and a long read outlives a refres
 import json
 from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import islice
 from uuid import uuid4
 
@@ -50,10 +51,12 @@ class SnapshotStore:
 
     def history(self, table: str) -> Iterator[Version]:
         """The table's versions, newest first."""
-        newest = self._files.last_name(f"{self.root}/{table}/versions/*.json")
-        for number in range(int(newest.removesuffix(".json")) if newest else 0, 0, -1):
-            record = json.loads(self._files.read_text(self._record_path(table, number)))
-            yield Version(**record | {"schema": StructType.fromJson(record["schema"])})
+        for number in range(self._files.last_number(partial(self._record_path, table)), 0, -1):
+            yield self.version(table, number)
+
+    def version(self, table: str, number: int) -> Version:
+        record = json.loads(self._files.read_text(self._record_path(table, number)))
+        return Version(**record | {"schema": StructType.fromJson(record["schema"])})
 
     def current(self, table: str) -> Version | None:
         return next(self.history(table), None)

@@ -1,10 +1,8 @@
 """The source tables of one casework system."""
 
-import hashlib
 import math
 import posixpath
 from collections.abc import Iterable, Iterator, Mapping
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
@@ -29,7 +27,7 @@ class Sources:
             raise SourceError(f"no schema is declared for {', '.join(unknown)}")
         self.spark = spark
         self._tables = dict(tables)
-        self._format = file_format
+        self._formats = dict.fromkeys(SCHEMAS, file_format)
         self._files = Files(spark)
         self._frames: dict[str, DataFrame] = {}
         self._sizes: dict[str, float] = {}
@@ -39,9 +37,17 @@ class Sources:
         """The tables stored as `<folder>/<table>.<file_format>`."""
         return cls(spark, {table: posixpath.join(folder, f"{table}.{file_format}") for table in SCHEMAS}, file_format)
 
-    def replace(self, tables: Mapping[str, str | DataFrame]) -> "Sources":
-        """These sources with some tables taken from elsewhere."""
-        return Sources(self.spark, {**self._tables, **tables}, self._format)
+    def replace(self, tables: Mapping[str, str | DataFrame], file_format: str | None = None) -> "Sources":
+        """These sources with some tables taken from elsewhere, where they may have another format."""
+        replaced = Sources(self.spark, {**self._tables, **tables})
+        replaced._formats = self._formats | (dict.fromkeys(tables, file_format) if file_format else {})
+        return replaced
+
+    def narrowed(self, tables: Mapping[str, DataFrame]) -> "Sources":
+        """These sources with some tables replaced by parts of themselves, for which their sizes remain a bound."""
+        narrowed = self.replace(tables)
+        narrowed._sizes = {table: self.size(table) for table in tables}
+        return narrowed
 
     def _origin(self, table: str) -> str | DataFrame:
         if table not in self._tables:
@@ -55,7 +61,7 @@ class Sources:
             if isinstance(origin, DataFrame):
                 rows = origin.to(StructType.fromDDL(SCHEMAS[table]))
             else:
-                rows = self.spark.read.load(origin, self._format, SCHEMAS[table], mode="FAILFAST")
+                rows = self.spark.read.load(origin, self._formats[table], SCHEMAS[table], mode="FAILFAST")
             self._frames.setdefault(table, rows)
         return self._frames[table]
 
@@ -68,7 +74,7 @@ class Sources:
             # The file source takes a folder or a pattern, so a lone file is named by a pattern.
             origin = f"{origin[:-1]}[{origin[-1]}]"
         options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        return self.spark.readStream.load(origin, self._format, SCHEMAS[table], mode="FAILFAST", **options)
+        return self.spark.readStream.load(origin, self._formats[table], SCHEMAS[table], mode="FAILFAST", **options)
 
     def size(self, table: str) -> float:
         """Bytes on disk. A DataFrame's size is unknown and counts as infinite."""
@@ -77,13 +83,14 @@ class Sources:
             self._sizes[table] = math.inf if isinstance(origin, DataFrame) else self._files.size(origin)
         return self._sizes[table]
 
-    def fingerprint(self, tables: Iterable[str]) -> str:
-        """A token that stays the same while the tables' paths, sizes and modification times do."""
-        origins = {table: self._origin(table) for table in sorted(tables)}
-        if any(isinstance(origin, DataFrame) for origin in origins.values()):
-            return uuid4().hex
-        facts = [(path, self.size(table), self._files.modified_at(path)) for table, path in origins.items()]
-        return hashlib.sha256(repr(facts).encode()).hexdigest()[:32]
+    def fingerprint(self, tables: Iterable[str]) -> str | None:
+        """A digest of the path, size and modification time of every file of the tables. A DataFrame has none."""
+        origins = [self._origin(table) for table in tables]
+        if any(isinstance(origin, DataFrame) for origin in origins):
+            return None
+        files = self.spark.read.load(origins, "binaryFile", recursiveFileLookup=True)
+        digest = "concat_ws('/', count(*), bit_xor(xxhash64(path, length, modificationTime)))"
+        return files.selectExpr(digest).first()[0]
 
     def require_declared_columns(self, table: str) -> None:
         """Refuse a table that lacks a declared column or nested field, which would otherwise read as all nulls.
@@ -92,9 +99,9 @@ class Sources:
         """
         origin = self._origin(table)
         if not isinstance(origin, DataFrame):
-            if self._format == "json":
+            if self._formats[table] == "json":
                 return
-            origin = self.spark.read.load(origin, self._format)
+            origin = self.spark.read.load(origin, self._formats[table])
         present = set(_field_paths(origin.schema))
         if missing := [path for path in _field_paths(StructType.fromDDL(SCHEMAS[table])) if path not in present]:
             raise SourceError(f"{table} lacks {', '.join(missing)}")
