@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinledger.operators.skew import HeavyKeys, salted_join
-from kinledger.plans.run import Run, dataset
+from kinledger.plans.run import Run, dataset, shared
 from kinledger.sources.schemas import ROW_IDS
 
 # The reporting agency's number as a contract owner.
@@ -41,16 +41,39 @@ def held_by_contracted(run: Run, rows: DataFrame) -> DataFrame:
     return rows.join(contracted_lookup(run), "org_id", "left_semi")
 
 
+def _version_facts(run: Run) -> DataFrame:
+    versions = run.sources["service_referrals"].where("referral_id IS NOT NULL")
+    return versions.selectExpr(
+        "referral_id",
+        "org_id",
+        "deleted_at IS NOT NULL AS ever_deleted",
+        "deleted_at IS NOT NULL AND form_version <=> 'Ingested' AS ingested_deleted",
+        "IF(deleted_at IS NULL AND form_version = 'Ingested', version_created_at, NULL) AS held_from",
+    )
+
+
+@shared
+def condensed_holdings(run: Run) -> DataFrame:
+    """The `holdings` with one row per referral and organization."""
+    flags = (F.bool_or(name).alias(name) for name in ("ever_deleted", "ingested_deleted"))
+    return _version_facts(run).groupBy("referral_id", "org_id").agg(*flags, F.min("held_from").alias("held_from"))
+
+
+def holdings(run: Run) -> DataFrame:
+    """Who held each referral from when, and whether versions were deleted, in one or more rows per holder."""
+    return condensed_holdings(run) if run.shares(condensed_holdings) else _version_facts(run)
+
+
 def referral_histories(run: Run) -> DataFrame:
     """Per non-null `referral_id`, over all its versions: `ever_contracted`, `ever_deleted` and `ingested_deleted`."""
-    versions = run.sources["service_referrals"].where("referral_id IS NOT NULL")
     return (
-        versions.join(contracted_lookup(run, "true AS contracted"), "org_id", "left")
+        holdings(run)
+        .join(contracted_lookup(run, "true AS contracted"), "org_id", "left")
         .groupBy("referral_id")
         .agg(
             F.expr("bool_or(contracted IS NOT NULL) AS ever_contracted"),
-            F.expr("bool_or(deleted_at IS NOT NULL) AS ever_deleted"),
-            F.expr("bool_or(deleted_at IS NOT NULL AND form_version <=> 'Ingested') AS ingested_deleted"),
+            F.expr("bool_or(ever_deleted) AS ever_deleted"),
+            F.expr("bool_or(ingested_deleted) AS ingested_deleted"),
         )
     )
 

@@ -91,13 +91,14 @@ def _current(run: Run, lists: Collection[str]) -> DataFrame:
 
 
 @shared
-def _with_all_lists(run: Run) -> DataFrame:
+def parsed_referrals(run: Run) -> DataFrame:
+    """The current referrals with all their lists, and without their long texts."""
     return _current(run, LISTS).drop("child_details", "parent_details", "safety_issues", "notes")
 
 
 def current_referrals(run: Run, *lists: str) -> DataFrame:
     """The current version of each referral, with at least the named `LISTS` read from its JSON."""
-    return _with_all_lists(run) if run.is_sharing else _current(run, lists)
+    return parsed_referrals(run) if run.shares(parsed_referrals) else _current(run, lists)
 
 
 def ingested_referrals(run: Run, *lists: str) -> DataFrame:

@@ -7,11 +7,11 @@ starts, or at the present, and includes both ends.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinledger.curated.scope import held_by_contracted
+from kinledger.curated.scope import held_by_contracted, holdings
 from kinledger.functions.arrays import search_sorted
 from kinledger.plans.run import Run
 from kinledger.records.codes import ACCEPTED, HANDED_OFF, SCHEDULED
-from kinledger.records.referrals import ingested_versions, live_referrals
+from kinledger.records.referrals import live_referrals
 from kinledger.records.reports import reports_of
 from kinledger.reporting.timeline import action_log
 
@@ -23,11 +23,10 @@ def with_tenures(run: Run, referrals: DataFrame, with_milestones: bool = False)
 
     It has at most one element per organization, however many versions the referral has.
     """
-    versions = ingested_versions(run).where("deleted_at IS NULL AND version_created_at IS NOT NULL")
     starts = (
-        held_by_contracted(run, versions)
+        held_by_contracted(run, holdings(run).where("held_from IS NOT NULL"))
         .groupBy("referral_id", "org_id")
-        .agg(F.expr("min(version_created_at) AS held_from"))
+        .agg(F.expr("min(held_from) AS held_from"))
     )
     fields = ["held_from", "org_id"]
     if with_milestones:

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinledger.curated.scope import held_by_contracted
+from kinledger.curated.scope import contracted_lookup
 from kinledger.functions.parsing import leading_date
 from kinledger.functions.text import digest, flag
 from kinledger.operators.windows import following, group_max, group_min, previous, with_windows
 from kinledger.plans.run import Run, shared
 from kinledger.records.codes import with_codes
 from kinledger.records.organizations import routing_traits
-from kinledger.records.referrals import identified_children, ingested_versions, listed_children, live_referrals
+from kinledger.records.referrals import INGESTED, identified_children, listed_children, live_referrals
 from kinledger.records.reports import APPROVED, ATTENDED, current_reports, with_attendee_digests
 
 # The first-visit outcome by which a provider says that a referral on an emergent route was not urgent.
@@ -26,31 +26,40 @@ def roster(run: Run) -> DataFrame:
     `own_date` is the removal date on the current version. Later edits often erase it, so `known_date` falls back on
     the most recently updated version that had one, and on the earliest date among equally recent ones.
     """
-    history = held_by_contracted(run, ingested_versions(run))
-    deleted_listings = history.where("deleted_at IS NOT NULL").select("referral_id", F.explode(listed_children()))
-    withdrawn = deleted_listings.select("referral_id").distinct()
-    recalled = (
-        run.spread("service_referrals", history.where("updated_at IS NOT NULL"), "referral_id")
-        .select("referral_id", "updated_at", F.inline(listed_children()))
-        .withColumn("dated", leading_date("removal_text"))
-        .where("dated IS NOT NULL")
-        .groupBy("referral_id", "person_id")
-        .agg(F.expr("max_by(dated, struct(updated_at, -unix_date(dated))) AS recalled_date"))
+    versions = run.sources["service_referrals"].join(contracted_lookup(run, "true AS contracted"), "org_id", "left")
+    versions = versions.selectExpr(
+        "*", f"contracted AND {INGESTED} AS counts", "is_current AND deleted_at IS NULL AS is_marked"
+    ).where("referral_id IS NOT NULL AND (counts OR is_marked)")
+    # The history is parsed once and reduced per child. A version without children stays, as it may be the current one.
+    listing = "struct(version_id, -place, counts, routing_org_id, start_date, dated AS own_date, child)"
+    per_child = (
+        run.spread("service_referrals", versions, "referral_id")
+        .select("*", F.posexplode_outer(listed_children()).alias("place", "child"))
+        .withColumn("dated", leading_date("child.removal_text"))
+        .groupBy("referral_id", "child.person_id")
+        .agg(
+            F.expr(f"max({listing}) FILTER (WHERE is_marked) AS latest"),
+            F.expr(
+                """max_by(dated, struct(updated_at, -unix_date(dated)))
+                   FILTER (WHERE counts AND updated_at IS NOT NULL AND dated IS NOT NULL) AS recalled_date"""
+            ),
+            F.expr("count_if(counts AND deleted_at IS NOT NULL AND place IS NOT NULL) AS deletions"),
+        )
+        .withColumn("child_hash", F.hash("person_id").cast("long"))
     )
+    heavy = run.heavy_keys("service_referrals")
+    of_referral = {"current_version": group_max("latest.version_id"), "most_deletions": group_max("deletions")}
     children = (
-        live_referrals(run, "children")
-        .join(withdrawn, "referral_id", "left_anti")
+        with_windows(run.stage_for(heavy, per_child), heavy, ["child_hash"], **of_referral)
+        .where("person_id IS NOT NULL AND latest.version_id = current_version AND latest.counts AND most_deletions = 0")
+        .select("referral_id", "recalled_date", "latest.*", "latest.child.*")
         .join(routing_traits(run, "org_id AS routing_org_id", "by_phrase"), "routing_org_id", "left")
-        .select("referral_id", "start_date", "by_phrase", F.inline(identified_children()))
-        .withColumns(
-            {
-                "own_date": leading_date("removal_text"),
-                "is_emergent": flag(f"by_phrase AND outcome <> '{NOT_URGENT_OUTCOME}'"),
-            }
-        )
     )
-    dated = children.join(recalled, ["referral_id", "person_id"], "left")
-    return dated.withColumn("known_date", F.coalesce("own_date", "recalled_date")).selectExpr(*ROSTER_COLUMNS)
+    derived = {
+        "known_date": F.coalesce("own_date", "recalled_date"),
+        "is_emergent": flag(f"by_phrase AND outcome <> '{NOT_URGENT_OUTCOME}'"),
+    }
+    return children.withColumns(derived).selectExpr(*ROSTER_COLUMNS)
 
 
 def dated_roster(run: Run) -> DataFrame:

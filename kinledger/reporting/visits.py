@@ -7,19 +7,20 @@ therefore reads the largest table once and adds all aspects in passing, rather t
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinledger.curated.scope import condensed_holdings
 from kinledger.functions.parsing import clock_minutes, distance_miles, whole_number
 from kinledger.functions.temporal import at_second
 from kinledger.functions.text import complete_name, flag
 from kinledger.plans.run import Run, dataset
 from kinledger.records.codes import with_codes
-from kinledger.records.referrals import join_referrals, live_families, presence_digest
+from kinledger.records.referrals import join_referrals, live_families, parsed_referrals, presence_digest
 from kinledger.records.reports import (
-    ALL_READERS,
     APPROVED,
     MISSED,
     QUESTIONS,
     current_reports,
     live_reports,
+    report_contents,
     reports_of,
     scoped_reports,
     with_answers,
@@ -28,7 +29,7 @@ from kinledger.records.reports import (
     with_times,
     with_travel,
 )
-from kinledger.records.staff import full_name, join_staff
+from kinledger.records.staff import assignments, full_name, join_staff
 from kinledger.reporting.attribution import PROVIDER_MILESTONES, milestones_before_visit, with_holder, with_tenures
 from kinledger.reporting.children import leading_outcomes, roster
 from kinledger.reporting.referrals import referral_details
@@ -106,28 +107,33 @@ def attendance_flags() -> dict[str, Column]:
 
 def with_supervisor(run: Run, reports: DataFrame) -> DataFrame:
     """Add the lowest known user assigned to the report's current version. Without one the name is a single space."""
-    assignments = run.sources["user_assignments"].selectExpr("report_version_id AS version_id", "user_id")
-    chosen = (
-        join_staff(run, assignments, "user_id", full_name("name"), "version_id")
-        .groupBy("version_id")
-        .agg(F.expr("min(user_id) AS supervisor_id"), F.expr("min_by(name, user_id) AS supervisor_name"))
-    )
-    supervised = reports.join(chosen, "version_id", "left")
+    source = ("user_assignments", "user_id")
+    known = join_staff(run, assignments(run), "user_id", F.lit(True), "version_id", "left_semi", source)
+    chosen = known.groupBy("version_id").agg(F.expr("min(user_id) AS supervisor_id"))
+    named = join_staff(run, chosen, "supervisor_id", full_name("supervisor_name"), "version_id", counted_in=source)
+    supervised = reports.join(named, "version_id", "left")
     return supervised.withColumn("supervisor_name", F.expr("coalesce(supervisor_name, ' ')"))
 
 
 @dataset("visit_report_detail")
 def visit_details(run: Run) -> DataFrame:
-    """One row per live report. All that is known of a referral is gathered first and joined to the reports once."""
+    """One row per live report.
+
+    All that is known of a referral is gathered first. Current versions and their holders are found on ids and times
+    alone, so the reports' contents are shuffled only once, to meet those and the supervisors.
+    """
+    run.share(parsed_referrals, condensed_holdings)
     referrals = (
         expected_people(run)
         .join(referral_details(run).select("referral_id", *REFERRAL_ATTRIBUTES).distinct(), "referral_id", "left")
         .join(leading_outcomes(run, roster(run)), "referral_id", "left")
     )
-    reports = with_supervisor(run, current_reports(run, *ALL_READERS))
-    reports = join_referrals(run, "visit_reports", reports, with_tenures(run, referrals, with_milestones=True))
-    reports = with_holder(run, reports).withColumns(milestones_before_visit() | attendance_flags())
-    return with_visit_codes(run, reports).selectExpr(*VISIT_COLUMNS)
+    placing = ("referral_id", "created_at", "visit_date")
+    current = current_reports(run).select("version_id", *placing)
+    current = join_referrals(run, "visit_reports", current, with_tenures(run, referrals, with_milestones=True))
+    current = with_holder(run, current).withColumns(milestones_before_visit())
+    reports = with_supervisor(run, report_contents(run).drop(*placing).join(current, "version_id"))
+    return with_visit_codes(run, reports.withColumns(attendance_flags())).selectExpr(*VISIT_COLUMNS)
 
 
 @dataset("transport_detail")

@@ -6,10 +6,16 @@ import pytest
 
 from kinledger import jobs
 from kinledger.curated.snapshots import CURATED_SNAPSHOTS, scoped_report_versions
+from kinledger.operators.skew import find_heavy_keys
 from kinledger.plans.refresh import REPORTING_DATASETS
 from kinledger.plans.run import Run
 from kinledger.reporting.billing import BILLING_DATASETS
-from kinledger.reporting.visits import visit_details
+from kinledger.reporting.children import roster
+from kinledger.reporting.incidents import incident_details
+from kinledger.reporting.referrals import referral_details
+from kinledger.reporting.visits import transport_details, visit_details
+from kinledger.sources.schemas import ROW_IDS
+from kinledger.sources.tables import Sources
 
 
 @pytest.fixture
@@ -25,29 +31,68 @@ def scans(plan: str, table: str) -> list[str]:
     return [node for node in plan.split("\n\n") if f"/{table}.parquet" in node]
 
 
+def exchanges(plan: str) -> list[str]:
+    return [node for node in plan.split("\n\n") if ") Exchange" in node]
+
+
+@pytest.fixture
+def unskewed_run(spark, odd_dir) -> Run:
+    """The growing tables count as large, being DataFrames. No key is heavy, so nothing is staged to split one."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    sources = Sources.in_folder(session, odd_dir)
+    growing = {table: sources[table] for table in (*ROW_IDS, "staff_users", "user_assignments")}
+    return Run(session, sources.replace(growing))
+
+
 def test_no_dataset_broadcasts_beyond_the_limits_or_leaves_the_jvm(large_table_spark, odd_dir, plan_of):
     run = Run(large_table_spark, odd_dir)
     for dataset in (*CURATED_SNAPSHOTS, *REPORTING_DATASETS, *BILLING_DATASETS):
         assert not re.findall("Broadcast|Cartesian|Python|SinglePartition", plan_of(dataset(run))), dataset.name
 
 
-def test_the_visit_dataset_reads_the_reports_once_and_without_their_long_text(spark, odd_dir, plan_of):
-    (scan,) = scans(plan_of(visit_details(Run(spark, odd_dir))), "visit_reports")
-    assert "description" not in scan
-    assert "EqualTo(is_current,true)" in scan and "IsNull(deleted_at)" in scan
+def test_the_visit_dataset_reads_and_shuffles_the_contents_of_reports_once(unskewed_run, plan_of):
+    plan = plan_of(visit_details(unskewed_run))
+    ids, contents = sorted(scans(plan, "visit_reports"), key=len)
+    assert "attendees" not in ids and "description" not in contents
+    assert all("EqualTo(is_current,true)" in scan and "IsNull(deleted_at)" in scan for scan in (ids, contents))
+    assert sum("parent_on_time" in exchange for exchange in exchanges(plan)) == 1
+    assert len(scans(plan, "service_referrals")) <= 3
+
+
+def test_the_roster_parses_the_history_once(unskewed_run, plan_of):
+    assert len(scans(plan_of(roster(unskewed_run)), "service_referrals")) == 1
+
+
+def test_heavy_keys_are_only_counted_in_stored_rows(large_table_spark, odd_dir, plan_of, monkeypatch):
+    counted = []
+
+    def recording(rows, *arguments):
+        counted.append(plan_of(rows))
+        return find_heavy_keys(rows, *arguments)
+
+    monkeypatch.setattr("kinledger.plans.workspace.find_heavy_keys", recording)
+    run = Run(large_table_spark, odd_dir)
+    for dataset in (transport_details, referral_details, incident_details):
+        dataset(run)
+    assert counted and not re.findall("from_json|Join|Window", "".join(counted))
+
+
+def test_answer_rates_shuffle_no_json(large_table_spark, odd_dir, plan_of):
+    plan = plan_of(jobs.observation_answer_rates(large_table_spark, odd_dir))
+    assert exchanges(plan) and not any("observations" in exchange for exchange in exchanges(plan))
 
 
 def test_scoping_the_largest_table_does_not_shuffle_it(spark, odd_dir, plan_of):
     plan = plan_of(scoped_report_versions(Run(spark, odd_dir)))
-    exchanges = [node for node in plan.split("\n\n") if ") Exchange" in node]
-    assert exchanges and not any("description" in exchange for exchange in exchanges)
+    assert exchanges(plan) and not any("description" in exchange for exchange in exchanges(plan))
 
 
 def test_current_versions_are_chosen_before_the_shuffle_and_json_stays_behind(large_table_spark, odd_dir, plan_of):
     plan = plan_of(jobs.visit_observation_flags(large_table_spark, odd_dir))
     assert re.search(r"row_number\(\), 1, Partial", plan)
     assert plan.count("from_json(") == 1
-    assert not any("observations" in node for node in plan.split("\n\n") if ") Exchange" in node)
+    assert not any("observations" in exchange for exchange in exchanges(plan))
 
 
 def test_only_the_needed_domains_are_read_from_the_forms(spark, odd_dir, plan_of):
