@@ -46,10 +46,10 @@ def finance_number() -> Column:
     return piece_as_number("registry_number", "/", 2).alias("finance_number")
 
 
-def provider_identities(run: Run) -> DataFrame:
-    """Each organization's `provider_name`, `provider_number` and `finance_number`, ready to be joined on `org_id`."""
+def provider_identities(run: Run, *columns: str) -> DataFrame:
+    """Each organization's `provider_name`, `provider_number`, `finance_number` and further `columns`, to join on."""
     identities = run.sources["organizations"].select(
-        "org_id", F.col("name").alias("provider_name"), provider_number(), finance_number()
+        "org_id", F.col("name").alias("provider_name"), provider_number(), finance_number(), *columns
     )
     return run.lookup(identities, "organizations")
 

@@ -1,17 +1,31 @@
-"""The quantities that providers bill for: visits, intakes and incident reports.
-
-The sources hold no rates, so these tables give hours, miles and counts with the provider's finance number, for the
-payer to price. Nothing is left out for being doubtful: a row that should not be paid as it stands has a `hold_reason`.
+"""What providers bill for visits, intakes and incident reports.
+
+Each table gives the quantities, the payee, the rate in force and the `amount_cents` to pay. Nothing is left out for
+being doubtful: a row that should not be paid as it stands has no amount, and the first `hold_reason` that applies.
+
+    duplicate           it repeats the report or incident `duplicate_of`
+    no_date, no_hours   the day or the duration is missing
+    implausible_hours   an intake is longer than `BillingBounds` allows
+    unreadable_travel   the transport is no valid list, or holds a clock or a distance that cannot be read
+    implausible_travel  the travel exceeds `BillingBounds`, as it does when a leg's clocks are swapped
+    not_approved        nobody approved the incident report
+    routing_payee       the referral lay with an organization that routes referrals and provides nothing
+    no_finance_number   the payee has no number to be paid under
+    no_rate             no price list covers the day, or it lacks a price that is needed
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinledger.functions.arrays import sum_of_known
 from kinledger.functions.text import flag
+from kinledger.operators.windows import group_min, with_windows
 from kinledger.plans.run import Run, dataset
 from kinledger.quality.duplicates import surplus_reports
 from kinledger.records.organizations import provider_identities
+from kinledger.records.rates import with_rate
 from kinledger.records.referrals import join_referrals, live_referrals
 from kinledger.records.reports import (
     APPROVED,
@@ -20,91 +34,133 @@ from kinledger.records.reports import (
     VISIT_SECONDS,
     leg_minutes,
     reports_of,
+    unreadable_leg_fields,
     with_times,
     with_travel,
 )
 from kinledger.reporting.attribution import with_holder, with_tenures
+from kinledger.settings import SessionNumbers
 
 _PAYEE = ("org_id", "provider_name", "provider_number", "finance_number")
 _CASE = ("referral_id", "visit_plan_id", "region_code", "service_type")
+_INCIDENT_APPROVED = "approved_at IS NOT NULL AND approved_by_id IS NOT NULL"
+
+
+@dataclass(frozen=True)
+class BillingBounds(SessionNumbers):
+    """The most that one visit or intake may claim without being held for a person to look at."""
 
+    max_travel_hours: float = 12
+    max_travel_miles: float = 500
+    max_intake_hours: float = 24
 
-def _billed_referrals(run: Run) -> DataFrame:
-    return with_tenures(run, live_referrals(run).select(*_CASE, "org_id"))
 
+def _billed_referrals(run: Run, *columns: str) -> DataFrame:
+    return with_tenures(run, live_referrals(run).selectExpr(*_CASE, "org_id", *columns))
 
-def _billed_to_holder(run: Run, rows: DataFrame) -> DataFrame:
-    """Name the payee: whoever held the referral when the row was created, else whoever holds it now."""
+
+def _billed_to_holder(run: Run, rows: DataFrame, day: str, cents: str, holds: dict[str, str]) -> DataFrame:
+    """Add the payee: whoever held the referral at the row's `created_at`, else whoever holds it now.
+
+    Also add `billing_month`, and what the SQL `cents` comes to at the rate of that `day`, unless a hold applies.
+    """
     held = with_holder(run, rows).withColumn("org_id", F.coalesce("provider_id", "org_id"))
-    return held.join(provider_identities(run), "org_id")
+    priced = with_rate(run, held.join(provider_identities(run, "routing_org"), "org_id"), day)
+    holds |= {"routing_payee": "routing_org", "no_finance_number": "finance_number IS NULL", "no_rate": "cents IS NULL"}
+    reasons = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in holds.items())
+    return priced.selectExpr("*", f"double({cents}) AS cents", f"CASE {reasons} END AS hold_reason").selectExpr(
+        "*",
+        f"trunc({day}, 'month') AS billing_month",
+        "rate.rate_id",
+        "IF(hold_reason IS NULL, floor(cents + 0.5), NULL) AS amount_cents",
+    )
+
+
+def _charges(billed: DataFrame, ids: list[str], *details: str) -> DataFrame:
+    return billed.selectExpr(*ids, *_CASE, *_PAYEE, "billing_month", *details, "rate_id", "amount_cents", "hold_reason")
 
 
 @dataset("visit_billing")
 def visit_charges(run: Run) -> DataFrame:
     """One row per approved live report of an attended visit or a no-show. Times may run past midnight."""
+    bounds = BillingBounds.of(run.spark)
     reports = reports_of(run, _billed_referrals(run), with_times, with_travel)
-    repeats = surplus_reports(run).selectExpr("report_id", "kept_report_id AS duplicate_of")
     travel_minutes = sum_of_known(F.transform("legs", lambda leg: F.pmod(leg_minutes(leg), F.lit(24 * 60))))
-    billable = reports.where(f"{APPROVED} AND ({ATTENDED} OR {MISSED})").withColumns(
-        {"travel_hours": travel_minutes / 60, "no_show": flag(MISSED), "is_virtual": flag("is_virtual")}
-    )
-    charges = _billed_to_holder(run, billable).join(repeats, "report_id", "left")
-    return charges.selectExpr(
-        "report_id",
-        *_CASE,
-        *_PAYEE,
-        "trunc(visit_date, 'month') AS billing_month",
-        "visit_date",
-        "visit_type",
-        "is_virtual",
-        "no_show",
-        f"IF({MISSED}, 0, {VISIT_SECONDS}) / 3600 AS visit_hours",
-        "coalesce(travel_hours, 0) AS travel_hours",
-        "coalesce(travel_miles, 0) AS travel_miles",
-        "duplicate_of",
-        f"""CASE WHEN duplicate_of IS NOT NULL THEN 'duplicate'
-                 WHEN visit_date IS NULL THEN 'no_date'
-                 WHEN {ATTENDED} AND {VISIT_SECONDS} IS NULL THEN 'no_hours' END AS hold_reason""",
-    )
+    quantities = {
+        "is_virtual": flag("is_virtual"),
+        "no_show": flag(MISSED),
+        "visit_hours": F.expr(f"IF({MISSED}, 0, {VISIT_SECONDS}) / 3600"),
+        "travel_hours": F.coalesce(travel_minutes / 60, F.lit(0)),
+        "travel_miles": F.coalesce("travel_miles", F.lit(0)),
+        "unreadable_fields": sum(unreadable_leg_fields("legs")),
+    }
+    billable = reports.where(f"{APPROVED} AND ({ATTENDED} OR {MISSED})").withColumns(quantities)
+    repeats = surplus_reports(run).selectExpr("report_id", "kept_report_id AS duplicate_of")
+    cents = """IF(no_show = 1, rate.no_show_cents, visit_hours * rate.visit_hour_cents)
+               + IF(travel_miles = 0, 0, travel_miles * rate.mile_cents)"""
+    holds = {
+        "no_date": "visit_date IS NULL",
+        "no_hours": "visit_hours IS NULL",
+        "unreadable_travel": "legs_lost OR unreadable_fields > 0",
+        "implausible_travel": f"travel_hours > {bounds.max_travel_hours} OR travel_miles > {bounds.max_travel_miles}",
+    }
+    # Repeats are joined last, when the rows have shed their referral's tenures.
+    billed = _billed_to_holder(run, billable, "visit_date", cents, holds).join(repeats, "report_id", "left")
+    as_repeat = {
+        "amount_cents": F.expr("IF(duplicate_of IS NULL, amount_cents, NULL)"),
+        "hold_reason": F.expr("IF(duplicate_of IS NULL, hold_reason, 'duplicate')"),
+    }
+    details = "visit_date visit_type is_virtual no_show visit_hours travel_hours travel_miles duplicate_of".split()
+    return _charges(billed.withColumns(as_repeat), ["report_id"], *details)
 
 
 @dataset("intake_billing")
 def intake_charges(run: Run) -> DataFrame:
-    """One row per live referral with an intake date or intake hours, for its current holder."""
-    intakes = live_referrals(run).where("intake_date IS NOT NULL OR intake_hours IS NOT NULL")
-    return intakes.join(provider_identities(run), "org_id").selectExpr(
-        *_CASE,
-        *_PAYEE,
-        "trunc(intake_date, 'month') AS billing_month",
-        "intake_date",
-        "intake_hours",
-        """CASE WHEN intake_date IS NULL THEN 'no_date'
-                WHEN (intake_hours > 0 AND NOT isnan(intake_hours)) IS NOT TRUE THEN 'no_hours' END AS hold_reason""",
-    )
+    """One row per live referral with an intake date or intake hours, for whoever held it at the end of that day."""
+    end_of_day = "CAST(intake_date AS timestamp_ntz) + INTERVAL '23:59:59' HOUR TO SECOND AS created_at"
+    referrals = _billed_referrals(run, "intake_date", "intake_hours", end_of_day)
+    intakes = referrals.where("intake_date IS NOT NULL OR intake_hours IS NOT NULL")
+    holds = {
+        "no_date": "intake_date IS NULL",
+        "no_hours": "(intake_hours > 0 AND NOT isnan(intake_hours)) IS NOT TRUE",
+        "implausible_hours": f"intake_hours > {BillingBounds.of(run.spark).max_intake_hours}",
+    }
+    billed = _billed_to_holder(run, intakes, "intake_date", "intake_hours * rate.intake_hour_cents", holds)
+    return _charges(billed, [], "intake_date", "intake_hours")
 
 
 @dataset("incident_billing")
 def incident_charges(run: Run) -> DataFrame:
-    """One row per undeleted incident report of a live referral."""
+    """One row per undeleted incident report of a live referral.
+
+    Dated reports with the same referral, day, submitter and narrative are one incident, which is billed under the first
+    of them that was approved, else the first.
+    """
     undeleted = run.sources["incident_reports"].where("deleted_at IS NULL")
-    incidents = join_referrals(run, "incident_reports", undeleted, _billed_referrals(run))
-    return _billed_to_holder(run, incidents).selectExpr(
-        "incident_id",
-        *_CASE,
-        *_PAYEE,
-        "trunc(incident_date, 'month') AS billing_month",
-        "incident_date",
-        "date(approved_at) AS approved_date",
-        """CASE WHEN incident_date IS NULL THEN 'no_date'
-                WHEN approved_at IS NULL OR approved_by_id IS NULL THEN 'not_approved' END AS hold_reason""",
+    grouped = with_windows(
+        undeleted.withColumn("narrative", F.unhex(F.sha2("narrative", 256))),
+        run.heavy_keys("incident_reports"),
+        ["incident_id"],
+        ["incident_date", "submitted_by_id", "narrative"],
+        first_approved=group_min(f"IF({_INCIDENT_APPROVED}, incident_id, NULL)"),
+        first_filed=group_min("incident_id"),
     )
+    original = "nvl2(incident_date, nullif(coalesce(first_approved, first_filed), incident_id), NULL) AS duplicate_of"
+    incidents = join_referrals(run, "incident_reports", grouped.selectExpr("*", original), _billed_referrals(run))
+    holds = {
+        "duplicate": "duplicate_of IS NOT NULL",
+        "no_date": "incident_date IS NULL",
+        "not_approved": f"NOT ({_INCIDENT_APPROVED})",
+    }
+    billed = _billed_to_holder(run, incidents, "incident_date", "rate.incident_cents", holds)
+    return _charges(billed, ["incident_id"], "incident_date", "date(approved_at) AS approved_date", "duplicate_of")
 
 
 BILLING_DATASETS = (visit_charges, intake_charges, incident_charges)
 
 
 def visit_billing(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Publish the billable hours and travel of each approved visit, with repeats and gaps put on hold."""
+    """Publish the billable hours and travel of each approved visit, priced, with doubtful ones on hold."""
     return Run(spark, source_dir, **options).publish(visit_charges)
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, fields
+from typing import Self
 
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
@@ -26,8 +27,18 @@ SESSION_DEFAULTS = {
 
 
 @dataclass(frozen=True)
-class Limits:
-    """Each limit can be set on the session as `spark.kinledger.<nameInCamelCase>`. None of them changes a result."""
+class SessionNumbers:
+    """Numbers with defaults, each of which can be set on the session as `spark.kinledger.<nameInCamelCase>`."""
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> Self:
+        given = {field: spark.conf.get(f"spark.kinledger.{camel_case(field.name)}", None) for field in fields(cls)}
+        return cls(**{field.name: field.type(value) for field, value in given.items() if value is not None})
+
+
+@dataclass(frozen=True)
+class Limits(SessionNumbers):
+    """None of these changes a result."""
 
     # A source table up to this size on disk may be broadcast, and is too small to hold a heavy key.
     small_table_bytes: int = 16 * 1024 * 1024
@@ -36,11 +47,6 @@ class Limits:
     # A counted list of ids up to this length is broadcast.
     broadcast_ids: int = 5_000_000
 
-    @classmethod
-    def of(cls, spark: SparkSession) -> "Limits":
-        given = {field.name: spark.conf.get(f"spark.kinledger.{camel_case(field.name)}", None) for field in fields(cls)}
-        return cls(**{name: int(value) for name, value in given.items() if value is not None})
-
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults, overridden by the launcher's settings and then by `settings`."""

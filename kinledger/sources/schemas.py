@@ -62,6 +62,9 @@ SCHEMAS = {
         assessments array<struct<
             child_functioning: {_RATED_PEOPLE}, caregiver_functioning: {_RATED_PEOPLE},
             family_functioning: {_RATINGS}, caregiver_advocacy: {_RATINGS}>>""",
+    "billing_rates": """
+        rate_id bigint, org_id bigint, service_type string, valid_from date, valid_to date, visit_hour_cents int,
+        no_show_cents int, intake_hour_cents int, incident_cents int, mile_cents int, deleted_at timestamp_ntz""",
 }
 
 # The column that identifies a row, for the growing tables that have one.

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kinledger.functions.text import camel_case
+from kinledger.records.rates import PRICES
 from kinledger.records.referrals import SAFETY_FLAGS
 from kinledger.records.reports import QUESTIONS
 from kinledger.sources.schemas import SCHEMAS
@@ -36,7 +37,7 @@ def write_table(path: Path, table: str, rows: list[dict]) -> None:
 
 
 def write_sources(folder: Path, **tables: list[dict]) -> str:
-    """Write every source table. Organizations, contracts and stages have defaults; the rest default to empty."""
+    """Write every source table. Organizations, contracts, stages and rates have defaults; the rest are empty."""
     defaults = {
         "organizations": [
             {"org_id": PROVIDER, "name": "Alder", "registry_number": "11/21"},
@@ -53,6 +54,7 @@ def write_sources(folder: Path, **tables: list[dict]) -> str:
             {"list_name": "stage", "code": code, "name": name, "label": "on:", "default_order": code - 6}
             for code, name in STAGES.items()
         ],
+        "billing_rates": [rate(1)],
     }
     for table in SCHEMAS:
         write_table(folder / f"{table}.parquet", table, (defaults | tables).get(table, []))
@@ -101,6 +103,12 @@ def report(report_id: int | None, referral_id: int | None, attendees=(), **colum
     } | columns
 
 
+def rate(rate_id: int, **columns) -> dict:
+    """A price list for everyone and everything since 2020, unless `columns` say otherwise."""
+    prices = dict(zip(PRICES, (6000, 2000, 4000, 1500, 50), strict=True))
+    return {"rate_id": rate_id, "valid_from": date(2020, 1, 1)} | prices | columns
+
+
 class OddTables:
     """Tables drawn from few distinct values, so that ties, repeats, nulls and near misses are the rule.
 
@@ -476,5 +484,19 @@ class OddTables:
             for number in range(90)
         ]
 
+    def billing_rates(self) -> list[dict]:
+        return [
+            {
+                "rate_id": rate_id,
+                "org_id": self.pick(*self.ORGS, 999, null=0.3),
+                "service_type": self.pick("Sibling", "Parent / Child", "sibling", null=0.5),
+                "valid_from": self.day(),
+                "valid_to": self.pick(self.day(), null=0.4),
+                "deleted_at": self.deletion(),
+            }
+            | {name: self.pick(0, 55, 4321) for name in PRICES}
+            for rate_id in range(60)
+        ]
+
     def all(self) -> dict[str, list[dict]]:
         return {table: getattr(self, table)() for table in SCHEMAS}
