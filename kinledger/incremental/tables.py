@@ -1,12 +1,20 @@
-"""A stored table that is changed a few partitions at a time."""
+"""Stored tables that are changed a few partitions at a time."""
 
+from collections import Counter
 from collections.abc import Callable, Collection
+from functools import reduce
+from hashlib import sha256
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinledger.sources.files import Files
 from kinledger.sources.store import PARTITION, SnapshotStore
 
+# A batch that touches more partitions than this is a bulk load, which would gain nothing by skipping pages.
+_MOST_PUSHED_RANGES = 32
+
 
 def by_id_range(column: str, ids_per_partition: int = 65_536, partitions: int = 4096) -> str:
     """Partition by ranges of an id, reusing a fixed number of partitions.
@@ -32,6 +40,7 @@ class PartitionedTable:
     def __init__(self, store: SnapshotStore, name: str, partitioning: str):
         self.store = store
         self.name = name
+        self._files = Files(store.spark)
         self._partitioning = partitioning
         self._partition = F.expr(f"coalesce(string({partitioning}), 'none')").alias(PARTITION)
 
@@ -46,7 +55,17 @@ class PartitionedTable:
 
     def has_absorbed(self, batch_id: str) -> bool:
         """Whether a batch of this id has ever taken effect."""
-        return any(version.run_id == batch_id for version in self.store.history(self.name))
+        return self.last_batch() == batch_id or self._files.exists(self._receipt(batch_id))
+
+    def _receipt(self, batch_id: str) -> str:
+        return f"{self.store.root}/{self.name}/absorbed/{sha256(batch_id.encode()).hexdigest()}"
+
+    def _is_due(self, batch_id: str) -> bool:
+        """Whether the batch is not the last one. That one gets a receipt now, before its version is superseded."""
+        last = self.last_batch()
+        if last and last != batch_id and not self._files.exists(self._receipt(last)):
+            self._files.create_text(self._receipt(last), last)
+        return last != batch_id
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that rows belong in."""
@@ -57,7 +76,7 @@ class PartitionedTable:
 
     def replace(self, partitions: Collection[str], rows: DataFrame, batch_id: str) -> None:
         """Make `rows` the contents of the partitions. Rebalancing gives each few files, and a huge one many writers."""
-        if self.last_batch() != batch_id:
+        if self._is_due(batch_id):
             placed = rows.select("*", self._partition).hint("rebalance", PARTITION)
             self.store.publish_partitions(self.name, placed, batch_id, replacing=partitions)
 
@@ -68,3 +87,60 @@ class PartitionedTable:
         # The stored rows come first so that the plan belongs to their session: a stream's has no adaptive execution.
         self.replace(partitions, combine(self.read(partitions).unionByName(changes)), batch_id)
         return partitions
+
+    def around(self, batch_id: str) -> tuple[DataFrame, DataFrame]:
+        """The rows before and after an absorbed batch, of just the partitions that it changed."""
+        after = next(version for version in self.store.history(self.name) if version.run_id == batch_id)
+        before = self.store.version(self.name, after.number - 1)
+        changed = {partition for partition, _ in before.folders.items() ^ after.folders.items()}
+        return self.store.read(self.name, before, changed), self.store.read(self.name, after, changed)
+
+
+class GrowingTable(PartitionedTable):
+    """A table whose partitions grow by one piece per batch, so that a batch writes only its own rows.
+
+    Pieces are sorted by the column `clustered_by`, so a reader that wants a range of it skips most of their pages.
+    """
+
+    def __init__(self, store: SnapshotStore, name: str, partitioning: str, clustered_by: str, most_pieces: int = 64):
+        super().__init__(store, name, partitioning)
+        self._clustered_by = clustered_by
+        self._most_pieces = most_pieces
+
+    def define(self, like: DataFrame) -> None:
+        self.store.define(self.name, like.schema, f"{self._partitioning} in pieces")
+
+    def _pieces(self, partitions: Collection[str]) -> list[str]:
+        return [piece for piece in self.store.current(self.name).folders if _partition_of(piece) in partitions]
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        return super().read(None if partitions is None else self._pieces(set(partitions)))
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """At least the stored rows that agree with one of `rows` in partition and in the clustering column."""
+        column = F.col(self._clustered_by)
+        bounds = (bound(column).cast("string") for bound in (F.min, F.max))
+        ranges = rows.groupBy(self._partition).agg(*bounds).collect()
+        held = self.read([partition for partition, _, _ in ranges])
+        if len(ranges) > _MOST_PUSHED_RANGES:
+            return held
+        kind = rows.schema[self._clustered_by].dataType
+        inside = (column.between(F.lit(low).cast(kind), F.lit(high).cast(kind)) for _, low, high in ranges)
+        return held.where(reduce(or_, inside, column.isNull()))
+
+    def append(self, rows: DataFrame, compact: Callable[[DataFrame], DataFrame], batch_id: str) -> None:
+        """Add rows. A partition that has `most_pieces` is rewritten as one piece, by `compact` of all its rows."""
+        if not self._is_due(batch_id):
+            return
+        current = self.store.current(self.name)
+        pieces = Counter(map(_partition_of, current.folders))
+        full = {partition for partition, count in pieces.items() if count >= self._most_pieces}
+        rows = compact(self.read(full).unionByName(rows)) if full else rows
+        piece = F.concat(self._partition, F.lit(f"_{current.number + 1}")).alias(PARTITION)
+        placed = rows.select("*", piece).hint("rebalance", PARTITION)
+        clustered = placed.sortWithinPartitions(PARTITION, self._clustered_by)
+        self.store.publish_partitions(self.name, clustered, batch_id, replacing=self._pieces(full))
+
+
+def _partition_of(piece: str) -> str:
+    return piece.rpartition("_")[0]

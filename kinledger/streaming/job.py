@@ -2,16 +2,20 @@
 
 Casework rows arrive weeks or months late and none may be dropped, so there is no watermark after which Spark could
 forget state. Instead of a state store that grows for ever on the executors, the state is a partitioned table on shared
-storage, and each micro-batch reads and rewrites only the partitions that it touches.
+storage, and each micro-batch reads and writes only the part of it that it touches.
 """
 
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kinledger.incremental.tables import PartitionedTable
+from kinledger.incremental.tables import GrowingTable
+from kinledger.operators.latest import latest_row
+from kinledger.operators.skew import salted_join
 from kinledger.plans.run import Run
+from kinledger.sources.scratch import Scratch
 
 
 class StreamJob(ABC):
@@ -57,31 +61,49 @@ class StreamJob(ABC):
 
 
 class FactStreamJob(StreamJob):
-    """A job whose result is a function of the distinct facts seen so far, partition by partition.
+    """A job whose result is a function of the distinct facts seen so far, group by group.
 
-    Neither the order of arrival nor repeats can then matter: a batch adds its facts and the result of the partitions
-    they fall into is computed again.
+    Neither the order of arrival nor repeats can then matter. A batch appends the facts that are new, computes the
+    groups that it touches again, and appends their rows too; of the rows with one `result_key` the newest counts.
     """
 
+    # The columns that the facts of a group agree in. The first decides the partition.
+    group: tuple[str, ...]
+    result_key: tuple[str, ...]
     fact_partitioning: str
     result_partitioning: str
 
-    def __init__(self, run: Run, files_per_batch: int | None = None):
+    def __init__(self, run: Run, files_per_batch: int | None = None, most_pieces: int = 64):
         super().__init__(run, files_per_batch)
-        self.facts = PartitionedTable(run.store, f"{self.name}_facts", self.fact_partitioning)
-        self.result = PartitionedTable(run.store, self.name, self.result_partitioning)
+        self.facts = GrowingTable(run.store, f"{self.name}_facts", self.fact_partitioning, self.group[0], most_pieces)
+        self.result = GrowingTable(run.store, self.name, self.result_partitioning, self.result_key[0], most_pieces)
 
     @abstractmethod
     def summarize(self, facts: DataFrame) -> DataFrame:
-        """The result rows of some whole partitions of facts."""
+        """The result rows of some whole groups of facts."""
 
     def prepare(self, changes: DataFrame) -> None:
         self.facts.define(changes)
-        self.result.define(self.summarize(self.facts.read([])))
+        self.result.define(self.summarize(self.facts.read([])).withColumn("revision", F.lit(0)))
 
     def absorb(self, changes: DataFrame, batch_id: str) -> None:
-        partitions = self.facts.merge(changes, lambda rows: rows.distinct(), batch_id)
-        self.result.replace(partitions, self.summarize(self.facts.read(partitions)), batch_id)
+        with Scratch(self.run.spark) as scratch:
+            changes = scratch.stage(changes)
+            known = self._known_facts(changes)
+            self.facts.append(changes.subtract(known), lambda facts: facts, batch_id)
+            revised = self.summarize(scratch.stage(known.unionByName(changes).distinct()))
+            revision = F.lit(self.run.store.current(self.name).number)
+            self.result.append(revised.withColumn("revision", revision), self._newest, batch_id)
+
+    def _known_facts(self, changes: DataFrame) -> DataFrame:
+        """The stored facts of the groups that the changes touch."""
+        group = F.xxhash64(*self.group).alias("_group")
+        near = self.facts.read_near(changes).select("*", group, F.hash(*changes.columns).alias("_fact"))
+        heavy = self.run.heavy_keys_in(near, "_group")
+        return salted_join(near, changes.select(group).distinct(), heavy, "_fact", "left_semi").select(changes.columns)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return latest_row(rows, self.result_key, ["revision"])
 
     def read(self) -> DataFrame:
-        return self.result.read()
+        return self._newest(self.result.read()).drop("revision")

@@ -18,17 +18,17 @@ class DailyStageCounts(FactStreamJob):
     """Undeleted steps per day, organization and stage. A step sent twice has the same time and counts once."""
 
     name = "daily_stage_counts"
-    fact_partitioning = by_month("event_at")
-    result_partitioning = by_month("event_date")
+    group = result_key = ("event_date", "org_id", "stage_type")
+    fact_partitioning = result_partitioning = by_month("event_date")
 
     def changes(self) -> DataFrame:
         steps = self.source("timeline_stages").where("deleted_at IS NULL")
         event_at = f"coalesce({STEP_TIME}, updated_at) AS event_at"
         events = steps.selectExpr("referral_id", "org_id", "stage_type", event_at)
-        return events.dropna()
+        return events.dropna().withColumn("event_date", F.expr("date(event_at)"))
 
     def summarize(self, facts: DataFrame) -> DataFrame:
-        return facts.groupBy(F.expr("date(event_at) AS event_date"), "org_id", "stage_type").agg(
+        return facts.groupBy(*self.group).agg(
             F.expr("count(*) AS event_count"), F.expr("min(event_at) AS first_at"), F.expr("max(event_at) AS last_at")
         )
 
@@ -40,6 +40,7 @@ class AcceptanceDeadlines(FactStreamJob):
     """
 
     name = "acceptance_deadlines"
+    group = result_key = ("referral_id",)
     fact_partitioning = result_partitioning = by_id_range("referral_id")
 
     def changes(self) -> DataFrame:

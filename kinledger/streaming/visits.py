@@ -65,6 +65,8 @@ class IncidentVisitMatches(FactStreamJob):
     """
 
     name = "incident_visit_matches"
+    group = ("day", "referral_id")
+    result_key = ("incident_id",)
     fact_partitioning = by_month("day")
     result_partitioning = by_month("incident_date")
 

@@ -86,3 +86,26 @@ def test_a_running_stream_corrects_its_verdicts(spark, tmp_path):
         assert status(100) == ["on_time"]
     finally:
         stream.stop()
+
+
+def test_a_late_row_writes_only_itself_until_its_month_is_compacted(spark, tmp_path):
+    def deliver(name: str, *days: int) -> list[tuple]:
+        step = {"referral_id": len(name), "org_id": 1, "stage_type": 8}
+        steps = [step | {"stage_id": day, "stage_ts": datetime(2024, 5, day)} for day in days]
+        write_table(tmp_path / "steps" / f"{name}.parquet", "timeline_stages", steps)
+        return sorted(rows_of(job.catch_up().selectExpr("day(event_date)", "event_count")))
+
+    def pieces(table) -> dict[str, int]:
+        folders = store.paths(table.name, store.current(table.name))
+        return {folder: spark.read.parquet(folder).count() for folder in folders}
+
+    run = Run(spark, Sources(spark, {"timeline_stages": str(tmp_path / "steps")}), str(tmp_path / "store"))
+    job, store = DailyStageCounts(run, most_pieces=2), run.store
+    deliver("month", *range(1, 31))
+    before = {table: pieces(table) for table in (job.facts, job.result)}
+    assert deliver("late", 9) == [(day, 1 + (day == 9)) for day in range(1, 31)]
+    for table, untouched in before.items():
+        assert untouched.items() < pieces(table).items() and sorted(pieces(table).values()) == [1, 30]
+
+    assert deliver("later still", 9) == [(day, 1 + 2 * (day == 9)) for day in range(1, 31)]
+    assert [list(pieces(table).values()) for table in before] == [[32], [30]]
