@@ -3,11 +3,15 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import UTC, datetime
 
 from kinledger import jobs
+from kinledger.plans.parallel import JobError
+from kinledger.plans.replication import from_replica
+from kinledger.plans.run import MissingTargetError
 from kinledger.settings import build_session
+from kinledger.sources.store import SnapshotStore
 from kinledger.sources.tables import Sources
 
 
@@ -19,10 +23,12 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("job", choices=jobs.__all__, metavar="JOB", help="one of the jobs below")
     parser.add_argument("source_dir", help="the folder that holds each source table as <table>.<format>")
     parser.add_argument("--format", default="parquet", choices=["parquet", "orc", "json"], help="of the source tables")
+    parser.add_argument("--replica-dir", help="read the replicated tables from this target of source_replication")
     parser.add_argument("--target-dir", help="where datasets, stream checkpoints and models are kept")
     parser.add_argument("--export-dir", help="where an export job writes its files")
     parser.add_argument("--output", help="a new folder for the rows that the job returns; else the first are shown")
-    parser.add_argument("--run-id", help="the run to resume, or a new id to force a refresh of unchanged sources")
+    parser.add_argument("--run-id", help="a name for the run; what the target holds under it is not built again")
+    parser.add_argument("--delivery", type=int, help="the number of the delivery that load_delivery applies")
     parser.add_argument(
         "--as-of",
         type=datetime.fromisoformat,
@@ -32,23 +38,39 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _options(parser: argparse.ArgumentParser, arguments: argparse.Namespace, accepted: Collection[str]) -> dict:
+    options = {name: getattr(arguments, name) for name in ("target_dir", "as_of", "run_id")} | {"must_last": True}
+    for name in ("export_dir", "delivery"):
+        if name in accepted:
+            options[name] = getattr(arguments, name)
+        elif getattr(arguments, name) is not None:
+            parser.error(f"{arguments.job} takes no --{name.replace('_', '-')}")
+    if "export_dir" in accepted and not (arguments.export_dir or arguments.target_dir):
+        parser.error(f"{arguments.job} needs --export-dir or --target-dir")
+    if "delivery" in accepted and arguments.delivery is None:
+        parser.error(f"{arguments.job} needs --delivery")
+    return options
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
     job = getattr(jobs, arguments.job)
-    options = {"target_dir": arguments.target_dir, "as_of": arguments.as_of, "run_id": arguments.run_id}
-    if "export_dir" in inspect.signature(job).parameters:
-        if not (arguments.export_dir or arguments.target_dir):
-            parser.error(f"{arguments.job} needs --export-dir or --target-dir")
-        options["export_dir"] = arguments.export_dir
-    elif arguments.export_dir:
-        parser.error(f"{arguments.job} exports no files")
+    options = _options(parser, arguments, inspect.signature(job).parameters)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("kinledger").setLevel(logging.INFO)
     logging.getLogger("kinledger").info("running %s --as-of %s", arguments.job, arguments.as_of.isoformat())
     spark = build_session()
-    result = job(spark, Sources.in_folder(spark, arguments.source_dir, arguments.format), **options)
+    sources = Sources.in_folder(spark, arguments.source_dir, arguments.format)
+    if arguments.replica_dir:
+        sources = from_replica(sources, SnapshotStore(spark, arguments.replica_dir))
+    try:
+        result = job(spark, sources, **options)
+    except (MissingTargetError, JobError) as error:
+        if isinstance(error.__cause__ or error, MissingTargetError):
+            parser.error(f"{arguments.job} needs --target-dir")
+        raise
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

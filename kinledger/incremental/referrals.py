@@ -32,8 +32,16 @@ class LatestReferrals:
 
     def read(self) -> DataFrame:
         """One row per referral whose highest version is not deleted."""
-        return self.table.read().where("referral_id IS NOT NULL AND NOT is_deleted").drop("is_deleted")
+        return _shown(self.table.read())
+
+    def around(self, batch_id: str) -> tuple[DataFrame, DataFrame]:
+        """The rows before and after a batch, of the id ranges that it touched."""
+        return tuple(map(_shown, self.table.around(batch_id)))
 
     def set_aside(self) -> DataFrame:
         """The versions that came without a referral id."""
         return self.table.read(["none"])
+
+
+def _shown(stored: DataFrame) -> DataFrame:
+    return stored.where("referral_id IS NOT NULL AND NOT is_deleted").drop("is_deleted")

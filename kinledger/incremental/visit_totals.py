@@ -23,6 +23,7 @@ class MonthlyVisitTotals:
     def __init__(self, store: SnapshotStore, ledger_partitioning: str = by_id_range("report_id")):
         self.ledger = PartitionedTable(store, "visit_month_ledger", ledger_partitioning)
         self.totals = PartitionedTable(store, "visit_month_totals", by_month("visit_month"))
+        self._unnamed = PartitionedTable(store, "visit_versions_set_aside", by_id_range("version_id"))
 
     def load(self, versions: DataFrame, load_id: str) -> None:
         """Absorb a batch of report versions. A load that was stopped must be repeated before the next one."""
@@ -40,22 +41,28 @@ class MonthlyVisitTotals:
         if self.totals.last_batch() not in (self.ledger.last_batch(), load_id):
             raise RuntimeError(f"load {self.totals.last_batch()} was stopped halfway; repeat it first")
 
+        self._unnamed.merge(versions.where("report_id IS NULL"), lambda rows: rows.distinct(), load_id)
         held = self.ledger.read(self.ledger.partitions_of(arrived)).selectExpr("report_id", "struct(*) AS old")
         compared = highest_version(arrived).join(held, "report_id", "left")
-        scratch = Scratch(versions.sparkSession)
-        try:
+        with Scratch(versions.sparkSession) as scratch:
             changes = scratch.stage(compared.where("old IS NULL OR old.version_id < version_id"))
             entered = changes.drop("old")
             left = changes.where("old IS NOT NULL").select("old.*").withColumns({name: -F.col(name) for name in TOTALS})
             self.totals.merge(_summed(entered.unionByName(left)), _summed, load_id)
             self.ledger.merge(entered, highest_version, load_id)
-        finally:
-            scratch.discard()
 
     def read(self) -> DataFrame:
         """One row per month and referral with a report that counts."""
         return self.totals.read()
 
+    def around(self, load_id: str) -> tuple[DataFrame, DataFrame]:
+        """The rows before and after a load, of the months that it changed."""
+        return self.totals.around(load_id)
+
+    def set_aside(self) -> DataFrame:
+        """The versions that came without a report id."""
+        return self._unnamed.read()
+
 
 def _summed(contributions: DataFrame) -> DataFrame:
     """Totals per month and referral, without those that cancel out."""

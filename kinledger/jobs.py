@@ -14,6 +14,7 @@ from kinledger.analytics.compliance import (
 from kinledger.analytics.observations import observation_answer_rates, unreported_incidents
 from kinledger.analytics.providers import approx_approval_delay, provider_scorecard, service_hours_rollup
 from kinledger.analytics.referrals import open_caseload_daily, referral_attribute_history, referral_funnel
+from kinledger.analytics.supervision import safety_incident_rates, supervision_step_down
 from kinledger.assessments.cases import assessment_common, assessment_providers
 from kinledger.assessments.extracts import assessment_extract, assessment_staging_load
 from kinledger.assessments.ratings import assessment_family_ratings, assessment_person_ratings, assessment_rating_change
@@ -31,9 +32,11 @@ from kinledger.curated.snapshots import (
 from kinledger.identity.names import attendee_name_repair
 from kinledger.identity.networks import family_networks
 from kinledger.identity.resolution import person_identity_resolution
+from kinledger.incremental.deliveries import load_delivery
 from kinledger.learning.need_profiles import assessment_need_profiles
 from kinledger.learning.no_shows import missed_visit_risk
 from kinledger.plans.exports import billing_export, reporting_csv_export
+from kinledger.plans.nightly import nightly_delivery, nightly_rehearsal
 from kinledger.plans.refresh import curated_rebuild, refresh_curated, reporting_refresh
 from kinledger.plans.replication import source_replication
 from kinledger.quality.attrition import holder_timeline_mismatches, referral_exclusion_reasons
@@ -50,6 +53,7 @@ from kinledger.reporting.children import (
     child_removal_date_imputation,
     referral_outcome_precedence,
 )
+from kinledger.reporting.crosswalk import episode_key_changes
 from kinledger.reporting.episodes import child_referral_episode, child_removal_episode, child_removal_supervision_level
 from kinledger.reporting.incidents import incident_report_actions, incident_report_detail, incident_report_participant
 from kinledger.reporting.participants import visit_report_participant, visitation_referral_participant
@@ -108,6 +112,7 @@ __all__ = [
     "child_referral_episode",
     "child_removal_episode",
     "child_removal_supervision_level",
+    "episode_key_changes",
     "incident_report_detail",
     "incident_report_actions",
     "incident_report_participant",
@@ -140,6 +145,8 @@ __all__ = [
     "refresh_curated",
     "reporting_refresh",
     "source_replication",
+    "nightly_delivery",
+    "nightly_rehearsal",
     "assessment_providers",
     "assessment_common",
     "assessment_extract",
@@ -169,6 +176,9 @@ __all__ = [
     "referral_attribute_history",
     "referral_funnel",
     "open_caseload_daily",
+    "supervision_step_down",
+    "safety_incident_rates",
+    "load_delivery",
     "stream_daily_stage_counts",
     "stream_acceptance_deadlines",
     "stream_current_visit_reports",

@@ -1,6 +1,6 @@
 """Removal episodes: all referrals of one child that follow from one removal from home."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinledger.functions.temporal import date_number
@@ -31,6 +31,11 @@ LEVEL_COLUMNS = """
 """.split()
 
 
+def episode_key() -> Column:
+    """The key by which recipients know an episode: the child's id and the removal date."""
+    return business_key("person_id", F.lpad(date_number("removal_date"), 8, "0"))
+
+
 @dataset("child_referral_episode", order=["referral_id", "person_id"], reused=True)
 def referral_episodes(run: Run) -> DataFrame:
     """One row per child and live referral: its episode, first report, first attended visit and resolution."""
@@ -39,7 +44,7 @@ def referral_episodes(run: Run) -> DataFrame:
     )
     keys = {
         "child_referral_key": business_key("person_id", "referral_id"),
-        "episode_key": business_key("person_id", F.lpad(date_number("removal_date"), 8, "0")),
+        "episode_key": episode_key(),
         "imputed_date": F.expr("IF(is_imputed = 1, removal_date, NULL)"),
     }
     return (

@@ -45,6 +45,17 @@ def _referral_people(run: Run, *lists: str) -> DataFrame:
     return live_families(run, *lists).withColumn("participants", F.expr(_PARTICIPANTS))
 
 
+def _concern(person_id: str, role: str) -> str:
+    return f"get(filter(safety, s -> s.person_id = {person_id} AND s.role = {role}), 0)"
+
+
+def referral_concerns(run: Run) -> DataFrame:
+    """The live referrals, each with whether any of its participants has each of the `SAFETY_FLAGS`."""
+    concerns = f"transform(participants, p -> {_concern('p.person_id', 'p.role')}) AS concerns"
+    flags = (f"array_contains(concerns.{name}, 'true') IS TRUE AS {name}" for name in SAFETY_FLAGS)
+    return _referral_people(run, "safety").selectExpr("*", concerns).selectExpr("*", *flags)
+
+
 @dataset("visitation_referral_participant")
 def referral_participants(run: Run) -> DataFrame:
     """The children and parents of each live referral, flagged by the first safety entry about them in their role."""
@@ -54,7 +65,7 @@ def referral_participants(run: Run) -> DataFrame:
         .selectExpr(
             "*",
             f"{_FAMILY_ROLE_CODE.format('role')} AS role_code",
-            "get(filter(safety, s -> s.person_id = person_id AND s.role = role), 0) AS concern",
+            f"{_concern('person_id', 'role')} AS concern",
         )
     )
     return people.select(

@@ -6,13 +6,14 @@ from datetime import date, datetime
 
 import pytest
 
+from kinledger import jobs
 from kinledger.incremental.referrals import LATEST_COLUMNS, LatestReferrals
 from kinledger.incremental.tables import by_id_range
 from kinledger.incremental.visit_totals import MonthlyVisitTotals
 from kinledger.sources.store import SnapshotStore
 from tests.comparison import rows_of
 from tests.interruption import stopping_at
-from tests.sample_data import referral, report, table_frame
+from tests.sample_data import referral, report, table_frame, write_sources
 
 DELETED = datetime(2024, 6, 1)
 
@@ -115,3 +116,32 @@ def test_a_table_keeps_the_partitioning_it_was_created_with(spark, store):
     LatestReferrals(store).merge(versions, "first")
     with pytest.raises(ValueError, match="is partitioned by"):
         LatestReferrals(store, by_id_range("referral_id", ids_per_partition=10)).merge(versions, "second")
+
+
+def test_an_old_batch_is_recognized_without_reading_the_history(spark, store, monkeypatch):
+    table = LatestReferrals(store)
+    for number in (1, 2, 3):
+        table.merge(table_frame(spark, "service_referrals", [referral(number)]), f"batch/{number}")
+    read, version = [], store.version
+    monkeypatch.setattr(store, "version", lambda name, number: read.append(number) or version(name, number))
+    assert [table.table.has_absorbed(f"batch/{number}") for number in (1, 3, 4)] == [True, True, False]
+    assert set(read) == {4}
+
+
+def test_a_delivery_is_logged_once_although_it_stopped_between_the_tables(spark, store, tmp_path):
+    def deliver(number: int, referrals: list[dict], reports: list[dict]) -> list[tuple]:
+        source = write_sources(tmp_path / f"in-{number}", service_referrals=referrals, visit_reports=reports)
+        log = jobs.load_delivery(spark, source, number, target_dir=store.root)
+        return [row[2:] for row in rows_of(log) if row[0] == number]
+
+    def visit(report_id: int | None, version_id: int, month: int) -> dict:
+        return report(report_id, 1, version_id=version_id, visit_date=date(2024, month, 9))
+
+    first = [referral(1), referral(2), referral(None, 3)], [visit(1, 1, 1), visit(2, 2, 2), visit(None, 3, 1)]
+    assert deliver(1, *first) == [(3, 2, 0, 0, 2), (3, 2, 0, 0, 2)]
+    second = [referral(1, 4), referral(2, 5, deleted_at=DELETED), referral(6)], [visit(1, 4, 2), visit(5, 5, 3)]
+    with stopping_at("visit_month_ledger"):
+        deliver(2, *second)
+    assert deliver(2, *second) == deliver(2, *second) == [(3, 1, 1, 1, 2), (2, 1, 1, 1, 2)]
+    assert deliver(3, *first) == [(3, 0, 0, 0, 2), (3, 0, 0, 0, 2)]
+    assert LatestReferrals(store).set_aside().count() == MonthlyVisitTotals(store).set_aside().count() == 1

@@ -2,6 +2,7 @@
 
 import csv
 import logging
+from contextlib import nullcontext
 from datetime import datetime
 from pathlib import Path
 
@@ -11,20 +12,20 @@ import pytest
 from kinledger import jobs
 from kinledger.__main__ import main
 from kinledger.assessments.cases import COMMON_COLUMNS
-from kinledger.curated.snapshots import ACTIVITY_SNAPSHOTS, CURATED_SNAPSHOTS
+from kinledger.curated.snapshots import CURATED_SNAPSHOTS, scoped_report_versions, scoped_stages
 from kinledger.plans.parallel import JobError
 from kinledger.plans.refresh import REPORTING_DATASETS
 from kinledger.plans.replication import ALLOW_LIST, replica_paths, replicate
-from kinledger.plans.run import DEFAULT_AS_OF, REFRESHED_AT, DuplicateKeyError, Run
+from kinledger.plans.run import DEFAULT_AS_OF, REFRESHED_AT, DuplicateKeyError, MissingTargetError, Run
 from kinledger.quality.quarantine import JSON_COLUMNS, clean_rows, quarantined_rows
 from kinledger.reporting.billing import BILLING_DATASETS
 from kinledger.sources.delimited import Delivery
 from kinledger.sources.store import SnapshotStore
 from kinledger.sources.tables import SourceError, Sources
 from kinledger.sql_definitions import definition
-from tests.comparison import assert_same_table, rows_of, run_sql
+from tests.comparison import assert_same_table, by_key, rows_of, run_sql
 from tests.interruption import stopping_at
-from tests.sample_data import OUTSIDER, referral, report, write_sources
+from tests.sample_data import OUTSIDER, PROVIDER, referral, report, table_frame, write_sources, write_table
 
 
 def read_records(folder: Path, separator: str = ",") -> list[dict]:
@@ -99,8 +100,9 @@ def test_a_stopped_nightly_refresh_resumes_and_reports_the_whole_change(spark, t
     assert changes["curated_visit_reports"] == (2, 3, 2, 1)
     assert changes["foreign_referral_ids"] == (1, 1, 1, 1)
     assert changes["curated_incident_parties"] == (0, 0, 0, 0)
-    assert {store.current(snapshot.name).number for snapshot in ACTIVITY_SNAPSHOTS} == {2}
-    assert_published(store, ACTIVITY_SNAPSHOTS, source)
+    assert changes["curated_code_lists"] == (7, 7, 0, 0)
+    assert {store.current(snapshot.name).number for snapshot in CURATED_SNAPSHOTS} == {2}
+    assert_published(store, CURATED_SNAPSHOTS, source)
 
 
 def test_incident_actions_are_defined_empty_before_they_are_filled(spark, odd_dir, tmp_path):
@@ -112,12 +114,50 @@ def test_incident_actions_are_defined_empty_before_they_are_filled(spark, odd_di
     assert versions[0].dtypes == versions[-1].dtypes
 
 
-def test_repeated_location_ids_are_reported(spark, odd_dir, caplog):
+def test_every_repeated_location_id_is_stored(spark, tmp_path, caplog):
+    sites = [{"location_id": number % 25} for number in range(50)] + [{"location_id": 99}]
+    source = write_sources(tmp_path / "in", organizations=[{"org_id": PROVIDER, "locations": sites}])
+    store = SnapshotStore(spark, str(tmp_path / "out"))
     with caplog.at_level(logging.WARNING, "kinledger"):
-        jobs.curated_organization_locations(spark, odd_dir)
+        assert jobs.curated_organization_locations(spark, source, target_dir=store.root).count() == 51
+    assert by_key(store.read("repeated_location_ids"), "location_id", "row_count") == dict.fromkeys(range(25), 2)
     assert "location ids repeat" in caplog.text
 
 
+@pytest.mark.parametrize("was_stopped", [False, True])
+def test_a_part_file_overwritten_at_the_same_size_is_picked_up(spark, tmp_path, was_stopped):
+    part = tmp_path / "reports" / "part-0.parquet"
+    sources = Sources.in_folder(spark, write_sources(tmp_path / "in"))
+    store, snapshots = SnapshotStore(spark, str(tmp_path / "out")), [scoped_report_versions, scoped_stages]
+
+    def refresh(state: str) -> None:
+        write_table(part, "visit_reports", [report(10, 1, state=state)])
+        reading = sources.replace({"visit_reports": str(part.parent)})
+        jobs.refresh_curated(spark, reading, snapshots, target_dir=store.root)
+
+    with stopping_at(scoped_stages.name) if was_stopped else nullcontext():
+        refresh("approved")
+    size = part.stat().st_size
+    refresh("rejected")
+    assert part.stat().st_size == size and store.read(scoped_report_versions.name).first().state == "rejected"
+
+
+def test_a_stopped_refresh_from_dataframes_reports_the_whole_change(spark, tmp_path):
+    sources = Sources.in_folder(spark, write_sources(tmp_path / "in"))
+
+    def refresh(*reports: dict) -> dict:
+        reading = sources.replace({"visit_reports": table_frame(spark, "visit_reports", list(reports))})
+        snapshots = [scoped_report_versions, scoped_stages]
+        changes = jobs.refresh_curated(spark, reading, snapshots, target_dir=str(tmp_path / "out"))
+        return by_key(changes, "snapshot", "rows_before", "rows_after", "keys_added", "keys_removed")
+
+    refresh(report(10, 1))
+    with stopping_at(scoped_stages.name):
+        refresh(report(10, 1), report(20, 1))
+    assert refresh(report(10, 1), report(20, 1))[scoped_report_versions.name] == (1, 2, 1, 0)
+    assert refresh(report(10, 1), report(20, 1))[scoped_report_versions.name] == (2, 2, 0, 0)
+
+
 @pytest.fixture(scope="module")
 def reporting_store(spark, odd_dir, tmp_path_factory) -> SnapshotStore:
     """The reporting layer after a refresh that was stopped and started again."""
@@ -220,5 +260,37 @@ def test_the_command_line_runs_a_job(spark, odd_dir, tmp_path):
     main(["provider_directory", odd_dir, *options])
     assert store.read("provider_directory").first()[REFRESHED_AT] == datetime(2024, 5, 6, 5)
     assert_same_table(spark.read.parquet(output), run_sql(definition("provider_directory"), odd_dir))
+
+
+@pytest.mark.parametrize(
+    "job", ["billing_export", "provider_directory", "curated_rebuild", "stream_daily_stage_counts", "load_delivery"]
+)
+def test_the_command_line_refuses_to_publish_without_a_target(spark, odd_dir, job, capsys):
     with pytest.raises(SystemExit):
-        main(["billing_export", odd_dir])
+        main([job, odd_dir, *["--delivery=1"] * (job == "load_delivery")])
+    assert "--target-dir" in capsys.readouterr().err.splitlines()[-1]
+
+
+def test_the_command_line_reads_the_replica(spark, tmp_path):
+    source, replica = write_sources(tmp_path / "in", visit_reports=[report(10, 1)]), str(tmp_path / "store")
+    main(["source_replication", source, "--target-dir", replica])
+    write_sources(tmp_path / "in")
+    main(["referral_visit_counts", source, "--replica-dir", replica, "--output", str(tmp_path / "rows")])
+    assert by_key(spark.read.parquet(str(tmp_path / "rows")), "referral_id", "report_count") == {1: 1}
+
+
+def test_a_stopped_night_is_finished_from_its_stored_layers(spark, odd_dir, tmp_path):
+    with pytest.raises(MissingTargetError):
+        jobs.nightly_delivery(spark, odd_dir)
+    store, folder = SnapshotStore(spark, str(tmp_path)), tmp_path / "exports" / "2025-01-01"
+    with stopping_at("visitation_referral"):
+        jobs.nightly_delivery(spark, odd_dir, target_dir=store.root)
+    assert store.current("transport_detail") and not store.current("visit_report_detail") and not folder.exists()
+
+    counts = jobs.nightly_delivery(spark, odd_dir, target_dir=store.root)
+    assert_same_table(counts, run_sql(definition("nightly_layer_counts"), odd_dir))
+    stored = (*CURATED_SNAPSHOTS, *REPORTING_DATASETS, *BILLING_DATASETS)
+    assert_published(store, stored, odd_dir)
+    assert {store.current(name).number for name in ("replica/visit_reports", *(each.name for each in stored))} == {1}
+    listed = {row["table_name"]: int(row["row_count"]) for row in read_records(folder / "transfer_summary")}
+    assert len(listed) == 20 and listed == {name: len(read_records(folder / name)) for name in listed}
