@@ -42,12 +42,13 @@ def deduplicated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """The place of each document in 24 shards of nearly equal bytes, with a checksum of the text that arrives there.
 
-    `law` names what the shards keep even. `grown_shard` is null, as such shards have no fixed way to grow by one.
+    A null text has the checksum of no bytes. `law` names what the shards keep even, and `grown_shard` is null, as such
+    shards have no fixed way to grow by one.
     """
     return assign_shards(read_table(spark, source_dir, "documents"), SHARDS).select(
         "doc_id",
         "size",
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

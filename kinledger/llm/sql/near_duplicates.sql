@@ -7,11 +7,15 @@ worded AS (
         ) AS words
     FROM documents
 ),
+placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded
+),
 shingled AS (
     SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 4, 1) + 1)]) AS shingle
-    FROM worded
-    WHERE len(words) > 0
+        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+            AS shingle
+    FROM placed
+    QUALIFY place <= greatest(n_words - 4, 1)
 ),
 sized AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingled USING (doc_id) GROUP BY doc_id
