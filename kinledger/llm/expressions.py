@@ -27,6 +27,12 @@ def largest_count(most: Column, holds: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.sequence(F.length(F.bin(most)) - 1, F.lit(0)), F.lit(0), extend)
 
 
+def common_start(one: Column, other: Column) -> Column:
+    """With how many equal characters two texts begin."""
+    shorter = F.least(F.length(one), F.length(other))
+    return let(shorter, lambda most: largest_count(most, lambda size: F.left(one, size) == F.left(other, size)))
+
+
 def banded_edit_distance(left: Column, right: Column, max_edits: int) -> Column:
     """The Levenshtein distance of two texts in characters, or `max_edits + 1` if it is larger than `max_edits`.
 
@@ -45,10 +51,7 @@ def banded_edit_distance(left: Column, right: Column, max_edits: int) -> Column:
 
 
 def _reversed_after_common_start(pair: Column) -> Column:
-    def common_start(shorter: Column) -> Column:
-        return largest_count(shorter, lambda size: F.left(pair[0], size) == F.left(pair[1], size))
-
-    shared = let(F.least(F.length(pair[0]), F.length(pair[1])), common_start)
+    shared = common_start(pair[0], pair[1])
     return let(shared, lambda size: F.transform(pair, lambda text: F.reverse(F.substr(text, size + 1))))
 
 

@@ -3,29 +3,37 @@
 If a line is cut into max_edits + 1 segments, any line within max_edits of it holds one of them unchanged and almost in
 place (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2012). So lines are indexed by their segments and their length, and
 each line probes that index with its substrings. Only lines that meet another one there are moved as text.
+
+Many distinct lines can share a segment, as those filled into one template do. Their bucket is subdivided, first by
+strands of the alphabet and then by segments of what still differs, until it is small. Neither step loses a match.
 """
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinledger.llm.expressions import banded_edit_distance, let
+from kinledger.llm.expressions import banded_edit_distance, common_start, let
 from kinledger.llm.frames import join_stored, kept, one_per_id, spare_name, with_findings
 from kinledger.sources.scratch import Scratch
 
 PLACE = ("doc_id", "line_no")
 # Lengths are indexed in classes of this width. A class shares its segment bounds, so a line probes two classes at most.
 _CLASS_WIDTH = 32
+# A key with more lines than this is worth subdividing by strands.
+_CROWDED_ABOVE = 32
 
 
 def remove_repeated_lines(
-    documents: DataFrame, max_edits: int = 2, min_length: int = 20, crowded_above: int = 32
+    documents: DataFrame, max_edits: int = 2, min_length: int = 20, largest_bucket: int = 1024
 ) -> DataFrame:
     """The documents without every line that equals an earlier line, or lies within `max_edits` characters of one.
 
     Lines end at a line feed, and are earlier by `doc_id` and then by position; the earlier line may itself be removed.
     Lines under `min_length` characters only match exactly, and blank lines always stay. `text` is replaced, and
     `kept_lines` (not counting blank ones), `exact_repeats` and `near_repeats` are added, replacing columns of those
-    names. An index key with more than `crowded_above` lines is subdivided, which changes no result.
+    names. `largest_bucket` bounds how many lines are compared with each other, and changes no result.
 
     A null or empty text is returned as it is, and so is a row without `doc_id`, which is compared with nothing. Of rows
     that share a `doc_id`, the one with the greatest text stands for all. No rows give no rows.
@@ -38,8 +46,10 @@ def remove_repeated_lines(
     lines = lines.where(~_is_blank(F.col("line"))).withColumn("length", F.length("line"))
     with Scratch(documents.sparkSession) as scratch:
         firsts = scratch.stage(_first_occurrences(lines, max_edits, min_length))
-        suspects = join_stored(lines, scratch.stage(_shared_keys(firsts, max_edits, crowded_above, scratch)), PLACE)
-        near = scratch.stage(_near_repeats(scratch.stage(_subdivided(suspects, max_edits)), max_edits))
+        hits = scratch.stage(_shared_keys(firsts, max_edits, min(largest_bucket, _CROWDED_ABOVE), scratch))
+        probes = _by_strand(join_stored(lines, hits, PLACE), max_edits, scratch)
+        probes = reduce(DataFrame.unionByName, _in_small_buckets(probes, max_edits, largest_bucket, scratch))
+        near = scratch.stage(_near_repeats(probes, max_edits))
         verdicts = join_stored(firsts.select(*PLACE), near, PLACE, "left").groupBy("doc_id")
         novel = F.collect_list(F.when(F.col("is_near").isNull(), F.col("line_no")))
         findings = kept(verdicts.agg(novel.alias("novel"), F.count("is_near").cast("int").alias("near")))
@@ -50,6 +60,17 @@ def _is_blank(line: Column) -> Column:
     return (F.ascii(line) <= ord(" ")) & ~line.rlike(r"\S")
 
 
+def _segments(length: Column, indexed_length: Column, max_edits: int) -> tuple[Column, list[tuple[int, Column]]]:
+    """The width of the segments of an indexed length, and each one's number and possible start in a text of `length`.
+
+    The first max_edits + 1 are those under which a text is indexed. Some segment i has at most i edits before it and
+    max_edits - i after it, so it moves by i at most, and the last is only sought at the end.
+    """
+    width = (indexed_length / (max_edits + 1)).cast("int")
+    starts = [(segment, width * segment) for segment in range(max_edits)] + [(max_edits, length - width)]
+    return width, starts + [(i, width * i + shift) for i in range(max_edits) for shift in range(-i, i + 1) if shift]
+
+
 def _first_occurrences(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """The place where each distinct line first occurs, and its `keys`: the indexed ones, then those it only probes."""
     line, length = F.col("line"), F.col("length")
@@ -58,10 +79,7 @@ def _first_occurrences(lines: DataFrame, max_edits: int, min_length: int) -> Dat
         return F.greatest(of_length - of_length % _CLASS_WIDTH, F.lit(min_length))
 
     def keys_in_class(shortest: Column) -> Column:
-        # Some segment i has at most i edits before it and max_edits - i after it, so the last is sought at the end.
-        width = (shortest / (max_edits + 1)).cast("int")
-        starts = [(segment, width * segment) for segment in range(max_edits)] + [(max_edits, length - width)]
-        starts += [(i, width * i + shift) for i in range(max_edits) for shift in range(-i, i + 1) if shift]
+        width, starts = _segments(length, shortest, max_edits)
         return F.array(*(F.xxhash64(shortest, F.lit(i), F.substring(line, start + 1, width)) for i, start in starts))
 
     own, below, above = (shortest_in_class(length + change) for change in (0, -max_edits, max_edits))
@@ -82,8 +100,8 @@ def _shared_keys(firsts: DataFrame, max_edits: int, crowded_above: int, scratch:
     return hits.groupBy(*PLACE).agg(F.collect_list(F.struct("key", "indexed", "crowded")).alias("hits"))
 
 
-def _subdivided(suspects: DataFrame, max_edits: int) -> DataFrame:
-    """Add the `strands` that subdivide a line's crowded keys.
+def _by_strand(suspects: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
+    """A row for each line and `key` that it hit, with crowded keys subdivided.
 
     Deal a line's characters into 2 * max_edits + 1 strands by their code. An edit changes at most two strands, so close
     lines agree on a whole strand, which lines that merely share a segment seldom do.
@@ -95,19 +113,71 @@ def _subdivided(suspects: DataFrame, max_edits: int) -> DataFrame:
         return F.transform(numbers, lambda n: F.xxhash64(n, F.filter(codes, lambda code: code % count == n)))
 
     codes = F.transform(F.split("line", ""), lambda character: F.ascii(character))
-    return suspects.withColumn("strands", F.when(F.array_contains("hits.crowded", True), let(codes, strands)))
+    stranded = suspects.withColumn("strands", F.when(F.array_contains("hits.crowded", True), let(codes, strands)))
+    hits = scratch.stage(stranded).select(F.struct(*PLACE).alias("place"), "*", F.inline("hits"))
+    keys = "explode(IF(crowded, transform(strands, strand -> xxhash64(key, strand)), array(key))) AS key"
+    return hits.selectExpr("place", "line", "length", "indexed", "line AS rest", keys)
+
+
+def _in_small_buckets(probes: DataFrame, max_edits: int, largest: int, scratch: Scratch) -> Iterator[DataFrame]:
+    """Index the lines of large buckets again by their `rest`, the part that is not yet known to agree.
+
+    A bucket's common start and end are set aside, and each pass takes a further segment out of the rest. A null rest is
+    too short to cut: such lines agree in all but a few characters.
+    """
+    while True:
+        sizes = probes.where("rest IS NOT NULL").groupBy("key").count()
+        large = scratch.stage(sizes.where(F.col("count") > largest).select("key"))
+        if not large.count():
+            yield probes
+            return
+        yield join_stored(probes, large, ["key"], "left_anti", spread_by="place")
+        crowded = join_stored(probes, large, ["key"], "left_semi", spread_by="place")
+        trimmed = join_stored(crowded, scratch.stage(_common_ends(crowded)), ["key"], spread_by="place")
+        trimmed = trimmed.withColumn("rest", F.expr("substring(rest, head + 1, length(rest) - head - tail)"))
+        probes = scratch.stage(_by_segment(trimmed, max_edits))
+
+
+def _common_ends(probes: DataFrame) -> DataFrame:
+    """For each key with an index entry, how many characters all rests share as their `head` and as their `tail`."""
+    extremes = probes.groupBy("key").agg(
+        F.expr("array(min(rest), max(rest)) AS forward"),
+        F.expr("array(min(reverse(rest)), max(reverse(rest))) AS backward"),
+        F.expr("min(length(rest)) AS shortest"),
+        F.expr("max(indexed) AS indexed"),
+    )
+    head, tail = (common_start(F.col(way)[0], F.col(way)[1]) for way in ("forward", "backward"))
+    ends = {"head": head, "tail": F.least(tail, F.col("shortest") - head)}
+    return extremes.where("indexed").withColumns(ends).select("key", *ends)
+
+
+def _by_segment(probes: DataFrame, max_edits: int) -> DataFrame:
+    """Subdivide keys by the segments of the rest, for each exact length that the rest of a close line may have."""
+    rest, size, sought = F.col("rest"), F.length("rest"), F.col("sought")
+    width, starts = _segments(size, sought, max_edits)
+    cuts = (
+        F.struct(F.lit(segment).alias("segment"), start.alias("start"), F.lit(number <= max_edits).alias("in_place"))
+        for number, (segment, start) in enumerate(starts)
+    )
+    cut = probes.withColumn("sought", F.explode(F.sequence(F.greatest(size - max_edits, F.lit(0)), size + max_edits)))
+    cut = cut.select("*", F.inline(F.array(*cuts)))
+    narrowed = {
+        "key": F.xxhash64("key", sought, "segment", F.substring(rest, F.col("start") + 1, width)),
+        "rest": F.when(width > 0, F.overlay(rest, F.lit(""), F.col("start") + 1, width)),
+        "indexed": F.col("indexed") & F.col("in_place") & (sought == size),
+    }
+    possible = F.when(width > 0, F.col("start").between(0, size - width)).otherwise(F.col("segment") == 0)
+    distinct = cut.where(possible).withColumns(narrowed).groupBy("key", "place", "rest", "line", "length")
+    return distinct.agg(F.max("indexed").alias("indexed"))
 
 
-def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
+def _near_repeats(probes: DataFrame, max_edits: int) -> DataFrame:
     """The lines close to an earlier one. The semi join stops at a line's first partner and never lists the pairs."""
-    hits = suspects.select(F.struct(*PLACE).alias("place"), "line", "length", "strands", F.inline("hits"))
-    strands = F.when(F.col("crowded"), F.col("strands")).otherwise(F.array(F.lit(0).cast("long")))
-    probes = hits.select("place", "line", "length", "key", "indexed", F.explode(strands).alias("strand"))
     is_close = F.when(
         F.expr(f"entry.place < probe.place AND abs(entry.length - probe.length) <= {max_edits}"),
         banded_edit_distance(F.col("entry.line"), F.col("probe.line"), max_edits) <= max_edits,
     )
-    meets = F.expr("entry.key = probe.key AND entry.strand = probe.strand")
+    meets = F.expr("entry.key = probe.key")
     near = probes.alias("probe").join(probes.where("indexed").alias("entry"), meets & is_close, "left_semi")
     return near.select("place.*").distinct().withColumn("is_near", F.lit(True))
 

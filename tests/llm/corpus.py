@@ -3,6 +3,7 @@
 import random
 import re
 import string
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,9 @@ def words_of(text: str | None, pattern: str = r"[^\x20\x09-\x0D]+") -> list[str]
 
 
 def edit_distance(one: str, other: str) -> int:
+    for _ in range(2):
+        shared = len(commonprefix([one, other]))
+        one, other = one[shared:][::-1], other[shared:][::-1]
     row = list(range(len(other) + 1))
     for i, a in enumerate(one, 1):
         above, row = row, [i]

@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from kinledger.llm import lines
 from kinledger.llm.expressions import banded_edit_distance
 from kinledger.llm.lines import remove_repeated_lines
 from tests.llm.corpus import edit_distance, frame, keeps_clashing_columns, with_clashing_columns, with_typos
@@ -18,20 +19,15 @@ def test_the_banded_distance_equals_the_full_one_up_to_its_limit(spark, max_edit
         assert found == min(edit_distance(a, b), max_edits + 1), (a, b)
 
 
-@pytest.mark.parametrize(("session", "max_edits", "crowded_above"), [("spark", 2, 32), ("cluster_spark", 3, 2)])
-def test_the_result_equals_a_comparison_of_all_lines(request, session, max_edits, crowded_above):
-    rng = random.Random(3)
-    models = ["".join(rng.choices("abcdé ", k=size)) for size in (6, 19, 20, 21, 31, 32, 33, 50, 63, 65)]
-    texts = [[with_typos(rng, rng.choice(models), rng.randrange(7)) for _ in range(5)] + [" "] for _ in range(50)]
-
+def by_comparing_all_lines(texts, max_edits):
     def is_near(line, other):
         comparable = min(len(line), len(other)) >= 20 and abs(len(line) - len(other)) <= max_edits
         return comparable and edit_distance(line, other) <= max_edits
 
     seen, expected = set(), []
-    for doc_id, lines in enumerate(texts):
+    for doc_id, text in enumerate(texts):
         stay, exact, near = [], 0, 0
-        for line in lines:
+        for line in text:
             if line.strip() and line in seen:
                 exact += 1
             elif any(is_near(line, other) for other in seen):
@@ -40,9 +36,32 @@ def test_the_result_equals_a_comparison_of_all_lines(request, session, max_edits
                 stay.append(line)
             seen.add(line)
         expected.append((doc_id, "\n".join(stay), len(stay) - 1, exact, near))
-    documents = frame(request.getfixturevalue(session), list(enumerate(map("\n".join, texts))))
-    assert sorted(remove_repeated_lines(documents, max_edits, crowded_above=crowded_above).collect()) == expected
     assert sum(row[4] for row in expected) > 40
+    return expected
+
+
+@pytest.mark.parametrize(("session", "max_edits"), [("spark", 2), ("cluster_spark", 3)])
+def test_the_result_equals_a_comparison_of_all_lines(request, session, max_edits):
+    rng = random.Random(3)
+    models = ["".join(rng.choices("abcdé ", k=size)) for size in (6, 19, 20, 21, 31, 32, 33, 50, 63, 65)]
+    models += [models[-1]] * 6
+    texts = [[with_typos(rng, rng.choice(models), rng.randrange(7)) for _ in range(5)] + [" "] for _ in range(50)]
+    documents = frame(request.getfixturevalue(session), list(enumerate(map("\n".join, texts))))
+    assert sorted(remove_repeated_lines(documents, max_edits).collect()) == by_comparing_all_lines(texts, max_edits)
+
+
+def test_lines_of_one_template_are_compared_in_small_buckets_and_no_match_is_lost(spark, monkeypatch):
+    rng, near_repeats, sizes = random.Random(4), lines._near_repeats, []
+
+    def measured(probes, max_edits):
+        sizes.extend(size for _, size in probes.where("rest IS NOT NULL").groupBy("key").count().collect())
+        return near_repeats(probes, max_edits)
+
+    monkeypatch.setattr(lines, "_near_repeats", measured)
+    numbers = ["".join(rng.choices("0156", k=rng.randint(6, 10))) for _ in range(200)]
+    texts = [[f"Posted by member {number}.", " "] for number in numbers]
+    cleaned = remove_repeated_lines(frame(spark, list(enumerate(map("\n".join, texts)))), largest_bucket=40)
+    assert sorted(cleaned.collect()) == by_comparing_all_lines(texts, 2) and max(sizes) <= 40
 
 
 def test_odd_rows(spark):
