@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from kinledger.llm.frames import join_stored, kept, merged_spans, spare_name, with_findings
 from kinledger.llm.ragged import ranges, to_lists
-from kinledger.llm.words import LETTERS_AND_DIGITS, Words, gram_hashes, map_slices
+from kinledger.llm.words import LETTERS_AND_DIGITS, Words, gram_hashes
+from kinledger.llm.workers import map_slices
 from kinledger.sources.scratch import Scratch
 
 # The Bloom filter of benchmark seeds: at most 32 MiB of 64-bit cells, and the parts of a seed that choose its bits.

@@ -18,7 +18,7 @@ from kinledger.llm.jaccard.neighbourhoods import neighbourhoods
 from kinledger.llm.jaccard.sets import ShingleSets
 from kinledger.llm.jaccard.voronoi import link_regions
 from kinledger.llm.ragged import run_heads
-from kinledger.llm.words import map_slices, of_text
+from kinledger.llm.workers import map_slices, of_text
 from kinledger.sources.scratch import Scratch
 
 _DIGEST = ("digest", "digest_check")
@@ -66,7 +66,7 @@ def _groups(documents: DataFrame, shingle_words: int, similarity: float, task_sh
         sightings = profiles.select(F.explode("common").alias("shingle"))
         regions = neighbourhoods(distinct, sizes, sightings, shingle_words, threshold, task_shingles, scratch)
 
-        shingles = of_text(lambda part: ShingleSets.of_texts(part, shingle_words).pack(), "binary")
+        shingles = of_text(texts, lambda part: ShingleSets.of_texts(part, shingle_words).pack(), "binary")
         members = join_stored(texts, scratch.stage(regions), ["doc_id"]).withColumn("shingles", shingles).drop("text")
         found = scratch.stage(link_regions(scratch.stage(members), threshold, task_shingles, scratch))
         reached = components(found.selectExpr("doc_id AS a", "root AS b"), scratch, task_shingles)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kinledger.llm.jaccard.components import components
 from kinledger.llm.jaccard.sets import ShingleSets
 from kinledger.llm.ragged import bounds_of, from_binary, owners_of, ranges, runs, to_binary
-from kinledger.llm.words import map_slices
+from kinledger.llm.workers import BATCH_BYTES, map_slices
 from kinledger.operators.skew import shuffle_partitions
 from kinledger.sources.scratch import Scratch
 
@@ -26,7 +26,6 @@ from kinledger.sources.scratch import Scratch
 _MOST_COMMON_SHINGLES = 1_000_000
 # A document ignores up to one in this many of the shingles that a link needs, so chance matches do not chain groups.
 _ONE_IGNORED_IN = 25
-_POSTING_SLICE_BYTES = 4 << 20
 _TIES = "doc_id long, holders long, anchor long, shingles long"
 
 
@@ -48,7 +47,7 @@ def neighbourhoods(
     total = sizes.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(shuffle_partitions(texts), math.ceil(total / task_shingles))
     post = partial(_postings, shingle_words, threshold, buckets, np.sort(common), np.argsort(common))
-    postings = map_slices(texts, post, "bucket long, keys binary, doc_ids binary", _POSTING_SLICE_BYTES)
+    postings = map_slices(texts, post, "bucket long, keys binary, doc_ids binary", BATCH_BYTES)
     ties = postings.groupBy("bucket").applyInArrow(_ties, _TIES)
     regions = components(_telling_ties(ties, sizes, threshold), scratch, task_shingles)
     return sizes.join(regions.selectExpr("node AS doc_id", "component AS region"), "doc_id")

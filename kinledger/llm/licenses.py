@@ -17,7 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from kinledger.llm.ragged import bounds_of
-from kinledger.llm.words import LETTERS_AND_DIGITS, SPACE, Words, of_text
+from kinledger.llm.words import LETTERS_AND_DIGITS, SPACE, Words
+from kinledger.llm.workers import of_text
 
 _MATCHES = "array<struct<label: string, phrase: string, edits: int, word: long, words: int, start: long, end: long>>"
 
@@ -73,7 +74,7 @@ def find_notices(documents: DataFrame, notices: Sequence[Notice] = NOTICES) -> D
     Columns with the two new names are replaced, and no rows give no rows.
     """
     scanner = _Scanner(notices, to_arrow_type(DataType.fromDDL(_MATCHES)))
-    scan = of_text(scanner.scan, f"struct<n_words: long, notices: {_MATCHES}>")
+    scan = of_text(documents, scanner.scan, f"struct<n_words: long, notices: {_MATCHES}>")
     return documents.withColumns({"n_words": scan.n_words, "notices": scan.notices})
 
 

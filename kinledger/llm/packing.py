@@ -22,11 +22,10 @@ from kinledger.llm.hilbert import curve_positions
 from kinledger.llm.ragged import bounds_of, from_binary, owners_of, ranges, to_binary, to_lists
 from kinledger.llm.splitters import START, even_targets, exchanged, find_splitters, histogram, sort_key
 from kinledger.llm.tokens import Encoder
-from kinledger.llm.words import slices
+from kinledger.llm.workers import BATCH_BYTES, map_batches, release_memory, slices
 from kinledger.operators.skew import shuffle_partitions
 
 _PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-_ENCODED_SLICE_BYTES = 4 << 20
 
 
 def default_tokenizer_path() -> str:
@@ -56,7 +55,7 @@ def pack_documents(
     id_type = np.min_scalar_type(max(Tokenizer.from_str(definition).get_vocab_size(), end_id))
     encode = partial(_encode, definition, id_type, end_id, dimensions, seed)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    encoded = kept(texts.mapInArrow(encode, "doc_id long, place long, weight long, ids binary"))
+    encoded = kept(map_batches(texts, encode, "doc_id long, place long, weight long, ids binary"))
     encoded = encoded.withColumn("key", sort_key(F.col("place"), F.col("doc_id")))
 
     splitters = [START]
@@ -68,7 +67,7 @@ def pack_documents(
     before_range = constants([splitter.weight_below for splitter in splitters], "long")[F.col("range")]
     before = before_range + F.sum("weight").over(so_far) - F.col("weight")
     placed = exchanged(encoded, "key", splitters, "range").select("doc_id", "ids", before.alias("before"))
-    return placed.mapInArrow(partial(_cut, id_type, sequence_length), _PIECES)
+    return map_batches(placed, partial(_cut, id_type, sequence_length), _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -98,7 +97,8 @@ def _encode(
     encoder = None
     for batch in batches:
         encoder = encoder or Encoder(definition, id_type)
-        for part in slices(batch["text"], _ENCODED_SLICE_BYTES):
+        for part in slices(batch["text"], BATCH_BYTES):
+            release_memory()
             ids, counts = encoder.encode(batch["text"][part])
             columns = {
                 "doc_id": batch["doc_id"][part],

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from kinledger.llm.attention import AttentionModel
 from kinledger.llm.frames import join_stored, one_per_id
 from kinledger.llm.ragged import bounds_of, from_binary, owners_of, ranges, run_heads, to_binary
-from kinledger.llm.words import Words, gram_hashes, mixed, of_text
+from kinledger.llm.words import Words, gram_hashes, mixed
+from kinledger.llm.workers import of_text
 from kinledger.sources.literals import literal_frame
 from kinledger.sources.scratch import Scratch
 
@@ -42,7 +43,8 @@ def fit_quality_model(
     drawn = known.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id")).orderBy("draw").limit(max_documents)
     with Scratch(spark) as scratch:
         sample = one_per_id(join_stored(texts, scratch.stage(drawn), ["doc_id"]))
-        sample = scratch.stage(sample.select("draw", "label", of_text(_packed_features, "binary").alias("features")))
+        encoded = of_text(sample, _packed_features, "binary").alias("features")
+        sample = scratch.stage(sample.select("draw", "label", encoded))
         room, fitting = max_passages * FEATURES * np.float32().itemsize, []
         for draw, size in sorted(sample.select("draw", F.octet_length("features")).collect()):
             if size <= room:
@@ -60,7 +62,7 @@ def score_quality(documents: DataFrame, model: AttentionModel) -> DataFrame:
     Only the text counts, so repeated rows get one score and nulls elsewhere do not matter. A null or empty text is
     scored as one passage without words. Columns with the three new names are replaced, and no rows give no rows.
     """
-    scored = of_text(partial(_scores, model), "struct<score: double, passages: long, key_passage: long>")
+    scored = of_text(documents, partial(_scores, model), "struct<score: double, passages: long, key_passage: long>")
     return documents.withColumns({name: scored[name] for name in ("score", "passages", "key_passage")})
 
 

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from kinledger.llm.frames import join_stored, kept, merged_spans, one_per_id, with_findings
 from kinledger.llm.ragged import from_binary, ranges, run_heads, to_binary
-from kinledger.llm.words import Words, gram_hashes, map_slices, slices
+from kinledger.llm.words import Words, gram_hashes
+from kinledger.llm.workers import map_slices, slices
 from kinledger.sources.scratch import Scratch
 
 _SUFFIX_ORDER = ("ahead", "doc_id", "position")

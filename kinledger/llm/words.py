@@ -1,19 +1,15 @@
 """Finding and hashing the words of many texts at once, inside a task."""
 
 import string
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from kinledger.llm.ragged import bounds_of, from_binary, ranges, runs
+from kinledger.llm.ragged import bounds_of, from_binary, ranges
 
-# Texts are processed in slices of about this size, which bounds a worker's memory and keeps its arrays in the cache.
-SLICE_BYTES = 1 << 20
 SPACE = ord(" ")
 _LONG_WORD_BYTES = 64
 
@@ -78,33 +74,3 @@ def gram_hashes(layout: np.ndarray, offsets: Sequence[int]) -> np.ndarray:
         hashes *= 0x9E3779B97F4A7C15
         hashes += layout[offset : offset + len(hashes)]
     return mixed(hashes)
-
-
-def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
-    """Consecutive rows in groups of about `slice_bytes`. A longer value is never cut."""
-    before = bounds_of(pc.binary_length(values).fill_null(0).to_numpy())[:-1]
-    return [slice(start, start + size) for start, size in zip(*runs(before // slice_bytes), strict=True)]
-
-
-def map_slices(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str, slice_bytes: int = SLICE_BYTES
-) -> DataFrame:
-    """Apply `function` to the rows in slices by the size of their `text`. It returns any number of rows, by column."""
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"], slice_bytes):
-                yield pa.record_batch(function(batch[part]))
-
-    return rows.mapInArrow(apply, schema)
-
-
-def of_text(function: Callable[[pa.Array], pa.Array], data_type: str) -> Column:
-    """The column that `function` computes from slices of the column `text`, one value for each text."""
-
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in slices(texts):
-                yield function(texts[part])
-
-    return F.arrow_udf(apply, data_type)("text")

@@ -2,7 +2,8 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kinledger.llm.words import Words, slices
+from kinledger.llm.words import Words
+from kinledger.llm.workers import slices
 from tests.llm.corpus import words_of
 
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from([*"aAé \t\n\x0b\x00\xa0.", "b" * 7, "c" * 61])).map("".join))
