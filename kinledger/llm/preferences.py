@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinledger.llm.frames import one_per_id
+
 SIDES = ("chosen", "rejected")
 
 
@@ -59,13 +61,13 @@ def format_preferences(
     has an empty completion. Other columns are ignored, and no rows give no rows.
     """
     template = template or ChatTemplate()
-    role, text = F.coalesce("role", F.lit(template.missing_role)), F.coalesce("text", F.lit(""))
-    content = F.struct(role.alias("role"), text.alias("text"))
-    turns = chosen.select("pair_id", "turn", content.alias("chosen"))
-    turns = turns.unionByName(rejected.select("pair_id", "turn", content.alias("rejected")), allowMissingColumns=True)
-    turns = turns.dropna(subset=["pair_id", "turn"]).groupBy("pair_id", "turn")
-    turns = turns.agg(*(F.max(side).alias(side) for side in SIDES))
-    parts = turns.groupBy("pair_id", F.expr(f"greatest(turn, 0) div {turns_per_row}").alias("part"))
+    turns = _turns(chosen, "chosen", template).union(_turns(rejected, "rejected", template))
+    turns = one_per_id(turns, "place", "content").select("place.*", "content")
+    turns = turns.withColumn("part", F.expr(f"greatest(turn, 0) div {turns_per_row}")).where("part IS NOT NULL")
+    # Texts cross this one exchange. Both the forks and the rendered parts are aggregated from it.
+    turns = turns.repartition("pair_id", "part").groupBy("pair_id", "part", "turn")
+    turns = turns.agg(*(F.max(F.when(F.col("side") == side, F.col("content"))).alias(side) for side in SIDES))
+    parts = turns.groupBy("pair_id", "part")
 
     differs = ~F.col("chosen").eqNullSafe(F.col("rejected"))
     forks = parts.agg(F.min(F.when(differs, F.col("turn"))).alias("fork"))
@@ -83,3 +85,11 @@ def format_preferences(
             f"{side}_mask": template.loss_mask(rest),
         }
     return paired.withColumns(columns | {"identical": F.col("fork").isNull()}).drop("turns", "fork")
+
+
+def _turns(rows: DataFrame, side: str, template: ChatTemplate) -> DataFrame:
+    role, text = F.coalesce("role", F.lit(template.missing_role)), F.coalesce("text", F.lit(""))
+    return rows.where("pair_id IS NOT NULL AND turn IS NOT NULL").select(
+        F.struct("pair_id", "turn", F.lit(side).alias("side")).alias("place"),
+        F.struct(role.alias("role"), text.alias("text")).alias("content"),
+    )

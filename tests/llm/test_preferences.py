@@ -26,6 +26,14 @@ def test_the_common_turns_are_rendered_once_and_only_assistant_text_is_trained(s
     assert (trained(row, "chosen"), trained(row, "rejected"), row.identical) == (["Sí 😀;", "Done;"], ["No;"], False)
 
 
+def test_texts_are_shuffled_once(cluster_spark, capsys):
+    turns = cluster_spark.range(99).selectExpr("id div 9 AS pair_id", "id AS turn", "'user' AS role", "hex(id) AS text")
+    pairs = format_preferences(turns, turns.where("turn % 9 < 5"))
+    assert len(pairs.collect()) == 11
+    pairs.explain()
+    assert "ReusedExchange" in capsys.readouterr().out
+
+
 def test_odd_pairs(spark):
     long = "x" * 300_000
     chosen = [(1, 0, "user", "a"), (1, 0, "user", "a"), (2, 0, None, None), (2, 1, "assistant", long)]
