@@ -15,13 +15,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinledger.llm.frames import join_stored, kept, merged_spans, one_per_id, with_findings
 from kinledger.llm.ragged import from_binary, ranges, run_heads, to_binary
 from kinledger.llm.words import Words, gram_hashes
-from kinledger.llm.workers import map_slices, slices
+from kinledger.llm.workers import SLICE_BYTES, map_slices, slices
 from kinledger.sources.scratch import Scratch
 
 _SUFFIX_ORDER = ("ahead", "doc_id", "position")
@@ -79,7 +80,9 @@ def _contested_suffixes(texts: DataFrame, min_words: int, scratch: Scratch) -> D
     contested = join_stored(retained, shared, ["opening"], "left_semi", spread_by="doc_id")
     positions = scratch.stage(contested.groupBy("doc_id").agg(F.collect_list("position").alias("positions")))
     schema = "doc_id long, position long, ahead binary, behind binary"
-    return map_slices(join_stored(texts, positions, ["doc_id"]), partial(_surroundings, min_words), schema)
+    # Monotonous text retains every suffix, so the result can be many times larger than the slice that it comes from.
+    surround = partial(_surroundings, min_words)
+    return map_slices(join_stored(texts, positions, ["doc_id"]), surround, schema, SLICE_BYTES // 4)
 
 
 def _minimisers(min_words: int, texts: pa.RecordBatch) -> dict:
@@ -105,9 +108,12 @@ def _surroundings(min_words: int, texts: pa.RecordBatch) -> dict:
     layout = layout.astype(np.uint32)
     owners = texts["positions"].value_parent_indices().to_numpy()
     positions = texts["positions"].flatten().to_numpy().astype(np.int64)
-    places = (firsts[owners] + positions)[:, None]
-    sides = {"ahead": np.arange(min_words), "behind": -1 - np.arange(_stretch(min_words))}
-    around = {side: to_binary(layout[places + way], np.full(len(places), len(way))) for side, way in sides.items()}
+    places, stretch = firsts[owners] + positions, _stretch(min_words)
+    sides = {
+        "ahead": sliding_window_view(layout, min_words)[places],
+        "behind": sliding_window_view(layout, stretch)[places - stretch, ::-1],
+    }
+    around = {side: to_binary(words, np.full(*words.shape)) for side, words in sides.items()}
     return {"doc_id": texts["doc_id"].take(owners), "position": positions} | around
 
 
