@@ -115,22 +115,28 @@ def with_supervisor(run: Run, reports: DataFrame) -> DataFrame:
     return supervised.withColumn("supervisor_name", F.expr("coalesce(supervisor_name, ' ')"))
 
 
-@dataset("visit_report_detail")
-def visit_details(run: Run) -> DataFrame:
-    """One row per live report.
-
-    All that is known of a referral is gathered first. Current versions and their holders are found on ids and times
-    alone, so the reports' contents are shuffled only once, to meet those and the supervisors.
-    """
-    run.share(parsed_referrals, condensed_holdings)
+def visited_referrals(run: Run) -> DataFrame:
+    """One narrow row per live referral, with all that the visit dataset needs to know of it."""
+    if not run.is_small("service_referrals"):
+        run.share(parsed_referrals, condensed_holdings)
     referrals = (
         expected_people(run)
         .join(referral_details(run).select("referral_id", *REFERRAL_ATTRIBUTES).distinct(), "referral_id", "left")
         .join(leading_outcomes(run, roster(run)), "referral_id", "left")
     )
+    return with_tenures(run, referrals, with_milestones=True)
+
+
+@dataset("visit_report_detail")
+def visit_details(run: Run) -> DataFrame:
+    """One row per live report.
+
+    Current versions and their holders are found on ids and times alone, so the reports' contents are shuffled only
+    once, to meet those and the supervisors.
+    """
     placing = ("referral_id", "created_at", "visit_date")
     current = current_reports(run).select("version_id", *placing)
-    current = join_referrals(run, "visit_reports", current, with_tenures(run, referrals, with_milestones=True))
+    current = join_referrals(run, "visit_reports", current, run.stage(visited_referrals(run)))
     current = with_holder(run, current).withColumns(milestones_before_visit())
     reports = with_supervisor(run, report_contents(run).drop(*placing).join(current, "version_id"))
     return with_visit_codes(run, reports.withColumns(attendance_flags())).selectExpr(*VISIT_COLUMNS)

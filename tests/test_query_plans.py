@@ -13,7 +13,7 @@ from kinledger.reporting.billing import BILLING_DATASETS
 from kinledger.reporting.children import roster
 from kinledger.reporting.incidents import incident_details
 from kinledger.reporting.referrals import referral_details
-from kinledger.reporting.visits import transport_details, visit_details
+from kinledger.reporting.visits import transport_details, visit_details, visited_referrals
 from kinledger.sources.schemas import ROW_IDS
 from kinledger.sources.tables import Sources
 
@@ -57,7 +57,7 @@ def test_the_visit_dataset_reads_and_shuffles_the_contents_of_reports_once(unske
     assert "attendees" not in ids and "description" not in contents
     assert all("EqualTo(is_current,true)" in scan and "IsNull(deleted_at)" in scan for scan in (ids, contents))
     assert sum("parent_on_time" in exchange for exchange in exchanges(plan)) == 1
-    assert len(scans(plan, "service_referrals")) <= 3
+    assert len(scans(plan + plan_of(visited_referrals(unskewed_run)), "service_referrals")) <= 3
 
 
 def test_the_roster_parses_the_history_once(unskewed_run, plan_of):
