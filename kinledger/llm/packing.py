@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kinledger.llm.expressions import constants
-from kinledger.llm.frames import kept
 from kinledger.llm.hilbert import curve_positions
 from kinledger.llm.ragged import bounds_of, from_binary, owners_of, ranges, to_binary, to_lists
-from kinledger.llm.splitters import START, even_targets, exchanged, find_splitters, histogram, sort_key
+from kinledger.llm.splitters import START, even_targets, exchanged, find_splitters, histogram, numbered, sort_key
 from kinledger.llm.tokens import Encoder
 from kinledger.llm.workers import BATCH_BYTES, map_batches, release_memory, slices
 from kinledger.operators.skew import shuffle_partitions
@@ -48,15 +47,15 @@ def pack_documents(
     this is called, and travels with the job. `dimensions` and `seed` define the projection onto the curve.
 
     A null or empty text is `end_id` alone, and a long one spans as many sequences as it needs. Documents at one place
-    on the curve follow their `doc_id`, null first. Repeated rows are each packed. Other columns are ignored, and no
-    rows give no rows.
+    on the curve follow their `doc_id`, null first, and then the order in which they were read. Repeated rows are each
+    packed, by as many tasks as they need. Other columns are ignored, and no rows give no rows.
     """
     definition = Path(tokenizer_path or default_tokenizer_path()).read_text(encoding="utf-8")
     id_type = np.min_scalar_type(max(Tokenizer.from_str(definition).get_vocab_size(), end_id))
     encode = partial(_encode, definition, id_type, end_id, dimensions, seed)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    encoded = kept(map_batches(texts, encode, "doc_id long, place long, weight long, ids binary"))
-    encoded = encoded.withColumn("key", sort_key(F.col("place"), F.col("doc_id")))
+    encoded = numbered(map_batches(texts, encode, "doc_id long, place long, weight long, ids binary"), "row")
+    encoded = encoded.withColumn("key", sort_key(F.col("place"), F.col("doc_id"), F.col("row")))
 
     splitters = [START]
     if bins := histogram(encoded):

@@ -2,17 +2,35 @@
 
 from bisect import bisect_right
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinledger.llm.expressions import constants
 from kinledger.llm.frames import spare_name
-from kinledger.llm.splitters import START, Splitter, even_targets, exchanged, find_splitters, histogram, sort_key
+from kinledger.llm.splitters import (
+    START,
+    Splitter,
+    even_targets,
+    exchanged,
+    find_splitters,
+    histogram,
+    numbered,
+    sort_key,
+)
 from kinledger.operators.skew import shuffle_partitions
 from kinledger.sources.scratch import Scratch
 
 
+class _Boundaries(NamedTuple):
+    """Where each shard and each range of work begins, and whether no tie kept one from its target."""
+
+    shard_starts: list[Splitter]
+    range_starts: list[Splitter]
+    are_even: bool
+
+
 def assign_shards(
     documents: DataFrame,
     shards: int,
@@ -32,17 +50,25 @@ def assign_shards(
     from the histograms, so no task needs a whole shard.
 
     A null text has no bytes and a null key sorts first. Every row is kept; rows that tie on the whole key, as repeated
-    rows do, take neighbouring slots of one shard. With few rows some shards stay empty, and no rows give no rows.
-    Columns with the three new names are replaced.
+    rows do, take neighbouring slots. If a tie is too heavy for even shards or ranges, the table is written once with
+    row numbers, by which the tie is parted. With few rows some shards stay empty, and no rows give no rows. Columns
+    with the three new names are replaced.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
     key, number = spare_name(documents, "key"), spare_name(documents, "range")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + row_overhead
     keyed = documents.withColumns({key: sort_key(*order_by or (F.xxhash64("text"), F.col("doc_id"))), "size": size})
-    with Scratch(documents.sparkSession) as scratch:
-        weights = scratch.stage(keyed.select(F.col(key).alias("key"), F.col("size").alias("weight")))
-        shard_starts, range_starts = _boundaries(weights, shards, tolerance, task_bytes)
+
+    def boundaries_of(rows: DataFrame) -> _Boundaries:
+        with Scratch(rows.sparkSession) as scratch:
+            weights = scratch.stage(rows.select(F.col(key).alias("key"), F.col("size").alias("weight")))
+            return _boundaries(weights, shards, tolerance, task_bytes)
+
+    shard_starts, range_starts, are_even = boundaries_of(keyed)
+    if not are_even:
+        keyed = numbered(keyed, number).withColumn(key, F.concat(key, sort_key(F.col(number)))).drop(number)
+        shard_starts, range_starts, _ = boundaries_of(keyed)
 
     shard_of = [bisect_right(shard_starts, start) - 1 for start in range_starts]
     first_slots = [start.rows_below - shard_starts[shard].rows_below for start, shard in zip(range_starts, shard_of)]
@@ -59,17 +85,16 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _boundaries(
-    weights: DataFrame, shards: int, tolerance: float, task_bytes: int
-) -> tuple[list[Splitter], list[Splitter]]:
-    """Where each shard begins, and where each range does. Ranges only share out work, so they may be uneven."""
+def _boundaries(weights: DataFrame, shards: int, tolerance: float, task_bytes: int) -> _Boundaries:
+    """Ranges only share out work, so they get more slack than shards."""
     bins = histogram(weights)
     if not bins:
-        return [START], [START]
-    total = bins[0].weight
+        return _Boundaries([START], [START], True)
+    total, heaviest = bins[0].weight, bins[0].heaviest
     ranges = shards * -(-max(shuffle_partitions(weights), total // task_bytes) // shards)
-    of_shards = even_targets(total, shards, max(tolerance * total / shards, bins[0].heaviest) / 2)
-    of_ranges = even_targets(total, ranges, total / ranges / 8)
-    within_shards = [target for number, target in enumerate(of_ranges, 1) if number % (ranges // shards)]
-    splitters = [START, *find_splitters(weights, bins, of_shards + within_shards)]
-    return sorted(splitters[:shards]), sorted(set(splitters))
+    of_shards = even_targets(total, shards, max(tolerance * total / shards, heaviest) / 2)
+    of_ranges = even_targets(total, ranges, max(total / ranges / 4, heaviest) / 2)
+    targets = of_shards + [target for number, target in enumerate(of_ranges, 1) if number % (ranges // shards)]
+    found = find_splitters(weights, bins, targets)
+    are_even = all(target.is_met_by(splitter) for target, splitter in zip(targets, found, strict=True))
+    return _Boundaries(sorted([START, *found[: shards - 1]]), sorted({START, *found}), are_even)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from kinledger.llm.expressions import constants, largest_count
+from kinledger.llm.frames import kept
 
 _PROBES_PER_PASS = 4096
 _LEAST_PROBES_PER_BIN = 16
@@ -35,6 +36,9 @@ class Target(NamedTuple):
     weight: float
     slack: float
 
+    def is_met_by(self, splitter: Splitter) -> bool:
+        return abs(splitter.weight_below - self.weight) <= self.slack
+
 
 START = Splitter("", 0, 0)
 
@@ -46,6 +50,11 @@ def sort_key(*numbers: Column) -> Column:
     return F.concat(*(F.lpad(F.hex(number), 16, "0") for number in unsigned))
 
 
+def numbered(rows: DataFrame, name: str) -> DataFrame:
+    """The rows with distinct numbers to break ties. They are stored, so every pass and every retry sees the same."""
+    return kept(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
 def even_targets(total: int, ranges: int, slack: float) -> list[Target]:
     return [Target(total * number / ranges, slack) for number in range(1, ranges)]
 
@@ -78,8 +87,8 @@ def find_splitters(weights: DataFrame, bins: list[Row], targets: Sequence[Target
         too_wide = set()
         for target in set(targets) - found.keys():
             number = min(bisect_right(weight_below, target.weight), len(bins)) - 1
-            miss, nearest = min((abs(edge.weight_below - target.weight), edge) for edge in edges[number : number + 2])
-            if miss <= target.slack or bins[number].low == bins[number].high:
+            nearest = min(edges[number : number + 2], key=lambda edge: abs(edge.weight_below - target.weight))
+            if target.is_met_by(nearest) or bins[number].low == bins[number].high:
                 found[target] = nearest
             else:
                 too_wide.add(bins[number])
@@ -97,5 +106,5 @@ def _probes_across(wide: Row, count: int) -> list[str]:
 
 def exchanged(rows: DataFrame, key: str, splitters: Sequence[Splitter], number: str) -> DataFrame:
     """Add each row's range as the column `number`, and send the row to that range's own partition."""
-    numbered = rows.withColumn(number, range_number(F.col(key), [splitter.key for splitter in splitters]))
-    return numbered.repartitionById(len(splitters), F.col(number))
+    ranged = rows.withColumn(number, range_number(F.col(key), [splitter.key for splitter in splitters]))
+    return ranged.repartitionById(len(splitters), F.col(number))

@@ -1,10 +1,12 @@
 import random
+from collections import Counter
 from itertools import pairwise, product
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kinledger.llm.hilbert import hilbert_index
@@ -65,5 +67,12 @@ def test_documents_on_one_topic_are_packed_together(spark):
     assert sum(a.doc_id % 4 == b.doc_id % 4 for a, b in pairwise(starts)) > 180
 
 
+def test_a_wholly_repeated_row_is_packed_by_many_tasks(spark):
+    packed = pack_documents(frame(spark, [(7, "one row")] * 4000), sequence_length=30)
+    pieces = packed.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(piece.sequence_id * 30 + piece.offset for piece in pieces) == list(range(0, 3 * 4000, 3))
+    assert max(Counter(piece.task for piece in pieces).values()) < 4000 / 6
+
+
 def test_an_empty_table(spark):
     assert pack_documents(frame(spark, [])).collect() == []

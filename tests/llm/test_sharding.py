@@ -2,6 +2,7 @@ import random
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from kinledger.llm.sharding import assign_shards, write_shards
@@ -25,6 +26,17 @@ def test_shards_are_even_although_a_third_of_the_rows_are_copies(spark):
     assert len(sizes) == 7 and all(abs(size * 7 / sum(sizes) - 1) <= 0.004 for size in sizes)
 
 
+@pytest.mark.parametrize("repeated", [(7, "one row, over and over"), (None, None)])
+def test_a_wholly_repeated_row_is_spread_over_shards_and_tasks(spark, repeated):
+    rows = [repeated if number % 3 == 0 else (number, f"text {number}") for number in range(6000)]
+    sharded = assign_shards(with_clashing_columns(frame(spark, rows)), 12, tolerance=0.01)
+    sharded = sharded.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:2] for row in sharded) == Counter(rows) and keeps_clashing_columns(sharded)
+    sizes = [sum(row.size for row in shard) for shard in by_shard(sharded).values()]
+    assert len(sizes) == 12 and all(abs(size * 12 / sum(sizes) - 1) <= 0.01 for size in sizes)
+    assert len({row.task for row in sharded if row[:2] == repeated}) >= 3
+
+
 def test_written_shards_follow_an_uneven_key(spark, tmp_path):
     ids = sorted({sign * number**7 for number in range(500) for sign in (-1, 1)} | {-(2**63), 2**63 - 1})
     documents = frame(spark, [(doc_id, "text") for doc_id in ids])
