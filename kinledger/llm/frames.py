@@ -1,8 +1,9 @@
 """DataFrame steps that several operators share."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -12,6 +13,10 @@ from kinledger.sources.scratch import Scratch
 
 # What a row of a broadcast hash table takes beyond its columns, in 8-byte values.
 _ROW_OVERHEAD = 3
+# A Bloom filter of join keys has 64-bit cells. These parts of a key's hash choose its bits, and with more keys to a
+# cell than this the filter would let too much through to be worth its broadcast.
+_BIT_SHIFTS = (46, 52, 58)
+_MOST_KEYS_PER_CELL = 24
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -61,6 +66,8 @@ def join_stored(
     """Join to a stored table of numbers and lists of numbers, which is broadcast only if its counted size allows it.
 
     Otherwise both sides are shuffled, and where `rows` can repeat a key, its heavy keys are salted by `spread_by`.
+    While a Bloom filter of the stored keys fits the same limit, the rows that fail it stay out of the shuffle. `how` is
+    inner, left, left_semi or left_anti.
     """
     limits = Limits.of(rows.sparkSession)
     values = F.lit(_ROW_OVERHEAD + len(stored.columns))
@@ -69,11 +76,34 @@ def join_stored(
             element = field.dataType.elementType
             width = len(element) + 2 if isinstance(element, StructType) else 1
             values += F.coalesce(F.array_size(field.name), F.lit(0)) * width
-    if (stored.agg(F.sum(values)).first()[0] or 0) <= limits.broadcast_ids:
+    keys, size = stored.agg(F.count("*"), F.sum(values)).first()
+    if (size or 0) <= limits.broadcast_ids:
         return rows.join(F.broadcast(stored), list(on), how)
-    if spread_by is None:
-        return rows.join(stored, list(on), how)
-    return salted_join(rows, stored, find_heavy_keys(rows, on[0], limits.heavy_key_rows), spread_by, how, on[1:])
+
+    def shuffled(candidates: DataFrame) -> DataFrame:
+        if spread_by is None:
+            return candidates.join(stored, list(on), how)
+        heavy = find_heavy_keys(candidates, on[0], limits.heavy_key_rows)
+        return salted_join(candidates, stored, heavy, spread_by, how, on[1:])
+
+    cells = min(keys, limits.broadcast_ids // (_ROW_OVERHEAD + 2))
+    hash_alike = rows.select(*on).dtypes == stored.select(*on).dtypes
+    if keys > _MOST_KEYS_PER_CELL * cells or not hash_alike:
+        return shuffled(rows)
+    bloom_filter, passes = _bloom_filter(rows, stored, on, cells)
+    joined = shuffled(rows.join(bloom_filter, passes, "left_semi"))
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(rows.join(bloom_filter, passes, "left_anti"), allowMissingColumns=True)
+
+
+def _bloom_filter(rows: DataFrame, stored: DataFrame, on: Sequence[str], cells: int) -> tuple[DataFrame, Column]:
+    """A broadcast table of at most `cells` rows, and a condition by which each of `rows` with a stored key joins it."""
+    cell, bits, hashed = spare_name(rows, "cell"), spare_name(rows, "bits"), F.xxhash64(*on)
+    positions = (F.shiftrightunsigned(hashed, shift).bitwiseAND(63).cast("int") for shift in _BIT_SHIFTS)
+    mask = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.expr("1L"), at) for at in positions))
+    filled = stored.groupBy(F.pmod(hashed, cells).alias(cell)).agg(F.bit_or(mask).alias(bits))
+    return F.broadcast(filled), (F.pmod(hashed, cells) == F.col(cell)) & (F.col(bits).bitwiseAND(mask) == mask)
 
 
 def with_findings(documents: DataFrame, findings: DataFrame, on: str) -> tuple[DataFrame, list[str]]:

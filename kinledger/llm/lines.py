@@ -50,9 +50,7 @@ def remove_repeated_lines(
         probes = _by_strand(join_stored(lines, hits, PLACE), max_edits, scratch)
         probes = reduce(DataFrame.unionByName, _in_small_buckets(probes, max_edits, largest_bucket, scratch))
         near = scratch.stage(_near_repeats(probes, max_edits))
-        verdicts = join_stored(firsts.select(*PLACE), near, PLACE, "left").groupBy("doc_id")
-        novel = F.collect_list(F.when(F.col("is_near").isNull(), F.col("line_no")))
-        findings = kept(verdicts.agg(novel.alias("novel"), F.count("is_near").cast("int").alias("near")))
+        findings = kept(_findings(lines, firsts, near))
     return _rewritten(documents, findings)
 
 
@@ -182,14 +180,21 @@ def _near_repeats(probes: DataFrame, max_edits: int) -> DataFrame:
     return near.select("place.*").distinct().withColumn("is_near", F.lit(True))
 
 
+def _findings(lines: DataFrame, firsts: DataFrame, near: DataFrame) -> DataFrame:
+    """For each document that loses a line, the numbers of its `novel` lines and how many `near` repeats it has."""
+    novel = F.collect_list(F.when(F.col("is_near").isNull(), F.col("line_no")))
+    verdicts = join_stored(firsts.select(*PLACE), near, PLACE, "left").groupBy("doc_id")
+    verdicts = verdicts.agg(novel.alias("novel"), F.count("is_near").cast("int").alias("near"))
+    counted = lines.groupBy("doc_id").count().join(verdicts, "doc_id", "left")
+    return counted.withColumn("novel", F.coalesce("novel", F.array())).where("size(novel) < count").drop("count")
+
+
 def _rewritten(documents: DataFrame, findings: DataFrame) -> DataFrame:
     joined, (novel, near) = with_findings(documents, findings, "doc_id")
 
     def rewrite(lines: Column) -> Column:
         def outcome(blank: Column) -> Column:
-            numbers = F.sequence(F.lit(0), F.size(lines) - 1)
-            judged = F.coalesce(F.col(novel), F.array())
-            stay = F.when(F.col("doc_id").isNull(), F.array_except(numbers, blank)).otherwise(judged)
+            stay = F.coalesce(novel, F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), blank))
             text = F.array_join(F.transform(F.sort_array(F.concat(stay, blank)), lambda number: lines[number]), "\n")
             removed = F.size(lines) - F.size(blank) - F.size(stay)
             return F.struct(text.alias("text"), F.size(stay).alias("kept"), removed.alias("removed"))
