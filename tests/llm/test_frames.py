@@ -1,8 +1,11 @@
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 
+from kinledger.llm import frames
 from kinledger.llm.frames import join_stored
+from kinledger.llm.queries import benchmark_contamination, deduplicated_lines, deduplicated_passages, near_duplicates
 from tests.llm.corpus import frame, with_clashing_columns
 
 ROWS = [(number % 700 if number % 3 else 40, number % 2, f"text {number}") for number in range(2000)] + [(None, 0, "")]
@@ -40,3 +43,11 @@ def test_keys_of_different_widths_still_meet(spark):
 def test_a_bloom_filter_is_built_only_where_it_fits_and_the_table_does_not(spark, capsys, limit, is_filtered):
     join_stored(*sides(spark, limit), ["doc_id"]).explain()
     assert ("bit_or" in capsys.readouterr().out) == is_filtered
+
+
+@pytest.mark.parametrize("job", [benchmark_contamination, deduplicated_lines, deduplicated_passages, near_duplicates])
+def test_bloom_filters_change_no_result_of_a_job(spark, data_dir, monkeypatch, job):
+    folder, session, spy = str(data_dir / "sf0.01"), spark.newSession(), Mock(wraps=frames._bloom_filter)
+    session.conf.set("spark.kinledger.broadcastIds", FILTERED)
+    monkeypatch.setattr(frames, "_bloom_filter", spy)
+    assert sorted(job(session, folder).collect()) == sorted(job(spark, folder).collect()) and spy.called
