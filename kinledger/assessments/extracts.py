@@ -41,7 +41,7 @@ def write_extracts(run: Run, export_dir: str) -> DataFrame:
     with run.sharing():
         written = in_parallel(run.spark, {name: partial(write, name, build) for name, build in builders.items()})
     counts = literal_frame(run.spark, list(written.items()), "table_name string, row_count bigint")
-    delivery.write(counts_output, counts)
+    delivery.write(counts_output, counts, is_signal=True)
     return counts
 
 

@@ -37,7 +37,7 @@ def export_datasets(run: Run, datasets: Sequence[Dataset], export_dir: str | Non
     delivery.supersede(summary_name)
     exported = in_parallel(run.spark, {dataset.name: partial(export, dataset) for dataset in datasets})
     summary = literal_frame(run.spark, list(exported.values()), SUMMARY_SCHEMA)
-    delivery.write(summary_name, summary)
+    delivery.write(summary_name, summary, is_signal=True)
     return summary
 
 

@@ -26,8 +26,9 @@ _DIALECT = {
 class Delivery:
     """A folder of delimited outputs for an outside recipient. Each output is a folder of part files with headers.
 
-    An output appears under its name only when it is complete. One that it replaces is kept below `_superseded`, as the
-    record of what was handed over before.
+    An output is complete once it holds Spark's `_SUCCESS` marker. A first output is written in place, since an object
+    store renames a folder by copying it. A replacement is drafted elsewhere, so the earlier output stays until the new
+    one is whole, and is then kept below `_superseded` as the record of what was handed over before.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str, separator: str = ",", time_zone: str = "UTC"):
@@ -39,18 +40,23 @@ class Delivery:
         self._files = Files(spark)
         self._options = {**_DIALECT, "sep": separator, "timeZone": time_zone}
 
-    def write(self, output: str, rows: DataFrame, order: Sequence = ()) -> int:
+    def write(self, output: str, rows: DataFrame, order: Sequence = (), is_signal: bool = False) -> int:
         """Write an output and return the number of records, counted as they are written.
 
-        With an `order`, the part files are in that order when taken by name.
+        With an `order`, the part files are in that order when taken by name. An output whose presence `is_signal` to
+        the recipient is always drafted, so that its name never appears before its records.
         """
         written = Observation()
         ordered = rows.orderBy(*order) if order else rows
         zoned = ordered.withColumns({name: as_instant(F.col(name)) for name in _timestamp_columns(rows.schema)})
-        draft = f"{self._drafts}-{output}"
-        zoned.observe(written, F.count("*").alias("records")).write.options(**self._options).csv(draft)
-        self.supersede(output)
-        self._files.move(draft, f"{self.folder}/{output}")
+        writer = zoned.observe(written, F.count("*").alias("records")).write.options(**self._options)
+        target, draft = f"{self.folder}/{output}", f"{self._drafts}-{output}"
+        if is_signal or self._files.exists(target):
+            writer.csv(draft)
+            self.supersede(output)
+            self._files.move(draft, target)
+        else:
+            writer.csv(target)
         return written.get["records"]
 
     def supersede(self, output: str) -> None:
