@@ -9,16 +9,19 @@ from kinledger.llm.words import SPACE
 
 # The UTF-8 bytes with which white space beyond ASCII begins.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+# The marks that commonly follow a word. Cut off, they no longer make it a new word.
+_CLOSING_MARKS = ".,\n"
 _REMEMBERED_BYTES = 24 << 20
 _CALL_BYTES = 4096
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 class Encoder:
     """Gives exactly the tokenizer's ids without added special tokens.
 
-    A plain byte-level tokenizer starts afresh at every space that is followed by a visible character. Texts are cut
-    there into words, and each distinct word is encoded once and remembered, which is several times faster. Any other
-    tokenizer gets the texts whole.
+    A plain byte-level tokenizer starts afresh at every space that is followed by a visible character, and at every mark
+    that follows a letter. Texts are cut there into words, and each distinct word is encoded once and remembered, which
+    is several times faster. Any other tokenizer gets the texts whole.
     """
 
     def __init__(self, definition: str, id_type: np.dtype):
@@ -37,6 +40,7 @@ class Encoder:
         )
         self._opens_word = np.arange(256) > SPACE
         self._opens_word[[*_WIDE_SPACE_LEADS, *(one.content.encode()[0] for one in added)]] = False
+        self._marks = [ord(mark) for mark in _CLOSING_MARKS if not any(mark in one.content for one in added)]
         ids = range(tokenizer.get_vocab_size())
         self._token_bytes = np.array([len(tokenizer.id_to_token(token) or "") for token in ids])
         self._words = self._ids_of_words = pa.array([], pa.binary())
@@ -51,6 +55,9 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(data[:-1] == SPACE)
         is_cut[spaces] = self._opens_word[data[spaces + 1]]
+        for mark in self._marks:
+            before = np.flatnonzero(data[1:] == mark)
+            is_cut[before + 1] = _IS_LETTER[data[before]]
         is_cut[bounds_of(sizes)] = True
         cuts = np.flatnonzero(is_cut)
         ids, counts = from_binary(self._recalled(to_binary(data, np.diff(cuts))), self._id_type)

@@ -14,7 +14,7 @@ from kinledger.llm.packing import assemble_sequences, default_tokenizer_path, pa
 from kinledger.llm.tokens import Encoder
 from tests.llm.corpus import frame, invented_words, with_clashing_columns
 
-FRAGMENTS = [*"aé1.'s<\n\t\r\x00\x1c\x85\xa0 　😀", " ", " ", "  ", " the", "<|endoftext|>"]
+FRAGMENTS = [*"aé1.'s<\n\t\r\x00\x1c\x85\xa0 　😀", " ", " ", "  ", " the", "Z,", "a.\n", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
