@@ -1,5 +1,7 @@
 """Handing the assessment store to its two consumers: a file recipient and a staging area."""
 
+import json
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,22 +18,36 @@ from kinledger.assessments.documents import all_forms, kept_forms
 from kinledger.assessments.ratings import DOMAINS, flat_ratings
 from kinledger.operators.skew import repeated, salted_join
 from kinledger.operators.summaries import row_counts
+from kinledger.plans.exports import export_once
 from kinledger.plans.parallel import in_parallel
 from kinledger.plans.run import Builder, Run
-from kinledger.sources.delimited import Delivery
-from kinledger.sources.literals import literal_frame
+from kinledger.sources.delimited import Dialect
+from kinledger.sources.delivery import Delivery, Receipt
 
 STAGING_TABLES = ("common", *DOMAINS)
 
 
+def extract_delivery(spark: SparkSession, export_dir: str) -> Delivery:
+    """The one folder in which each night's extracts replace the last."""
+    return Delivery(spark, f"{export_dir.rstrip('/')}/assessments", Dialect("|"))
+
+
+def counts_name(day: date) -> str:
+    """The summary of a day's extracts. It names their editions, so those stay readable after later days'."""
+    return f"row_counts_{day}"
+
+
 def write_extracts(run: Run, export_dir: str) -> DataFrame:
-    """Write the six extracts to `<export_dir>/assessments`, then their row counts, which are also returned."""
-    delivery = Delivery(run.spark, export_dir, "assessments", separator="|")
-    counts_output = f"row_counts_{run.as_of.date()}"
-    delivery.supersede(counts_output)
+    """Write the six extracts to `<export_dir>/assessments`, then their row counts, which are also returned.
+
+    Until those counts are written, a run with the same present time and sources keeps the extracts that are done.
+    """
+    delivery, summary = extract_delivery(run.spark, export_dir), counts_name(run.as_of.date())
+    versions = [run.sources.version(table) for table in ("case_documents", "assessment_forms")]
+    contents = None if None in versions else json.dumps([run.as_of.isoformat(), delivery.editions(summary), *versions])
 
-    def write(name: str, build: Builder) -> int:
-        return delivery.write(name, build(run).withColumn("extracted_at", run.now))
+    def write(name: str, build: Builder) -> Receipt:
+        return export_once(run, delivery, name, lambda: build(run).withColumn("extracted_at", run.now), lambda: contents)
 
     builders = {
         "assessment_common": common_attributes,
@@ -39,10 +55,8 @@ def write_extracts(run: Run, export_dir: str) -> DataFrame:
         **{domain: partial(_kept_ratings, domain=domain) for domain in DOMAINS},
     }
     with run.sharing():
-        written = in_parallel(run.spark, {name: partial(write, name, build) for name, build in builders.items()})
-    counts = literal_frame(run.spark, list(written.items()), "table_name string, row_count bigint")
-    delivery.write(counts_output, counts, is_signal=True)
-    return counts
+        receipts = in_parallel(run.spark, {name: partial(write, name, build) for name, build in builders.items()})
+    return delivery.summarize(summary, receipts).select("table_name", "row_count")
 
 
 def _kept_ratings(run: Run, domain: str) -> DataFrame:

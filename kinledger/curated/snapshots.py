@@ -15,6 +15,7 @@ from kinledger.operators.summaries import repeated_keys
 from kinledger.operators.windows import running_sum, with_windows
 from kinledger.plans.run import REFRESHED_AT, Run, dataset
 from kinledger.records.incidents import named_actions
+from kinledger.sources.layout import Layout
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +29,7 @@ SERVICE_FLAGS = {
 }
 # The code lists that the other snapshots point into.
 SNAPSHOT_CODE_LISTS = ("stage", "party_type", "action_type")
+BY_VISIT_MONTH = ("visit_month", "date_format(visit_date, 'yyyy-MM')")
 
 
 @dataset("curated_organization_locations")
@@ -47,7 +49,7 @@ def repeated_locations(run: Run) -> DataFrame:
     return repeats
 
 
-@dataset("curated_service_referrals", unique=["version_id"])
+@dataset("curated_service_referrals", unique=["version_id"], layout=Layout(("org_id", "referral_id")))
 def contracted_referral_versions(run: Run) -> DataFrame:
     """Every version held by a contracted organization, with service flags and its rank among the kept versions."""
     versions = run.sources["service_referrals"]
@@ -65,13 +67,13 @@ def contracted_referral_versions(run: Run) -> DataFrame:
     )
 
 
-@dataset("curated_timeline_stages", unique=["stage_id"])
+@dataset("curated_timeline_stages", unique=["stage_id"], layout=Layout(("referral_id",)))
 def scoped_stages(run: Run) -> DataFrame:
     """The timeline steps of in-scope referrals, whichever organization logged them."""
     return in_scope(run, "timeline_stages", run.sources["timeline_stages"])
 
 
-@dataset("curated_visit_reports", unique=["version_id"])
+@dataset("curated_visit_reports", unique=["version_id"], layout=Layout(("referral_id",), BY_VISIT_MONTH))
 def scoped_report_versions(run: Run) -> DataFrame:
     """All visit report versions of in-scope referrals."""
     return in_scope(run, "visit_reports", run.sources["visit_reports"])

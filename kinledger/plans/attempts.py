@@ -1,52 +1,93 @@
-"""Recording that a refresh has begun and that it has finished, so that only an unfinished one is ever resumed.
+"""Recording that a refresh has begun and how it ended, so that only an unfinished one is ever resumed.
 
-    <target>/_attempts/<job>/<number>.json      the attempt's run id, its inputs, and the versions it set out from
+    <target>/_attempts/<job>/<number>.json      the attempt's run id, its present time, and the versions it set out from
+    <target>/_attempts/<job>/<number>.steps     what became of each step, one JSON document per line
     <target>/_attempts/<job>/<number>.finished  written once all of its steps have succeeded
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
+from functools import partial
 
-from kinledger.plans.run import Dataset, Run
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from kinledger.plans.journal import STEP_SCHEMA
+from kinledger.plans.run import Run
 from kinledger.sources.files import Files
+from kinledger.sources.literals import empty_frame
+from kinledger.sources.store import SnapshotStore
+
+LOG_SCHEMA = f"job string, attempt int, run_id string, as_of timestamp_ntz, {STEP_SCHEMA}"
 
 
 @dataclass(frozen=True)
 class Attempt:
-    """`base` is the version that each dataset had before the refresh, however often that was stopped since."""
+    """`base` is the version that each table had before the refresh, however often that was stopped since."""
 
     run_id: str
     as_of: str
-    fingerprint: str | None
     base: dict[str, int]
 
 
-@contextmanager
-def attempting(run: Run, job: str, tables: Sequence[str], datasets: Sequence[Dataset] = ()) -> Iterator[Attempt]:
-    """Carry out a refresh from the source `tables` within this block.
+class Attempts:
+    """The attempts of all jobs that refresh one store."""
 
-    After a finished refresh everything is built again. After a stopped one, a run that was not given an id takes over
-    its id, and so its published datasets, provided that the present time and every source file are still the same.
-    """
-    files, folder = Files(run.spark), f"{run.store.root}/_attempts/{job}"
-    run.require_declared_columns(tables)
-    fingerprint = run.sources.fingerprint(tables) if run.target_dir else None
+    def __init__(self, store: SnapshotStore):
+        self.folder = f"{store.root}/_attempts"
+        self._files = Files(store.spark)
+
+    def _path(self, job: str, number: int, ending: str = "json") -> str:
+        return f"{self.folder}/{job}/{number:010d}.{ending}"
+
+    def last_number(self, job: str) -> int:
+        return self._files.last_number(partial(self._path, job))
+
+    def record(self, job: str, number: int, ending: str, documents: Iterable[dict] = ()) -> None:
+        self._files.create_text(self._path(job, number, ending), "\n".join(map(json.dumps, documents)))
 
-    def path(number: int, ending: str = "json") -> str:
-        return f"{folder}/{number:010d}.{ending}"
+    def unfinished(self, job: str) -> Attempt | None:
+        """The job's last attempt, if it is still running or was stopped."""
+        last = self.last_number(job)
+        if not last or self._files.exists(self._path(job, last, "finished")):
+            return None
+        record = json.loads(self._files.read_text(self._path(job, last)))
+        return Attempt(*(record[field.name] for field in fields(Attempt)))
 
-    last = files.last_number(path)
-    if last and not files.exists(path(last, "finished")):
-        stopped = Attempt(**json.loads(files.read_text(path(last))))
+    def all_unfinished(self) -> list[Attempt]:
+        return list(filter(None, map(self.unfinished, self._files.names(f"{self.folder}/*"))))
+
+
+@contextmanager
+def attempting(run: Run, job: str, tables: Iterable[str]) -> Iterator[Attempt]:
+    """Refresh the stored `tables` within this block.
+
+    After a finished refresh everything is built again. After a stopped one with the same present time, a run that was
+    not given an id takes over its id, and so keeps each of its steps whose own source tables have not changed since.
+    """
+    attempts = Attempts(run.store)
+    if stopped := attempts.unfinished(job):
         base = stopped.base
-        is_unchanged = fingerprint and (stopped.as_of, stopped.fingerprint) == (run.as_of.isoformat(), fingerprint)
-        if is_unchanged and not run.is_named:
+        if stopped.as_of == run.as_of.isoformat() and not run.is_named:
             run.run_id = stopped.run_id
     else:
-        base = {each.name: version.number for each in datasets if (version := run.store.current(each.name))}
-    attempt = Attempt(run.run_id, run.as_of.isoformat(), fingerprint, base)
-    files.create_text(path(last + 1), json.dumps(asdict(attempt)))
-    yield attempt
-    files.create_text(path(last + 1, "finished"), "")
+        base = {table: version.number for table in tables if (version := run.store.current(table))}
+    run.follow_sources()
+    attempt, number = Attempt(run.run_id, run.as_of.isoformat(), base), attempts.last_number(job) + 1
+    attempts.record(job, number, "json", [asdict(attempt)])
+    try:
+        yield attempt
+    finally:
+        heading = {"job": job, "attempt": number, "run_id": attempt.run_id, "as_of": attempt.as_of}
+        attempts.record(job, number, "steps", [heading | asdict(step) for step in list(run.journal.steps.values())])
+    attempts.record(job, number, "finished")
+
+
+def refresh_log(spark: SparkSession, target_dir: str) -> DataFrame:
+    """Each step of each attempt to refresh a target: built, kept, failed or blocked, by what, and from which tables."""
+    pattern = f"{Attempts(SnapshotStore(spark, target_dir)).folder}/*/*.steps"
+    if not Files(spark).names(pattern):
+        return empty_frame(spark, StructType.fromDDL(LOG_SCHEMA))
+    return spark.read.json(pattern, LOG_SCHEMA)

@@ -1,53 +1,73 @@
 """Handing datasets to the agency as CSV files in a folder named for the run's date."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import nullcontext
-from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kinledger.plans.attempts import attempting
 from kinledger.plans.parallel import in_parallel
-from kinledger.plans.refresh import REPORTING_DATASETS, REPORTING_SOURCES
+from kinledger.plans.refresh import REPORTING_DATASETS, names_of
 from kinledger.plans.run import Dataset, Run
-from kinledger.reporting.billing import BILLING_DATASETS
-from kinledger.sources.delimited import Delivery
-from kinledger.sources.literals import literal_frame
+from kinledger.reporting.billing import BILLING_DATASETS, all_charges
+from kinledger.sources.delimited import Dialect
+from kinledger.sources.delivery import Delivery, Receipt
 
-# The zone in which the recipients read times.
-RECIPIENT_TIME_ZONE = "America/Los_Angeles"
-SUMMARY_SCHEMA = "table_name string, row_count bigint, exported_at timestamp_ntz"
+# The recipients read commas and Pacific time.
+TRANSFER_DIALECT = Dialect(",", "America/Los_Angeles")
+TRANSFER_SUMMARY = "transfer_summary"
+TRANSFER_DATASETS = (*REPORTING_DATASETS, *BILLING_DATASETS)
 
 
-def export_datasets(run: Run, datasets: Sequence[Dataset], export_dir: str | None, summary_name: str) -> DataFrame:
-    """Export datasets and then their summary, which is returned. Its presence tells that the transfer is complete.
+def export_name(output: str) -> str:
+    """The name of the step that writes an output."""
+    return f"export/{output}"
+
+
+def dated_transfer(run: Run, export_dir: str | None) -> Delivery:
+    root = (export_dir or run.default_export_dir).rstrip("/")
+    return Delivery(run.spark, f"{root}/{run.as_of.date()}", TRANSFER_DIALECT)
+
+
+def export_once(
+    run: Run, delivery: Delivery, output: str, rows: Callable[[], DataFrame], made_from: Callable[[], str | None], order=()
+) -> Receipt:
+    """Write an output, unless its receipt shows that it was already made from the very same contents."""
+    with run.journal.step(export_name(output)) as step:
+        contents, receipt = made_from(), delivery.receipt(output)
+        if contents and receipt and receipt.made_from == contents:
+            step.outcome = "kept"
+            return receipt
+        return delivery.write(output, rows(), order, contents)
 
-    A run with a target first publishes there whatever it has not yet. A run without one writes the files directly.
-    """
-    root = export_dir or run.default_export_dir
-    delivery = Delivery(run.spark, root, str(run.as_of.date()), time_zone=RECIPIENT_TIME_ZONE)
-    if run.target_dir:
-        run.publish_all(datasets)
 
-    def export(dataset: Dataset) -> tuple:
-        records = delivery.write(dataset.name, dataset(run), dataset.sort_columns())
-        return dataset.name, records, datetime.now(UTC).replace(tzinfo=None)
+def export_dataset(run: Run, transfer: Delivery, dataset: Dataset) -> Receipt:
+    """Export the run's rows of a dataset. If it publishes them, each stored copy is exported only once."""
+    rows, copy = partial(dataset, run), partial(run.copy_of, dataset)
+    return export_once(run, transfer, dataset.name, rows, copy, dataset.sort_columns())
 
-    delivery.supersede(summary_name)
-    exported = in_parallel(run.spark, {dataset.name: partial(export, dataset) for dataset in datasets})
-    summary = literal_frame(run.spark, list(exported.values()), SUMMARY_SCHEMA)
-    delivery.write(summary_name, summary, is_signal=True)
-    return summary
+
+def export_datasets(run: Run, job: str, datasets: Sequence[Dataset], transfer: Delivery) -> DataFrame:
+    """Export datasets, enter them in the transfer summary once all are written, and return their rows of it.
+
+    A run with a target first publishes them there, and resumes after a stop. A run without one writes only the files.
+    """
+    with attempting(run, job, names_of(datasets)) if run.target_dir else nullcontext(), run.sharing():
+        run.will_publish(datasets if run.target_dir else ())
+        exports = {dataset.name: partial(export_dataset, run, transfer, dataset) for dataset in datasets}
+        return transfer.summarize(TRANSFER_SUMMARY, in_parallel(run.spark, exports))
 
 
 def reporting_csv_export(spark: SparkSession, source_dir: str, export_dir: str | None = None, **options) -> DataFrame:
     """Export the seventeen reporting datasets with a transfer summary of their row counts."""
     run = Run(spark, source_dir, **options)
-    with attempting(run, "export", REPORTING_SOURCES) if run.target_dir else nullcontext(), run.sharing():
-        return export_datasets(run, REPORTING_DATASETS, export_dir, "transfer_summary")
+    return export_datasets(run, "export", REPORTING_DATASETS, dated_transfer(run, export_dir)).drop("folder")
 
 
 def billing_export(spark: SparkSession, source_dir: str, export_dir: str | None = None, **options) -> DataFrame:
-    """Export the visit, intake and incident billing tables beside the reporting datasets, with their own summary."""
-    return export_datasets(Run(spark, source_dir, **options), BILLING_DATASETS, export_dir, "billing_summary")
+    """Add the visit, intake and incident billing tables to the day's transfer; returns every charge in their files."""
+    run = Run(spark, source_dir, **options)
+    transfer = dated_transfer(run, export_dir)
+    export_datasets(run, "billing", BILLING_DATASETS, transfer)
+    return all_charges({name: transfer.read(transfer.receipt(name)) for name in names_of(BILLING_DATASETS)})

@@ -1,64 +1,92 @@
-"""The whole night as one job: sources to replica, replica to snapshots, snapshots to reports, reports to files."""
+"""The whole night as one job: sources to replica, replica to snapshots, snapshots to reports, reports to files.
+
+There is no barrier between the layers. Every step is started at once and waits only for the tables that it reads, so
+providers are exported while visits are still being copied, and a failure holds back nothing that is independent of it.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kinledger.curated import snapshots
 from kinledger.curated.scope import join_foreign
 from kinledger.operators.summaries import labelled_union, row_counts
 from kinledger.plans.attempts import attempting
-from kinledger.plans.exports import export_datasets
-from kinledger.plans.refresh import REPORTING_DATASETS, REPORTING_SOURCES, publish_curated
-from kinledger.plans.replication import from_replica, replicate
+from kinledger.plans.exports import TRANSFER_DATASETS, TRANSFER_SUMMARY, dated_transfer, export_dataset, export_name
+from kinledger.plans.parallel import in_parallel
+from kinledger.plans.refresh import REPORTING_DATASETS, names_of
+from kinledger.plans.replication import ALLOW_LIST, Replica, replica_name
 from kinledger.plans.run import Run
-from kinledger.reporting.billing import BILLING_DATASETS
-from kinledger.reporting.incidents import incident_actions
 from kinledger.sources.scratch import session_folder
 
-# The snapshots that stand in for source tables when the reports are built. Referral versions and organizations come
-# from the replica, since handoffs and current versions also depend on holders that the snapshots leave out.
-SNAPSHOT_SOURCES = {
-    "timeline_stages": snapshots.scoped_stages,
-    "visit_reports": snapshots.scoped_report_versions,
-    "incident_reports": snapshots.scoped_incidents,
-    "incident_parties": snapshots.scoped_parties,
+_CURATED = (*snapshots.CURATED_SNAPSHOTS, snapshots.repeated_locations)
+# The tables that a night stores in each layer.
+STORED_LAYERS = {
+    "replica": [replica_name(table) for table in ALLOW_LIST],
+    "curated": names_of(_CURATED),
+    "reporting": names_of(TRANSFER_DATASETS),
 }
 
 
-def _over_snapshots(curating: Run) -> Run:
-    """The run, reading stored snapshots. A report version outside the scope still supersedes, so its id is added."""
-    tables = {table: snapshot(curating) for table, snapshot in SNAPSHOT_SOURCES.items()}
+def _report_versions(curating: Run) -> DataFrame:
+    """The snapshot of reports. A version outside the scope still supersedes, so its id is added from the replica."""
     heavy = partial(curating.heavy_keys, "visit_reports")
     versions = join_foreign(curating, curating.sources["visit_reports"], "version_id", "left", heavy)
     omitted = versions.where("referral_id IS NULL OR is_foreign")
     superseding = omitted.select("version_id", "report_id", "is_current", "deleted_at")
-    tables["visit_reports"] = tables["visit_reports"].unionByName(superseding, allowMissingColumns=True)
-    reporting = curating.reading(curating.sources.narrowed(tables))
-    # The target holds these under the same run id, so they are only opened, and decide the scope of the reports.
-    reporting.publish_all(snapshots.CURATED_SNAPSHOTS)
-    return reporting
+    return snapshots.scoped_report_versions(curating).unionByName(superseding, allowMissingColumns=True)
+
+
+def _incidents(curating: Run) -> DataFrame:
+    """The snapshot of incidents with the replica's actions. Grouping lets Spark drop the join where they are unused."""
+    key = ["incident_id", "referral_id"]
+    actions = curating.sources["incident_reports"].groupBy(*key).agg(F.first("actions").alias("actions"))
+    return snapshots.scoped_incidents(curating).join(actions, key, "left")
+
+
+# What stands in for source tables when the reports are built. Referral versions and organizations come from the
+# replica, since handoffs and current versions also depend on holders that the snapshots leave out.
+_SNAPSHOT_SOURCES = {
+    "timeline_stages": snapshots.scoped_stages,
+    "visit_reports": _report_versions,
+    "incident_reports": _incidents,
+    "incident_parties": snapshots.scoped_parties,
+}
+
+
+def over_snapshots(curating: Run) -> Run:
+    """The next layer of a run that publishes the snapshots. Whatever reads one there waits for that one alone."""
+    curating.will_publish(_CURATED)
+    tables = {table: partial(rows, curating) for table, rows in _SNAPSHOT_SOURCES.items()}
+    return curating.reading(curating.sources.narrowed(tables))
 
 
 def nightly_delivery(spark: SparkSession, source_dir: str, export_dir: str | None = None, **options) -> DataFrame:
     """Replicate, refresh all snapshots and reports, and export the twenty transfer tables; returns the rows of each.
 
-    It needs a `target_dir`. Each layer reads what the layers before it stored in this run. A failure stops the later
-    layers and the transfer summary, and starting the job again finishes what is left.
+    It needs a `target_dir`. Each layer reads what the layers before it stored in this run. A failure stops the steps
+    that depend on it and the transfer summary, and is raised once all other steps are done. Started again with the same
+    present time, the job keeps every finished step whose source tables are unchanged, and does the rest.
     """
     run = Run(spark, source_dir, **options)
     run.require_target()
-    with attempting(run, "nightly", (*REPORTING_SOURCES, "billing_rates")):
-        layers = {"replica": replicate(run)}
-        curating = run.reading(from_replica(run.sources, run.store))
-        layers["curated"] = publish_curated(curating)
-        # The snapshot of incidents omits their actions.
-        curating.publish(incident_actions)
-        reporting = _over_snapshots(curating)
-        with curating.sharing(), reporting.sharing():
-            layers["reporting"] = reporting.publish_all(REPORTING_DATASETS)
-            transferred = (*REPORTING_DATASETS, *BILLING_DATASETS)
-            summary = export_datasets(reporting, transferred, export_dir, "transfer_summary")
+    with attempting(run, "nightly", [table for tables in STORED_LAYERS.values() for table in tables]):
+        replica, transfer = Replica(run), dated_transfer(run, export_dir)
+        reporting = over_snapshots(replica.reader())
+        reporting.will_publish(TRANSFER_DATASETS)
+        steps = {replica_name(table): partial(replica.rows, table) for table in ALLOW_LIST}
+        steps |= {dataset.name: partial(dataset, reporting) for dataset in (*_CURATED, *TRANSFER_DATASETS)}
+        steps |= {export_name(each.name): partial(export_dataset, reporting, transfer, each) for each in TRANSFER_DATASETS}
+        with reporting.sharing():
+            done = in_parallel(spark, steps)
+        receipts = {name: done[export_name(name)] for name in names_of(TRANSFER_DATASETS)}
+        summary = transfer.summarize(TRANSFER_SUMMARY, receipts)
+    layers = {
+        "replica": {table: done[replica_name(table)] for table in ALLOW_LIST},
+        "curated": {name: done[name] for name in names_of(snapshots.CURATED_SNAPSHOTS)},
+        "reporting": {name: done[name] for name in names_of(REPORTING_DATASETS)},
+    }
     counts = {layer: row_counts(stored, "dataset") for layer, stored in layers.items()}
     return labelled_union(counts | {"export": summary.selectExpr("table_name AS dataset", "row_count")}, "layer")
 

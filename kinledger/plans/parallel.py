@@ -1,8 +1,8 @@
 """Submitting several Spark actions at once, so that the tail of one does not leave the cluster idle."""
 
-from collections.abc import Callable, Hashable, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor
-from threading import Lock
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
@@ -15,34 +15,21 @@ class JobError(RuntimeError):
     """Some outputs of a job were not produced. `failures` holds each one's error, or that of an input it needed."""
 
     def __init__(self, failures: Mapping[str, BaseException]):
-        super().__init__("not produced: " + "; ".join(f"{name} ({error})" for name, error in failures.items()))
+        by_error: dict[BaseException, list[str]] = {}
+        for name, error in failures.items():
+            by_error.setdefault(error, []).append(name)
+        super().__init__("not produced: " + "; ".join(f"{', '.join(lost)} ({why})" for why, lost in by_error.items()))
         self.failures = dict(failures)
 
 
 def in_parallel(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """The results of named actions. All of them run to their end before any failure is raised."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
+        futures = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for name, action in actions.items()
+        }
     failures = {name: future.exception() for name, future in futures.items() if future.exception()}
     if failures:
         raise JobError(failures) from next(iter(failures.values()))
     return {name: future.result() for name, future in futures.items()}
-
-
-class Once:
-    """Computes each keyed result once. Later and concurrent callers get the same result or the same error."""
-
-    def __init__(self):
-        self._results: dict[Hashable, Future] = {}
-        self._lock = Lock()
-
-    def __call__(self, key: Hashable, compute: Callable[[], T]) -> T:
-        mine = Future()
-        with self._lock:
-            result = self._results.setdefault(key, mine)
-        if result is mine:
-            try:
-                mine.set_result(compute())
-            except BaseException as error:
-                mine.set_exception(error)
-        return result.result()

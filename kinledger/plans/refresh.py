@@ -31,7 +31,10 @@ REPORTING_DATASETS = (
     incidents.incident_actions,
     incidents.incident_participants,
 )
-REPORTING_SOURCES = (*ALLOW_LIST, "staff_users", "user_assignments")
+
+
+def names_of(datasets: Sequence[Dataset]) -> list[str]:
+    return [dataset.name for dataset in datasets]
 
 
 def changes_of(run: Run, snapshot: Dataset, base: int | None) -> DataFrame:
@@ -67,7 +70,7 @@ def refresh_curated(
 ) -> DataFrame:
     """Refresh all ten snapshots, or some, resuming after a stop; returns the rows and keys each gained and lost."""
     run = Run(spark, source_dir, **options)
-    with attempting(run, "curated", ALLOW_LIST, CURATED_SNAPSHOTS) as attempt:
+    with attempting(run, "curated", names_of(CURATED_SNAPSHOTS)) as attempt:
         publish_curated(run, snapshots)
     changes = {snapshot.name: changes_of(run, snapshot, attempt.base.get(snapshot.name)) for snapshot in snapshots}
     return labelled_union(changes, "snapshot")
@@ -76,5 +79,5 @@ def refresh_curated(
 def reporting_refresh(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Refresh the seventeen reporting datasets, resuming after a stop; returns the stored rows of each."""
     run = Run(spark, source_dir, **options)
-    with attempting(run, "reporting", REPORTING_SOURCES), run.sharing():
+    with attempting(run, "reporting", names_of(REPORTING_DATASETS)), run.sharing():
         return row_counts(run.publish_all(REPORTING_DATASETS), "dataset")

@@ -1,15 +1,23 @@
-"""Copying the allow-listed source tables into a typed Parquet replica."""
+"""Copying the allow-listed source tables into a typed Parquet replica.
 
-from collections.abc import Sequence
+Each copy is published in one record with the version of the table that it was made from. That is how a later run knows
+a table to be unchanged without reading it, and why a copy never appears with another copy's version.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinledger.lineage import Once, note_reads
 from kinledger.operators.summaries import row_counts
-from kinledger.plans.parallel import in_parallel
+from kinledger.plans.attempts import attempting
+from kinledger.plans.parallel import JobError, in_parallel
 from kinledger.plans.run import Run
-from kinledger.sources.store import SnapshotStore
-from kinledger.sources.tables import SourceError, Sources
+from kinledger.sources.literals import literal_frame
+from kinledger.sources.store import SnapshotStore, Version
+from kinledger.sources.tables import Origin, SourceError, Sources
 
 ALLOW_LIST = (
     "organizations",
@@ -21,27 +29,72 @@ ALLOW_LIST = (
     "incident_reports",
     "incident_parties",
 )
+SYNC_SCHEMA = "table_name string, outcome string, stored_token string, row_count bigint, error string"
 
 
-def replicate(run: Run, tables: Sequence[str] = ALLOW_LIST) -> dict[str, DataFrame]:
-    """Replace the replica of each table by a whole, unchanged copy. Nothing is copied unless every table qualifies."""
+def replica_name(table: str) -> str:
+    """The name under which the store holds a source table."""
+    return f"replica/{table}"
+
+
+class Replica:
+    """A run's copy of each allow-listed table, which is made when it is first asked for."""
+
+    def __init__(self, run: Run):
+        self._run = run
+        self._once = Once()
+
+    def copy(self, table: str) -> Version:
+        return self._once(table, partial(self._refresh, table))
+
+    def rows(self, table: str) -> DataFrame:
+        return self._run.store.read(replica_name(table), self.copy(table))
+
+    def reader(self) -> Run:
+        """The run's next layer. Whatever reads an allow-listed table there waits for its copy, and for no other."""
+        run = self._run
+
+        def path_of(table: str) -> str:
+            return run.store.paths(replica_name(table), self.copy(table))[0]
+
+        def version_of(table: str) -> str | None:
+            return self.copy(table).copy if table in ALLOW_LIST else run.inputs_of([table]).get(table)
+
+        copies = {table: partial(path_of, table) for table in ALLOW_LIST}
+        return run.reading(run.sources.replace(copies, "parquet"), version_of)
+
+    def _refresh(self, table: str) -> Version:
+        """A caller's token is trusted across runs. The fingerprint of files only lets a stopped run keep its copy."""
+        run, name = self._run, replica_name(table)
+        with run.journal.step(name) as step:
+            note_reads([table])
+            held, token = run.store.current(name), run.sources.tokens.get(table)
+            if run.has_built(held) if token is None else held and held.inputs.get(table) == token:
+                step.outcome = "kept"
+                return held
+            inputs = run.inputs_of([table]) if token is None else {table: token}
+            draft = run.store.draft(name, run.sources[table], run.run_id, inputs)
+            draft.publish()
+            return draft.version
+
+
+def _require_allowed(tables: Iterable[str]) -> None:
     if refused := [table for table in tables if table not in ALLOW_LIST]:
         raise SourceError(f"not on the allow-list: {', '.join(refused)}")
-    run.require_declared_columns(tables)
 
-    def copy(table: str) -> DataFrame:
-        held = run.store.current(f"replica/{table}")
-        if held and held.run_id == run.run_id:
-            return run.store.read(f"replica/{table}", held)
-        return run.store.publish(f"replica/{table}", run.sources[table], run.run_id)
 
-    return in_parallel(run.spark, {table: partial(copy, table) for table in tables})
+def replicate(run: Run, tables: Sequence[str] = ALLOW_LIST) -> dict[str, DataFrame]:
+    """Replace the replica of each table by a whole, unchanged copy. Nothing is copied unless every table qualifies."""
+    _require_allowed(tables)
+    run.require_declared_columns(tables)
+    replica = Replica(run)
+    return in_parallel(run.spark, {table: partial(replica.rows, table) for table in tables})
 
 
 def replica_paths(store: SnapshotStore) -> dict[str, str]:
     """Where each replicated table currently lies, for `Sources` to read. A later replication leaves these intact."""
-    versions = {table: store.current(f"replica/{table}") for table in ALLOW_LIST}
-    return {table: store.paths(f"replica/{table}", version)[0] for table, version in versions.items() if version}
+    versions = {table: store.current(replica_name(table)) for table in ALLOW_LIST}
+    return {table: store.paths(replica_name(table), version)[0] for table, version in versions.items() if version}
 
 
 def from_replica(sources: Sources, store: SnapshotStore) -> Sources:
@@ -60,3 +113,29 @@ def source_replication(spark: SparkSession, source_dir: str, **options) -> DataF
         for table, rows in replica.items()
     }
     return row_counts(deletions, "table_name", "count(deleted_at) AS deleted_rows")
+
+
+def sync_replica(
+    spark: SparkSession, tables: Mapping[str, Origin], tokens: Mapping[str, str | None], target_dir: str
+) -> DataFrame:
+    """Bring the replica of operational tables up to date by their version tokens; returns one row per table.
+
+    Its `outcome` is 'kept', unread, if its token is that of the stored copy, else 'copied' whole or 'failed' with an
+    `error`. A failure leaves that copy and its token as they were and stops no other table. `stored_token` and
+    `row_count` describe the copy afterwards, and are null if there is none.
+    """
+    _require_allowed(tables)
+    run = Run(spark, Sources(spark, tables, tokens=tokens), target_dir)
+    run.require_target()
+    with suppress(JobError), attempting(run, "sync", map(replica_name, tables)):
+        replica = Replica(run)
+        in_parallel(spark, {table: partial(replica.copy, table) for table in tables})
+
+    def report(table: str) -> tuple:
+        name = replica_name(table)
+        step, held = run.journal.steps[name], run.store.current(name)
+        stored = (held.inputs.get(table), run.store.read(name, held).count()) if held else (None, None)
+        return table, "copied" if step.outcome == "built" else step.outcome, *stored, step.error
+
+    reports = in_parallel(spark, {table: partial(report, table) for table in tables})
+    return literal_frame(spark, list(reports.values()), SYNC_SCHEMA)

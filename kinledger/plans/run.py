@@ -2,10 +2,11 @@
 
 Datasets are plain functions of a run that call the datasets they depend on. The run remembers each result, so a
 dataset is built and stored once, before anything that reads it, and nothing can see an earlier run's version of it.
+A failure travels along the same calls, so it stops exactly the datasets that depend on it.
 """
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -16,11 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinledger.functions.temporal import timestamp_literal
+from kinledger.lineage import Once, note_reads, watching_reads
 from kinledger.operators.summaries import most_repeated
-from kinledger.plans.parallel import Once, in_parallel
+from kinledger.plans.journal import Journal
+from kinledger.plans.parallel import in_parallel
 from kinledger.plans.workspace import Workspace
+from kinledger.sources.layout import Layout
 from kinledger.sources.scratch import session_folder
-from kinledger.sources.store import SnapshotStore
+from kinledger.sources.store import Inputs, SnapshotStore, Version
 from kinledger.sources.tables import Sources
 
 log = logging.getLogger(__name__)
@@ -44,7 +48,8 @@ class Dataset:
     """A result that can be published. Calling it with a run gives its rows, from the store if the run publishes it.
 
     `unique` is a key that is verified before publishing. `order` lists the columns that stored and exported rows are
-    sorted by, nulls last, with a leading '-' for descending. `reused` marks a dataset that other datasets read.
+    sorted by, nulls last, with a leading '-' for descending. `reused` marks a dataset that other datasets read, and
+    `layout` names the lookups that it is stored for.
     """
 
     name: str
@@ -52,6 +57,7 @@ class Dataset:
     unique: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
     reused: bool = False
+    layout: Layout = Layout()
 
     def __call__(self, run: "Run") -> DataFrame:
         return run.rows_of(self)
@@ -65,10 +71,10 @@ class Dataset:
 
 
 def dataset(
-    name: str, unique: Sequence[str] = (), order: Sequence[str] = (), reused: bool = False
+    name: str, unique: Sequence[str] = (), order: Sequence[str] = (), reused: bool = False, layout: Layout = Layout()
 ) -> Callable[[Builder], Dataset]:
     """Declare a function of a run to be the dataset `name`."""
-    return lambda build: Dataset(name, build, tuple(unique), tuple(order), reused)
+    return lambda build: Dataset(name, build, tuple(unique), tuple(order), reused, layout)
 
 
 def shared(build: Builder) -> Builder:
@@ -86,7 +92,8 @@ class Run(Workspace):
 
     `source` is a folder of Parquet tables or a `Sources`. Datasets are published below `target_dir`; without one they
     go to a folder that lasts as long as the Spark application, unless they `must_last`. A dataset that the target
-    already holds under this `run_id` is not built again, which is how a stopped job resumes.
+    already holds under this `run_id` is not built again unless its sources are known to have changed, which is how a
+    stopped job resumes.
     """
 
     def __init__(
@@ -104,8 +111,10 @@ class Run(Workspace):
         self.run_id = run_id or uuid4().hex
         self.is_named = run_id is not None
         self.is_sharing = False
+        self.journal = Journal()
+        self.version_of: Callable[[str], str | None] | None = None
         self._must_last = must_last
-        self._publishing: set[str] = set()
+        self._publishers: dict[str, Run] = {}
         self._shared: set[Builder] = set()
         self._lasting = Once()
 
@@ -130,9 +139,36 @@ class Run(Workspace):
         if not self.target_dir:
             raise MissingTargetError("this job stores its results, so it needs a target folder")
 
-    def reading(self, sources: Sources) -> "Run":
-        """This run carried on over other sources, with the same target, present time and id."""
-        return Run(self.spark, sources, self.store.root, self.as_of, self.run_id)
+    def reading(self, sources: Sources, version_of: Callable[[str], str | None] | None = None) -> "Run":
+        """This run's next layer, over other sources. It takes from this one the datasets that this one publishes."""
+        layer = Run(self.spark, sources, self.store.root, self.as_of, self.run_id)
+        layer.journal, layer.version_of = self.journal, version_of or self.version_of
+        layer._publishers = dict(self._publishers)
+        return layer
+
+    def follow_sources(self) -> None:
+        """From now on, check the columns of each source table at its first use, and store its version with its readers.
+
+        The version is taken before the files are listed, so a change in between causes a needless rebuild at worst.
+        """
+        given = self.sources.replace({})
+        self.version_of = given.version if self.target_dir else None
+
+        def guard(table: str) -> None:
+            self.inputs_of([table])
+            given.require_declared_columns(table)
+
+        self.sources = given.guarded(guard)
+
+    def inputs_of(self, tables: Iterable[str]) -> Inputs:
+        """The versions of source tables, if this run follows them."""
+        return {table: self.version_of(table) for table in sorted(tables)} if self.version_of else {}
+
+    def has_built(self, stored: Version | None) -> bool:
+        """Whether this run stored that, from source tables that are known to be unchanged if it follows them."""
+        if not stored or stored.run_id != self.run_id:
+            return False
+        return all(now is not None and now == stored.inputs[name] for name, now in self.inputs_of(stored.inputs).items())
 
     def require_declared_columns(self, tables: Sequence[str]) -> None:
         """Stop before anything is written if a source table has lost a column."""
@@ -156,29 +192,44 @@ class Run(Workspace):
         return self.is_sharing or result in self._shared
 
     def rows_of(self, dataset: Dataset) -> DataFrame:
-        if dataset.name in self._publishing:
-            return self._lasting(dataset.name, partial(self._store, dataset))
+        if dataset.name in self._publishers:
+            return self._stored(dataset)[1]
         return shared(dataset.build)(self) if dataset.reused else dataset.build(self)
 
+    def copy_of(self, dataset: Dataset) -> str | None:
+        """The name of the stored copy that the dataset's rows come from, if the run publishes it."""
+        return self._stored(dataset)[0].copy if dataset.name in self._publishers else None
+
+    def will_publish(self, datasets: Iterable[Dataset]) -> None:
+        """Have these datasets published as soon as anything asks for their rows."""
+        self._publishers = {dataset.name: self for dataset in datasets} | self._publishers
+
     def publish(self, dataset: Dataset) -> DataFrame:
         """Replace the stored dataset and return its rows, without the refresh time that they are stored with."""
-        self._publishing.add(dataset.name)
+        self.will_publish([dataset])
         return dataset(self)
 
     def publish_all(self, datasets: Sequence[Dataset]) -> dict[str, DataFrame]:
         """Publish datasets side by side, each after those it reads. A failure stops only its dependents."""
-        self._publishing.update(dataset.name for dataset in datasets)
+        self.will_publish(datasets)
         return in_parallel(self.spark, {dataset.name: partial(dataset, self) for dataset in datasets})
 
-    def _store(self, dataset: Dataset) -> DataFrame:
-        current = self.store.current(dataset.name)
-        if current and current.run_id == self.run_id:
-            log.info("%s was already published by run %s", dataset.name, self.run_id)
-            return self.store.read(dataset.name, current).drop(REFRESHED_AT)
-        rows = dataset.build(self)
-        if dataset.order:
-            rows = rows.orderBy(*dataset.sort_columns())
-        stamped = rows.withColumn(REFRESHED_AT, self.now)
-        stored = self.store.publish(dataset.name, stamped, self.run_id, dataset.require_unique_key)
-        log.info("published %s", dataset.name)
-        return stored.drop(REFRESHED_AT)
+    def _stored(self, dataset: Dataset) -> tuple[Version, DataFrame]:
+        publisher = self._publishers[dataset.name]
+        return publisher._lasting(dataset.name, partial(publisher._store, dataset))
+
+    def _store(self, dataset: Dataset) -> tuple[Version, DataFrame]:
+        with self.journal.step(dataset.name) as step:
+            current = self.store.current(dataset.name)
+            if self.has_built(current):
+                step.outcome = "kept"
+                note_reads(current.inputs)
+                return current, self.store.read(dataset.name, current).drop(REFRESHED_AT)
+            with watching_reads() as reads:
+                rows = dataset.build(self)
+            if dataset.order:
+                rows = rows.orderBy(*dataset.sort_columns())
+            rows, options = dataset.layout.arranged(rows), dataset.layout.parquet_options()
+            stamped = rows.withColumn(REFRESHED_AT, self.now)
+            draft = self.store.draft(dataset.name, stamped, self.run_id, self.inputs_of(reads), **options)
+            return draft.version, draft.publish(dataset.require_unique_key).drop(REFRESHED_AT)

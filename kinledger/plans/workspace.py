@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinledger.lineage import Once
 from kinledger.operators.skew import HeavyKeys, find_heavy_keys, salted_join
-from kinledger.plans.parallel import Once
 from kinledger.settings import Limits
 from kinledger.sources.schemas import ROW_IDS
 from kinledger.sources.scratch import Scratch

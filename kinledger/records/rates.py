@@ -16,14 +16,16 @@ def with_rate(run: Run, rows: DataFrame, day: str) -> DataFrame:
     """Add the struct `rate` that is in force for each row's `org_id`, `service_type` and column `day`, or null.
 
     Each organization's lists are gathered in order of precedence, so a row is joined once and takes the first to fit.
+    A row without an organization meets only the lists for any.
     """
     owners = run.sources["organizations"].selectExpr("org_id AS owner", "explode(array(org_id, NULL)) AS scope")
+    owners = owners.union(run.spark.range(0, 1, numPartitions=1).selectExpr("bigint(NULL)", "bigint(NULL)"))
     lists = run.sources["billing_rates"].where("deleted_at IS NULL")
     precedence = "isnotnull(org_id), isnotnull(service_type), valid_from, rate_id"
     ranked = f"sort_array(collect_list(struct({precedence}, valid_to, service_type, {', '.join(PRICES)})), false)"
     rates = owners.join(lists, F.expr("scope <=> org_id")).groupBy("owner").agg(F.expr(f"{ranked} AS rates"))
-    rates = rates.withColumnRenamed("owner", "org_id")
+    rates = F.broadcast(rates) if run.is_small("organizations", "billing_rates") else rates
     covers = f"""r.valid_from <= {day} AND (r.valid_to < {day}) IS NOT TRUE
                  AND (r.service_type IS NULL OR r.service_type = service_type)"""
-    rated = rows.join(F.broadcast(rates) if run.is_small("organizations", "billing_rates") else rates, "org_id", "left")
-    return rated.selectExpr("* EXCEPT (rates)", f"get(filter(rates, r -> {covers}), 0) AS rate")
+    rated = rows.join(rates, F.expr("org_id <=> owner"), "left")
+    return rated.selectExpr("* EXCEPT (owner, rates)", f"get(filter(rates, r -> {covers}), 0) AS rate")

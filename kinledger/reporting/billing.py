@@ -1,26 +1,32 @@
 """What providers bill for visits, intakes and incident reports.
 
-Each table gives the quantities, the payee, the rate in force and the `amount_cents` to pay. Nothing is left out for
-being doubtful: a row that should not be paid as it stands has no amount, and the first `hold_reason` that applies.
+Every charge has the `CHARGE_COLUMNS`: what was done and when, the payee who held the referral at that time, the rate in
+force, the quantities and their `amount_cents`, which is exact until it is rounded half up. Nothing is left out for being
+doubtful. A charge that must not be paid has the first `hold_reason` that applies:
 
+    unapproved          nobody approved the incident report
     duplicate           it repeats the report or incident `duplicate_of`
-    no_date, no_hours   the day or the duration is missing
-    implausible_hours   an intake is longer than `BillingBounds` allows
+    no_payee            nobody held the referral then, or the holder has no finance number
+    no_amount           a quantity, the rate or one of its prices is missing
+
+One that a person should look at before it is paid has the first `review_reason` that applies:
+
+    implausible_hours   an intake has no duration, or is longer than `BillingBounds` allows
     unreadable_travel   the transport is no valid list, or holds a clock or a distance that cannot be read
     implausible_travel  the travel exceeds `BillingBounds`, as it does when a leg's clocks are swapped
-    not_approved        nobody approved the incident report
     routing_payee       the referral lay with an organization that routes referrals and provides nothing
-    no_finance_number   the payee has no number to be paid under
-    no_rate             no price list covers the day, or it lacks a price that is needed
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinledger.functions.arrays import sum_of_known
+from kinledger.functions.parsing import distance_miles
 from kinledger.functions.text import flag
+from kinledger.operators.summaries import labelled_union
 from kinledger.operators.windows import group_min, with_windows
 from kinledger.plans.run import Run, dataset
 from kinledger.quality.duplicates import surplus_reports
@@ -41,126 +47,141 @@ from kinledger.records.reports import (
 from kinledger.reporting.attribution import with_holder, with_tenures
 from kinledger.settings import SessionNumbers
 
-_PAYEE = ("org_id", "provider_name", "provider_number", "finance_number")
-_CASE = ("referral_id", "visit_plan_id", "region_code", "service_type")
-_INCIDENT_APPROVED = "approved_at IS NOT NULL AND approved_by_id IS NOT NULL"
+CHARGE_COLUMNS = """
+    record_id referral_id service_date payee_id finance_number rate_id hours miles amount_cents hold_reason
+""".split()
+_CASE = ("visit_plan_id", "region_code", "service_type")
 
 
 @dataclass(frozen=True)
 class BillingBounds(SessionNumbers):
-    """The most that one visit or intake may claim without being held for a person to look at."""
+    """The most that one visit or intake may claim without being marked for a person to look at."""
 
     max_travel_hours: float = 12
     max_travel_miles: float = 500
     max_intake_hours: float = 24
 
 
-def _billed_referrals(run: Run, *columns: str) -> DataFrame:
-    return with_tenures(run, live_referrals(run).selectExpr(*_CASE, "org_id", *columns))
+def _first_that_applies(reasons: Mapping[str, str]) -> Column:
+    return F.coalesce(*(F.when(F.expr(condition), reason) for reason, condition in reasons.items()))
 
 
-def _billed_to_holder(run: Run, rows: DataFrame, day: str, cents: str, holds: dict[str, str]) -> DataFrame:
-    """Add the payee: whoever held the referral at the row's `created_at`, else whoever holds it now.
-
-    Also add `billing_month`, and what the SQL `cents` comes to at the rate of that `day`, unless a hold applies.
-    """
-    held = with_holder(run, rows).withColumn("org_id", F.coalesce("provider_id", "org_id"))
-    priced = with_rate(run, held.join(provider_identities(run, "routing_org"), "org_id"), day)
-    holds |= {"routing_payee": "routing_org", "no_finance_number": "finance_number IS NULL", "no_rate": "cents IS NULL"}
-    reasons = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in holds.items())
-    return priced.selectExpr("*", f"double({cents}) AS cents", f"CASE {reasons} END AS hold_reason").selectExpr(
-        "*",
-        f"trunc({day}, 'month') AS billing_month",
-        "rate.rate_id",
-        "IF(hold_reason IS NULL, floor(cents + 0.5), NULL) AS amount_cents",
+def _billed_referrals(run: Run, *columns: str) -> DataFrame:
+    return with_tenures(run, live_referrals(run).selectExpr("referral_id", *_CASE, *columns))
+
+
+def _priced(run: Run, services: DataFrame, cents: str, doubts: Mapping[str, str]) -> DataFrame:
+    """Add as payee whoever held the referral at a row's `created_at`, and what the SQL `cents` comes to at their rate."""
+    held = with_holder(run, services).withColumnRenamed("provider_id", "org_id")
+    rated = with_rate(run, held.join(provider_identities(run, "routing_org"), "org_id", "left"), "service_date")
+    return rated.withColumnRenamed("org_id", "payee_id").withColumns(
+        {
+            "rate_id": F.col("rate.rate_id"),
+            "amount_cents": F.expr(f"try_cast(round({cents}) AS bigint)"),
+            "review_reason": _first_that_applies({**doubts, "routing_payee": "routing_org"}),
+        }
     )
 
 
-def _charges(billed: DataFrame, ids: list[str], *details: str) -> DataFrame:
-    return billed.selectExpr(*ids, *_CASE, *_PAYEE, "billing_month", *details, "rate_id", "amount_cents", "hold_reason")
+def _charges(priced: DataFrame, holds: Mapping[str, str], *details: str) -> DataFrame:
+    holds = {**holds, "no_payee": "finance_number IS NULL", "no_amount": "amount_cents IS NULL"}
+    described = ("review_reason", "trunc(service_date, 'month') AS billing_month", "provider_name", "provider_number")
+    judged = priced.withColumn("hold_reason", _first_that_applies(holds))
+    return judged.selectExpr(*CHARGE_COLUMNS, *described, *_CASE, *details)
 
 
 @dataset("visit_billing")
 def visit_charges(run: Run) -> DataFrame:
-    """One row per approved live report of an attended visit or a no-show. Times may run past midnight."""
+    """One row per approved live report: the hours and miles of an attended visit, or the flat price of a no-show.
+
+    Times may run past midnight. One leg without a readable distance leaves the visit's miles unknown.
+    """
     bounds = BillingBounds.of(run.spark)
     reports = reports_of(run, _billed_referrals(run), with_times, with_travel)
     travel_minutes = sum_of_known(F.transform("legs", lambda leg: F.pmod(leg_minutes(leg), F.lit(24 * 60))))
+    all_miles = F.aggregate("legs", F.lit(0.0), lambda total, leg: total + distance_miles(leg["distance"]))
+    # Nine places undo the error of adding decimal distances in binary.
+    exact_miles = "try_cast(miles AS decimal(20, 9))"
     quantities = {
+        "record_id": F.col("report_id"),
+        "service_date": F.col("visit_date"),
+        "hours": F.expr(f"IF({ATTENDED}, {VISIT_SECONDS}, NULL) / 3600"),
+        "miles": F.when(F.expr(ATTENDED), all_miles),
         "is_virtual": flag("is_virtual"),
         "no_show": flag(MISSED),
-        "visit_hours": F.expr(f"IF({MISSED}, 0, {VISIT_SECONDS}) / 3600"),
         "travel_hours": F.coalesce(travel_minutes / 60, F.lit(0)),
-        "travel_miles": F.coalesce("travel_miles", F.lit(0)),
         "unreadable_fields": sum(unreadable_leg_fields("legs")),
     }
     billable = reports.where(f"{APPROVED} AND ({ATTENDED} OR {MISSED})").withColumns(quantities)
-    repeats = surplus_reports(run).selectExpr("report_id", "kept_report_id AS duplicate_of")
-    cents = """IF(no_show = 1, rate.no_show_cents, visit_hours * rate.visit_hour_cents)
-               + IF(travel_miles = 0, 0, travel_miles * rate.mile_cents)"""
-    holds = {
-        "no_date": "visit_date IS NULL",
-        "no_hours": "visit_hours IS NULL",
+    billable = billable.withColumn("miles", F.expr(f"coalesce(double({exact_miles}), miles)"))
+    per_hour = f"bigint({VISIT_SECONDS}) * rate.visit_hour_cents + IF(miles = 0, 0, {exact_miles} * rate.mile_cents) * 3600"
+    # Cutting to whole half cents keeps all that rounding needs, where dividing would already round.
+    cents = f"IF(no_show = 1, rate.no_show_cents, try_cast({per_hour} AS decimal(29, 9)) div 1800 * 0.5)"
+    doubts = {
         "unreadable_travel": "legs_lost OR unreadable_fields > 0",
         "implausible_travel": f"travel_hours > {bounds.max_travel_hours} OR travel_miles > {bounds.max_travel_miles}",
     }
+    repeats = surplus_reports(run).selectExpr("report_id", "kept_report_id AS duplicate_of")
     # Repeats are joined last, when the rows have shed their referral's tenures.
-    billed = _billed_to_holder(run, billable, "visit_date", cents, holds).join(repeats, "report_id", "left")
-    as_repeat = {
-        "amount_cents": F.expr("IF(duplicate_of IS NULL, amount_cents, NULL)"),
-        "hold_reason": F.expr("IF(duplicate_of IS NULL, hold_reason, 'duplicate')"),
-    }
-    details = "visit_date visit_type is_virtual no_show visit_hours travel_hours travel_miles duplicate_of".split()
-    return _charges(billed.withColumns(as_repeat), ["report_id"], *details)
+    priced = _priced(run, billable, cents, doubts).join(repeats, "report_id", "left")
+    details = "visit_type is_virtual no_show travel_hours duplicate_of".split()
+    return _charges(priced, {"duplicate": "duplicate_of IS NOT NULL"}, *details)
 
 
 @dataset("intake_billing")
 def intake_charges(run: Run) -> DataFrame:
-    """One row per live referral with an intake date or intake hours, for whoever held it at the end of that day."""
-    end_of_day = "CAST(intake_date AS timestamp_ntz) + INTERVAL '23:59:59' HOUR TO SECOND AS created_at"
-    referrals = _billed_referrals(run, "intake_date", "intake_hours", end_of_day)
-    intakes = referrals.where("intake_date IS NOT NULL OR intake_hours IS NOT NULL")
-    holds = {
-        "no_date": "intake_date IS NULL",
-        "no_hours": "(intake_hours > 0 AND NOT isnan(intake_hours)) IS NOT TRUE",
-        "implausible_hours": f"intake_hours > {BillingBounds.of(run.spark).max_intake_hours}",
-    }
-    billed = _billed_to_holder(run, intakes, "intake_date", "intake_hours * rate.intake_hour_cents", holds)
-    return _charges(billed, [], "intake_date", "intake_hours")
+    """One row per live referral with intake hours, for whoever held it at the end of the intake day."""
+    intakes = _billed_referrals(
+        run,
+        "referral_id AS record_id",
+        "intake_date AS service_date",
+        "intake_hours AS hours",
+        "double(NULL) AS miles",
+        "CAST(intake_date AS timestamp_ntz) + INTERVAL '23:59:59' HOUR TO SECOND AS created_at",
+    )
+    cents = "try_cast(hours AS decimal(27, 15)) * rate.intake_hour_cents"
+    doubts = {"implausible_hours": f"hours <= 0 OR hours > {BillingBounds.of(run.spark).max_intake_hours}"}
+    return _charges(_priced(run, intakes.where("hours IS NOT NULL"), cents, doubts), {})
 
 
 @dataset("incident_billing")
 def incident_charges(run: Run) -> DataFrame:
     """One row per undeleted incident report of a live referral.
 
-    Dated reports with the same referral, day, submitter and narrative are one incident, which is billed under the first
-    of them that was approved, else the first.
+    A report repeats the first approved one that has a lower id and the same referral, day and narrative.
     """
     undeleted = run.sources["incident_reports"].where("deleted_at IS NULL")
     grouped = with_windows(
         undeleted.withColumn("narrative", F.unhex(F.sha2("narrative", 256))),
         run.heavy_keys("incident_reports"),
         ["incident_id"],
-        ["incident_date", "submitted_by_id", "narrative"],
-        first_approved=group_min(f"IF({_INCIDENT_APPROVED}, incident_id, NULL)"),
-        first_filed=group_min("incident_id"),
+        ["incident_date", "narrative"],
+        first_approved=group_min("nvl2(approved_at, incident_id, NULL)"),
     )
-    original = "nvl2(incident_date, nullif(coalesce(first_approved, first_filed), incident_id), NULL) AS duplicate_of"
-    incidents = join_referrals(run, "incident_reports", grouped.selectExpr("*", original), _billed_referrals(run))
-    holds = {
-        "duplicate": "duplicate_of IS NOT NULL",
-        "no_date": "incident_date IS NULL",
-        "not_approved": f"NOT ({_INCIDENT_APPROVED})",
-    }
-    billed = _billed_to_holder(run, incidents, "incident_date", "rate.incident_cents", holds)
-    return _charges(billed, ["incident_id"], "incident_date", "date(approved_at) AS approved_date", "duplicate_of")
+    services = grouped.selectExpr(
+        "*",
+        "incident_id AS record_id",
+        "incident_date AS service_date",
+        "double(NULL) AS hours",
+        "double(NULL) AS miles",
+        "IF(first_approved < incident_id, first_approved, NULL) AS duplicate_of",
+    )
+    incidents = join_referrals(run, "incident_reports", services, _billed_referrals(run))
+    holds = {"unapproved": "approved_at IS NULL", "duplicate": "duplicate_of IS NOT NULL"}
+    details = ("date(approved_at) AS approved_date", "duplicate_of")
+    return _charges(_priced(run, incidents, "rate.incident_cents", {}), holds, *details)
 
 
 BILLING_DATASETS = (visit_charges, intake_charges, incident_charges)
 
 
+def all_charges(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of billing tables in the columns that they share, each led by its `table_name`."""
+    return labelled_union({name: rows.select(*CHARGE_COLUMNS) for name, rows in tables.items()}, "table_name")
+
+
 def visit_billing(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Publish the billable hours and travel of each approved visit, priced, with doubtful ones on hold."""
+    """Publish the billable hours and travel of each approved visit, priced, with doubtful ones marked."""
     return Run(spark, source_dir, **options).publish(visit_charges)
 
 

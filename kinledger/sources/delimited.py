@@ -1,77 +1,76 @@
 """Delimited text files that read back exactly."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from kinledger.functions.temporal import as_instant, from_instant
-from kinledger.sources.files import Files
+
+# What `Dialect.parse` adds to a record that it rejects.
+RAW_TEXT, FILE_NAME = "_raw_text", "_file_name"
 
 # Quoting as in RFC 4180. Null is an empty field and empty text is "". Times show their offset from UTC, without which
 # the hour that repeats when clocks go back would be ambiguous.
-_DIALECT = {
+_OPTIONS = {
     "header": True,
     "encoding": "UTF-8",
     "lineSep": "\n",
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxxxx",
+    "enableDateTimeParsingFallback": False,
 }
 
 
-class Delivery:
-    """A folder of delimited outputs for an outside recipient. Each output is a folder of part files with headers.
+@dataclass(frozen=True)
+class Dialect:
+    """A folder of UTF-8 part files, each with a header, whose times show the clocks of `time_zone`."""
 
-    An output is complete once it holds Spark's `_SUCCESS` marker. A first output is written in place, since an object
-    store renames a folder by copying it. A replacement is drafted elsewhere, so the earlier output stays until the new
-    one is whole, and is then kept below `_superseded` as the record of what was handed over before.
-    """
+    separator: str = ","
+    time_zone: str = "UTC"
 
-    def __init__(self, spark: SparkSession, root: str, name: str, separator: str = ",", time_zone: str = "UTC"):
-        root, attempt = root.rstrip("/"), uuid4().hex
-        self.folder = f"{root}/{name}"
-        self._drafts = f"{root}/_drafts/{attempt}"
-        self._superseded = f"{root}/_superseded/{name}/{attempt}"
-        self._spark = spark
-        self._files = Files(spark)
-        self._options = {**_DIALECT, "sep": separator, "timeZone": time_zone}
+    def _options(self, **changes) -> dict:
+        return _OPTIONS | {"sep": self.separator, "timeZone": self.time_zone} | changes
 
-    def write(self, output: str, rows: DataFrame, order: Sequence = (), is_signal: bool = False) -> int:
-        """Write an output and return the number of records, counted as they are written.
+    def write(self, rows: DataFrame, path: str, order: Sequence = ()) -> int:
+        """Write a new folder and return the number of records, counted as they are written.
 
-        With an `order`, the part files are in that order when taken by name. An output whose presence `is_signal` to
-        the recipient is always drafted, so that its name never appears before its records.
+        With an `order`, the part files are in that order when taken by name.
         """
         written = Observation()
         ordered = rows.orderBy(*order) if order else rows
         zoned = ordered.withColumns({name: as_instant(F.col(name)) for name in _timestamp_columns(rows.schema)})
-        writer = zoned.observe(written, F.count("*").alias("records")).write.options(**self._options)
-        target, draft = f"{self.folder}/{output}", f"{self._drafts}-{output}"
-        if is_signal or self._files.exists(target):
-            writer.csv(draft)
-            self.supersede(output)
-            self._files.move(draft, target)
-        else:
-            writer.csv(target)
+        zoned.observe(written, F.count("*").alias("records")).write.options(**self._options()).csv(path)
         return written.get["records"]
 
-    def supersede(self, output: str) -> None:
-        """Archive an earlier output of this name, if there is one."""
-        if self._files.exists(f"{self.folder}/{output}"):
-            self._files.move(f"{self.folder}/{output}", f"{self._superseded}/{output}")
+    def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+        """The rows that were written. A record that does not fit their schema fails the read."""
+        return self._load(spark, path, schema, mode="FAILFAST")
+
+    def parse(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+        """One row per record of files that may be damaged. Store all its columns, or Spark checks only those in use.
+
+        A record with too few or too many fields, or with one that is not of its column's type, has its `RAW_TEXT` and
+        `FILE_NAME`. So has a header other than the schema's, since the fields below it cannot be trusted.
+        """
+        with_raw_text = StructType([*schema, StructField(RAW_TEXT, StringType())])
+        records = self._load(spark, path, with_raw_text, header=False, columnNameOfCorruptRecord=RAW_TEXT)
+        origin = F.when(F.col(RAW_TEXT).isNotNull(), F.col("_metadata.file_name"))
+        marked = records.withColumns({RAW_TEXT: F.regexp_replace(RAW_TEXT, r"^\n+|\n\z", ""), FILE_NAME: origin})
+        return marked.where(~F.col(RAW_TEXT).eqNullSafe(self.separator.join(schema.names)))
 
-    def read(self, output: str, schema: StructType) -> DataFrame:
-        """An output as the rows that were written, given their schema."""
+    def _load(self, spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
         times = _timestamp_columns(schema)
         zoned = StructType([StructField(f.name, TimestampType() if f.name in times else f.dataType) for f in schema])
         # An empty field is null whatever `nullValue` is; left at its default, empty text would become null as well.
-        reader = self._spark.read.options(**self._options, multiLine=True, mode="FAILFAST", nullValue=uuid4().hex)
-        rows = reader.csv(f"{self.folder}/{output}", zoned)
-        return rows.withColumns({name: from_instant(F.col(name)) for name in times})
+        reader = spark.read.options(**self._options(multiLine=True, nullValue=uuid4().hex, **options))
+        return reader.csv(path, zoned).withColumns({name: from_instant(F.col(name)) for name in times})
 
 
 def _timestamp_columns(schema: StructType) -> list[str]:

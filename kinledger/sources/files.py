@@ -19,6 +19,11 @@ class Files:
         located = self._path_class(path)
         return located.getFileSystem(self._configuration), located
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and from the root, so that two spellings of it compare equal."""
+        system, located = self._locate(path)
+        return system.makeQualified(located).toString()
+
     def exists(self, path: str) -> bool:
         system, located = self._locate(path)
         return system.exists(located)
@@ -73,6 +78,12 @@ class Files:
             raise OSError(f"could not move {source} to {target}")
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the path, size and modification time of every file at or below a path. No file is opened."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("concat_ws('/', count(*), bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
 class OwnFolder:
     """A newly made folder with a unique name. It is the only kind of path that this library ever removes."""
 

@@ -1,34 +1,38 @@
 """Publishing Parquet tables so that readers see the old or the new contents, never a mixture.
 
-    <root>/<table>/data/<unique name>/     Parquet files, written once by Spark and never changed
-    <root>/<table>/versions/<number>.json  which folders make up the table; the highest number is current
+    <root>/<table>/data/<number>-<unique name>/  a copy: Parquet files that were written once, to become that version
+    <root>/<table>/versions/<number>.json        which folders make up the table; the highest number is current
 
-A table is replaced by adding a version record after its files are complete. Nothing is overwritten or removed, so a
-stopped job leaves the previous version intact and a long read outlives a refresh. A table has one writer at a time.
+A table is replaced by adding a version record after its files are complete. Nothing published is overwritten or
+removed, so a stopped job leaves the previous version intact and a long read outlives a refresh. A table has one writer
+at a time.
 """
 
 import json
-from collections.abc import Callable, Collection, Iterator
-from dataclasses import dataclass
+import posixpath
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 from functools import partial
-from itertools import islice
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from kinledger.sources.files import Files
+from kinledger.sources.files import Files, OwnFolder
 from kinledger.sources.literals import empty_frame
 
 PARTITION = "part"
 _WHOLE_TABLE = ""
 
+Inputs = Mapping[str, str | None]
+
 
 @dataclass(frozen=True)
 class Version:
     """One published state of a table. `folders` maps each partition to its folder below the table's.
 
     `layout` records how a table's writer assigns rows to partitions, which must not change over the table's life.
+    `copy` names the folder that was written for this version, and `inputs` the state of each source that went into it.
     """
 
     number: int
@@ -36,6 +40,12 @@ class Version:
     schema: StructType
     folders: dict[str, str]
     layout: str
+    copy: str = ""
+    inputs: Inputs = field(default_factory=dict)
+
+    def copies(self) -> set[str]:
+        """The names of all copies that it is made of."""
+        return {self.copy, *(folder.split("/")[1] for folder in self.folders.values())} - {""}
 
 
 class SnapshotStore:
@@ -49,6 +59,9 @@ class SnapshotStore:
     def _record_path(self, table: str, number: int) -> str:
         return f"{self.root}/{table}/versions/{number:010d}.json"
 
+    def data_folder(self, table: str) -> str:
+        return f"{self.root}/{table}/data"
+
     def history(self, table: str) -> Iterator[Version]:
         """The table's versions, newest first."""
         for number in range(self._files.last_number(partial(self._record_path, table)), 0, -1):
@@ -62,8 +75,8 @@ class SnapshotStore:
         return next(self.history(table), None)
 
     def paths(self, table: str, version: Version, partitions: Collection[str] | None = None) -> list[str]:
-        """The folders that hold a version of the table, or some of its partitions."""
-        wanted = version.folders.keys() if partitions is None else version.folders.keys() & set(partitions)
+        """The folders that hold a version of the table, or some of its partitions if it has any."""
+        wanted = version.folders.keys() if partitions is None else version.folders.keys() & {*partitions, _WHOLE_TABLE}
         return [f"{self.root}/{table}/{version.folders[partition]}" for partition in sorted(wanted)]
 
     def read(self, table: str, version: Version | None = None, partitions: Collection[str] | None = None) -> DataFrame:
@@ -80,23 +93,32 @@ class SnapshotStore:
         """Create the table without rows, unless it exists."""
         current = self.current(table)
         if current is None:
-            self._record(table, Version(1, "", schema, {}, layout))
+            self.record(table, Version(1, "", schema, {}, layout))
         elif current.layout != layout:
             raise ValueError(f"{table} is partitioned by {current.layout!r}, not by {layout!r}")
 
+    def draft(self, table: str, rows: DataFrame, run_id: str, inputs: Inputs | None = None, **options) -> "Draft":
+        """Write the table's next version with some Parquet `options`, by the rows' `PARTITION` if they have one."""
+        base = self.current(table)
+        number, layout = (base.number + 1, base.layout) if base else (1, "")
+        own = OwnFolder(self.spark, self.data_folder(table), f"{number:010d}")
+        copy, writer = posixpath.basename(own.path), rows.write.mode("append").options(**options)
+        with _removing_on_error(own):
+            if PARTITION in rows.columns:
+                writer.partitionBy(PARTITION).parquet(own.path)
+                names = self._files.names(f"{own.path}/{PARTITION}=*")
+                folders = {name.partition("=")[2]: f"data/{copy}/{name}" for name in names}
+            else:
+                writer.parquet(own.path)
+                folders = {_WHOLE_TABLE: f"data/{copy}"}
+        schema = StructType([column for column in rows.schema if column.name != PARTITION])
+        return Draft(self, table, Version(number, run_id, schema, folders, layout, copy, dict(inputs or {})), own)
+
     def publish(
         self, table: str, rows: DataFrame, run_id: str, check: Callable[[DataFrame], None] | None = None
     ) -> DataFrame:
         """Replace the table and return the stored rows. `check` sees them first and raises to withhold them."""
-        base = self.current(table)
-        folder = f"data/{uuid4().hex}"
-        path = f"{self.root}/{table}/{folder}"
-        rows.write.parquet(path)
-        stored = self.spark.read.schema(rows.schema).parquet(path)
-        if check:
-            check(stored)
-        self._commit(table, base, run_id, rows.schema, {_WHOLE_TABLE: folder})
-        return stored
+        return self.draft(table, rows, run_id).publish(check)
 
     def publish_partitions(
         self, table: str, rows: DataFrame, run_id: str, replacing: Collection[str] | None = None
@@ -105,30 +127,56 @@ class SnapshotStore:
 
         A replaced partition that receives no rows disappears. Other partitions keep their files.
         """
-        base = self.current(table)
-        folder = f"data/{uuid4().hex}"
-        path = f"{self.root}/{table}/{folder}"
-        rows.write.partitionBy(PARTITION).parquet(path)
-        written = {name.partition("=")[2]: f"{folder}/{name}" for name in self._files.names(f"{path}/{PARTITION}=*")}
-        kept = {}
-        if base and replacing is not None:
-            kept = {partition: base.folders[partition] for partition in sorted(base.folders.keys() - set(replacing))}
-        if strays := sorted(kept.keys() & written.keys()):
+        draft = self.draft(table, rows, run_id)
+        written, kept = draft.version, {}
+        if written.number > 1 and replacing is not None:
+            before = self.version(table, written.number - 1).folders
+            kept = {partition: before[partition] for partition in sorted(before.keys() - set(replacing))}
+        if strays := sorted(kept.keys() & written.folders.keys()):
+            draft.discard()
             raise ValueError(f"rows for {table} fall into partitions that are not being replaced: {strays}")
-        self._commit(table, base, run_id, rows.drop(PARTITION).schema, kept | written)
+        self.record(table, replace(written, folders=kept | written.folders))
 
-    def _commit(self, table: str, base: Version | None, run_id: str, schema: StructType, folders: dict) -> None:
-        """Record the version after `base`; fails if another writer has done so in the meantime."""
-        number, layout = (base.number + 1, base.layout) if base else (1, "")
-        self._record(table, Version(number, run_id, schema, folders, layout))
-
-    def _record(self, table: str, version: Version) -> None:
+    def record(self, table: str, version: Version) -> None:
+        """Make a version current; fails if another writer has taken its number in the meantime."""
         record = vars(version) | {"schema": version.schema.jsonValue()}
         self._files.create_text(self._record_path(table, version.number), json.dumps(record))
 
-    def superseded_paths(self, table: str, keep_versions: int = 2) -> list[str]:
-        """The data folders that the newest versions do not use, for a retention job to expire while no job writes."""
-        versions = islice(self.history(table), keep_versions)
-        used = {folder.split("/")[1] for version in versions for folder in version.folders.values()}
-        data = f"{self.root}/{table}/data"
-        return [f"{data}/{name}" for name in self._files.names(f"{data}/*") if name not in used]
+
+@dataclass(frozen=True)
+class Draft:
+    """A version whose files have just been written, and that no reader sees until it is published."""
+
+    store: SnapshotStore
+    table: str
+    version: Version
+    folder: OwnFolder
+
+    def rows(self) -> DataFrame:
+        return self.store.read(self.table, self.version)
+
+    def without(self, *columns: str) -> "Draft":
+        """The same files as a table that does not show these columns."""
+        schema = StructType([column for column in self.version.schema if column.name not in columns])
+        return replace(self, version=replace(self.version, schema=schema))
+
+    def publish(self, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+        """Make it current and return its rows, unless `check` raises when it sees them."""
+        rows = self.rows()
+        if check:
+            with _removing_on_error(self.folder):
+                check(rows)
+        self.store.record(self.table, self.version)
+        return rows
+
+    def discard(self) -> None:
+        self.folder.remove()
+
+
+@contextmanager
+def _removing_on_error(unpublished: OwnFolder) -> Iterator[None]:
+    try:
+        yield
+    except Exception:
+        unpublished.remove()
+        raise

@@ -2,14 +2,19 @@
 
 import math
 import posixpath
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from kinledger.sources.files import Files
+from kinledger.lineage import Once, note_reads
+from kinledger.sources.files import Files, fingerprint
+from kinledger.sources.literals import empty_frame
 from kinledger.sources.schemas import SCHEMAS
 
+Origin = str | DataFrame | Callable[[], str | DataFrame]
+
 
 class SourceError(ValueError):
     """A table is unknown, not allowed or not shaped as declared."""
@@ -19,51 +24,89 @@ class Sources:
     """Source tables by name, always read with their declared schema, so nothing is inferred and nothing drifts.
 
     A table is the path of a file or folder in `file_format` (parquet, orc, or json with one document per line), or a
-    DataFrame from anywhere else, such as a catalog table or a partitioned JDBC read.
+    DataFrame from anywhere else, such as a catalog table or a partitioned JDBC read. It can also be a function that
+    gives one of these, which is called when the table is first needed, if ever.
+
+    `tokens` are the caller's names for the state of tables, such as a log position or a change counter. Take them
+    before the rows: a table with an unchanged token is trusted to be unchanged.
     """
 
-    def __init__(self, spark: SparkSession, tables: Mapping[str, str | DataFrame], file_format: str = "parquet"):
-        if unknown := sorted(set(tables) - set(SCHEMAS)):
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables: Mapping[str, Origin],
+        file_format: str = "parquet",
+        tokens: Mapping[str, str | None] | None = None,
+    ):
+        if unknown := sorted({*tables, *(tokens or ())} - set(SCHEMAS)):
             raise SourceError(f"no schema is declared for {', '.join(unknown)}")
         self.spark = spark
+        self.tokens = {table: token for table, token in (tokens or {}).items() if token is not None}
         self._tables = dict(tables)
         self._formats = dict.fromkeys(SCHEMAS, file_format)
+        self._size_bounds: dict[str, Callable[[], float]] = {}
         self._files = Files(spark)
-        self._frames: dict[str, DataFrame] = {}
-        self._sizes: dict[str, float] = {}
+        self._once = Once()
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> "Sources":
         """The tables stored as `<folder>/<table>.<file_format>`."""
         return cls(spark, {table: posixpath.join(folder, f"{table}.{file_format}") for table in SCHEMAS}, file_format)
 
-    def replace(self, tables: Mapping[str, str | DataFrame], file_format: str | None = None) -> "Sources":
-        """These sources with some tables taken from elsewhere, where they may have another format."""
-        replaced = Sources(self.spark, {**self._tables, **tables})
+    @classmethod
+    def empty(cls, spark: SparkSession) -> "Sources":
+        """Every table without rows, which is enough to learn the columns of any dataset."""
+        sources = cls(spark, {table: partial(_no_rows, spark, table) for table in SCHEMAS})
+        sources._size_bounds = dict.fromkeys(SCHEMAS, lambda: 0)
+        return sources
+
+    def replace(
+        self,
+        tables: Mapping[str, Origin],
+        file_format: str | None = None,
+        tokens: Mapping[str, str | None] | None = None,
+    ) -> "Sources":
+        """These sources with some tables taken from elsewhere, where they have their own format and tokens."""
+        tokens = self.tokens | dict.fromkeys(tables) | dict(tokens or {})
+        replaced = Sources(self.spark, {**self._tables, **tables}, tokens=tokens)
         replaced._formats = self._formats | (dict.fromkeys(tables, file_format) if file_format else {})
+        replaced._size_bounds = {table: bound for table, bound in self._size_bounds.items() if table not in tables}
         return replaced
 
-    def narrowed(self, tables: Mapping[str, DataFrame]) -> "Sources":
+    def narrowed(self, tables: Mapping[str, Origin]) -> "Sources":
         """These sources with some tables replaced by parts of themselves, for which their sizes remain a bound."""
         narrowed = self.replace(tables)
-        narrowed._sizes = {table: self.size(table) for table in tables}
+        narrowed._size_bounds |= {table: partial(self.size, table) for table in tables}
         return narrowed
 
+    def guarded(self, guard: Callable[[str], None]) -> "Sources":
+        """These sources, calling `guard` with the name of each table before its first use."""
+
+        def guarded_origin(table: str) -> str | DataFrame:
+            guard(table)
+            return self._origin(table)
+
+        guarded = self.replace({})
+        guarded._tables = {table: partial(guarded_origin, table) for table in self._tables}
+        return guarded
+
     def _origin(self, table: str) -> str | DataFrame:
         if table not in self._tables:
             raise SourceError(f"{table} is not among the sources")
-        return self._tables[table]
+        origin = self._tables[table]
+        return self._once(("origin", table), origin) if callable(origin) else origin
 
     def __getitem__(self, table: str) -> DataFrame:
         """The table. Its files are listed once, so all readers see the same ones even if more arrive meanwhile."""
-        if table not in self._frames:
+
+        def opened() -> DataFrame:
             origin = self._origin(table)
             if isinstance(origin, DataFrame):
-                rows = origin.to(StructType.fromDDL(SCHEMAS[table]))
-            else:
-                rows = self.spark.read.load(origin, self._formats[table], SCHEMAS[table], mode="FAILFAST")
-            self._frames.setdefault(table, rows)
-        return self._frames[table]
+                return origin.to(StructType.fromDDL(SCHEMAS[table]))
+            return self.spark.read.load(origin, self._formats[table], SCHEMAS[table], mode="FAILFAST")
+
+        note_reads([table])
+        return self._once(("rows", table), opened)
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, present and future. A streaming DataFrame is passed through."""
@@ -78,19 +121,21 @@ class Sources:
 
     def size(self, table: str) -> float:
         """Bytes on disk. A DataFrame's size is unknown and counts as infinite."""
-        if table not in self._sizes:
+
+        def measured() -> float:
+            origin = self._origin(table)
+            return math.inf if isinstance(origin, DataFrame) else self._files.size(origin)
+
+        return self._once(("size", table), self._size_bounds.get(table, measured))
+
+    def version(self, table: str) -> str | None:
+        """The table's state when this was first asked: its token, else the fingerprint of its files, else None."""
+
+        def of_files() -> str | None:
             origin = self._origin(table)
-            self._sizes[table] = math.inf if isinstance(origin, DataFrame) else self._files.size(origin)
-        return self._sizes[table]
-
-    def fingerprint(self, tables: Iterable[str]) -> str | None:
-        """A digest of the path, size and modification time of every file of the tables. A DataFrame has none."""
-        origins = [self._origin(table) for table in tables]
-        if any(isinstance(origin, DataFrame) for origin in origins):
-            return None
-        files = self.spark.read.load(origins, "binaryFile", recursiveFileLookup=True)
-        digest = "concat_ws('/', count(*), bit_xor(xxhash64(path, length, modificationTime)))"
-        return files.selectExpr(digest).first()[0]
+            return None if isinstance(origin, DataFrame) else fingerprint(self.spark, origin)
+
+        return self.tokens[table] if table in self.tokens else self._once(("version", table), of_files)
 
     def require_declared_columns(self, table: str) -> None:
         """Refuse a table that lacks a declared column or nested field, which would otherwise read as all nulls.
@@ -107,6 +152,10 @@ class Sources:
             raise SourceError(f"{table} lacks {', '.join(missing)}")
 
 
+def _no_rows(spark: SparkSession, table: str) -> DataFrame:
+    return empty_frame(spark, StructType.fromDDL(SCHEMAS[table]))
+
+
 def _field_paths(data_type: DataType, prefix: str = "") -> Iterator[str]:
     if isinstance(data_type, ArrayType):
         yield from _field_paths(data_type.elementType, prefix)

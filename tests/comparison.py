@@ -7,7 +7,10 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from kinledger.plans.run import DEFAULT_AS_OF, REFRESHED_AT
 from kinledger.sources.schemas import SCHEMAS
+from kinledger.sources.store import SnapshotStore
+from kinledger.sql_definitions import definition
 
 
 def run_sql(statement: str, source_dir: str | Path) -> pa.Table:
@@ -51,3 +54,12 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
         surplus = [row for row in found if _sort_key(row) not in wanted_keys]
         missing = [row for row in wanted if _sort_key(row) not in found_keys]
         raise AssertionError(f"{len(found)} rows, expected {len(wanted)}\nsurplus {surplus[:3]}\nmissing {missing[:3]}")
+
+
+def assert_published(store: SnapshotStore, datasets, source_dir: str) -> None:
+    """The store holds each dataset as its SQL defines it, stamped with the default present time."""
+    for dataset in datasets:
+        stored = store.read(dataset.name).toArrow()
+        assert set(stored[REFRESHED_AT].to_pylist()) <= {DEFAULT_AS_OF}
+        expected = run_sql(definition(dataset.name), source_dir)
+        assert_same_table(stored.select(expected.column_names), expected)

@@ -10,11 +10,11 @@ from kinledger.sources.files import Files
 
 @contextmanager
 def stopping_at(*tables: str) -> Iterator[pytest.ExceptionInfo]:
-    """Expect the enclosed job to fail because none of the tables can be published."""
+    """Expect the enclosed job to fail because none of the tables or outputs can be published."""
     create_text = Files.create_text
 
     def unless_stopped(files: Files, path: str, text: str) -> None:
-        if any(f"/{table}/versions/" in path for table in tables):
+        if any(f"/{table}/{records}/" in path for table in tables for records in ("versions", "_receipts")):
             raise InterruptedError("stopped by the test")
         create_text(files, path, text)
 

@@ -8,38 +8,59 @@ from tests.comparison import by_key
 from tests.sample_data import DESK, OTHER_PROVIDER, PROVIDER, rate, referral, report, write_sources
 
 MAY = datetime(2024, 5, 1)
+HELD = referral(1, version_created_at=MAY)
 
 
-def visit(report_id: int, referral_id: int = 1, transport: str | dict | None = None, **columns) -> dict:
-    """A visit of one hour, on a day of its own unless `columns` name one."""
-    times = {"visit_date": date(2024, 5, report_id), "start_time": "10:00:00", "end_time": "11:00:00"}
-    details = json.dumps([transport]) if isinstance(transport, dict) else transport
-    return report(report_id, referral_id, **times | columns, transport_details=details)
+def visit(report_id: int, transport: str | list | None = None, **columns) -> dict:
+    """A visit of one hour, on a day of its own, unless `columns` say otherwise."""
+    times = {"visit_date": date(2024, 5, report_id), "start_time": "10:00:00", "end_time": "11:00:00", "created_at": MAY}
+    details = json.dumps(transport) if isinstance(transport, list) else transport
+    return report(report_id, 1, **times | columns, transport_details=details)
 
 
-def test_unreadable_and_implausible_travel_is_held_and_kept(spark, tmp_path):
+def test_unreadable_and_implausible_travel_is_marked_and_kept(spark, tmp_path):
     reports = [
-        visit(1, transport={"startTime": "9:00a", "endTime": "0", "distance": "12.5 mi"}),
-        visit(2, transport='[{"distance": "3'),
-        visit(3, transport={"startTime": "13:05 pm", "distance": "3"}),
-        visit(4, transport={"distance": "n/a"}),
-        visit(5, transport={"startTime": "9:30a", "endTime": "9:00a"}),
-        visit(6, transport={"distance": "1,200"}),
-        visit(7, report_type="Missed-no-show"),
+        visit(1, [{"startTime": "9:00a", "endTime": "0", "distance": "12.5 mi"}]),
+        visit(2, '[{"distance": "3'),
+        visit(3, [{"startTime": "13:05 pm", "distance": "3"}]),
+        visit(4, [{"distance": "n/a"}, {"distance": "3"}]),
+        visit(5, [{"startTime": "9:30a", "endTime": "9:00a"}]),
+        visit(6, [{"distance": "1,200"}]),
+        visit(7, [{"distance": "3"}], report_type="Missed-no-show"),
     ]
-    source = write_sources(tmp_path, service_referrals=[referral(1)], visit_reports=reports)
-    assert by_key(jobs.visit_billing(spark, source), "report_id", "amount_cents", "hold_reason") == {
-        1: (6000 + 625, None),
-        2: (None, "unreadable_travel"),
-        3: (None, "unreadable_travel"),
-        4: (None, "unreadable_travel"),
-        5: (None, "implausible_travel"),
-        6: (None, "implausible_travel"),
-        7: (2000, None),
+    source = write_sources(tmp_path, service_referrals=[HELD], visit_reports=reports)
+    charges = jobs.visit_billing(spark, source)
+    assert by_key(charges, "record_id", "hours", "miles", "amount_cents", "hold_reason", "review_reason") == {
+        1: (1, 12.5, 6000 + 625, None, None),
+        2: (1, 0, 6000, None, "unreadable_travel"),
+        3: (1, 3, 6000 + 150, None, "unreadable_travel"),
+        4: (1, None, None, "no_amount", "unreadable_travel"),
+        5: (1, None, None, "no_amount", "implausible_travel"),
+        6: (1, 1200, 6000 + 60_000, None, "implausible_travel"),
+        7: (None, None, 2000, None, None),
     }
     generous = spark.newSession()
     generous.conf.set("spark.kinledger.maxTravelMiles", "1200")
-    assert by_key(jobs.visit_billing(generous, source), "report_id", "amount_cents")[6] == 6000 + 60_000
+    assert by_key(jobs.visit_billing(generous, source), "record_id", "review_reason")[6] is None
+
+
+def test_amounts_are_exact_until_they_are_rounded_half_up(spark, tmp_path):
+    no_time = {"end_time": "10:00:00"}
+    reports = [
+        visit(1, [{"distance": "0.29"}], **no_time),
+        visit(2, [{"distance": "0.01"}, {"distance": "0.06"}], **no_time),
+        visit(3, end_time="10:00:02"),
+        visit(4, end_time="10:00:01"),
+        visit(5, [{"distance": "0.005"}], end_time="10:00:01"),
+        visit(6, [{"distance": "0.004999999"}], end_time="10:00:01"),
+        visit(7, [{"distance": "9" * 30}]),
+    ]
+    referrals = [HELD | {"intake_date": MAY.date(), "intake_hours": 0.29}]
+    rates = [rate(1, visit_hour_cents=900, intake_hour_cents=50)]
+    source = write_sources(tmp_path, service_referrals=referrals, visit_reports=reports, billing_rates=rates)
+    amounts = by_key(jobs.visit_billing(spark, source), "record_id", "amount_cents")
+    assert amounts == {1: 15, 2: 4, 3: 1, 4: 0, 5: 1, 6: 0, 7: None}
+    assert jobs.intake_billing(spark, source).first().amount_cents == 15
 
 
 def test_the_most_specific_rate_applies_and_lends_no_prices(spark, tmp_path):
@@ -48,7 +69,7 @@ def test_the_most_specific_rate_applies_and_lends_no_prices(spark, tmp_path):
 
     rates = [
         rate(1, **during(1, 5)),
-        rate(2, **during(2, 5)),
+        rate(2, **during(2, 5), mile_cents=None),
         rate(3, **during(2, 4)),
         rate(4, **during(1, 3), service_type="Sibling"),
         rate(5, **during(1, 2), org_id=PROVIDER),
@@ -58,24 +79,26 @@ def test_the_most_specific_rate_applies_and_lends_no_prices(spark, tmp_path):
         rate(9, deleted_at=MAY),
         rate(10, valid_from=None),
     ]
+    held_by_nobody = visit(7, visit_date=date(2024, 5, 2), start_time="09:00:00", created_at=None)
     source = write_sources(
         tmp_path,
-        service_referrals=[referral(1, service_type="Sibling")],
-        visit_reports=[visit(day) for day in range(1, 7)],
+        service_referrals=[HELD | {"service_type": "Sibling"}],
+        visit_reports=[*(visit(day) for day in range(1, 7)), held_by_nobody],
         billing_rates=rates,
     )
-    assert by_key(jobs.visit_billing(spark, source), "report_id", "rate_id", "hold_reason") == {
-        1: (6, "no_rate"),
+    assert by_key(jobs.visit_billing(spark, source), "record_id", "rate_id", "hold_reason") == {
+        1: (6, "no_amount"),
         2: (5, None),
         3: (4, None),
         4: (3, None),
         5: (2, None),
-        6: (None, "no_rate"),
+        6: (None, "no_amount"),
+        7: (4, "no_payee"),
     }
 
 
-def test_an_intake_goes_to_its_days_holder_unless_that_cannot_be_paid(spark, tmp_path):
-    def handed_on(referral_id: int, first_holder: int, after_hours: int, intake_hours: float = 1.5) -> list[dict]:
+def test_an_intake_goes_to_its_days_holder_and_is_marked_if_that_is_doubtful(spark, tmp_path):
+    def handed_on(referral_id: int, first_holder: int, after_hours: int, intake_hours: float | None = 1.5) -> list[dict]:
         intake = {"intake_date": MAY.date(), "intake_hours": intake_hours}
         handed_at = MAY + timedelta(hours=after_hours)
         return [
@@ -92,39 +115,40 @@ def test_an_intake_goes_to_its_days_holder_unless_that_cannot_be_paid(spark, tmp
     ]
     referrals = [*handed_on(1, OTHER_PROVIDER, 48), *handed_on(2, DESK, 9), *handed_on(3, DESK, 48)]
     referrals += [*handed_on(4, unregistered, 48), *handed_on(5, DESK, 9, 90), *handed_on(6, DESK, 9, 0)]
-    source = write_sources(tmp_path, organizations=organizations, service_referrals=referrals)
-    assert by_key(jobs.intake_billing(spark, source), "referral_id", "org_id", "amount_cents", "hold_reason") == {
-        1: (OTHER_PROVIDER, 6000, None),
-        2: (PROVIDER, 6000, None),
-        3: (DESK, None, "routing_payee"),
-        4: (unregistered, None, "no_finance_number"),
-        5: (PROVIDER, None, "implausible_hours"),
-        6: (PROVIDER, None, "no_hours"),
+    source = write_sources(tmp_path, organizations=organizations, service_referrals=referrals + handed_on(7, DESK, 9, None))
+    charges = jobs.intake_billing(spark, source)
+    assert by_key(charges, "record_id", "payee_id", "amount_cents", "hold_reason", "review_reason") == {
+        1: (OTHER_PROVIDER, 6000, None, None),
+        2: (PROVIDER, 6000, None, None),
+        3: (DESK, 6000, None, "routing_payee"),
+        4: (unregistered, 6000, "no_payee", None),
+        5: (PROVIDER, 360_000, None, "implausible_hours"),
+        6: (PROVIDER, 0, None, "implausible_hours"),
     }
 
 
 def test_an_incident_filed_twice_is_paid_once(spark, tmp_path):
-    filed = {"referral_id": 1, "incident_date": MAY.date(), "submitted_by_id": 7, "narrative": "A fall"}
-    approved = filed | {"approved_at": MAY, "approved_by_id": 8}
+    filed = {"referral_id": 1, "incident_date": MAY.date(), "created_at": MAY, "narrative": "A fall"}
+    approved = filed | {"approved_at": MAY}
     incidents = [
         approved | {"deleted_at": MAY},
         filed,
         approved,
-        approved,
+        approved | {"submitted_by_id": 9},
         approved | {"narrative": "A second fall"},
-        filed | {"submitted_by_id": 9},
+        filed,
         approved | {"incident_date": None},
         approved | {"incident_date": None},
     ]
     numbered = [incident | {"incident_id": number} for number, incident in enumerate(incidents)]
-    source = write_sources(tmp_path, service_referrals=[referral(1)], incident_reports=numbered)
+    source = write_sources(tmp_path, service_referrals=[HELD], incident_reports=numbered)
     charges = jobs.incident_billing(spark, source)
-    assert by_key(charges, "incident_id", "duplicate_of", "amount_cents", "hold_reason") == {
-        1: (2, None, "duplicate"),
+    assert by_key(charges, "record_id", "duplicate_of", "amount_cents", "hold_reason") == {
+        1: (None, 1500, "unapproved"),
         2: (None, 1500, None),
-        3: (2, None, "duplicate"),
+        3: (2, 1500, "duplicate"),
         4: (None, 1500, None),
-        5: (None, None, "not_approved"),
-        6: (None, None, "no_date"),
-        7: (None, None, "no_date"),
+        5: (2, 1500, "unapproved"),
+        6: (None, None, "no_amount"),
+        7: (6, None, "duplicate"),
     }

@@ -144,11 +144,12 @@ def test_billing_runs_past_midnight_and_holds_what_is_doubtful(spark, tmp_path):
         report(4, 1, visit_date=MAY.date()),
         report(5, 1, visit_date=MAY.date(), state="in-review"),
     ]
-    source = write_sources(tmp_path, service_referrals=[referral(1)], visit_reports=reports)
-    assert by_key(jobs.visit_billing(spark, source), "report_id", "visit_hours", "travel_hours", "hold_reason") == {
+    reports = [each | {"created_at": MAY} for each in reports]
+    source = write_sources(tmp_path, service_referrals=[referral(1, version_created_at=MAY)], visit_reports=reports)
+    assert by_key(jobs.visit_billing(spark, source), "record_id", "hours", "travel_hours", "hold_reason") == {
         1: (1.5, 0.5, None),
         2: (1.5, 0.5, "duplicate"),
-        3: (0, 0.5, None),
-        4: (None, 0, "no_hours"),
+        3: (None, 0.5, None),
+        4: (None, 0, "no_amount"),
     }
     assert by_key(jobs.visit_transport_totals(spark, source), "report_id", "travel_minutes")[1] == 30 - 24 * 60

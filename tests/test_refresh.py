@@ -1,6 +1,5 @@
 """The jobs that publish and export whole layers: ordering, stamping, refusing, stopping and resuming."""
 
-import csv
 import logging
 from contextlib import nullcontext
 from datetime import datetime
@@ -16,34 +15,19 @@ from kinledger.curated.snapshots import CURATED_SNAPSHOTS, scoped_report_version
 from kinledger.plans.parallel import JobError
 from kinledger.plans.refresh import REPORTING_DATASETS
 from kinledger.plans.replication import ALLOW_LIST, replica_paths, replicate
-from kinledger.plans.run import DEFAULT_AS_OF, REFRESHED_AT, DuplicateKeyError, MissingTargetError, Run
+from kinledger.plans.run import REFRESHED_AT, DuplicateKeyError, Run
 from kinledger.quality.quarantine import JSON_COLUMNS, clean_rows, quarantined_rows
-from kinledger.reporting.billing import BILLING_DATASETS
-from kinledger.sources.delimited import Delivery
+from kinledger.sources.delimited import Dialect
+from kinledger.sources.delivery import Delivery
 from kinledger.sources.store import SnapshotStore
 from kinledger.sources.tables import SourceError, Sources
 from kinledger.sql_definitions import definition
-from tests.comparison import assert_same_table, by_key, rows_of, run_sql
+from tests.comparison import assert_published, assert_same_table, by_key, rows_of, run_sql
 from tests.interruption import stopping_at
+from tests.outputs import file_states, received
 from tests.sample_data import OUTSIDER, PROVIDER, referral, report, table_frame, write_sources, write_table
 
 
-def read_records(folder: Path, separator: str = ",") -> list[dict]:
-    records = []
-    for part in sorted(folder.glob("part-*")):
-        with part.open(newline="", encoding="utf-8") as file:
-            records += csv.DictReader(file, delimiter=separator)
-    return records
-
-
-def assert_published(store: SnapshotStore, datasets, source_dir: str) -> None:
-    for dataset in datasets:
-        stored = store.read(dataset.name).toArrow()
-        assert set(stored[REFRESHED_AT].to_pylist()) <= {DEFAULT_AS_OF}
-        expected = run_sql(definition(dataset.name), source_dir)
-        assert_same_table(stored.select(expected.column_names), expected)
-
-
 def test_the_replica_is_an_exact_copy_that_later_jobs_can_read(spark, odd_dir, tmp_path):
     first, second = (rows_of(jobs.source_replication(spark, odd_dir, target_dir=str(tmp_path))) for _ in range(2))
     assert first == second
@@ -189,18 +173,18 @@ def test_the_action_log_is_stored_in_its_order(reporting_store):
 
 
 def test_the_export_holds_the_published_rows_and_replaces_itself(spark, reporting_store, odd_dir, tmp_path):
-    for _ in range(2):
-        summary = jobs.reporting_csv_export(spark, odd_dir, str(tmp_path), target_dir=reporting_store.root)
+    jobs.reporting_csv_export(spark, write_sources(tmp_path / "in"), str(tmp_path))
+    earlier = file_states(tmp_path)
+    summary = jobs.reporting_csv_export(spark, odd_dir, str(tmp_path), target_dir=reporting_store.root)
     counts = dict(rows_of(summary.where("exported_at IS NOT NULL").drop("exported_at")))
     assert counts == dict(rows_of(run_sql(definition("reporting_refresh"), odd_dir)))
+    assert earlier.items() < file_states(tmp_path).items()
 
-    folder, delivery = tmp_path / "2025-01-01", Delivery(spark, str(tmp_path), "2025-01-01")
-    assert {row["table_name"]: int(row["row_count"]) for row in read_records(folder / "transfer_summary")} == counts
-    for dataset in REPORTING_DATASETS:
-        published = reporting_store.read(dataset.name).drop(REFRESHED_AT)
-        assert_same_table(delivery.read(dataset.name, published.schema), published)
-        assert len(read_records(folder / dataset.name)) == counts[dataset.name]
-    events = read_records(folder / "visitation_referral_action_log")
+    outputs, delivery = received(tmp_path / "2025-01-01"), Delivery(spark, str(tmp_path / "2025-01-01"), Dialect())
+    assert {name: len(records) for name, records in outputs.items()} == counts
+    for name, receipt in delivery.listed_by("transfer_summary").items():
+        assert_same_table(delivery.read(receipt), reporting_store.read(name).drop(REFRESHED_AT))
+    events = outputs["visitation_referral_action_log"]
     assert events == sorted(events, key=lambda event: -int(event["referral_id"]))
     assert {event["action_at"][-6:] for event in events} == {"", "-07:00", "-08:00"}
 
@@ -210,29 +194,6 @@ def test_an_export_of_empty_tables_still_lists_every_dataset(spark, tmp_path):
     assert dict(rows_of(summary.drop("exported_at"))) == {dataset.name: 0 for dataset in REPORTING_DATASETS}
 
 
-def test_a_failed_export_leaves_no_summary(spark, odd_dir, tmp_path):
-    counts = dict(rows_of(jobs.billing_export(spark, odd_dir, str(tmp_path)).drop("exported_at")))
-    for dataset in BILLING_DATASETS:
-        expected = run_sql(definition(dataset.name), odd_dir).num_rows
-        assert counts[dataset.name] == len(read_records(tmp_path / "2025-01-01" / dataset.name)) == expected
-    broken = Sources.in_folder(spark, odd_dir).replace({"incident_reports": str(tmp_path / "nowhere")})
-    with pytest.raises(JobError, match="incident_billing"):
-        jobs.billing_export(spark, broken, str(tmp_path))
-    assert not (tmp_path / "2025-01-01" / "billing_summary").exists()
-
-
-def test_assessment_extracts_match_their_counts(spark, odd_dir, tmp_path):
-    counts = dict(rows_of(jobs.assessment_extract(spark, odd_dir, str(tmp_path))))
-    extracts = {name: read_records(tmp_path / "assessments" / name, "|") for name in counts}
-    assert {name: len(records) for name, records in extracts.items()} == counts
-    assert len({record["extracted_at"] for records in extracts.values() for record in records}) == 1
-    assert list(extracts["child_functioning"][0])[-2:] == ["comment", "extracted_at"]
-    listed = read_records(tmp_path / "assessments" / "row_counts_2025-01-01", "|")
-    assert {row["table_name"]: int(row["row_count"]) for row in listed} == counts
-    providers = jobs.assessment_providers(spark, odd_dir).collect()
-    assert sorted(row["name"] for row in extracts["assessment_providers"]) == sorted(p.name or "" for p in providers)
-
-
 def test_staging_tables_carry_the_case_and_are_never_overwritten(spark, odd_dir, tmp_path):
     with stopping_at("staging/caregiver_advocacy"):
         jobs.assessment_staging_load(spark, odd_dir, target_dir=str(tmp_path), run_id="load")
@@ -277,20 +238,3 @@ def test_the_command_line_reads_the_replica(spark, tmp_path):
     write_sources(tmp_path / "in")
     main(["referral_visit_counts", source, "--replica-dir", replica, "--output", str(tmp_path / "rows")])
     assert by_key(spark.read.parquet(str(tmp_path / "rows")), "referral_id", "report_count") == {1: 1}
-
-
-def test_a_stopped_night_is_finished_from_its_stored_layers(spark, odd_dir, tmp_path):
-    with pytest.raises(MissingTargetError):
-        jobs.nightly_delivery(spark, odd_dir)
-    store, folder = SnapshotStore(spark, str(tmp_path)), tmp_path / "exports" / "2025-01-01"
-    with stopping_at("visitation_referral"):
-        jobs.nightly_delivery(spark, odd_dir, target_dir=store.root)
-    assert store.current("transport_detail") and not store.current("visit_report_detail") and not folder.exists()
-
-    counts = jobs.nightly_delivery(spark, odd_dir, target_dir=store.root)
-    assert_same_table(counts, run_sql(definition("nightly_layer_counts"), odd_dir))
-    stored = (*CURATED_SNAPSHOTS, *REPORTING_DATASETS, *BILLING_DATASETS)
-    assert_published(store, stored, odd_dir)
-    assert {store.current(name).number for name in ("replica/visit_reports", *(each.name for each in stored))} == {1}
-    listed = {row["table_name"]: int(row["row_count"]) for row in read_records(folder / "transfer_summary")}
-    assert len(listed) == 20 and listed == {name: len(read_records(folder / name)) for name in listed}
