@@ -1,8 +1,10 @@
 """Applying a delivery of new versions to both incremental tables, and logging what it changed."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from kinledger.incremental.referrals import LatestReferrals
 from kinledger.incremental.tables import PartitionedTable, by_id_range
@@ -14,6 +16,7 @@ from kinledger.sources.literals import literal_frame
 LOG_SCHEMA = """
     delivery int, table_name string, received bigint, inserted bigint, updated bigint, deleted bigint, row_count bigint
 """
+_BATCH_PREFIX = "delivery-"
 
 
 def load_delivery(spark: SparkSession, source_dir: str, delivery: int, **options) -> DataFrame:
@@ -24,23 +27,31 @@ def load_delivery(spark: SparkSession, source_dir: str, delivery: int, **options
     """
     run = Run(spark, source_dir, **options)
     run.require_target()
-    log, batch_id = PartitionedTable(run.store, "load_log", by_id_range("delivery")), f"delivery-{delivery}"
+    log, batch_id = PartitionedTable(run.store, "load_log", by_id_range("delivery")), f"{_BATCH_PREFIX}{delivery}"
     referrals, totals = LatestReferrals(run.store), MonthlyVisitTotals(run.store)
 
-    def load_referrals() -> tuple:
+    def logged(name: str, table: PartitionedTable, shown: LatestReferrals | MonthlyVisitTotals, key: list[str]) -> tuple:
+        """What changed, and the rows afterwards. The whole table is counted only if the log has not followed it."""
+        inserted, updated, deleted = _changes(*shown.around(batch_id), key)
+        is_previous = F.concat(F.lit(_BATCH_PREFIX), "delivery") == table.batch_before(batch_id)
+        previous = log.last_batch() and log.read().where(is_previous & (F.col("table_name") == name)).first()
+        return inserted, updated, deleted, previous.row_count + inserted - deleted if previous else shown.read().count()
+
+    def load_referrals(name: str) -> tuple:
         versions = run.sources["service_referrals"]
         referrals.merge(versions, batch_id)
-        return versions.count(), *_changes(*referrals.around(batch_id), ["referral_id"]), referrals.read().count()
+        return versions.count(), *logged(name, referrals.table, referrals, ["referral_id"])
 
-    def load_totals() -> tuple:
-        versions, key = run.sources["visit_reports"], ["visit_month", "referral_id"]
+    def load_totals(name: str) -> tuple:
+        versions = run.sources["visit_reports"]
         totals.load(versions, batch_id)
-        return versions.count(), *_changes(*totals.around(batch_id), key), totals.read().count()
+        return versions.count(), *logged(name, totals.totals, totals, ["visit_month", "referral_id"])
 
     if not log.has_absorbed(batch_id):
         run.require_declared_columns(["service_referrals", "visit_reports"])
         loads = {"referral_current_upsert": load_referrals, "visit_month_incremental_refresh": load_totals}
-        entries = [(delivery, table, *counts) for table, counts in in_parallel(spark, loads).items()]
+        loaded = in_parallel(spark, {name: partial(load, name) for name, load in loads.items()})
+        entries = [(delivery, name, *counts) for name, counts in loaded.items()]
         log.merge(literal_frame(spark, entries, LOG_SCHEMA), lambda rows: rows, batch_id)
     return log.read()
 

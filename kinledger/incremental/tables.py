@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinledger.sources.files import Files
-from kinledger.sources.store import PARTITION, SnapshotStore
+from kinledger.sources.store import PARTITION, SnapshotStore, Version
 
 # A batch that touches more partitions than this is a bulk load, which would gain nothing by skipping pages.
 _MOST_PUSHED_RANGES = 32
@@ -88,10 +88,17 @@ class PartitionedTable:
         self.replace(partitions, combine(self.read(partitions).unionByName(changes)), batch_id)
         return partitions
 
+    def _versions_around(self, batch_id: str) -> tuple[Version, Version]:
+        after = next(version for version in self.store.history(self.name) if version.run_id == batch_id)
+        return self.store.version(self.name, after.number - 1), after
+
+    def batch_before(self, batch_id: str) -> str:
+        """The id of the batch that an absorbed one followed; empty for the first."""
+        return self._versions_around(batch_id)[0].run_id
+
     def around(self, batch_id: str) -> tuple[DataFrame, DataFrame]:
         """The rows before and after an absorbed batch, of just the partitions that it changed."""
-        after = next(version for version in self.store.history(self.name) if version.run_id == batch_id)
-        before = self.store.version(self.name, after.number - 1)
+        before, after = self._versions_around(batch_id)
         changed = {partition for partition, _ in before.folders.items() ^ after.folders.items()}
         return self.store.read(self.name, before, changed), self.store.read(self.name, after, changed)
 
