@@ -1,78 +1,117 @@
-"""Run one job from the command line: `python -m kinledger JOB SOURCE_DIR [options]`."""
+"""Run one job from the command line: `python -m kinledger JOB SOURCE_DIR [options]`, or one command on a target."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
 
 from kinledger import jobs
+from kinledger.curated.lookups import SEARCHABLE_SNAPSHOTS, look_up
+from kinledger.plans.attempts import refresh_log
+from kinledger.plans.imports import import_transfer, rejected_records
 from kinledger.plans.parallel import JobError
 from kinledger.plans.replication import from_replica
+from kinledger.plans.retention import expired_copies, stored_copies
 from kinledger.plans.run import MissingTargetError
+from kinledger.research.release import release_for_research
 from kinledger.settings import build_session
 from kinledger.sources.store import SnapshotStore
 from kinledger.sources.tables import Sources
 
+COMMANDS = (look_up, refresh_log, stored_copies, expired_copies, import_transfer, rejected_records, release_for_research)
 
-def _parser() -> argparse.ArgumentParser:
-    listing = "\n".join(f"  {name}\n      {getattr(jobs, name).__doc__.splitlines()[0]}" for name in jobs.__all__)
-    parser = argparse.ArgumentParser(
-        prog="kinledger", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
-    )
-    parser.add_argument("job", choices=jobs.__all__, metavar="JOB", help="one of the jobs below")
-    parser.add_argument("source_dir", help="the folder that holds each source table as <table>.<format>")
+
+def _secret_in(path: str) -> bytes:
+    """A secret is never given as an argument itself, since others can list a machine's command lines."""
+    return Path(path).read_bytes().strip()
+
+
+# How each parameter of a job or command is spelt on the command line.
+_ARGUMENTS = {
+    "source_dir": ("source_dir", {"help": "the folder that holds each source table as <table>.<format>"}),
+    "transfer_dir": ("transfer_dir", {"help": "the dated folder of a received transfer"}),
+    "target_dir": ("target_dir", {"help": "where the tables are kept"}),
+    "release_dir": ("release_dir", {"help": "where the release is kept"}),
+    "key_dir": ("key_dir", {"help": "where the table from tokens to source ids is kept"}),
+    "snapshot": ("snapshot", {"choices": list(SEARCHABLE_SNAPSHOTS)}),
+    "lookup": ("lookup", {"help": "visit_month, referral_id or org_id"}),
+    "value": ("value", {"nargs": "?", "help": "left out, it finds the rows that have none"}),
+    "secret": ("--secret-file", {"dest": "secret", "type": _secret_in, "required": True, "metavar": "FILE"}),
+    "keep": ("--keep", {"type": int, "default": 1, "help": "the published copies to keep of each dataset"}),
+    "export_dir": ("--export-dir", {"help": "where the files are written"}),
+    "delivery": ("--delivery", {"type": int, "required": True, "help": "the number of the delivery"}),
+}
+
+
+def _add_run_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--format", default="parquet", choices=["parquet", "orc", "json"], help="of the source tables")
     parser.add_argument("--replica-dir", help="read the replicated tables from this target of source_replication")
     parser.add_argument("--target-dir", help="where datasets, stream checkpoints and models are kept")
-    parser.add_argument("--export-dir", help="where an export job writes its files")
-    parser.add_argument("--output", help="a new folder for the rows that the job returns; else the first are shown")
     parser.add_argument("--run-id", help="a name for the run; what the target holds under it is not built again")
-    parser.add_argument("--delivery", type=int, help="the number of the delivery that load_delivery applies")
+    parser.add_argument(
+        "--token",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TABLE", "TOKEN"),
+        help="the version of a source table, which is not replicated again while that stays the same",
+    )
     parser.add_argument(
         "--as-of",
         type=datetime.fromisoformat,
         default=datetime.now(UTC).replace(microsecond=0),
         help="the present time, in UTC unless it names an offset (default: now); repeat it to resume a stopped job",
     )
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="kinledger")
+    choices = parser.add_subparsers(required=True, metavar="JOB")
+    for function in (*COMMANDS, *(getattr(jobs, name) for name in jobs.__all__)):
+        summary, parameters = function.__doc__.splitlines()[0], inspect.signature(function).parameters
+        command = choices.add_parser(function.__name__, help=summary, description=summary)
+        command.set_defaults(function=function)
+        for spelling, settings in (_ARGUMENTS[name] for name in parameters if name in _ARGUMENTS):
+            command.add_argument(spelling, **settings)
+        if "source_dir" in parameters:
+            _add_run_options(command)
+        command.add_argument("--output", help="a new folder for the rows that it returns; else the first are shown")
     return parser
 
 
-def _options(parser: argparse.ArgumentParser, arguments: argparse.Namespace, accepted: Collection[str]) -> dict:
-    options = {name: getattr(arguments, name) for name in ("target_dir", "as_of", "run_id")} | {"must_last": True}
-    for name in ("export_dir", "delivery"):
-        if name in accepted:
-            options[name] = getattr(arguments, name)
-        elif getattr(arguments, name) is not None:
-            parser.error(f"{arguments.job} takes no --{name.replace('_', '-')}")
-    if "export_dir" in accepted and not (arguments.export_dir or arguments.target_dir):
-        parser.error(f"{arguments.job} needs --export-dir or --target-dir")
-    if "delivery" in accepted and arguments.delivery is None:
-        parser.error(f"{arguments.job} needs --delivery")
-    return options
+def _call(spark: SparkSession, function: Callable[..., DataFrame], arguments: dict) -> DataFrame:
+    if "source_dir" not in arguments:
+        return function(spark, **arguments)
+    sources = Sources.in_folder(spark, arguments.pop("source_dir"), arguments.pop("format"))
+    if replica_dir := arguments.pop("replica_dir"):
+        sources = from_replica(sources, SnapshotStore(spark, replica_dir))
+    sources = sources.replace({}, tokens=dict(arguments.pop("token")))
+    return function(spark, sources, must_last=True, **arguments)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
-    arguments = parser.parse_args(argv)
-    job = getattr(jobs, arguments.job)
-    options = _options(parser, arguments, inspect.signature(job).parameters)
+    arguments = vars(parser.parse_args(argv))
+    function, output = arguments.pop("function"), arguments.pop("output")
+    if "export_dir" in arguments and not (arguments["export_dir"] or arguments["target_dir"]):
+        parser.error(f"{function.__name__} needs --export-dir or --target-dir")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("kinledger").setLevel(logging.INFO)
-    logging.getLogger("kinledger").info("running %s --as-of %s", arguments.job, arguments.as_of.isoformat())
-    spark = build_session()
-    sources = Sources.in_folder(spark, arguments.source_dir, arguments.format)
-    if arguments.replica_dir:
-        sources = from_replica(sources, SnapshotStore(spark, arguments.replica_dir))
+    if "as_of" in arguments:
+        logging.getLogger("kinledger").info("running %s --as-of %s", function.__name__, arguments["as_of"].isoformat())
     try:
-        result = job(spark, sources, **options)
+        result = _call(build_session(), function, arguments)
     except (MissingTargetError, JobError) as error:
         if isinstance(error.__cause__ or error, MissingTargetError):
-            parser.error(f"{arguments.job} needs --target-dir")
+            parser.error(f"{function.__name__} needs --target-dir")
         raise
-    if arguments.output:
-        result.write.parquet(arguments.output)
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=40)
 

@@ -18,6 +18,7 @@ from kinledger.analytics.supervision import safety_incident_rates, supervision_s
 from kinledger.assessments.cases import assessment_common, assessment_providers
 from kinledger.assessments.extracts import assessment_extract, assessment_staging_load
 from kinledger.assessments.ratings import assessment_family_ratings, assessment_person_ratings, assessment_rating_change
+from kinledger.curated.lookups import snapshot_lookups
 from kinledger.curated.scope import curated_organizations, foreign_referral_ids
 from kinledger.curated.snapshots import (
     curated_code_lists,
@@ -86,6 +87,7 @@ from kinledger.reporting.visits import (
     visit_supervisors,
     visit_transport_totals,
 )
+from kinledger.research.release import research_extract
 from kinledger.streaming.timeline import stream_acceptance_deadlines, stream_daily_stage_counts
 from kinledger.streaming.visits import stream_current_visit_reports, stream_incident_visit_matches
 
@@ -188,4 +190,6 @@ __all__ = [
     "person_identity_resolution",
     "assessment_need_profiles",
     "missed_visit_risk",
+    "snapshot_lookups",
+    "research_extract",
 ]
