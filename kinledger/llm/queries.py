@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from kinledger.llm.attention import AttentionModel
 from kinledger.llm.decontamination import flag_contamination
+from kinledger.llm.divergence import audit_sources
 from kinledger.llm.frames import read_table
 from kinledger.llm.jaccard.join import near_duplicate_groups
 from kinledger.llm.licenses import find_notices
 from kinledger.llm.lines import remove_repeated_lines
+from kinledger.llm.minhash.dedup import minhash_groups
 from kinledger.llm.packing import pack_documents
 from kinledger.llm.quality import fit_quality_model, score_quality
 from kinledger.llm.repeats import remove_repeated_passages
@@ -111,3 +113,13 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The group of each document, where documents link if their five-word shingles have a similarity of 0.8 or more."""
     return near_duplicate_groups(read_table(spark, source_dir, "documents"))
+
+
+def sketched_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of each document and the one to keep, by MinHash, at a confirmed similarity of 0.85 or more."""
+    return minhash_groups(read_table(spark, source_dir, "documents"))
+
+
+def source_divergences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the vocabulary of each source is from that of the others in its language, and its ten typical terms."""
+    return audit_sources(read_table(spark, source_dir, "documents"))

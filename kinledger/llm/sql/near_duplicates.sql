@@ -1,28 +1,11 @@
 WITH RECURSIVE
-worded AS (
-    SELECT doc_id,
-        regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-            '[^\x20\x09-\x0D]+'
-        ) AS words
-    FROM documents
-),
-placed AS (
-    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded
-),
-shingled AS (
-    SELECT DISTINCT doc_id,
-        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
-            AS shingle
-    FROM placed
-    QUALIFY place <= greatest(n_words - 4, 1)
-),
 sized AS (
-    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingled USING (doc_id) GROUP BY doc_id
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN document_shingles USING (doc_id) GROUP BY doc_id
 ),
 overlapping AS (
     SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS shared
-    FROM shingled a JOIN shingled b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
+    FROM document_shingles a JOIN document_shingles b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
     GROUP BY ALL
 ),
 linked AS (

@@ -21,6 +21,7 @@ def _alphabet(separates: Callable[[str], bool]) -> bytes:
 # Byte translations that lower-case A-Z and turn whatever separates words into a space.
 BETWEEN_SPACES = _alphabet(lambda character: character in string.whitespace)
 LETTERS_AND_DIGITS = _alphabet(lambda character: character.isascii() and not character.isalnum())
+LETTERS = _alphabet(lambda character: character.isascii() and not character.isalpha())
 
 
 class Words:

@@ -23,7 +23,7 @@ def texts(folder) -> dict[int, str]:
     return {row["doc_id"]: row["text"] for row in pq.read_table(f"{folder}/documents.parquet").to_pylist()}
 
 
-@pytest.mark.parametrize("name", ["near_duplicates", "nearest_embeddings"])
+@pytest.mark.parametrize("name", ["near_duplicates", "nearest_embeddings", "sketched_duplicates", "source_divergences"])
 def test_a_job_matches_its_sql(spark, folder, name):
     with duckdb.connect() as connection:
         for table in ("documents", "embeddings"):
