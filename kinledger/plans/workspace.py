@@ -56,13 +56,17 @@ class Workspace:
         """Write rows to shared storage and read them back."""
         return self._scratch.stage(rows)
 
+    def stage_if_large(self, rows: DataFrame, table: str) -> DataFrame:
+        """Rows that derive from a source `table`, staged unless that is so small that writing them costs the most."""
+        return rows if self.is_small(table) else self.stage(rows)
+
     def stage_for(self, heavy: HeavyKeys, rows: DataFrame) -> DataFrame:
         """The input of a window, staged if there are heavy keys, since splitting those reads it repeatedly."""
         return self.stage(rows) if heavy else rows
 
     def keyed(self, rows: DataFrame, column: str, table: str) -> tuple[DataFrame, HeavyKeys]:
         """The input of a window by a derived column, staged unless its source `table` is small, and its heavy keys."""
-        rows = rows if self.is_small(table) else self.stage(rows)
+        rows = self.stage_if_large(rows, table)
         return rows, self.heavy_keys_in(rows, column, table)
 
     def clear(self) -> None:

@@ -135,8 +135,8 @@ def visit_details(run: Run) -> DataFrame:
     once, to meet those and the supervisors.
     """
     placing = ("referral_id", "created_at", "visit_date")
-    current = current_reports(run).select("version_id", *placing)
-    current = join_referrals(run, "visit_reports", current, run.stage(visited_referrals(run)))
+    referrals = run.stage_if_large(visited_referrals(run), "service_referrals")
+    current = join_referrals(run, "visit_reports", current_reports(run).select("version_id", *placing), referrals)
     current = with_holder(run, current).withColumns(milestones_before_visit())
     reports = with_supervisor(run, report_contents(run).drop(*placing).join(current, "version_id"))
     return with_visit_codes(run, reports.withColumns(attendance_flags())).selectExpr(*VISIT_COLUMNS)
