@@ -2,10 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinledger.llm.frames import one_per_id
+from kinledger.llm.frames import join_stored, kept
+from kinledger.operators.skew import find_heavy_keys
+from kinledger.operators.windows import running_sum, with_windows
+from kinledger.settings import Limits
 
 SIDES = ("chosen", "rejected")
 
@@ -44,52 +47,69 @@ class ChatTemplate:
 
 
 def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate | None = None, turns_per_row: int = 512
+    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate | None = None, turns_per_row: int | None = None
 ) -> DataFrame:
     """Render the turns that both conversations of a pair begin with once, as `prompt`, and the rest of each after it.
 
-    Both inputs have a row per turn: `pair_id`, `turn`, `role` and `text`. Turns are compared by their number, and the
-    prompt ends at the first one that differs or that only one side has. The result has `pair_id`, `part`, `prompt`,
-    `prompt_turns`, and for each side its completion, its `_turns` and its `_mask` of the character spans to train on.
-    `identical` marks pairs that never differ, whose completions are empty.
+    Both inputs have a row per turn: `pair_id`, `turn`, `role` and `text`. Each side is put in order, and the prompt
+    ends at the first position where they differ in role or text, or where one has ended. The result has a row per
+    `pair_id` with `prompt`, `prompt_turns`, and for each side its completion, its `_turns` and its `_mask` of the
+    character spans to train on. `identical` marks pairs that never differ, whose completions are empty.
 
-    A row covers `turns_per_row` turn numbers, so most pairs have only part 0. A longer pair goes on in further parts,
-    whose texts concatenate to the whole; no task ever holds all of it.
+    For pairs too long for one row, give `turns_per_row`. Each row then covers that many positions and has a `part`, the
+    parts of a pair concatenate to the whole, and no task ever holds all of it.
 
-    A null text is empty and a null role is the template's `missing_role`. A row without pair or turn number has no
-    place and is ignored. Of rows with the same turn number, the greatest by role and text counts. A side without turns
-    has an empty completion. Other columns are ignored, and no rows give no rows.
+    Turns are ordered by number, nulls last, and ties by role and text. A wholly repeated row counts once, and no other
+    is dropped. A null text is empty, a null role is the template's `missing_role`, and rows without `pair_id` are one
+    pair. A side without turns has an empty completion. Texts of any length are rendered whole, other columns are
+    ignored, and no rows give no rows.
     """
     template = template or ChatTemplate()
-    turns = _turns(chosen, "chosen", template).union(_turns(rejected, "rejected", template))
-    turns = one_per_id(turns, "place", "content").select("place.*", "content")
-    turns = turns.withColumn("part", F.expr(f"greatest(turn, 0) div {turns_per_row}")).where("part IS NOT NULL")
-    # Texts cross this one exchange. Both the forks and the rendered parts are aggregated from it.
-    turns = turns.repartition("pair_id", "part").groupBy("pair_id", "part", "turn")
-    turns = turns.agg(*(F.max(F.when(F.col("side") == side, F.col("content"))).alias(side) for side in SIDES))
-    parts = turns.groupBy("pair_id", "part")
-
-    differs = ~F.col("chosen").eqNullSafe(F.col("rejected"))
-    forks = parts.agg(F.min(F.when(differs, F.col("turn"))).alias("fork"))
-    forks = forks.withColumn("fork", F.min("fork").over(Window.partitionBy("pair_id")))
-    paired = parts.agg(F.sort_array(F.collect_list(F.struct("turn", *SIDES))).alias("turns"))
-    paired = paired.join(forks, ["pair_id", "part"])
-
-    shared = F.filter("turns", lambda both: F.col("fork").isNull() | (both.turn < F.col("fork")))["chosen"]
-    columns = {"prompt": template.rendered(shared), "prompt_turns": F.size(shared)}
+    turns, key = _turns(chosen, "chosen", template).union(_turns(rejected, "rejected", template)), ["pair_id"]
+    if turns_per_row:
+        turns, key = _with_parts(turns, turns_per_row), ["pair_id", "part"]
+    sides = (F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("said")))).alias(side) for side in SIDES)
+    agreeing = "zip_with(chosen, rejected, (a, b) -> (a.role = b.role AND a.text = b.text) IS TRUE)"
+    pairs = turns.groupBy(*key).agg(*sides).withColumn("fork", F.expr(f"int(array_position({agreeing}, false)) - 1"))
+    pairs = pairs.selectExpr("*", "fork < 0 AS identical", "IF(fork < 0, size(chosen), fork) AS prompt_turns")
+    if turns_per_row:
+        pairs = _forked_once(kept(pairs))
+
+    columns = {"prompt": template.rendered(F.slice("chosen", 1, "prompt_turns")), "prompt_turns": F.col("prompt_turns")}
     for side in SIDES:
-        rest = F.array_compact(F.filter("turns", lambda both: both.turn >= F.col("fork"))[side])
+        rest = F.slice(side, F.col("prompt_turns") + 1, F.size(side))
         columns |= {
             side: template.rendered(rest),
             f"{side}_turns": F.size(rest),
             f"{side}_mask": template.loss_mask(rest),
         }
-    return paired.withColumns(columns | {"identical": F.col("fork").isNull()}).drop("turns", "fork")
+    return pairs.select(*key, *(column.alias(name) for name, column in columns.items()), "identical")
 
 
 def _turns(rows: DataFrame, side: str, template: ChatTemplate) -> DataFrame:
-    role, text = F.coalesce("role", F.lit(template.missing_role)), F.coalesce("text", F.lit(""))
-    return rows.where("pair_id IS NOT NULL AND turn IS NOT NULL").select(
-        F.struct("pair_id", "turn", F.lit(side).alias("side")).alias("place"),
-        F.struct(role.alias("role"), text.alias("text")).alias("content"),
+    """Each turn as `said`, which sorts in the order of the conversation and is equal only for repeated rows."""
+    said = F.struct(
+        F.isnull("turn").alias("is_unnumbered"),
+        "turn",
+        F.coalesce("role", F.lit(template.missing_role)).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"),
+        F.array(F.isnull("role"), F.isnull("text")).alias("missing"),
     )
+    return rows.select("pair_id", F.lit(side).alias("side"), said.alias("said"))
+
+
+def _with_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
+    """Count off the distinct turns of each side, by a sort across tasks and a window that splits long pairs."""
+    ordered = kept(turns.distinct().orderBy("pair_id", "said").withColumn("place", F.monotonically_increasing_id()))
+    heavy = find_heavy_keys(ordered, "pair_id", Limits.of(turns.sparkSession).heavy_key_rows)
+    counted = with_windows(ordered, heavy, ["place"], ["side"], position=running_sum("1"))
+    return counted.withColumn("part", F.expr(f"(position - 1) div {turns_per_row}"))
+
+
+def _forked_once(parts: DataFrame) -> DataFrame:
+    """After the part in which a pair first differs, nothing belongs to its prompt, even where the sides agree again."""
+    parts = parts.withColumn("pair", F.xxhash64("pair_id"))
+    forks = parts.where("NOT identical").groupBy("pair").agg(F.min("part").alias("forking_part"))
+    prompt_turns = F.expr("IF(part > forking_part, 0, prompt_turns)")
+    settled = {"identical": F.isnull("forking_part"), "prompt_turns": prompt_turns}
+    return join_stored(parts, kept(forks), ["pair"], "left", spread_by="part").withColumns(settled)

@@ -1,5 +1,10 @@
 """All chat turns here are made up for the tests."""
 
+import random
+from os.path import commonprefix
+
+import pytest
+
 from kinledger.llm.preferences import ChatTemplate, format_preferences
 from tests.llm.corpus import frame, with_clashing_columns
 
@@ -9,7 +14,7 @@ SHORT = ChatTemplate("[", "]", ";")
 
 def formatted(spark, chosen, rejected, **options):
     sides = (with_clashing_columns(frame(spark, rows, TURNS), "chosen", "part") for rows in (chosen, rejected))
-    return sorted(format_preferences(*sides, SHORT, **options).collect())
+    return format_preferences(*sides, SHORT, **options).orderBy(1, 2).collect()
 
 
 def trained(row, side):
@@ -26,34 +31,63 @@ def test_the_common_turns_are_rendered_once_and_only_assistant_text_is_trained(s
     assert (trained(row, "chosen"), trained(row, "rejected"), row.identical) == (["Sí 😀;", "Done;"], ["No;"], False)
 
 
-def test_texts_are_shuffled_once(cluster_spark, capsys):
+def test_every_pair_is_one_row_with_every_distinct_turn_as_in_plain_python(spark):
+    rng = random.Random(1)
+
+    def some_turns(count):
+        numbers, roles = [None, -1, 0, 1, 511, 512, 10**12], ["user", "assistant", None]
+        return [(rng.randrange(60), *map(rng.choice, (numbers, roles, ["a", "b é", "", None]))) for _ in range(count)]
+
+    def in_order(rows, pair_id):
+        turns = {row[1:] for row in rows if row[0] == pair_id}
+        ordered = sorted((number is None, number or 0, role or "unknown", text or "") for number, role, text in turns)
+        return [turn[2:] for turn in ordered]
+
+    def rendered(turns):
+        return "".join(f"[{role}]{text};" for role, text in turns)
+
+    common = some_turns(400)
+    sides = {"chosen": common + some_turns(50), "rejected": common + some_turns(50)}
+    rows = formatted(spark, *sides.values())
+    assert [row.pair_id for row in rows] == list(range(60))
+    for row in rows:
+        turns = {side: in_order(given, row.pair_id) for side, given in sides.items()}
+        shared = commonprefix(list(turns.values()))
+        assert (row.prompt, row.identical) == (rendered(shared), turns["chosen"] == turns["rejected"])
+        for side, rest in ((side, each[len(shared) :]) for side, each in turns.items()):
+            assert (row[side], row[f"{side}_turns"]) == (rendered(rest), len(rest))
+            assert trained(row, side) == [f"{text};" for role, text in rest if role == "assistant"]
+
+
+def test_texts_are_shuffled_once_and_never_reach_python(cluster_spark, capsys):
     turns = cluster_spark.range(99).selectExpr("id div 9 AS pair_id", "id AS turn", "'user' AS role", "hex(id) AS text")
-    pairs = format_preferences(turns, turns.where("turn % 9 < 5"))
-    assert len(pairs.collect()) == 11
-    pairs.explain()
-    assert "ReusedExchange" in capsys.readouterr().out
+    format_preferences(turns, turns.where("turn % 9 < 5")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Python" not in plan
 
 
 def test_odd_pairs(spark):
     long = "x" * 300_000
-    chosen = [(1, 0, "user", "a"), (1, 0, "user", "a"), (2, 0, None, None), (2, 1, "assistant", long)]
-    chosen += [(3, 0, "user", "a"), (3, 0, "user", "b"), (None, 0, "user", "a"), (1, None, "user", "lost")]
-    rejected = [(1, 0, "user", "a"), (2, 0, None, ""), (3, 0, "assistant", "b"), (4, -1, "assistant", "alone")]
-    rows = formatted(spark, chosen, rejected)
-    assert [(row.pair_id, row.part, row.prompt, row.chosen, row.rejected, row.identical) for row in rows] == [
-        (1, 0, "[user]a;", "", "", True),
-        (2, 0, "[unknown];", f"[assistant]{long};", "", False),
-        (3, 0, "", "[user]b;", "[assistant]b;", False),
-        (4, 0, "", "", "[assistant]alone;", False),
+    chosen = [(1, 0, "user", "a"), (1, 0, "user", "a"), (2, 511, None, None), (2, 512, "assistant", long)]
+    chosen += [(3, 0, "user", "b"), (3, 0, "user", "a"), (None, 0, "user", "a"), (1, None, "user", "last")]
+    rejected = [(1, 0, "user", "a"), (2, 511, None, ""), (3, 0, "user", "a"), (4, -1, "assistant", "alone")]
+    rows = formatted(spark, chosen, [*rejected, (None, 7, "user", "a")])
+    assert [(row.pair_id, row.prompt, row.chosen, row.rejected, row.identical) for row in rows] == [
+        (None, "[user]a;", "", "", True),
+        (1, "[user]a;", "[user]last;", "", False),
+        (2, "[unknown];", f"[assistant]{long};", "", False),
+        (3, "[user]a;", "[user]b;", "", False),
+        (4, "", "", "[assistant]alone;", False),
     ]
-    assert formatted(spark, [], []) == []
+    assert formatted(spark, [], []) == formatted(spark, [], [], turns_per_row=8) == []
 
 
-def test_the_parts_of_a_long_pair_concatenate_to_the_whole(spark):
-    chosen = [(1, turn, ("user", "assistant")[turn % 2], f"t{turn}") for turn in range(50)]
-    rejected = [(1, turn, role, "other" if turn == 21 else text) for _, turn, role, text in chosen[:40]]
-    (whole,), parts = formatted(spark, chosen, rejected), formatted(spark, chosen, rejected, turns_per_row=8)
-    assert len(parts) == 7 and whole.prompt_turns == 21
+@pytest.mark.parametrize("pair_id", [1, None])
+def test_the_parts_of_a_long_pair_concatenate_to_the_whole(cluster_spark, pair_id):
+    chosen = [(pair_id, 100 * turn, ("user", "assistant")[turn % 2], f"t{turn}") for turn in range(50)]
+    rejected = [(pair_id, turn, role, "other" if turn == 2100 else text) for _, turn, role, text in chosen[:40]]
+    (whole,), parts = (formatted(cluster_spark, chosen, rejected, turns_per_row=size) for size in (None, 8))
+    assert len(parts) == 7 and whole.prompt_turns == 21 and not any(part.identical for part in parts)
     for column in ("prompt", "chosen", "rejected"):
         assert "".join(part[column] for part in parts) == whole[column]
     assert [text for part in parts for text in trained(part, "chosen")] == trained(whole, "chosen")
