@@ -25,39 +25,50 @@ _MATCHES = "array<struct<label: string, phrase: string, edits: int, word: long,
 
 @dataclass(frozen=True)
 class Notice:
-    """A phrase of lower-case ASCII words, the license that it names, and how many characters may be wrong."""
+    """A phrase of lower-case ASCII words, the license that it names, and how many characters may be wrong.
+
+    The words in `telling` are those that set the license apart from others. Each allows one error in five characters,
+    so an abbreviation or a version must be exact: 'BSL' is another license and no misspelling of 'BSD'.
+    """
 
     label: str
     phrase: str
     max_edits: int
+    telling: str = ""
 
     def __post_init__(self):
         if not regex.fullmatch("[a-z0-9]+( [a-z0-9]+)*", self.phrase) or not 0 <= self.max_edits < len(self.phrase):
             raise ValueError(f"{self.phrase!r} must be lower-case words with single spaces, longer than its max_edits")
+        if not set(self.telling.split()) <= set(self.phrase.split()):
+            raise ValueError(f"{self.telling!r} must be words of {self.phrase!r}")
 
 
-# Common wordings of license notices. Look-alikes are listed so that none is taken for a misspelling of another.
+# Common wordings of license notices.
 NOTICES = (
-    Notice("agpl-3", "gnu affero general public license", 3),
-    Notice("all-rights-reserved", "all rights reserved", 2),
+    Notice("agpl", "under the agpl license", 2, "agpl"),
+    Notice("agpl-3", "gnu affero general public license", 3, "affero"),
+    Notice("all-rights-reserved", "all rights reserved", 2, "reserved"),
     Notice("apache-1", "apache license version 1", 0),
-    Notice("apache-2", "apache license version 2", 2),
-    Notice("bsd", "under the bsd license", 2),
+    Notice("apache-2", "apache license version 2", 2, "apache 2"),
+    Notice("bsd", "under the bsd license", 2, "bsd"),
     Notice("cc-by", "cc by 4 0", 0),
     Notice("cc-by-nc", "cc by nc", 0),
-    Notice("cc-by-nc", "creative commons attribution noncommercial", 3),
+    Notice("cc-by-nc", "creative commons attribution noncommercial", 3, "noncommercial"),
     Notice("cc-by-nd", "cc by nd", 0),
     Notice("cc-by-sa", "cc by sa", 0),
-    Notice("cc-by-sa", "creative commons attribution sharealike", 3),
-    Notice("cc0", "cc0 1 0 universal", 1),
-    Notice("gpl", "under the gpl license", 1),
-    Notice("gpl-2", "gnu general public license version 2", 3),
-    Notice("gpl-3", "gnu general public license version 3", 3),
-    Notice("isc", "under the isc license", 1),
-    Notice("lgpl", "gnu lesser general public license", 3),
-    Notice("mit", "under the mit license", 2),
+    Notice("cc-by-sa", "creative commons attribution sharealike", 3, "sharealike"),
+    Notice("cc0", "cc0 1 0 universal", 1, "cc0"),
+    Notice("epl", "under the epl license", 2, "epl"),
+    Notice("gpl", "under the gpl license", 1, "gpl"),
+    Notice("gpl-1", "gnu general public license version 1", 3, "1"),
+    Notice("gpl-2", "gnu general public license version 2", 3, "2"),
+    Notice("gpl-3", "gnu general public license version 3", 3, "3"),
+    Notice("isc", "under the isc license", 1, "isc"),
+    Notice("lgpl", "gnu lesser general public license", 3, "lesser"),
+    Notice("lgpl", "under the lgpl license", 2, "lgpl"),
+    Notice("mit", "under the mit license", 2, "mit"),
     Notice("mit", "permission is hereby granted free of charge", 4),
-    Notice("mpl", "mozilla public license", 2),
+    Notice("mpl", "mozilla public license", 2, "mozilla"),
     Notice("mpl", "under the mpl license", 0),
 )
 
@@ -70,8 +81,8 @@ def find_notices(documents: DataFrame, notices: Sequence[Notice] = NOTICES) -> D
     first `word`, its number of `words`, and its half-open span of the text's characters, from `start` to `end`. A match
     is dropped if it overlaps one with fewer edits, so exact ones always stay, and equally good ones are all reported.
 
-    Every row is scanned by itself, whatever its other columns hold. A null or empty text has no words and no notices.
-    Columns with the two new names are replaced, and no rows give no rows.
+    Every row is scanned by itself, whatever its other columns hold. A null or empty text has no words and no notices,
+    and a very long one is scanned whole. Columns with the two new names are replaced, and no rows give no rows.
     """
     scanner = _Scanner(notices, to_arrow_type(DataType.fromDDL(_MATCHES)))
     scan = of_text(documents, scanner.scan, f"struct<n_words: long, notices: {_MATCHES}>")
@@ -139,13 +150,18 @@ def _closest_match(notice: Notice, window: str) -> tuple[int, int, int] | None:
     """The words before, the words of and the edits of the run of whole words that is closest to the notice."""
     closest = None
     for edits in range(notice.max_edits, -1, -1):
-        match = regex.search(f"(?<![^ ])(?:{notice.phrase}){{e<={edits}}}(?![^ ])", window)
+        match = _search_words(notice.phrase, edits, window)
         if not match:
             break
-        closest = window.count(" ", 0, match.start()), match[0].count(" ") + 1, edits
+        names_it = all(_search_words(word, len(word) // 5, match[0]) for word in notice.telling.split())
+        closest = (window.count(" ", 0, match.start()), match[0].count(" ") + 1, edits) if names_it else None
     return closest
 
 
+def _search_words(words: str, edits: int, text: str) -> "regex.Match | None":
+    return regex.search(f"(?<![^ ])(?:{words}){{e<={edits}}}(?![^ ])", text)
+
+
 def _unbeaten(matches: set[tuple[int, int, int, int]]) -> Iterator[tuple[int, int, int, int]]:
     """In order, the matches of a text that share no word with a match of fewer edits."""
     fewest: dict[int, int] = {}

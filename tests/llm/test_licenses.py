@@ -25,6 +25,16 @@ def test_spans_edits_and_look_alikes(spark):
     assert {row.text: reported(row) for row in rows} == expected
 
 
+def test_errors_are_not_spent_on_the_name_or_the_version(spark):
+    expected = {f"under the {name} license": set() for name in ("BSL", "OSL", "site", "SIL", "MIT0", "ISO")}
+    expected |= {f"under teh {name.upper()} license": {name} for name in ("agpl", "lgpl", "epl", "mit", "bsd")}
+    expected |= {f"GNU Generel Public Licence version {n}": {f"gpl-{n}"} for n in (1, 2, 3)}
+    expected |= {"GNU General Public License version 4": set(), "Apache License Version 3": set()}
+    expected |= {"Creative Commons Attribution Non-Commercial": {"cc-by-nc"}, "Godzilla Public License": set()}
+    rows = find_notices(frame(spark, list(enumerate(expected)))).collect()
+    assert {row.text: {notice.label for notice in row.notices} for row in rows} == expected
+
+
 def test_the_fewest_edits_equal_those_of_any_run_of_words(spark):
     rng, notice = random.Random(1), Notice("mit", "under the mit license", 3)
     texts = [with_typos(rng, f"so a {notice.phrase} is ok", rng.randrange(9), "tie .é😀") for _ in range(300)]
