@@ -1,27 +1,35 @@
 """Exact top-k search by inner product, through histograms of the scores.
 
-No task keeps a heap and no score is shuffled. Each task scores its share of the candidates against a block of queries
-and counts the scores into bins. The summed histogram shows which bin holds a query's kth score, and the next pass
-subdivides that bin. If many candidates tie at the kth score, their ids are subdivided in the same way. A last pass lets
-through only what lies above the cut.
+No task keeps a heap and no score is shuffled. Queries and candidates are stored in blocks, and each task scores its
+blocks of the one against its blocks of the other and counts the scores into bins. The summed histogram shows which bin
+holds a query's kth score, and the next pass subdivides that bin. If many candidates tie at the kth score, their ids are
+subdivided in the same way. A last pass lets through only what lies above the cut.
+
+The bounds are stored with their queries, and every pass refines all blocks at once. So nothing passes through the
+driver, and the number of passes depends on the range of the scores and not on the number of queries.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass, fields
-from functools import partial
+from functools import partial, reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from kinledger.llm.frames import one_per_id
-from kinledger.sources.scratch import Scratch, session_folder
+from kinledger.llm.frames import kept, one_per_id
+from kinledger.llm.workers import Batches, map_batches
+from kinledger.sources.scratch import Scratch
 
 _BINS = 256
 _SCORES_AT_ONCE = 1 << 20
-_NEIGHBOURS = "query_id long, rank int, vec_id long, score long"
+# A block holds at most this many components.
+_BLOCK_COMPONENTS = 1 << 18
+_LARGEST = np.iinfo(np.int64).max
+
+Scored = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass
@@ -29,58 +37,68 @@ class _Searches:
     """A block of queries. The kth result of each has a score from `low` to `high` and an id from `first` to `last`."""
 
     ids: np.ndarray
-    vectors: np.ndarray
     low: np.ndarray
     high: np.ndarray
     first: np.ndarray
     last: np.ndarray
     # How many of the candidates within those bounds are among the k best.
     wanted: np.ndarray
+    vectors: np.ndarray
+
+    @classmethod
+    def unpack(cls, packed: pa.Scalar) -> "_Searches":
+        table, bounds = _unpack(packed).copy(), len(fields(cls)) - 1
+        return cls(*np.ascontiguousarray(table[:, :bounds].T), table[:, bounds:])
 
-    def only(self, rows: np.ndarray) -> "_Searches":
-        return _Searches(*(getattr(self, field.name)[rows] for field in fields(self)))
+    def pack(self, rows: np.ndarray | slice = slice(None)) -> bytes:
+        return _pack(*(getattr(self, field.name)[rows] for field in fields(self)))
 
     def bin_widths(self) -> np.ndarray:
         """Bins divide the scores downwards from `high` or, once one score is left, the ids upwards from `first`."""
         return np.where(self.low < self.high, self.high - self.low, self.last - self.first).view(np.uint64) // _BINS + 1
 
-    def narrow(self, rows: np.ndarray, bins: np.ndarray) -> None:
+    def floors(self, bins: np.ndarray) -> np.ndarray:
+        """The lowest score in one bin of each query. Distances are unsigned, as they can exceed the largest score."""
+        depths = (bins.astype(np.uint64) + 1) * self.bin_widths() - 1
+        return self.high - np.minimum(depths, (self.high - self.low).view(np.uint64)).view(np.int64)
+
+    def narrow(self, bins: np.ndarray, where: np.ndarray) -> None:
         """Shrink the bounds of some queries to one bin each."""
-        widths, by_score = self.bin_widths()[rows].view(np.int64), (self.low < self.high)[rows]
-        scored, tied, skipped = rows[by_score], rows[~by_score], bins * widths
-        self.high[scored] -= skipped[by_score]
-        self.low[scored] = np.maximum(self.low[scored], self.high[scored] - widths[by_score] + 1)
-        self.first[tied] += skipped[~by_score]
-        room = (self.last[tied] - self.first[tied]).view(np.uint64)
-        self.last[tied] = self.first[tied] + np.minimum(room, (widths[~by_score] - 1).view(np.uint64)).view(np.int64)
+        widths, scored, tied = self.bin_widths(), where & (self.low < self.high), where & (self.low == self.high)
+        skipped = bins * widths.view(np.int64)
+        self.low[scored], self.high[scored] = self.floors(bins)[scored], (self.high - skipped)[scored]
+        self.first[tied] += skipped[tied]
+        room = np.minimum((self.last - self.first).view(np.uint64), widths - 1).view(np.int64)
+        self.last[tied] = (self.first + room)[tied]
 
 
 def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, block_queries: int = 4096) -> DataFrame:
     """The `k` candidates with the highest inner product for each query: `query_id`, `rank`, `vec_id` and `score`.
 
     Both inputs have a `vec_id` and an integer `vector`, so scores are exact. A query never finds the candidate with its
-    own id, ties go to the smaller id, and with fewer than k candidates all are returned. Queries are collected and
-    answered about `block_queries` at a time, against all candidates.
+    own id, ties go to the smaller id, and with fewer than k candidates all are returned. A task holds the histograms of
+    at most `block_queries` at a time.
 
     A row takes no part if its id, its vector or a component is null. Of rows that share an id, the greatest vector
     stands for all. A shorter vector is continued with zeros. Other columns are ignored, and either side being empty
-    gives no rows. Vectors so large that a score could exceed 61 bits raise a ValueError.
+    gives no rows. The job fails only if the score of a query with another row does not fit into 64 bits.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    spark = queries.sparkSession
-    answers = session_folder(spark).path
-    with Scratch(spark) as scratch:
-        queries, candidates = scratch.stage(_usable(queries)), scratch.stage(_usable(candidates))
-        asked, offered = _extent(queries), _extent(candidates)
-        blocks = math.ceil(asked.rows / block_queries) if offered.rows else 0
-        for block in range(blocks):
-            table = queries.where(F.pmod(F.xxhash64("vec_id"), blocks) == block).toArrow()
-            if len(table):
-                searches = _begin(table, asked, offered, k)
-                _locate_cuts(searches, candidates, k)
-                _best(searches, candidates, k).write.mode("append").parquet(answers)
-    return spark.read.schema(_NEIGHBOURS).parquet(answers)
+    with Scratch(queries.sparkSession) as scratch:
+        schema = "candidates binary, norm double, first long, last long"
+        offered = scratch.stage(map_batches(_usable(candidates), _candidate_blocks, schema))
+        extent = offered.selectExpr("max(norm) AS norm", "min(first) AS first", "max(last) AS last").fillna(0).first()
+        begin = partial(_query_blocks, extent, k, block_queries)
+        unsettled, settled = scratch.stage(map_batches(_usable(queries), begin, "block long, searches binary")), []
+        while not settled or unsettled.count():
+            refined = scratch.stage(_refined(unsettled, offered, k))
+            settled.append(refined.where("is_settled").drop("is_settled"))
+            unsettled = refined.where("NOT is_settled").drop("is_settled")
+        tiles = _tiles(reduce(DataFrame.union, settled), offered)
+        passed = map_batches(tiles, _above_cuts, "query_id long, vec_id long, score long")
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return kept(passed.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -88,90 +106,133 @@ def _usable(rows: DataFrame) -> DataFrame:
     return one_per_id(typed.dropna().where("forall(vector, x -> x IS NOT NULL)"), "vec_id", "vector")
 
 
-def _extent(rows: DataFrame) -> Row:
-    longest = "max(sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))) AS norm"
-    ids = ("min(vec_id) AS first", "max(vec_id) AS last")
-    return rows.selectExpr("count(*) AS rows", "max(size(vector)) AS width", longest, *ids).first()
+def _pack(*columns: np.ndarray) -> bytes:
+    """A matrix of longs, preceded by the number of its columns."""
+    table = np.column_stack(columns)
+    return np.int64(table.shape[1]).tobytes() + table.tobytes()
+
+
+def _unpack(packed: pa.Scalar) -> np.ndarray:
+    numbers = np.frombuffer(packed.as_buffer(), np.int64)
+    return numbers[1:].reshape(-1, numbers[0])
+
+
+def _norms(vectors: np.ndarray) -> np.ndarray:
+    """Rounded up a little, so that their products are sure to bound the scores."""
+    return np.linalg.norm(vectors.astype(np.float64), axis=1) * (1 + 1e-9)
 
 
-def _matrix(vectors: pa.Array, width: int, dtype) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), dtype)
-    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
-    return matrix
+def _blocks(batches: Batches, most_rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in filter(len, batches):
+        sizes = batch["vector"].value_lengths().to_numpy()
+        step = min(max(_BLOCK_COMPONENTS // max(sizes.max(), 1), 1), most_rows)
+        for part in (slice(start, start + step) for start in range(0, len(batch), step)):
+            is_given = np.arange(sizes[part].max()) < sizes[part, None]
+            vectors = np.zeros(is_given.shape, np.int64)
+            vectors[is_given] = batch["vector"][part].flatten().to_numpy()
+            yield batch["vec_id"][part].to_numpy(), vectors
 
 
-def _begin(queries: pa.Table, asked: Row, offered: Row, k: int) -> _Searches:
-    reach = math.ceil(asked.norm * offered.norm * (1 + 1e-9))
-    if reach >= 1 << 61:
-        raise ValueError("the vectors are too large for exact 64-bit scores")
-    # Doubles multiply much faster than longs, and are exact up to 2^53.
-    dtype = np.float64 if reach < 1 << 53 else np.int64
-    vectors = _matrix(queries["vector"].combine_chunks(), max(asked.width, offered.width), dtype)
-    bounds = (np.full(len(queries), bound, np.int64) for bound in (-reach, reach, offered.first, offered.last, k))
-    return _Searches(queries["vec_id"].to_numpy(), vectors, *bounds)
+def _candidate_blocks(batches: Batches) -> Batches:
+    for ids, vectors in _blocks(batches, _BLOCK_COMPONENTS):
+        extent = {"norm": [_norms(vectors).max()], "first": [ids.min()], "last": [ids.max()]}
+        yield pa.record_batch({"candidates": [_pack(ids, vectors)]} | extent)
 
 
-def _locate_cuts(searches: _Searches, candidates: DataFrame, k: int) -> None:
-    """Narrow the bounds until they let exactly k candidates through, or fix the kth score and at most k ties at it."""
-    unsettled = np.arange(len(searches.ids))
-    while len(unsettled):
-        counted = candidates.mapInArrow(partial(_count, searches.only(unsettled)), "cell long, count long")
-        summed = counted.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-        counts = np.zeros((len(unsettled), _BINS), np.int64)
-        counts.ravel()[summed["cell"].to_numpy()] = summed["count"].to_numpy()
+def _query_blocks(offered: Row, k: int, block_queries: int, batches: Batches) -> Batches:
+    """Each block is named by the id of its first query."""
+    for ids, vectors in _blocks(batches, block_queries):
+        bound = np.ceil(_norms(vectors) * offered.norm)
+        reach = np.where(bound < 2**62, np.minimum(bound, 2**62).astype(np.int64), _LARGEST)
+        others = (np.full(len(ids), value, np.int64) for value in (offered.first, offered.last, k))
+        searches = _Searches(ids, -reach - 1, reach, *others, vectors)
+        yield pa.record_batch({"block": ids[:1], "searches": [searches.pack()]})
 
-        has_surplus = counts.sum(axis=1) > searches.wanted[unsettled]
-        unsettled, counts = unsettled[has_surplus], counts[has_surplus]
-        taken_whole = counts.cumsum(axis=1) < searches.wanted[unsettled, None]
+
+def _tiles(searches: DataFrame, offered: DataFrame) -> DataFrame:
+    """Each block of queries with each block of candidates. Tasks read both from storage, without any exchange."""
+    return searches.hint("shuffle_replicate_nl").join(offered.select("candidates"))
+
+
+def _by_block(tiles: Batches) -> Iterator[tuple[int, _Searches, Iterator[np.ndarray]]]:
+    rows = (row for batch in tiles for row in zip(batch["block"], batch["searches"], batch["candidates"], strict=True))
+    for (block, searches), tile_rows in groupby(rows, lambda row: row[:2]):
+        yield block.as_py(), _Searches.unpack(searches), (_unpack(row[2]) for row in tile_rows)
+
+
+def _refined(unsettled: DataFrame, offered: DataFrame, k: int) -> DataFrame:
+    """One pass. A query `is_settled` once its bounds let just k through, or fix the kth score with at most k ties."""
+
+    def narrow(block: pa.Table, histograms: pa.Table) -> pa.Table:
+        searches = _Searches.unpack(block["searches"][0])
+        counts = np.zeros((len(searches.ids), _BINS), np.int64)
+        counts.ravel()[histograms["cell"].to_numpy()] = histograms["count"].to_numpy()
+        has_surplus = counts.sum(axis=1) > searches.wanted
+        taken_whole = (counts.cumsum(axis=1) < searches.wanted[:, None]) & has_surplus[:, None]
         bins = taken_whole.sum(axis=1)
-        searches.wanted[unsettled] -= (counts * taken_whole).sum(axis=1)
-        searches.narrow(unsettled, bins)
-        allowed = np.where(searches.low < searches.high, searches.wanted, k)[unsettled]
-        unsettled = unsettled[counts[np.arange(len(bins)), bins] > allowed]
+        searches.wanted -= (counts * taken_whole).sum(axis=1)
+        searches.narrow(bins, has_surplus)
+        allowed = np.where(searches.low < searches.high, searches.wanted, k)
+        is_settled = ~has_surplus | (counts[np.arange(len(bins)), bins] <= allowed)
+        kinds = np.unique(is_settled)
+        parts = {"searches": [searches.pack(is_settled == kind) for kind in kinds], "is_settled": kinds}
+        return pa.table({"block": [searches.ids[is_settled == kind][0] for kind in kinds]} | parts)
+
+    counted = map_batches(_tiles(unsettled, offered), _count, "counted_block long, cell long, count long")
+    summed = counted.groupBy("counted_block", "cell").agg(F.sum("count").alias("count"))
+    paired = unsettled.groupBy("block").cogroup(summed.groupBy("counted_block"))
+    return paired.applyInArrow(narrow, "block long, searches binary, is_settled boolean")
 
 
-def _scores(
-    searches: _Searches, floors: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _scores(searches: _Searches, floors: np.ndarray, blocks: Iterator[np.ndarray]) -> Iterator[Scored]:
     """Score all pairs, and give the query's row, the candidate's id and the score of those that reach the `floors`."""
-    step = max(_SCORES_AT_ONCE // len(searches.ids), 1)
-    for batch in batches:
-        for start in range(0, len(batch), step):
-            part = batch.slice(start, step)
-            scores = searches.vectors @ _matrix(part["vector"], searches.vectors.shape[1], searches.vectors.dtype).T
-            rows, columns = np.divmod(np.flatnonzero(scores >= floors.astype(scores.dtype)[:, None]), len(part))
-            ids = part["vec_id"].to_numpy()[columns]
-            others = ids != searches.ids[rows]
-            yield rows[others], ids[others], scores[rows, columns][others].astype(np.int64)
-
-
-def _count(searches: _Searches, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    step, norms = max(_SCORES_AT_ONCE // len(searches.ids), 1), _norms(searches.vectors)
+    as_doubles = searches.vectors.astype(np.float64)
+    for part in (block[start : start + step] for block in blocks for start in range(0, len(block), step)):
+        width = min(searches.vectors.shape[1], part.shape[1] - 1)
+        ids, vectors = part[:, 0], part[:, 1 : width + 1]
+        # Doubles multiply much faster than longs, and are exact up to 2^53.
+        if norms.max() * _norms(vectors).max() < 2**53:
+            scores = as_doubles[:, :width] @ vectors.astype(np.float64).T
+        else:
+            scores = searches.vectors[:, :width] @ vectors.T
+            is_at_risk = (np.outer(norms, _norms(vectors)) >= 2**63) & (searches.ids[:, None] != ids)
+            for row, column in zip(*np.nonzero(is_at_risk), strict=True):
+                unbounded = searches.vectors[row, :width].astype(object) @ vectors[column].astype(object)
+                if unbounded != int(scores[row, column]):
+                    raise OverflowError(f"the score of {searches.ids[row]} with {ids[column]} is too large for 64 bits")
+        rows, columns = np.divmod(np.flatnonzero(scores >= floors.astype(scores.dtype)[:, None]), len(part))
+        others = ids[columns] != searches.ids[rows]
+        yield rows[others], ids[columns[others]], scores[rows, columns][others].astype(np.int64)
+
+
+def _count(tiles: Batches) -> Batches:
+    for block, searches, candidates in _by_block(tiles):
+        counts = _histograms(searches, candidates).ravel()
+        cells = np.flatnonzero(counts)
+        yield pa.record_batch({"counted_block": np.full(len(cells), block), "cell": cells, "count": counts[cells]})
+
+
+def _histograms(searches: _Searches, candidates: Iterator[np.ndarray]) -> np.ndarray:
     """A task's histograms, down to the bin of its own kth score: the overall kth cannot lie in a lower one."""
     counts = np.zeros((len(searches.ids), _BINS), np.int64)
     widths, floors, by_score = searches.bin_widths(), searches.low.copy(), searches.low < searches.high
 
     def last_needed() -> np.ndarray:
-        return (counts.cumsum(axis=1) < searches.wanted[:, None]).sum(axis=1)
+        return (counts[:, :-1].cumsum(axis=1) < searches.wanted[:, None]).sum(axis=1)
 
-    for done, (rows, ids, scores) in enumerate(_scores(searches, floors, batches), 1):
+    for done, (rows, ids, scores) in enumerate(_scores(searches, floors, candidates), 1):
         within = (scores <= searches.high[rows]) & (ids >= searches.first[rows]) & (ids <= searches.last[rows])
         depths = np.where(by_score[rows], searches.high[rows] - scores, ids - searches.first[rows])
         cells = rows * _BINS + (depths.view(np.uint64) // widths[rows]).view(np.int64)
         np.add.at(counts.ravel(), cells[within], 1)
         if done.bit_count() == 1:
-            lowest_needed = searches.high - (last_needed() + 1) * widths.view(np.int64) + 1
-            floors[:] = np.clip(lowest_needed, searches.low, searches.high)
-    cells = np.flatnonzero(counts * (np.arange(_BINS) <= last_needed()[:, None]))
-    yield pa.record_batch({"cell": cells, "count": counts.ravel()[cells]})
-
-
-def _above_cuts(searches: _Searches, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, ids, scores in _scores(searches, searches.low, batches):
-        above = (scores > searches.low[rows]) | (ids <= searches.last[rows])
-        yield pa.record_batch({"query_id": searches.ids[rows[above]], "vec_id": ids[above], "score": scores[above]})
+            floors[:] = searches.floors(last_needed())
+    return counts * (np.arange(_BINS) <= last_needed()[:, None])
 
 
-def _best(searches: _Searches, candidates: DataFrame, k: int) -> DataFrame:
-    passed = candidates.mapInArrow(partial(_above_cuts, searches), "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return passed.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+def _above_cuts(tiles: Batches) -> Batches:
+    for _, searches, candidates in _by_block(tiles):
+        for rows, ids, scores in _scores(searches, searches.low, candidates):
+            above = (scores > searches.low[rows]) | (ids <= searches.last[rows])
+            yield pa.record_batch({"query_id": searches.ids[rows[above]], "vec_id": ids[above], "score": scores[above]})

@@ -33,8 +33,25 @@ def test_odd_rows(spark):
     assert sorted(top_inner_products(vectors, vectors, 20).collect()) == by_sorting(usable, usable, 20)
 
 
-def test_empty_and_oversized_inputs(spark):
-    empty, huge = frame(spark, [], VECTORS), frame(spark, [(1, [2**40]), (2, [2**40])], VECTORS)
-    assert top_inner_products(empty, huge, 3).collect() == top_inner_products(huge, empty, 3).collect() == []
-    with pytest.raises(ValueError, match="too large"):
-        top_inner_products(huge, huge, 3)
+def test_empty_inputs(spark):
+    empty, some = frame(spark, [], VECTORS), frame(spark, [(1, [1]), (2, [2])], VECTORS)
+    assert top_inner_products(empty, some, 3).collect() == top_inner_products(some, empty, 3).collect() == []
+
+
+def test_only_a_score_that_really_overflows_is_refused(spark):
+    rows = [(1, [2**62, 2**62]), (2, [1, 0]), (3, [2**40, -(2**40)]), (4, [-1, -1]), (5, [0, 0])]
+    found = top_inner_products(frame(spark, rows[:1], VECTORS), frame(spark, rows, VECTORS), 3)
+    assert sorted(found.collect()) == by_sorting(rows[:1], rows, 3)
+    with pytest.raises(Exception, match="score of 1 with 6 is too large"):
+        top_inner_products(frame(spark, rows[:1], VECTORS), frame(spark, [(6, [1, 1])], VECTORS), 3)
+
+
+def test_the_number_of_jobs_does_not_grow_with_the_blocks_of_queries(spark):
+    rng, jobs = random.Random(7), []
+    vectors = frame(spark, [(id_, [rng.randint(-9, 9) for _ in range(4)]) for id_ in range(200)], VECTORS)
+    for block_queries in (200, 5):
+        spark.sparkContext.setJobGroup(group := f"blocks of {block_queries}", "counting jobs")
+        assert top_inner_products(vectors, vectors, 3, block_queries).count() == 600
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] <= jobs[0] + 1
