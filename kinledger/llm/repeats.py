@@ -7,8 +7,12 @@ the right and to the left tells how far each repeat reaches.
 
 The array is sorted by range and compared block by block, so a passage that most documents share fills many blocks and
 not one task. What a block cannot decide, since equal suffixes may go on beyond its edge, is settled afterwards.
+
+Text that repeats itself every few words would retain nearly every suffix. Such stretches are marked where they are read
+and retain none. Long texts are read in pieces, so neither their length nor their monotony makes a batch large.
 """
 
+import re
 from collections.abc import Iterator
 from functools import partial
 
@@ -20,13 +24,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinledger.llm.frames import join_stored, kept, merged_spans, one_per_id, with_findings
-from kinledger.llm.ragged import from_binary, ranges, run_heads, to_binary
+from kinledger.llm.ragged import from_binary, owners_of, ranges, run_heads, runs, to_binary
 from kinledger.llm.words import Words, gram_hashes
-from kinledger.llm.workers import SLICE_BYTES, map_slices, slices
+from kinledger.llm.workers import SLICE_BYTES, Batches, map_batches, slices
 from kinledger.sources.scratch import Scratch
 
 _SUFFIX_ORDER = ("ahead", "doc_id", "position")
 _POSITION_BITS = np.uint64(0xFFFFFFFF)
+# A longer period retains about as few suffixes as ordinary text does.
+_LONGEST_PERIOD = 8
+_MARKS = "doc_id long, start long, end long, is_later boolean"
 
 
 def remove_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
@@ -38,17 +45,21 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataF
     first copies too.
 
     A null, empty or short text is returned as it is, and so is a row without `doc_id`, which is compared with nothing.
-    Of rows that share a `doc_id`, the one with the greatest text stands for all. No rows give no rows.
+    A very long text is compared whole, also with itself. Of rows that share a `doc_id`, the one with the greatest text
+    stands for all. No rows give no rows.
     """
     if min_words < 2:
         raise ValueError("min_words must be at least 2")
     documents = one_per_id(documents)
     texts = documents.select(F.col("doc_id").cast("long"), "text").dropna()
     with Scratch(documents.sparkSession) as scratch:
-        suffixes = _contested_suffixes(texts, min_words, scratch)
+        sampled = scratch.stage(map_batches(texts, partial(_sample, min_words), f"{_MARKS}, opening long"))
+        retained = sampled.where("end IS NULL").selectExpr("doc_id", "int(start) AS position", "opening")
+        suffixes = _contested_suffixes(texts, retained, min_words, scratch)
         array = suffixes.repartitionByRange(*_SUFFIX_ORDER).sortWithinPartitions(*_SUFFIX_ORDER)
-        schema = "doc_id long, start long, end long, is_later boolean, open_run binary"
-        marks = _settled(scratch.stage(array.mapInArrow(partial(_compare_blocks, min_words), schema)))
+        compared = array.mapInArrow(partial(_compare_blocks, min_words), f"{_MARKS}, open_run binary")
+        marks = _settled(scratch.stage(compared))
+        marks = marks.unionByName(sampled.where("end IS NOT NULL").drop("opening"))
         kinds = F.when(F.col("is_later"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
         spans = merged_spans(marks.withColumn("removed", F.explode(kinds)), ["doc_id", "removed"])
         findings = spans.groupBy("doc_id").agg(
@@ -72,49 +83,89 @@ def _stretch(min_words: int) -> int:
     return 1 << (2 * min_words // 3).bit_length() - 1
 
 
-def _contested_suffixes(texts: DataFrame, min_words: int, scratch: Scratch) -> DataFrame:
+def _contested_suffixes(texts: DataFrame, retained: DataFrame, min_words: int, scratch: Scratch) -> DataFrame:
     """The retained suffixes whose opening words are not unique, each with the words `ahead` of it and `behind` it."""
-    retained = map_slices(texts, partial(_minimisers, min_words), "doc_id long, position int, opening long")
-    retained = scratch.stage(retained)
     shared = scratch.stage(retained.groupBy("opening").count().where("count > 1").select("opening"))
     contested = join_stored(retained, shared, ["opening"], "left_semi", spread_by="doc_id")
-    positions = scratch.stage(contested.groupBy("doc_id").agg(F.collect_list("position").alias("positions")))
+    positions = scratch.stage(contested.groupBy("doc_id").agg(F.collect_set("position").alias("positions")))
     schema = "doc_id long, position long, ahead binary, behind binary"
-    # Monotonous text retains every suffix, so the result can be many times larger than the slice that it comes from.
-    surround = partial(_surroundings, min_words)
-    return map_slices(join_stored(texts, positions, ["doc_id"]), surround, schema, SLICE_BYTES // 4)
-
-
-def _minimisers(min_words: int, texts: pa.RecordBatch) -> dict:
-    stretch, words = _stretch(min_words), Words(texts["text"])
-    layout, firsts = words.laid_out(gap=0)
-    openings = gram_hashes(layout, range(min_words - stretch + 1))
-    lowest = (openings & ~_POSITION_BITS) | np.arange(len(openings), dtype=np.uint64)
-    for doubling in range(stretch.bit_length() - 1):
-        lowest = np.minimum(lowest[: -(1 << doubling)], lowest[1 << doubling :])
-    places = (lowest[ranges(firsts, np.maximum(words.counts - min_words + 1, 0))] & _POSITION_BITS).view(np.int64)
-    places = places[run_heads(places)]
-    owners = np.searchsorted(firsts, places, "right") - 1
-    return {
-        "doc_id": texts["doc_id"].take(owners),
-        "position": (places - firsts[owners]).astype(np.int32),
-        "opening": openings[places].view(np.int64),
-    }
+    return map_batches(join_stored(texts, positions, ["doc_id"]), partial(_surround, min_words), schema)
 
 
-def _surroundings(min_words: int, texts: pa.RecordBatch) -> dict:
-    """32 bits of each word that can share a run with a suffix's start, nearest first; zero outside the text."""
-    layout, firsts = Words(texts["text"]).laid_out(gap=min_words)
-    layout = layout.astype(np.uint32)
-    owners = texts["positions"].value_parent_indices().to_numpy()
-    positions = texts["positions"].flatten().to_numpy().astype(np.int64)
-    places, stretch = firsts[owners] + positions, _stretch(min_words)
-    sides = {
-        "ahead": sliding_window_view(layout, min_words)[places],
-        "behind": sliding_window_view(layout, stretch)[places - stretch, ::-1],
-    }
-    around = {side: to_binary(words, np.full(*words.shape)) for side, words in sides.items()}
-    return {"doc_id": texts["doc_id"].take(owners), "position": positions} | around
+def _pieces(batches: Batches, min_words: int, piece_bytes: int) -> Iterator[tuple[pa.RecordBatch, Words, int]]:
+    """Some rows with their words, or one long row with a piece of its words and the number of words before those.
+
+    Pieces overlap by one word less than a run, so that every run lies in exactly one.
+    """
+    rest_of_word, overlap = re.compile(rb"\S*"), re.compile(rb"(?:\s++\S++){0,%d}" % (min_words - 1))
+    for rows in (batch[part] for batch in batches for part in slices(batch["text"], piece_bytes)):
+        # Only the last text of a slice can reach beyond its size.
+        last, start, before = memoryview(rows["text"][-1].as_buffer()), 0, 0
+        whole = rows[:-1] if len(last) > piece_bytes else rows
+        if len(whole):
+            yield whole, Words(whole["text"]), 0
+        while len(last) > piece_bytes and start < len(last):
+            end = rest_of_word.match(last, start + piece_bytes).end()
+            piece = pa.array([bytes(last[start : overlap.match(last, end).end()])]).view(pa.string())
+            yield rows[-1:], (words := Words(piece)), before
+            start, before = end, before + np.searchsorted(words.starts, end - start)
+
+
+def _sample(min_words: int, batches: Batches) -> Batches:
+    """The `start` and `opening` of each retained suffix and, as rows with an `end`, the marks of periodic stretches."""
+    stretch = _stretch(min_words)
+    for rows, words, before in _pieces(batches, min_words, SLICE_BYTES):
+        layout, firsts = words.laid_out(gap=0)
+        openings = gram_hashes(layout, range(min_words - stretch + 1))
+        starts_run = np.zeros(len(openings), bool)
+        starts_run[ranges(firsts, np.maximum(words.counts - min_words + 1, 0))] = True
+        is_echo, is_echoed = _echoes(openings, starts_run, min_words)
+
+        lowest = (openings & ~_POSITION_BITS) | np.arange(len(openings), dtype=np.uint64)
+        for doubling in range(stretch.bit_length() - 1):
+            lowest = np.minimum(lowest[: -(1 << doubling)], lowest[1 << doubling :])
+        chosen = (lowest[np.flatnonzero(starts_run & ~is_echo)] & _POSITION_BITS).view(np.int64)
+        found = [(chosen[run_heads(chosen)], None, False)]
+        for marked, is_later in ((np.flatnonzero(is_echo), True), (np.flatnonzero(is_echoed), False)):
+            heads, sizes = runs(marked - np.arange(len(marked)))
+            found.append((marked[heads], sizes - 1 + min_words, is_later))
+        for places, lengths, is_later in (each for each in found if len(each[0])):
+            owners = np.searchsorted(firsts, places, "right") - 1
+            start = places - firsts[owners] + before
+            end = pa.nulls(len(places), pa.int64()) if lengths is None else start + lengths
+            span = {"doc_id": rows["doc_id"].take(owners), "start": start, "end": end}
+            kind = {"is_later": np.full(len(places), is_later), "opening": openings[places].view(np.int64)}
+            yield pa.record_batch(span | kind)
+
+
+def _echoes(openings: np.ndarray, starts_run: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which runs equal one that starts a few words earlier, and which equal one that starts a few words later."""
+    is_echo, is_echoed, span = np.zeros_like(starts_run), np.zeros_like(starts_run), _stretch(min_words) - 1
+    for period in range(1, min(_LONGEST_PERIOD + 1, min_words)):
+        alike = np.flatnonzero(openings[period:] == openings[:-period])
+        firsts = alike[: max(len(alike) - span, 0)]
+        earlier = firsts[(alike[span:] == firsts + span) & starts_run[firsts] & starts_run[firsts + period]]
+        is_echoed[earlier] = is_echo[earlier + period] = True
+    return is_echo, is_echoed
+
+
+def _surround(min_words: int, batches: Batches) -> Batches:
+    """32 bits of each word that can share a run with a suffix's start, nearest first; zero outside the piece."""
+    stretch = _stretch(min_words)
+    for rows, words, before in _pieces(batches, min_words, SLICE_BYTES // 4):
+        layout, firsts = words.laid_out(gap=min_words)
+        layout = layout.astype(np.uint32)
+        owners = owners_of(rows["positions"].value_lengths().to_numpy())
+        positions = rows["positions"].flatten().to_numpy().astype(np.int64)
+        is_inside = (positions >= before) & (positions < before + words.counts[owners])
+        owners, positions = owners[is_inside], positions[is_inside]
+        places = firsts[owners] + positions - before
+        sides = {
+            "ahead": sliding_window_view(layout, min_words)[places],
+            "behind": sliding_window_view(layout, stretch)[places - stretch, ::-1],
+        }
+        around = {side: to_binary(hashes, np.full(*hashes.shape)) for side, hashes in sides.items()}
+        yield pa.record_batch({"doc_id": rows["doc_id"].take(owners), "position": positions} | around)
 
 
 def _shared_with_previous(rows: np.ndarray) -> np.ndarray:
@@ -153,9 +204,9 @@ def _compare_block(min_words: int, block: pa.RecordBatch) -> Iterator[pa.RecordB
         first_copy[eldest, back] = copies > 1
         undecided[eldest, back] = (right[eldest] == right[0]) | (right[eldest] == right[-1])
 
-    def marks(rows: np.ndarray, far: np.ndarray, near: np.ndarray, is_later: bool, runs: list) -> pa.RecordBatch:
+    def marks(rows: np.ndarray, far: np.ndarray, near: np.ndarray, is_later: bool, digests: list) -> pa.RecordBatch:
         span = {"start": positions[rows] - far, "end": positions[rows] - near + min_words}
-        verdict = {"is_later": np.full(len(rows), is_later), "open_run": pa.array(runs, pa.binary())}
+        verdict = {"is_later": np.full(len(rows), is_later), "open_run": pa.array(digests, pa.binary())}
         return pa.record_batch({"doc_id": doc_ids[rows]} | span | verdict)
 
     for marked, is_later in ((later, True), (first_copy, False)):
@@ -178,14 +229,16 @@ def _settled(marks: DataFrame) -> DataFrame:
 
 
 def _without_spans(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """Cut spans of words from texts, each with the white space after it."""
+    """Cut spans of words from texts, each with the white space after it. A text without spans gives null."""
     for texts, spans in batches:
-        for part in slices(texts):
-            words, shortened = Words(texts[part]), []
-            for number, cuts in enumerate(spans[part].to_pylist()):
+        remains = [[] for _ in range(len(texts))]
+        batch = pa.record_batch({"row": np.arange(len(texts)), "text": texts, "spans": spans}).drop_null()
+        for rows, words, before in _pieces([batch], 1, SLICE_BYTES):
+            for number, row in enumerate(rows["row"].to_pylist()):
                 begin, end = words.text_bounds[number], words.text_bounds[number + 1] - 1
-                starts = np.append(words.starts[words.bounds[number] : words.bounds[number + 1]], end)
-                edges = [begin, *(starts[cut[side]] for cut in cuts or () for side in ("start", "end")), end]
-                pieces = (words.raw[low:high].tobytes() for low, high in zip(edges[::2], edges[1::2], strict=True))
-                shortened.append(b"".join(pieces) if cuts else None)
-            yield pa.array(shortened, pa.binary()).view(pa.string())
+                starts = np.r_[begin, words.starts[words.bounds[number] : words.bounds[number + 1]], end]
+                cuts = np.column_stack(rows["spans"][number].values.flatten()).ravel()
+                edges = np.r_[begin, starts[np.clip(cuts - before + 1, 0, len(starts) - 1)], end].reshape(-1, 2)
+                staying = edges[edges[:, 0] < edges[:, 1]]
+                remains[row].append(b"".join(words.raw[low:high].tobytes() for low, high in staying))
+        yield pa.array([b"".join(parts) if parts else None for parts in remains], pa.binary()).view(pa.string())

@@ -1,14 +1,20 @@
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
+from kinledger.llm import repeats
 from kinledger.llm.repeats import remove_repeated_passages
 from tests.llm.corpus import frame, invented_words, keeps_clashing_columns, with_clashing_columns
 
 
-@pytest.mark.parametrize(("session", "min_words"), [("spark", 50), ("cluster_spark", 50), ("cluster_spark", 5)])
-def test_the_result_equals_a_comparison_of_all_runs(request, session, min_words):
+@pytest.mark.parametrize(
+    ("session", "min_words", "piece_bytes"),
+    [("spark", 50, 1 << 20), ("cluster_spark", 50, 300), ("cluster_spark", 5, 40)],
+)
+def test_the_result_equals_a_comparison_of_all_runs(request, monkeypatch, session, min_words, piece_bytes):
+    monkeypatch.setattr(repeats, "SLICE_BYTES", piece_bytes)
     rng = random.Random(min_words)
     passages = [invented_words(rng, 3 * min_words) for _ in range(3)] + [["la", "di"] * min_words]
 
@@ -18,6 +24,8 @@ def test_the_result_equals_a_comparison_of_all_runs(request, session, min_words)
 
     texts = [excerpt() + invented_words(rng, rng.choice([0, 3, 40])) + excerpt() for _ in range(60)]
     texts += [invented_words(rng, 9, 2) + passages[0][: min_words + 3] + invented_words(rng, 9, 2) for _ in range(90)]
+    for period in (1, 1, 2, 3, 7, 8, 9, 20):
+        texts.append((invented_words(rng, period, 30) * 3 * min_words)[: min_words + rng.randrange(3 * period + 1)])
     rng.shuffle(texts)
     places = defaultdict(list)
     for doc_id, words in enumerate(texts):
@@ -39,6 +47,18 @@ def test_the_result_equals_a_comparison_of_all_runs(request, session, min_words)
         assert (row.removed_words, row.repeated_words) == (len(gone), len(gone | repeated[row.doc_id]))
 
 
+def test_huge_texts_of_one_or_two_words_keep_their_first_period(spark):
+    rows = remove_repeated_passages(frame(spark, [(1, "0 " * 10**7), (2, "a b " * 5 * 10**6)])).collect()
+    assert sorted(rows) == [(1, "0 ", [(1, 10**7)], 10**7 - 1, 10**7), (2, "a b ", [(2, 10**7)], 10**7 - 2, 10**7)]
+
+
+def test_no_batch_is_large_however_long_and_monotonous_a_text_is():
+    text = {"doc_id": [1], "text": ["0 " * 2_000_000]}
+    assert sum(map(len, repeats._sample(50, [pa.record_batch(text)]))) < 20
+    every_suffix = pa.record_batch(text | {"positions": [list(range(0, 2_000_000, 2))]})
+    assert max(batch.nbytes for batch in repeats._surround(50, [every_suffix])) < 32 << 20
+
+
 def test_odd_rows(spark):
     passage = " ".join(f"é{number}a" for number in range(50))
     filler = " ".join(map(str, range(200_000)))
