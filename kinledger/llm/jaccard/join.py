@@ -34,9 +34,9 @@ def near_duplicate_groups(
     documents link if they share at least `threshold` of the union of their sets, and `component_id` is the lowest id
     that links reach. No link is missed. `task_shingles` bounds what a task holds at once and changes no result.
 
-    A null, empty or blank text has no shingles and no links. A row without `doc_id` links with nothing and has no
-    component. Of rows that share a `doc_id`, the one with the greatest text stands for all. Other columns are ignored,
-    and no rows give no rows.
+    A null, empty or blank text has no shingles and no links, and a very long one is used whole. A row without `doc_id`
+    links with nothing and has no component. Of rows that share a `doc_id`, the one with the greatest text stands for
+    all. Other columns are ignored, and no rows give no rows.
     """
     return _groups(one_per_id(documents), shingle_words, threshold, task_shingles)
 

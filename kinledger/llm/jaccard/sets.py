@@ -49,15 +49,15 @@ class ShingleSets:
     def take(self, rows: np.ndarray) -> "ShingleSets":
         return ShingleSets(self.members[ranges(bounds_of(self.sizes)[rows], self.sizes[rows])], self.sizes[rows])
 
-    def distances_to(self, pivots: "ShingleSets") -> np.ndarray:
-        """The Jaccard distance from each set to each of a few pivots, through one index of the pivots' shingles."""
+    def compared_with(self, pivots: "ShingleSets") -> tuple[np.ndarray, np.ndarray]:
+        """The intersection and the union of each set with each of a few pivots, through one index of their shingles."""
         order = np.argsort(pivots.members)
         index, holders = pivots.members[order], owners_of(pivots.sizes)[order]
         starts = np.searchsorted(index, self.members)
         hits = np.searchsorted(index, self.members, "right") - starts
         cells = np.repeat(owners_of(self.sizes), hits) * len(pivots.sizes) + holders[ranges(starts, hits)]
         shared = np.bincount(cells, minlength=len(self.sizes) * len(pivots.sizes)).reshape(len(self.sizes), -1)
-        return 1 - shared / (self.sizes[:, None] + pivots.sizes - shared)
+        return shared, self.sizes[:, None] + pivots.sizes - shared
 
     def overlaps(self) -> np.ndarray:
         """Above the diagonal, how many shingles each two sets share.

@@ -3,8 +3,11 @@
 Pivots cut a region into Voronoi cells. By the triangle inequality a set can link into another cell only if that cell's
 pivot is at most two link distances farther away than its own; such a set is copied there as a guest. Cells are cut in
 the same way, by Spark while they are too large for a task and then inside it (Jacox and Samet, "Metric space similarity
-joins", 2008; Silva and Reed, "Exploiting MapReduce-based similarity joins", 2012). A crowd of near copies that no pivot
-can part is cut into tiles.
+joins", 2008; Silva and Reed, "Exploiting MapReduce-based similarity joins", 2012).
+
+Inside a task every region is cut, however small. The distances that place its sets also show the links of its pivots,
+which then leave it, so the recursion ends when no two sets are left. Only a crowd that no pivot can part is compared
+pair by pair, in tiles.
 
 Every cut appends bits to a set's `marks`, which are set where it is a guest. Two sets are compared only if their marks
 have no bit in common, so each link is found exactly once.
@@ -26,16 +29,19 @@ from kinledger.llm.jaccard.sets import ShingleSets
 from kinledger.sources.scratch import Scratch
 
 _PIVOTS = 32
-_LEAF_SETS = 128
+# Up to this many sets are cut again even if that only takes their pivots away.
+_FEW_SETS = 8
+# The work of a region grows with its pairs, so it has about this many sets at most, however short they are.
 _TILE_SETS = 512
 # Spark and a task each cut this often at most, so that the marks fit into a long.
 _MOST_CUTS = 28
-# What a set costs a task beyond its shingles.
-_SET_OVERHEAD = 100
 # A cell that keeps more than this share of its region is not cut by pivots again.
 _LEAST_PROGRESS = 0.9
 _MEMBER = ("region", "marks", "doc_id", "copies", "n_shingles", "shingles")
 
+# The rows at both ends of some links at a time.
+Links = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 def link_regions(members: DataFrame, threshold: Fraction, task_shingles: int, scratch: Scratch) -> DataFrame:
     """Find all links within each `region` of stored rows with `doc_id`, `copies`, `n_shingles` and packed `shingles`.
@@ -62,7 +68,7 @@ def _task_sized(members: DataFrame, threshold: Fraction, task_shingles: int, scr
     """Cut regions until each fits into a task. A region's name is the path of cells that led to it."""
     members = members.withColumn("parent_load", F.lit(None).cast("long"))
     for cut in range(_MOST_CUTS + 1):
-        load = F.sum(F.col("n_shingles") + _SET_OVERHEAD)
+        load = F.sum(F.greatest("n_shingles", F.lit(task_shingles // _TILE_SETS)))
         large = members.groupBy("region").agg(load.alias("load"), F.count("*").alias("sets"))
         large = scratch.stage(large.where((F.col("load") > task_shingles) & (F.col("sets") > 2)))
         if not large.count():
@@ -84,7 +90,9 @@ def _cut_by_pivots(members: DataFrame, threshold: Fraction) -> DataFrame:
         rows, cells, is_guest = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool)
         if len(sliced):
             candidates = ShingleSets.unpack(drawn.sort_by("draw")["pivot"])
-            rows, cells, is_guest = _cells(ShingleSets.unpack(sliced["shingles"]), candidates, threshold)
+            pivots = candidates.take(_pivots_among(candidates, threshold))
+            shared, united = ShingleSets.unpack(sliced["shingles"]).compared_with(pivots)
+            rows, cells, is_guest = _cells(1 - shared / united, threshold)
         return sliced.take(rows).append_column("cell", [cells]).append_column("is_guest", [is_guest])
 
     draw = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("region", "doc_id"), "doc_id"))
@@ -105,44 +113,62 @@ def _tiles(members: DataFrame) -> DataFrame:
     return paired.withColumns({"region": region, "marks": F.col("marks") * 4 + side})
 
 
-def _cells(sets: ShingleSets, candidates: ShingleSets, threshold: Fraction) -> tuple[np.ndarray, ...]:
-    """Where the sets go: the row, the cell, and whether it is a guest there.
+def _radius(threshold: Fraction) -> float:
+    """How far a cell extends. Even with a link's length added, it stays short of the unrelated sets at distance 1."""
+    return 0.85 * float(threshold)
+
+
+def _pivots_among(candidates: ShingleSets, threshold: Fraction) -> np.ndarray:
+    """The candidates that lie beyond the radius of all earlier pivots."""
+    pivots, left = [], np.arange(len(candidates.sizes))
+    while len(left):
+        pivots.append(left[0])
+        shared, united = candidates.take(left).compared_with(candidates.take(left[:1]))
+        left = left[1 - shared[:, 0] / united[:, 0] > _radius(threshold)]
+    return np.array(pivots)
 
-    Pivots are the candidates that lie beyond the radius of all earlier pivots. Sets beyond the radius of every pivot
-    form one more cell. Sets visit only cells with a lower number than their own, so a link is found in one of its two.
+
+def _cells(distances: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, ...]:
+    """Where sets go, by their distances to the pivots: the row, the cell, and whether it is a guest there.
+
+    Sets beyond the radius of every pivot form one more cell. Sets visit only cells with a lower number than their own,
+    so a link is found in one of its two.
     """
-    reach, radius = float(1 - threshold) + 1e-9, 0.85 * float(threshold)
-    shared = candidates.overlaps()
-    apart = 1 - shared / (candidates.sizes[:, None] + candidates.sizes - shared) > radius
-    pivots = []
-    for candidate in range(len(apart)):
-        if apart[pivots, candidate].all():
-            pivots.append(candidate)
-
-    distances = sets.distances_to(candidates.take(np.array(pivots)))
+    reach, radius, pivots = float(1 - threshold) + 1e-9, _radius(threshold), distances.shape[1]
     nearest = distances.min(axis=1)
-    homes = np.where(nearest <= radius, distances.argmin(axis=1), len(pivots))
+    homes = np.where(nearest <= radius, distances.argmin(axis=1), pivots)
     in_window = distances <= np.minimum(nearest + 2 * reach, radius + reach)[:, None]
-    guests, hosts = np.nonzero(in_window & (np.arange(len(pivots)) < homes[:, None]))
+    guests, hosts = np.nonzero(in_window & (np.arange(pivots) < homes[:, None]))
     rows = np.concatenate([np.arange(len(homes)), guests])
     return rows, np.concatenate([homes, hosts]), np.arange(len(rows)) >= len(homes)
 
 
-def _links(
-    sets: ShingleSets, marks: np.ndarray, threshold: Fraction, cuts: int = 0
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The rows at both ends of the links of a region that fits into memory, a leaf or tile at a time."""
+def _links(sets: ShingleSets, marks: np.ndarray, threshold: Fraction, cuts: int = 0) -> Links:
+    """The links of a region that fits into memory: those of its pivots, and then those within each of their cells."""
     count = len(marks)
-    if count > _LEAF_SETS and cuts < _MOST_CUTS:
-        candidates = sets.take(np.random.default_rng(cuts).choice(count, _PIVOTS, replace=False))
-        rows, cells, is_guest = _cells(sets, candidates, threshold)
-        if np.linalg.norm(np.bincount(cells)) <= _LEAST_PROGRESS * count:
-            for cell in np.unique(cells):
-                inside, visiting = rows[cells == cell], is_guest[cells == cell]
-                for a, b in _links(sets.take(inside), marks[inside] * 2 + visiting, threshold, cuts + 1):
-                    yield inside[a], inside[b]
-            return
-    slices = np.array_split(np.arange(count), -(-count // _TILE_SETS))
+    if count < 2 or np.bitwise_and.reduce(marks):
+        return
+    drawn = np.random.default_rng(cuts).permutation(count)[:_PIVOTS]
+    pivots = drawn[_pivots_among(sets.take(drawn), threshold)]
+    shared, united = sets.compared_with(sets.take(pivots))
+    a, b = np.nonzero(shared * threshold.denominator >= united * threshold.numerator)
+    belongs_here = (marks[a] & marks[pivots[b]] == 0) & (~np.isin(a, pivots) | (a < pivots[b]))
+    yield a[belongs_here], pivots[b[belongs_here]]
+
+    others = np.delete(np.arange(count), pivots)
+    rows, cells, is_guest = _cells(1 - shared[others] / united[others], threshold)
+    is_worth_it = count <= _FEW_SETS or np.linalg.norm(np.bincount(cells)) <= _LEAST_PROGRESS * count
+    if not is_worth_it or cuts + 1 == _MOST_CUTS:
+        yield from ((others[a], others[b]) for a, b in _tile_links(sets.take(others), marks[others], threshold))
+        return
+    for cell in np.unique(cells):
+        inside, visiting = others[rows[cells == cell]], is_guest[cells == cell]
+        for a, b in _links(sets.take(inside), marks[inside] * 2 + visiting, threshold, cuts + 1):
+            yield inside[a], inside[b]
+
+
+def _tile_links(sets: ShingleSets, marks: np.ndarray, threshold: Fraction) -> Links:
+    slices = [np.arange(start, min(start + _TILE_SETS, len(marks))) for start in range(0, len(marks), _TILE_SETS)]
     for one, other in combinations_with_replacement(slices, 2):
         rows = np.union1d(one, other)
         tile = sets.take(rows)

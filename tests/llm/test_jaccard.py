@@ -5,11 +5,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from kinledger.llm.jaccard import voronoi
 from kinledger.llm.jaccard.join import drop_near_duplicates, near_duplicate_groups
 from kinledger.llm.jaccard.sets import ShingleSets
 from kinledger.llm.jaccard.voronoi import link_regions
 from kinledger.sources.scratch import Scratch
-from tests.llm.corpus import frame, keeps_clashing_columns, with_clashing_columns
+from tests.llm.corpus import frame, invented_words, keeps_clashing_columns, with_clashing_columns, with_replacements
 from tests.llm.similarity import groups_by_all_pairs, related_texts, shingles
 
 
@@ -21,13 +22,17 @@ def test_groups_equal_a_comparison_of_all_pairs(request, session, percent, task_
     assert sorted(groups.collect()) == groups_by_all_pairs(texts, percent)
 
 
+def one_region(spark, sets):
+    rows = [("0", 0, doc_id, 1, *pair) for doc_id, pair in enumerate(zip(sets.sizes.tolist(), sets.pack().to_pylist()))]
+    return frame(spark, rows, "region string, marks long, doc_id long, copies long, n_shingles long, shingles binary")
+
+
 def test_pivots_find_each_link_of_a_mixed_region_once(spark):
     texts = [text for text in related_texts(random.Random(2), crowd=600) if text]
     sets = ShingleSets.of_texts(pa.array(texts), 5)
-    rows = [(0, doc_id, 1, *pair) for doc_id, pair in enumerate(zip(sets.sizes.tolist(), sets.pack().to_pylist()))]
-    members = frame(spark, rows, "region long, doc_id long, copies long, n_shingles long, shingles binary")
+    members = one_region(spark, sets)
     with Scratch(spark) as scratch:
-        found = {row.doc_id: row.links for row in link_regions(members, Fraction(4, 5), 10**6, scratch).collect()}
+        found = dict(link_regions(members, Fraction(4, 5), 10**6, scratch).groupBy("doc_id").sum("links").collect())
     assert found == {doc_id: links for doc_id, _, _, links in groups_by_all_pairs(texts) if links}
 
 
@@ -35,8 +40,31 @@ def test_overlaps_and_distances_equal_those_of_plain_sets():
     texts = [text for text in related_texts(random.Random(3), crowd=60) if text]
     sets, plain = ShingleSets.of_texts(pa.array(texts), 5), list(map(shingles, texts))
     assert (sets.overlaps() == np.triu([[len(a & b) for b in plain] for a in plain], 1)).all()
-    distances = [[1 - len(a & b) / len(a | b) for b in plain[:9]] for a in plain]
-    assert np.allclose(sets.distances_to(sets.take(np.arange(9))), distances)
+    sizes = [[(len(a & b), len(a | b)) for b in plain[:9]] for a in plain]
+    assert (np.dstack(sets.compared_with(sets.take(np.arange(9)))) == sizes).all()
+
+
+def test_every_link_between_the_sample_documents_is_found_by_a_pivot(spark, data_dir, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("this step was switched off")
+
+    documents = spark.read.parquet(str(data_dir / "sf0.01" / "documents.parquet"))
+    groups = sorted(near_duplicate_groups(documents).collect())
+    monkeypatch.setattr(voronoi, "_tile_links", refuse)
+    assert sorted(near_duplicate_groups(documents).collect()) == groups
+    monkeypatch.setattr(voronoi, "_pivots_among", refuse)
+    with pytest.raises(Exception, match="switched off"):
+        near_duplicate_groups(documents)
+
+
+def test_a_crowd_of_short_texts_is_spread_over_regions_by_its_pairs(spark):
+    rng = random.Random(4)
+    model = invented_words(rng, 60)
+    sets = ShingleSets.of_texts(pa.array([" ".join(with_replacements(rng, model, 1)) for _ in range(1500)]), 5)
+    with Scratch(spark) as scratch:
+        regions = voronoi._task_sized(one_region(spark, sets), Fraction(4, 5), 2_000_000, scratch)
+        sizes = [size for part in regions for _, size in part.groupBy("region").count().collect()]
+    assert len(sizes) > 10 and max(sizes) < 600
 
 
 def test_odd_rows(spark):
