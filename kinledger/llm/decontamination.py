@@ -3,8 +3,14 @@
 A seed hashes only the word positions that a mask keeps. The masks are lossless: wherever the replaced words fall in a
 window, some mask at some place in it ignores them all (Kucherov, Noé and Roytberg, "Multiseed lossless filtration",
 2005). Seeds of both sides are joined, and the words around each hit decide.
+
+Where many items share a seed, as they do if they open with one instruction, a hit is not compared with each of them.
+The windows around it are instead looked up by a hash for every choice of words to ignore, which finds a whole class of
+items at once. So work and output grow with the documents plus the items, and not with their product.
 """
 
+import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
@@ -18,24 +24,29 @@ from pyspark.sql import functions as F
 from kinledger.llm.frames import join_stored, kept, merged_spans, spare_name, with_findings
 from kinledger.llm.ragged import ranges, to_lists
 from kinledger.llm.words import LETTERS_AND_DIGITS, Words, gram_hashes
-from kinledger.llm.workers import map_slices
+from kinledger.llm.workers import map_slices, of_text
 from kinledger.sources.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 # The Bloom filter of benchmark seeds: at most 32 MiB of 64-bit cells, and the parts of a seed that choose its bits.
 _MOST_CELLS = 1 << 22
 _BIT_SHIFTS = (40, 46, 52, 58)
+# A seed that occurs in more places of the benchmark than this is crowded.
+_CROWDED_ABOVE = 16
 
 
 @dataclass(frozen=True)
 class OverlapRule:
     """A text overlaps an item where `window` words in a row agree but for at most `substitutions`.
 
-    A shorter item must occur whole and unchanged, and one under `min_item_words` is too short to tell from chance.
+    A shorter item must occur whole and unchanged. Raise `min_item_words` to leave out items that are too short to tell
+    from chance; `item_coverage` names them.
     """
 
     window: int = 13
     substitutions: int = 2
-    min_item_words: int = 8
+    min_item_words: int = 1
 
     def __post_init__(self):
         if not (0 <= 4 * self.substitutions < self.window and 1 <= self.min_item_words <= self.window):
@@ -60,55 +71,123 @@ class OverlapRule:
 def flag_contamination(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule | None = None) -> DataFrame:
     """Add to each document whether its `text` is `contaminated` by the `text` of a benchmark item, and the `overlaps`.
 
-    An overlap names the `item_id` and a half-open span of the document's words, from `start` to `end`. Words are runs
-    of letters and digits in lower case, so spacing and ASCII punctuation do not matter.
+    An overlap names the `item_id` and a half-open span of the document's words, from `start` to `end`. If it stands for
+    several items that share those words, it names the lowest and has the `item_class` under which `item_classes` lists
+    them all. Words are runs of letters and digits in lower case, so spacing and ASCII punctuation do not matter.
 
     Every row is judged by its text alone, so repeated rows and null ids are flagged like any other. A null or empty
-    text on either side overlaps nothing, a repeated item counts once, and an item without id is reported with a null
-    id. Columns with the two new names are replaced. An empty benchmark flags nothing.
+    text on either side overlaps nothing and a very long one is searched whole. A repeated item counts once, and an item
+    without id is reported with a null id. Columns with the two new names are replaced. An empty benchmark flags
+    nothing, and no rows give no rows.
     """
     rule = rule or OverlapRule()
+    if rule.min_item_words > 1 and (left_out := item_coverage(benchmark, rule).where("search = 'excluded'").count()):
+        log.warning("%d benchmark items are shorter than min_item_words; item_coverage names them", left_out)
     key = spare_name(documents, "text_hash")
     keyed = documents.withColumn(key, F.xxhash64("text"))
     with Scratch(documents.sparkSession) as scratch:
-        items = benchmark.select(F.col("item_id").cast("long").alias("owner"), "text")
-        item_seeds = _seeds(items, partial(_item_seeds, rule)).selectExpr("seed", "owner AS item_id", "words AS wanted")
-        item_seeds = scratch.stage(item_seeds.distinct())
-        texts = keyed.select(F.col(key).alias("owner"), "text")
-        text_seeds = scratch.stage(_seeds(texts, partial(_text_seeds, rule, _bloom_filter(item_seeds))).distinct())
-        hits = join_stored(text_seeds, item_seeds, ["seed"], spread_by="owner")
-        spans = merged_spans(_verified(hits, rule), ["owner", "item_id"])
-        listed = F.sort_array(F.collect_list(F.struct("item_id", "start", "end")))
+        item_seeds, crowded = _index(benchmark, rule, scratch)
+        short_sizes = [size for (size,) in item_seeds.select("size").distinct().collect() if size < rule.window]
+        extract = partial(_text_seeds, rule, short_sizes, _bloom_filter(item_seeds))
+        text_seeds = scratch.stage(_seeds(keyed.select(F.col(key).alias("owner"), "text"), extract).distinct())
+        spans = _overlaps(text_seeds, item_seeds, crowded, rule, scratch)
+        spans = merged_spans(spans, ["owner", "item_id", "item_class"])
+        listed = F.sort_array(F.collect_list(F.struct("item_id", "start", "end", "item_class")))
         findings = kept(spans.groupBy(F.col("owner").alias(key)).agg(listed.alias("overlaps")))
-    joined, (overlaps,) = with_findings(keyed, findings, key)
+    joined, (overlaps,) = with_findings(keyed, findings, key, "doc_id" if "doc_id" in keyed.columns else None)
     flags = {"contaminated": F.col(overlaps).isNotNull(), "overlaps": F.coalesce(overlaps, F.array())}
     return joined.withColumns(flags).drop(key, overlaps)
 
 
+def item_classes(benchmark: DataFrame, rule: OverlapRule | None = None) -> DataFrame:
+    """Each `item_class` that an overlap can name, with each `item_id` in it. It depends on the benchmark alone."""
+    rule = rule or OverlapRule()
+    with Scratch(benchmark.sparkSession) as scratch:
+        holders = scratch.stage(_signature_holders(*_index(benchmark, rule, scratch), rule))
+        shared = _classes(holders).dropna(subset="item_class")
+        one_each = scratch.stage(shared.groupBy("item_class").agg(F.min("signature").alias("signature")))
+        return kept(join_stored(holders, one_each, ["signature"], spread_by="item_id").select("item_class", "item_id"))
+
+
+def item_coverage(benchmark: DataFrame, rule: OverlapRule | None = None) -> DataFrame:
+    """Each item's `n_words` and its `search`: by 'windows', only 'whole', 'excluded' by the rule, or 'empty'."""
+    rule = rule or OverlapRule()
+    n_words = of_text(benchmark, lambda texts: pa.array(Words(texts, LETTERS_AND_DIGITS).counts), "long")
+    search = f"""CASE WHEN n_words >= {rule.window} THEN 'windows' WHEN n_words >= {rule.min_item_words} THEN 'whole'
+                      WHEN n_words > 0 THEN 'excluded' ELSE 'empty' END AS search"""
+    return benchmark.select("item_id", n_words.alias("n_words")).selectExpr("*", search)
+
+
+def _index(benchmark: DataFrame, rule: OverlapRule, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The stored seeds of the items, and the stored list of those that are crowded."""
+    items = benchmark.select(F.col("item_id").cast("long").alias("owner"), "text")
+    seeds = scratch.stage(_seeds(items, partial(_item_seeds, rule)).withColumn("position", F.lit(0)).distinct())
+    return seeds, scratch.stage(seeds.groupBy("seed").count().where(F.col("count") > _CROWDED_ABOVE).select("seed"))
+
+
+def _overlaps(
+    text_seeds: DataFrame, item_seeds: DataFrame, crowded: DataFrame, rule: OverlapRule, scratch: Scratch
+) -> DataFrame:
+    rare = join_stored(item_seeds, crowded, ["seed"], "left_anti", spread_by="owner")
+    rare = scratch.stage(rare.selectExpr("seed", "owner AS item_id", "words AS wanted"))
+    spans = _verified(join_stored(text_seeds, rare, ["seed"], spread_by="owner"), rule)
+    spans = spans.withColumn("item_class", F.lit(None).cast("long"))
+    if not crowded.count():
+        return spans
+    classes = scratch.stage(_classes(_signature_holders(item_seeds, crowded, rule)))
+    found = join_stored(_signatures(text_seeds, crowded, rule), classes, ["signature"], spread_by="owner")
+    return spans.union(found.select(spans.columns))
+
+
+def _signatures(seeds: DataFrame, crowded: DataFrame, rule: OverlapRule) -> DataFrame:
+    """For the windows around crowded seeds, hashes of which two windows share one exactly if they are acceptable."""
+    offsets = f"IF(size = {rule.window}, sequence(0, {rule.margin}), array({rule.margin}))"
+    placed = join_stored(seeds, crowded, ["seed"], "left_semi", spread_by="owner")
+    placed = placed.selectExpr("*", f"explode({offsets}) AS offset")
+    span = (f"position - {rule.margin} + offset AS start", "start + size AS end")
+    windows = placed.selectExpr("owner", *span, "slice(words, offset + 1, size) AS words")
+    windows = windows.where("NOT array_contains(words, 0)").distinct()
+    hashed = windows.selectExpr("*", "transform(words, (word, place) -> xxhash64(word, place, end - start)) AS terms")
+    hashed = hashed.selectExpr("*", "aggregate(terms, 0L, (total, term) -> total ^ term) AS total")
+    choices = combinations(range(rule.window), rule.substitutions)
+    ignoring = ", ".join(" ^ ".join(["total", *(f"terms[{place}]" for place in places)]) for places in choices)
+    signature = f"explode(IF(end - start = {rule.window}, array({ignoring}), array(total))) AS signature"
+    return hashed.selectExpr("owner", "start", "end", signature)
+
+
+def _signature_holders(item_seeds: DataFrame, crowded: DataFrame, rule: OverlapRule) -> DataFrame:
+    return _signatures(item_seeds, crowded, rule).selectExpr("signature", "owner AS item_id").distinct()
+
+
+def _classes(holders: DataFrame) -> DataFrame:
+    """A class is named by a hash of its items, so all signatures of one shared passage lead to the same class."""
+    named = F.expr("IF(count(*) > 1, bit_xor(xxhash64(item_id)), NULL) AS item_class")
+    return holders.groupBy("signature").agg(F.min("item_id").alias("item_id"), named)
+
+
 def _seeds(texts: DataFrame, extract) -> DataFrame:
-    return map_slices(texts, extract, "owner long, position long, seed long, words array<int>")
+    return map_slices(texts, extract, "owner long, position long, seed long, size long, words array<int>")
 
 
 def _item_seeds(rule: OverlapRule, items: pa.RecordBatch) -> dict:
-    """Every spaced seed of an item that fills a window, and one solid seed at the start of a shorter item."""
+    """Every spaced seed of an item that fills a window, and one solid seed of the whole of a shorter item."""
     counts, layout, firsts = _laid_out(items, rule)
     sliding = ranges(firsts, np.where(counts >= rule.window, counts - (rule.window - rule.margin) + 1, 0))
-    opening = firsts[(counts >= rule.min_item_words) & (counts < rule.window)]
-    solid, *spaced = _seeds_by_mask(layout, rule)
-    chosen = [(opening, solid), *((sliding, seeds) for seeds in spaced)]
+    masked = _seeds_by_mask(layout, rule, range(rule.min_item_words, rule.window))
+    chosen = [(sliding if size == rule.window else firsts[counts == size], seeds, size) for seeds, size in masked]
     return _with_surroundings(items, rule, layout, firsts, chosen)
 
 
-def _text_seeds(rule: OverlapRule, cells: np.ndarray, texts: pa.RecordBatch) -> dict:
+def _text_seeds(rule: OverlapRule, short_sizes: list[int], cells: np.ndarray, texts: pa.RecordBatch) -> dict:
     """The seeds that pass the Bloom filter. The others cannot join, and are never shuffled."""
     _, layout, firsts = _laid_out(texts, rule)
     chosen = []
-    for seeds in _seeds_by_mask(layout, rule):
+    for seeds, size in _seeds_by_mask(layout, rule, short_sizes):
         passing = cells[(seeds & (len(cells) - 1)).view(np.int64)]
         places = np.flatnonzero(np.logical_and(passing, layout[: len(seeds)]))
         for shift in _BIT_SHIFTS:
             places = places[(passing[places] >> (seeds[places] >> shift & 63) & 1).astype(bool)]
-        chosen.append((places, seeds))
+        chosen.append((places, seeds, size))
     return _with_surroundings(texts, rule, layout, firsts, chosen)
 
 
@@ -117,21 +196,23 @@ def _laid_out(rows: pa.RecordBatch, rule: OverlapRule) -> tuple[np.ndarray, np.n
     return words.counts, *words.laid_out(gap=rule.window)
 
 
-def _seeds_by_mask(layout: np.ndarray, rule: OverlapRule) -> list[np.ndarray]:
-    masks = [range(rule.min_item_words), *rule.masks()]
-    return [gram_hashes(layout, mask) + number for number, mask in enumerate(masks)]
+def _seeds_by_mask(layout: np.ndarray, rule: OverlapRule, short_sizes: Iterable[int]) -> list[tuple[np.ndarray, int]]:
+    """The seeds at all positions under each mask, with the number of words that a match around them has."""
+    spaced = [(gram_hashes(layout, mask) + rule.window + n, rule.window) for n, mask in enumerate(rule.masks())]
+    return spaced + [(gram_hashes(layout, range(size)) + size, size) for size in short_sizes]
 
 
 def _with_surroundings(
     rows: pa.RecordBatch, rule: OverlapRule, layout: np.ndarray, firsts: np.ndarray, chosen: list[tuple]
 ) -> dict:
     """A row per chosen seed, with 32 bits of each word that can share a window with it; zero outside the text."""
-    places = np.concatenate([places for places, _ in chosen])
+    places = np.concatenate([places for places, _, _ in chosen])
     owners = np.searchsorted(firsts, places, "right") - 1
     return {
         "owner": rows["owner"].take(owners),
         "position": places - firsts[owners],
-        "seed": np.concatenate([seeds[places] for places, seeds in chosen]).view(np.int64),
+        "seed": np.concatenate([seeds[places] for places, seeds, _ in chosen]).view(np.int64),
+        "size": np.concatenate([np.full(len(places), size) for places, _, size in chosen]),
         "words": to_lists(layout[places[:, None] + np.arange(-rule.margin, rule.window)].astype(np.int32)),
     }
 
@@ -155,9 +236,7 @@ def _verified(hits: DataFrame, rule: OverlapRule) -> DataFrame:
     def cost_of(start: Column, size: Column | int) -> Column:
         return F.aggregate(F.slice("costs", start + 1, size), F.lit(0), lambda total, one: total + one)
 
-    # Fewer words than a window surround a seed only if they are the whole of a short item.
-    size = F.least(F.size(F.array_remove("wanted", 0)), F.lit(rule.window))
-    compared = hits.withColumns({"costs": F.zip_with("words", "wanted", cost), "size": size})
+    compared = hits.withColumn("costs", F.zip_with("words", "wanted", cost))
     allowed = F.when(F.col("size") == rule.window, rule.substitutions).otherwise(0)
     starts = F.filter(F.sequence(F.lit(0), F.lit(rule.margin)), lambda start: cost_of(start, F.col("size")) <= allowed)
     origin = F.col("position") - rule.margin

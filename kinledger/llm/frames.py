@@ -106,10 +106,12 @@ def _bloom_filter(rows: DataFrame, stored: DataFrame, on: Sequence[str], cells:
     return F.broadcast(filled), (F.pmod(hashed, cells) == F.col(cell)) & (F.col(bits).bitwiseAND(mask) == mask)
 
 
-def with_findings(documents: DataFrame, findings: DataFrame, on: str) -> tuple[DataFrame, list[str]]:
+def with_findings(
+    documents: DataFrame, findings: DataFrame, on: str, spread_by: str | None = None
+) -> tuple[DataFrame, list[str]]:
     """Left join stored findings under spare column names, which are returned too. The documents' columns stay first."""
     names = {column: spare_name(documents, f"found_{column}") for column in findings.columns if column != on}
-    joined = join_stored(documents, findings.withColumnsRenamed(names), [on], "left")
+    joined = join_stored(documents, findings.withColumnsRenamed(names), [on], "left", spread_by)
     return joined.select(*quoted(documents.columns), *names.values()), list(names.values())
 
 

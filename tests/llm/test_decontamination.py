@@ -1,9 +1,11 @@
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import pytest
 
-from kinledger.llm.decontamination import OverlapRule, flag_contamination
+from kinledger.llm import decontamination
+from kinledger.llm.decontamination import OverlapRule, flag_contamination, item_classes, item_coverage
 from tests.llm.corpus import frame, invented_words, keeps_clashing_columns, with_clashing_columns, with_replacements
 
 ITEMS = "item_id long, text string"
@@ -21,16 +23,19 @@ def overlapping_words(words, item):
     size, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
     return {
         start + offset
-        for start in range(len(words) - size + 1 if size >= 8 else 0)
+        for start in range(len(words) - size + 1)
         for origin in range(len(item) - size + 1)
         if sum(a != b for a, b in zip(words[start : start + size], item[origin:])) <= allowed
         for offset in range(size)
     }
 
 
-def test_overlaps_equal_a_comparison_of_all_windows(either_spark):
+@pytest.mark.parametrize("crowded_above", [1, 16])
+def test_overlaps_equal_a_comparison_of_all_windows(either_spark, monkeypatch, crowded_above):
+    monkeypatch.setattr(decontamination, "_CROWDED_ABOVE", crowded_above)
     rng = random.Random(1)
-    items = [invented_words(rng, size, 300) for size in (5, 8, 12, 13, 14, 20, 30)]
+    items = [invented_words(rng, size, 300) for size in (4, 5, 8, 12, 13, 14, 20, 30)]
+    items += [items[1], items[-1][:14] + invented_words(rng, 6, 300), with_replacements(rng, items[-1], 2)]
     texts = []
     for _ in range(150):
         item = rng.choice(items)
@@ -41,13 +46,41 @@ def test_overlaps_equal_a_comparison_of_all_windows(either_spark):
     benchmark = frame(either_spark, [(number, " ".join(words)) for number, words in enumerate(items)], ITEMS)
     rows = flag_contamination(documents, benchmark).collect()
     assert len(rows) == len(texts) and 30 < sum(row.contaminated for row in rows) < 120
+    members = defaultdict(list)
+    for item_class, item_id in item_classes(benchmark).collect():
+        members[item_class].append(item_id)
+    assert bool(members) == (crowded_above == 1)
     for row in rows:
-        found = {(one.item_id, word) for one in row.overlaps for word in range(one.start, one.end)}
+        named = [(item_id, one) for one in row.overlaps for item_id in members.get(one.item_class, [one.item_id])]
+        found = {(item_id, word) for item_id, one in named for word in range(one.start, one.end)}
         words = texts[row.doc_id]
         assert found == {(number, word) for number, item in enumerate(items) for word in overlapping_words(words, item)}
         assert row.contaminated == bool(found)
 
 
+def test_a_shared_preamble_gives_one_overlap_per_document_and_one_member_per_item(spark):
+    rng, count = random.Random(2), 5000
+    preamble = invented_words(rng, 16)
+    sides = [[(n, " ".join(preamble + invented_words(rng, 6, 10**12))) for n in range(count)] for _ in range(2)]
+    benchmark = frame(spark, sides[1], ITEMS)
+    overlaps = flag_contamination(frame(spark, sides[0]), benchmark).selectExpr("inline(overlaps)").collect()
+    ((item_id, start, end, item_class),) = set(overlaps)
+    assert len(overlaps) == count and (item_id, start, end) == (0, 0, 18)
+    assert sorted(item_classes(benchmark).collect()) == [(item_class, n) for n in range(count)]
+
+
+def test_short_items_are_searched_whole_unless_a_rule_excludes_and_reports_them(spark, caplog):
+    documents = frame(spark, [(1, "It is Oslo, they said"), (2, "Oslofjord they say")])
+    benchmark = frame(spark, [(1, "oslo"), (2, "They said."), (3, "?"), (4, "w " * 13)], ITEMS)
+    flagged = flag_contamination(documents, benchmark).select("doc_id", "overlaps.item_id")
+    assert dict(flagged.collect()) == {1: [1, 2], 2: []}
+    rule = OverlapRule(min_item_words=2)
+    assert flag_contamination(documents, benchmark, rule).selectExpr("explode(overlaps.item_id)").collect() == [(2,)]
+    assert "1 benchmark items are shorter" in caplog.text
+    coverage = sorted(item_coverage(benchmark, rule).collect())
+    assert coverage == [(1, 1, "excluded"), (2, 2, "whole"), (3, 0, "empty"), (4, 13, "windows")]
+
+
 def test_odd_rows(spark):
     item = " ".join(f"é{number}" for number in range(15))
     shouted, long = item.upper().replace(" ", ",\n "), "filler " * 300_000 + item
@@ -55,7 +88,7 @@ def test_odd_rows(spark):
     documents = with_clashing_columns(frame(spark, rows), "contaminated")
     benchmark = frame(spark, [(None, item), (None, item), (1, None), (2, "")], ITEMS)
     flagged = flag_contamination(documents, benchmark).collect()
-    expected = {item: [(None, 0, 15)], shouted: [(None, 0, 15)], long: [(None, 300_000, 300_015)]}
+    expected = {item: [(None, 0, 15, None)], shouted: [(None, 0, 15, None)], long: [(None, 300_000, 300_015, None)]}
     assert len(flagged) == len(rows) and keeps_clashing_columns(flagged)
     assert all(row.overlaps == expected.get(row.text, []) for row in flagged)
 
