@@ -5,7 +5,8 @@ place (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2012). So lines are indexed by
 each line probes that index with its substrings. Only lines that meet another one there are moved as text.
 
 Many distinct lines can share a segment, as those filled into one template do. Their bucket is subdivided, first by
-strands of the alphabet and then by segments of what still differs, until it is small. Neither step loses a match.
+strands of the alphabet and then by segments of what still differs, until it is small. Within it, a few words of bits
+rule out most pairs before any distance is computed. None of these steps loses a match.
 """
 
 from collections.abc import Iterator
@@ -23,6 +24,8 @@ PLACE = ("doc_id", "line_no")
 _CLASS_WIDTH = 32
 # A key with more lines than this is worth subdividing by strands.
 _CROWDED_ABOVE = 32
+# The fingerprints of a line, and how many bits of each one edit can flip: one of its characters, four of their pairs.
+_PRINTS = {"characters": 2, **{f"pairs_{number}": 4 for number in range(4)}}
 
 
 def remove_repeated_lines(
@@ -31,29 +34,42 @@ def remove_repeated_lines(
     """The documents without every line that equals an earlier line, or lies within `max_edits` characters of one.
 
     Lines end at a line feed, and are earlier by `doc_id` and then by position; the earlier line may itself be removed.
-    Lines under `min_length` characters only match exactly, and blank lines always stay. `text` is replaced, and
-    `kept_lines` (not counting blank ones), `exact_repeats` and `near_repeats` are added, replacing columns of those
-    names. `largest_bucket` bounds how many lines are compared with each other, and changes no result.
-
-    A null or empty text is returned as it is, and so is a row without `doc_id`, which is compared with nothing. Of rows
-    that share a `doc_id`, the one with the greatest text stands for all. No rows give no rows.
+    Two lines that are both under `min_length` characters only match exactly, since any two words would otherwise be
+    alike, and blank lines always stay. `text` is replaced, and `kept_lines` (not counting blank ones), `exact_repeats`
+    and `near_repeats` are added, replacing columns of those names. `largest_bucket` bounds how many lines are compared
+    with each other, and changes no result.
+
+    A null or empty text is returned as it is, and so is a row without `doc_id`, which is compared with nothing. Very
+    long texts and lines are compared whole. Of rows that share a `doc_id`, the one with the greatest text stands for
+    all. No rows give no rows.
     """
-    if not 0 <= max_edits < min(min_length, _CLASS_WIDTH // 2):
-        raise ValueError(f"max_edits must be at least 0, and less than min_length and {_CLASS_WIDTH // 2}")
+    if not 0 <= 2 * max_edits < min(min_length, _CLASS_WIDTH):
+        raise ValueError(f"max_edits must be at least 0, and less than half of min_length and of {_CLASS_WIDTH}")
     documents = one_per_id(documents)
     named = documents.where(F.col("doc_id").isNotNull())
     lines = named.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.where(~_is_blank(F.col("line"))).withColumn("length", F.length("line"))
     with Scratch(documents.sparkSession) as scratch:
-        firsts = scratch.stage(_first_occurrences(lines, max_edits, min_length))
+        firsts = scratch.stage(_first_occurrences(lines, max_edits, min_length - max_edits))
         hits = scratch.stage(_shared_keys(firsts, max_edits, min(largest_bucket, _CROWDED_ABOVE), scratch))
         probes = _by_strand(join_stored(lines, hits, PLACE), max_edits, scratch)
         probes = reduce(DataFrame.unionByName, _in_small_buckets(probes, max_edits, largest_bucket, scratch))
-        near = scratch.stage(_near_repeats(probes, max_edits))
+        near = scratch.stage(_near_repeats(probes, max_edits, min_length))
         findings = kept(_findings(lines, firsts, near))
     return _rewritten(documents, findings)
 
 
+def uncut_texts(cleaned: DataFrame, documents: DataFrame) -> DataFrame:
+    """The `doc_id` and `text` of the `documents` that the `cleaned` rows were cut from.
+
+    A document counts as that only if it has the row's id and its greatest line, so a mere clash of ids is not enough.
+    """
+    line = F.xxhash64(F.array_max(F.split("text", "\n"))).alias("line")
+    witnesses = kept(cleaned.where(F.col("text").rlike(r"\S")).select("doc_id", line))
+    named = join_stored(documents.select("doc_id", "text"), witnesses, ["doc_id"])
+    return named.where("exists(split(text, '\\n'), each -> xxhash64(each) = line)").drop("line")
+
+
 def _is_blank(line: Column) -> Column:
     return (F.ascii(line) <= ord(" ")) & ~line.rlike(r"\S")
 
@@ -94,7 +110,11 @@ def _shared_keys(firsts: DataFrame, max_edits: int, crowded_above: int, scratch:
     postings = postings.select(*PLACE, "key", (F.col("number") <= max_edits).alias("indexed"))
     counted = postings.groupBy("key").agg(F.count("*").alias("lines"), F.max("indexed").alias("indexed"))
     shared = counted.where("indexed AND lines > 1").select("key", (F.col("lines") > crowded_above).alias("crowded"))
-    hits = join_stored(postings, scratch.stage(shared), ["key"], spread_by="doc_id")
+    hits = scratch.stage(join_stored(postings, scratch.stage(shared), ["key"], spread_by="doc_id"))
+    # Lines of one template share several segments. Of keys with the very same lines, one is enough.
+    members = F.sum(F.xxhash64(*PLACE, "indexed").cast("decimal(20)")).alias("members")
+    distinct = hits.groupBy("key").agg(members).groupBy("members").agg(F.min("key").alias("key")).select("key")
+    hits = join_stored(hits, scratch.stage(distinct), ["key"], "left_semi", spread_by="doc_id")
     return hits.groupBy(*PLACE).agg(F.collect_list(F.struct("key", "indexed", "crowded")).alias("hits"))
 
 
@@ -106,22 +126,45 @@ def _by_strand(suspects: DataFrame, max_edits: int, scratch: Scratch) -> DataFra
     """
     count = 2 * max_edits + 1
 
-    def strands(codes: Column) -> Column:
+    def traits(codes: Column) -> Column:
         numbers = F.sequence(F.lit(0), F.lit(count - 1))
-        return F.transform(numbers, lambda n: F.xxhash64(n, F.filter(codes, lambda code: code % count == n)))
+        strands = F.transform(numbers, lambda n: F.xxhash64(n, F.filter(codes, lambda code: code % count == n)))
+        return F.struct(strands.alias("strands"), *_fingerprints(codes))
 
     codes = F.transform(F.split("line", ""), lambda character: F.ascii(character))
-    stranded = suspects.withColumn("strands", F.when(F.array_contains("hits.crowded", True), let(codes, strands)))
-    hits = scratch.stage(stranded).select(F.struct(*PLACE).alias("place"), "*", F.inline("hits"))
+    described = suspects.withColumn("traits", F.when(F.array_contains("hits.crowded", True), let(codes, traits)))
+    hits = scratch.stage(described).select(F.struct(*PLACE).alias("place"), "*", "traits.*", F.inline("hits"))
     keys = "explode(IF(crowded, transform(strands, strand -> xxhash64(key, strand)), array(key))) AS key"
-    return hits.selectExpr("place", "line", "length", "indexed", "line AS rest", keys)
+    return hits.selectExpr("place", "line", "length", "indexed", "line AS rest", *_PRINTS, keys)
+
+
+def _fingerprints(codes: Column) -> list[Column]:
+    """Each character, told from its equals by a count, and each pair of neighbours flips one bit that its hash chooses.
+
+    What two lines have in common cancels out between their fingerprints, however long their template is.
+    """
+
+    def flip(bits: Column, place: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.expr("1L"), place))
+
+    def flipped(hashes: Column) -> Column:
+        return F.aggregate(hashes, F.expr("0L"), flip)
+
+    def counted(before: Column, code: Column) -> Column:
+        count = F.when(before.code == code, before.copies + 1).otherwise(0)
+        return F.struct(code.alias("code"), count.alias("copies"), flip(before.bits, code + 13 * count).alias("bits"))
+
+    characters = F.aggregate(F.sort_array(codes), F.expr("struct(-1 AS code, 0 AS copies, 0L AS bits)"), counted).bits
+    preceding = F.array_prepend(codes, -1)
+    pairs = (F.zip_with(preceding, codes, lambda a, b: F.hash(F.lit(name), a, b)) for name in list(_PRINTS)[1:])
+    return [bits.alias(name) for name, bits in zip(_PRINTS, (characters, *map(flipped, pairs)), strict=True)]
 
 
 def _in_small_buckets(probes: DataFrame, max_edits: int, largest: int, scratch: Scratch) -> Iterator[DataFrame]:
     """Index the lines of large buckets again by their `rest`, the part that is not yet known to agree.
 
     A bucket's common start and end are set aside, and each pass takes a further segment out of the rest. A null rest is
-    too short to cut: such lines agree in all but a few characters.
+    too short to cut: the entries of such a bucket differ in `max_edits` places at most, so all are close to the first.
     """
     while True:
         sizes = probes.where("rest IS NOT NULL").groupBy("key").count()
@@ -137,27 +180,31 @@ def _in_small_buckets(probes: DataFrame, max_edits: int, largest: int, scratch:
 
 
 def _common_ends(probes: DataFrame) -> DataFrame:
-    """For each key with an index entry, how many characters all rests share as their `head` and as their `tail`."""
+    """For each key with an index entry, how many characters all rests share as their `head` and as their `tail`.
+
+    `sizes` are the lengths that the entries' rests have without those.
+    """
     extremes = probes.groupBy("key").agg(
         F.expr("array(min(rest), max(rest)) AS forward"),
         F.expr("array(min(reverse(rest)), max(reverse(rest))) AS backward"),
         F.expr("min(length(rest)) AS shortest"),
-        F.expr("max(indexed) AS indexed"),
+        F.expr("collect_set(length(rest)) FILTER (WHERE indexed) AS sizes"),
     )
     head, tail = (common_start(F.col(way)[0], F.col(way)[1]) for way in ("forward", "backward"))
     ends = {"head": head, "tail": F.least(tail, F.col("shortest") - head)}
-    return extremes.where("indexed").withColumns(ends).select("key", *ends)
+    sizes = "transform(sizes, size -> size - head - tail) AS sizes"
+    return extremes.where("size(sizes) > 0").withColumns(ends).selectExpr("key", *ends, sizes)
 
 
 def _by_segment(probes: DataFrame, max_edits: int) -> DataFrame:
-    """Subdivide keys by the segments of the rest, for each exact length that the rest of a close line may have."""
+    """Subdivide keys by the segments of the rest, for each exact length that the rest of a close entry has."""
     rest, size, sought = F.col("rest"), F.length("rest"), F.col("sought")
     width, starts = _segments(size, sought, max_edits)
     cuts = (
         F.struct(F.lit(segment).alias("segment"), start.alias("start"), F.lit(number <= max_edits).alias("in_place"))
         for number, (segment, start) in enumerate(starts)
     )
-    cut = probes.withColumn("sought", F.explode(F.sequence(F.greatest(size - max_edits, F.lit(0)), size + max_edits)))
+    cut = probes.withColumn("sought", F.explode(F.filter("sizes", lambda other: F.abs(other - size) <= max_edits)))
     cut = cut.select("*", F.inline(F.array(*cuts)))
     narrowed = {
         "key": F.xxhash64("key", sought, "segment", F.substring(rest, F.col("start") + 1, width)),
@@ -165,16 +212,23 @@ def _by_segment(probes: DataFrame, max_edits: int) -> DataFrame:
         "indexed": F.col("indexed") & F.col("in_place") & (sought == size),
     }
     possible = F.when(width > 0, F.col("start").between(0, size - width)).otherwise(F.col("segment") == 0)
-    distinct = cut.where(possible).withColumns(narrowed).groupBy("key", "place", "rest", "line", "length")
+    distinct = cut.where(possible).withColumns(narrowed).groupBy("key", "place", "rest", "line", "length", *_PRINTS)
     return distinct.agg(F.max("indexed").alias("indexed"))
 
 
-def _near_repeats(probes: DataFrame, max_edits: int) -> DataFrame:
-    """The lines close to an earlier one. The semi join stops at a line's first partner and never lists the pairs."""
-    is_close = F.when(
-        F.expr(f"entry.place < probe.place AND abs(entry.length - probe.length) <= {max_edits}"),
-        banded_edit_distance(F.col("entry.line"), F.col("probe.line"), max_edits) <= max_edits,
+def _may_be_close(max_edits: int, min_length: int) -> Column:
+    """Whether the `entry` is earlier than the `probe`, and their lengths and fingerprints, if any, allow a match."""
+    prints = (f"bit_count(entry.{name} ^ probe.{name}) <= {flips * max_edits}" for name, flips in _PRINTS.items())
+    return F.expr(
+        f"""({" AND ".join(prints)}) IS NOT FALSE AND abs(entry.length - probe.length) <= {max_edits}
+            AND greatest(entry.length, probe.length) >= {min_length} AND entry.place < probe.place"""
     )
+
+
+def _near_repeats(probes: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+    """The lines close to an earlier one. The semi join stops at a line's first partner and never lists the pairs."""
+    distance = banded_edit_distance(F.col("entry.line"), F.col("probe.line"), max_edits)
+    is_close = F.when(_may_be_close(max_edits, min_length), distance <= max_edits)
     meets = F.expr("entry.key = probe.key")
     near = probes.alias("probe").join(probes.where("indexed").alias("entry"), meets & is_close, "left_semi")
     return near.select("place.*").distinct().withColumn("is_near", F.lit(True))

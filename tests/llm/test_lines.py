@@ -21,7 +21,7 @@ def test_the_banded_distance_equals_the_full_one_up_to_its_limit(spark, max_edit
 
 def by_comparing_all_lines(texts, max_edits):
     def is_near(line, other):
-        comparable = min(len(line), len(other)) >= 20 and abs(len(line) - len(other)) <= max_edits
+        comparable = max(len(line), len(other)) >= 20 and abs(len(line) - len(other)) <= max_edits
         return comparable and edit_distance(line, other) <= max_edits
 
     seen, expected = set(), []
@@ -43,7 +43,7 @@ def by_comparing_all_lines(texts, max_edits):
 @pytest.mark.parametrize(("session", "max_edits"), [("spark", 2), ("cluster_spark", 3)])
 def test_the_result_equals_a_comparison_of_all_lines(request, session, max_edits):
     rng = random.Random(3)
-    models = ["".join(rng.choices("abcdé ", k=size)) for size in (6, 19, 20, 21, 31, 32, 33, 50, 63, 65)]
+    models = ["".join(rng.choices("abcdé ", k=size)) for size in (6, 18, 19, 20, 21, 31, 32, 33, 50, 63, 65)]
     models += [models[-1]] * 6
     texts = [[with_typos(rng, rng.choice(models), rng.randrange(7)) for _ in range(5)] + [" "] for _ in range(50)]
     documents = frame(request.getfixturevalue(session), list(enumerate(map("\n".join, texts))))
@@ -53,9 +53,9 @@ def test_the_result_equals_a_comparison_of_all_lines(request, session, max_edits
 def test_lines_of_one_template_are_compared_in_small_buckets_and_no_match_is_lost(spark, monkeypatch):
     rng, near_repeats, sizes = random.Random(4), lines._near_repeats, []
 
-    def measured(probes, max_edits):
+    def measured(probes, *limits):
         sizes.extend(size for _, size in probes.where("rest IS NOT NULL").groupBy("key").count().collect())
-        return near_repeats(probes, max_edits)
+        return near_repeats(probes, *limits)
 
     monkeypatch.setattr(lines, "_near_repeats", measured)
     numbers = ["".join(rng.choices("0156", k=rng.randint(6, 10))) for _ in range(200)]
@@ -64,6 +64,27 @@ def test_lines_of_one_template_are_compared_in_small_buckets_and_no_match_is_los
     assert sorted(cleaned.collect()) == by_comparing_all_lines(texts, 2) and max(sizes) <= 40
 
 
+def test_each_line_of_a_large_template_costs_few_probes_and_few_distances(spark, monkeypatch):
+    rng, count, near_repeats, costs = random.Random(5), 8000, lines._near_repeats, []
+
+    def measured(probes, *limits):
+        meets = F.expr("entry.key = probe.key") & lines._may_be_close(*limits)
+        measured_pairs = probes.alias("probe").join(probes.where("indexed").alias("entry"), meets)
+        costs.extend([probes.count(), measured_pairs.count()])
+        return near_repeats(probes, *limits)
+
+    monkeypatch.setattr(lines, "_near_repeats", measured)
+    texts = [(n, f"Posted by member {rng.randrange(10**8):08d} in the general forum.") for n in range(count)]
+    assert remove_repeated_lines(frame(spark, texts)).where("near_repeats = 1").count() > 500
+    assert costs[0] < 30 * count and costs[1] < 10 * count
+
+
+def test_a_short_line_matches_a_longer_one_but_no_other_short_one(spark):
+    texts = ["a" * 20, "a" * 19, "b" * 18, "b" * 20, "c" * 19, "c" * 18]
+    cleaned = remove_repeated_lines(frame(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [row.near_repeats for row in cleaned] == [0, 1, 0, 1, 0, 0]
+
+
 def test_odd_rows(spark):
     long_line, many_lines = "z" * 200_000, "\n".join(map(str, range(30_000)))
     rows = [(1, None), (2, ""), (3, "a\n\n\t\na"), (3, "a\n\n\t\na"), (3, "A"), (None, "a\na"), (4, "a")]
