@@ -1,17 +1,17 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder with the tables `documents`,
-`labels` and `benchmark`. All but the last return the columns that they were given. How nulls, repeated ids and empty
-tables are treated is stated by the operator that a stage calls.
+`labels` and `benchmark`. All but the last return the columns that they were given, also those whose names the
+operators use themselves. Every stage reads very long texts whole, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinledger.llm.decontamination import flag_contamination
-from kinledger.llm.frames import read_table, shielded
-from kinledger.llm.jaccard.join import drop_near_duplicates
-from kinledger.llm.lines import remove_repeated_lines
+from kinledger.llm.frames import join_stored, quoted, read_table, shielded
+from kinledger.llm.jaccard.join import drop_near_duplicates, near_duplicate_groups
+from kinledger.llm.lines import remove_repeated_lines, uncut_texts
 from kinledger.llm.packing import pack_documents
 from kinledger.llm.quality import score_quality
 from kinledger.llm.queries import LEAST_QUALITY, quality_model
@@ -19,31 +19,52 @@ from kinledger.sources.scratch import Scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. Without labels to learn from, all stay."""
+    """Drop the documents that the quality classifier rejects. Without labels to learn from, all stay.
+
+    Each row is scored by its text alone, null as empty, so repeated rows share their fate. A score at the bound stays.
+    """
     model = quality_model(spark, sf_dir)
     return shielded(docs, lambda texts: score_quality(texts, model).where(F.col("score") >= LEAST_QUALITY))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines, and the documents that had no others. `n_chars` follows; empty and null texts stay."""
+    """Remove repeated lines, and the documents that had no others. `n_chars` follows.
+
+    A line stays where it has the lowest id. Empty and null texts and rows without id stay as they are, and of rows that
+    share an id the one with the greatest text stays.
+    """
     has_content = "kept_lines > 0 OR exact_repeats + near_repeats = 0"
     cleaned = shielded(docs, lambda texts: remove_repeated_lines(texts).where(has_content))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    """Keep the document with the lowest id of each group of near duplicates.
+
+    Removing repeated lines leaves of a near copy only what differs, which no longer resembles its original. So the
+    documents are first grouped by the texts that they arrived with, and those that stay by the texts they have now.
+
+    Empty and null texts and rows without id stay, and of rows that share an id the one with the greatest text does.
+    """
+    groups = near_duplicate_groups(uncut_texts(docs, read_table(spark, sf_dir, "documents")))
+    remnants = groups.where("doc_id <> component_id").select("doc_id")
+    return drop_near_duplicates(join_stored(docs, remnants, ["doc_id"], "left_anti").select(*quoted(docs.columns)))
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Each row is judged by its text alone, so repeated rows share their fate. Empty and null texts stay.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     return shielded(docs, lambda texts: flag_contamination(texts, benchmark).where("NOT contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces that fill sequences of 1024 tokens, with their ids and a checksum of those."""
+    """The pieces that fill sequences of 1024 tokens, with their ids and a checksum of those.
+
+    Every row is packed, also a repeated one or one without id. An empty or null text gives just the closing token.
+    """
     return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
