@@ -85,8 +85,9 @@ def _shares(documents: DataFrame, min_documents: int, cell: CellSize, scratch: S
     sized = groups.join(used.groupBy(*GROUP).agg(F.sum("count").alias("uses")), list(GROUP), "left").fillna(0, "uses")
     sliced = join_stored(sized, cubes, ["cube"], spread_by="source")
     sliced = sliced.withColumn("term_block", F.explode(F.sequence(F.lit(0), F.col("term_blocks") - 1)))
-    shares = sliced.join(used, list(_SLICE), "left").withColumns({"p": _share("count", "uses"), "unseen": _share("0", "uses")})
-    return shares.select(*_SLICE, "source_blocks", "terms", "unseen", "term", "place", "p", "q")
+    shares = {"p": _share("count", "uses"), "unseen": _share("0", "uses")}
+    weighed = sliced.join(used, list(_SLICE), "left").withColumns(shares)
+    return weighed.select(*_SLICE, "source_blocks", "terms", "term", "place", "q", *shares)
 
 
 def _cubes(vocabulary: DataFrame, groups: DataFrame, cell: CellSize) -> DataFrame:

@@ -27,9 +27,9 @@ def minhash_groups(documents: DataFrame, rule: SketchRule | None = None, size: B
     """For each document its `doc_id`, `n_shingles`, `component_id`, and whether it is the one `kept` of its component.
 
     A document's set is the distinct shingles of its whole `text`, or all its words as one if they are fewer. Words lie
-    between ASCII white space, with A-Z in lower case; shingles are compared by 64-bit hashes. Every link is confirmed on
-    the whole sets, a similarity equal to the threshold links, and `component_id` is the lowest id that links reach. No
-    list or candidate is capped, so only the rule's `miss_chance` can lose a link.
+    between ASCII white space, with A-Z in lower case; shingles are compared by 64-bit hashes. Every link is confirmed
+    on the whole sets, a similarity equal to the threshold links, and `component_id` is the lowest id that links reach.
+    No list or candidate is capped, so only the rule's `miss_chance` can lose a link.
 
     A null, empty or blank text has no shingles and no links. A very long text is used whole. A row without `doc_id`
     links with nothing, has no component and is kept. Of rows that share a `doc_id`, the one with the greatest text

@@ -60,7 +60,8 @@ def score_quality(documents: DataFrame, model: AttentionModel) -> DataFrame:
     """Add the `score` of each whole `text`, from 0 to 1, its number of `passages`, and its most attended `key_passage`.
 
     Only the text counts, so repeated rows get one score and nulls elsewhere do not matter. A null or empty text is
-    scored as one passage without words. Columns with the three new names are replaced, and no rows give no rows.
+    scored as one passage without words, and a very long one by all its passages. Of equally attended passages the
+    first is the key. Columns with the three new names are replaced, and no rows give no rows.
     """
     scored = of_text(documents, partial(_scores, model), "struct<score: double, passages: long, key_passage: long>")
     return documents.withColumns({name: scored[name] for name in ("score", "passages", "key_passage")})

@@ -79,7 +79,7 @@ class Repairs:
 
 
 def repair_conversations(turns: DataFrame, costs: EditCosts | None = None, segment_turns: int = 256) -> Repairs:
-    """Find and apply the cheapest edits that make each conversation of `conv_id`, `turn`, `role` and `text` well formed.
+    """Apply the cheapest edits that make each conversation of `conv_id`, `turn`, `role` and `text` well formed.
 
     A role counts by its initial: s, u or a. A turn's fault is the first of *blank*, *duplicate* of an earlier role and
     text, and *truncated*, not ending in '.', '!' or '?'. Blank and duplicate turns must be deleted. Any other may be
@@ -114,7 +114,8 @@ def _per_pattern(function, data_type: str, *columns: str) -> Column:
 
     def apply(*arrays: pa.Array) -> pa.Array:
         places: dict[tuple, int] = {}
-        rows = [places.setdefault(row, len(places)) for row in zip(*(array.to_pylist() for array in arrays), strict=True)]
+        patterns = zip(*(array.to_pylist() for array in arrays), strict=True)
+        rows = [places.setdefault(pattern, len(places)) for pattern in patterns]
         return pa.array([function(*pattern) for pattern in places], arrow_type).take(pa.array(rows, pa.int32()))
 
     return F.arrow_udf(apply, data_type)(*columns)

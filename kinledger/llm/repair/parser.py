@@ -122,8 +122,8 @@ class _Tops(dict[int, _Node]):
 def cheapest_repairs(initials: str, faults: str, entry: int, costs: EditCosts) -> dict[int, Repair]:
     """The least (cost, audit) that takes some turns from the top `entry` to each other top, and to `ACCEPTED`.
 
-    Turns are given by the initial of their role and the letter of their fault. Only on the way to `ACCEPTED` is anything
-    inserted after the last of them, so the repairs of consecutive runs of turns fit together in just one way.
+    Turns are given by the initial of their role and the letter of their fault. Only on the way to `ACCEPTED` is
+    anything inserted after the last, so the repairs of consecutive runs of turns fit together in just one way.
     """
     tops = _Tops()
     tops.merge(START, None, Repair())

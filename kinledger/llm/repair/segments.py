@@ -13,7 +13,7 @@ _TURN = ("turn", "role", "text")
 
 
 def segments_of(turns: DataFrame, segment_turns: int, scratch: Scratch) -> DataFrame:
-    """A row for each `conv_id` and rising `segment`: its `turns` in order, and one letter each of `initials` and `faults`.
+    """A row per `conv_id` and rising `segment`: its `turns` in order, and a letter for each in `initials` and `faults`.
 
     `conversation` is a hash of the id, by which null joins like any other.
     """

@@ -16,7 +16,7 @@ GROUP = ("lang", "source")
 
 def grouped_texts(documents: DataFrame) -> DataFrame:
     """The `lang`, `source` and `text` of each row, with null read as empty."""
-    return documents.select(*(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in (*GROUP, "text")))
+    return documents.select(*(F.col(name).cast("string") for name in (*GROUP, "text"))).fillna("")
 
 
 def term_counts(documents: DataFrame) -> DataFrame:
@@ -47,4 +47,5 @@ def _count(texts: pa.RecordBatch) -> pa.RecordBatch:
     starts, counts = runs(codes << 32 | np.cumsum(lang | source)[rows])
     named = {name: texts[name].take(rows[starts]) for name in GROUP}
     named["term"] = terms.dictionary.take(codes[starts]).view(pa.string())
-    return pa.record_batch(named | {"count": counts, "documents": np.add.reduceat(run_heads(uses), starts, dtype=np.int64)})
+    documents = np.add.reduceat(run_heads(uses), starts, dtype=np.int64)
+    return pa.record_batch(named | {"count": counts, "documents": documents})

@@ -33,7 +33,8 @@ def cheapest(said: list[tuple[str, str]]) -> tuple[int, str, list]:
             heapq.heappush(queue, (cost + 2, audit + "D", turns))
             if faults[done] in "t-":
                 extra = 5 * (faults[done] == "t")
-                edits += [(extra, "K", said[done]), *((extra + 1, "R", (new, said[done][1])) for new in ("user", "assistant"))]
+                edits += [(extra, "K", said[done])]
+                edits += [(extra + 1, "R", (role, said[done][1])) for role in ("user", "assistant")]
         for more, edit, turn in edits:
             if turn[0] and turn[0][0] in NEXT_ROLES[initials[-1:]]:
                 heapq.heappush(queue, (cost + more, audit + edit, [*turns, turn]))

@@ -41,7 +41,9 @@ def task_sizes(monkeypatch) -> dict[str, list[int]]:
     return sizes
 
 
-@pytest.mark.parametrize(("session", "percent", "block"), [("spark", 85, 256), ("spark", 60, 4), ("cluster_spark", 85, 12)])
+@pytest.mark.parametrize(
+    ("session", "percent", "block"), [("spark", 85, 256), ("spark", 60, 4), ("cluster_spark", 85, 12)]
+)
 def test_groups_equal_a_comparison_of_all_pairs(request, task_sizes, session, percent, block):
     texts = related_texts(random.Random(percent + block), crowd=100)
     documents = frame(request.getfixturevalue(session), list(enumerate(texts)))

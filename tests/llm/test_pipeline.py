@@ -1,6 +1,7 @@
 """The pipeline on a corpus made up for the test, with one planted case for each stage."""
 
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -15,6 +16,10 @@ RNG = random.Random(5)
 CLEAN = [" ".join(invented_words(RNG, 120)) for _ in range(40)]
 ITEM = " ".join(invented_words(RNG, 20))
 FOOTER = " ".join(invented_words(RNG, 6))
+ARTICLE = "\n".join(" ".join(invented_words(RNG, 30)) for _ in range(4))
+ODD_TEXTS = [(1, None), (2, ""), (None, CLEAN[0]), (3, CLEAN[1]), (3, CLEAN[1]), (4, f"{CLEAN[2]}\n{CLEAN[1]}")]
+# The last two have the ids of near copies in the corpus, but texts of their own.
+ODD_TEXTS += [(5, " ".join(invented_words(RNG, 200_000))), (40, CLEAN[7]), (203, CLEAN[8])]
 
 
 @pytest.fixture(scope="module")
@@ -24,9 +29,11 @@ def folder(spark, tmp_path_factory) -> str:
     texts |= {
         1: f"{CLEAN[1]}\n{FOOTER}",
         2: f"{CLEAN[2]}\n{FOOTER}7",
+        40: ARTICLE,
         200: CLEAN[3],
         201: f"{CLEAN[4]} w1 w2",
         202: f"{' '.join(invented_words(RNG, 99))} {ITEM}",
+        203: f"{ARTICLE} w3 w4",
     }
     tables = {
         "documents": frame(spark, [(id_, text, "en", "web", len(text)) for id_, text in texts.items()], DOCUMENTS),
@@ -43,18 +50,36 @@ def test_only_the_clean_text_is_packed(spark, folder):
     for piece in corpus_pipeline.run(spark, folder).orderBy("start").collect():
         ids.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
     packed = {doc_id: tokenizer.decode(tokens[:-1]) for doc_id, tokens in ids.items()}
-    assert packed == dict(enumerate(CLEAN)) | {1: f"{CLEAN[1]}\n{FOOTER}"}
+    assert packed == dict(enumerate(CLEAN)) | {1: f"{CLEAN[1]}\n{FOOTER}", 40: ARTICLE}
+
+
+def odd_documents(spark):
+    rows = [(id_, text, None, None, text and len(text) or None) for id_, text in ODD_TEXTS]
+    return with_clashing_columns(frame(spark, rows, DOCUMENTS), "score", "kept_lines", "contaminated", "ids")
 
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
 def test_a_stage_returns_the_columns_it_was_given_whatever_the_rows(spark, folder, stage):
-    texts = [(1, None), (2, ""), (None, CLEAN[0]), (3, CLEAN[1]), (3, CLEAN[1]), (4, f"{CLEAN[2]}\n{CLEAN[1]}")]
-    rows = [(id_, text, None, None, text and len(text) or None) for id_, text in texts]
-    documents = with_clashing_columns(frame(spark, rows, DOCUMENTS), "score", "kept_lines", "contaminated")
+    documents = odd_documents(spark)
     kept = stage(spark, documents, folder)
     found = kept.collect()
     assert kept.dtypes == documents.dtypes and keeps_clashing_columns(found)
-    assert {row.doc_id for row in found} >= {None, 3, 4}
+    assert {row.doc_id for row in found} >= {None, 3, 4, 5, 40, 203}
     assert all(row.score == row.kept_lines == row.contaminated == "theirs" for row in found)
     assert all(row.n_chars == len(row.text) for row in found if row.text)
     assert stage(spark, documents.limit(0), folder).collect() == []
+
+
+def test_the_packing_stage_packs_every_odd_row(spark, folder):
+    tokenizer = Tokenizer.from_file(default_tokenizer_path())
+    pieces = corpus_pipeline.pack_sequences(spark, odd_documents(spark), folder).collect()
+    tokens = sum(len(tokenizer.encode(text or "", add_special_tokens=False)) + 1 for _, text in ODD_TEXTS)
+    assert sum(piece.length for piece in pieces) == tokens
+    assert sum(piece.start == 0 for piece in pieces) == len(ODD_TEXTS)
+    assert all(piece.ids_crc32 == zlib.crc32(piece.ids) for piece in pieces)
+
+
+def test_an_empty_corpus_gives_no_pieces(spark, folder, tmp_path):
+    for table in ("documents", "labels", "benchmark"):
+        spark.read.parquet(f"{folder}/{table}.parquet").limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

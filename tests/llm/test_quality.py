@@ -28,6 +28,16 @@ def test_gradients_equal_finite_differences():
         model.weights[name] += step
 
 
+def test_a_batch_scores_each_document_as_if_it_were_alone_and_unordered():
+    rng = np.random.default_rng(2)
+    features, counts = rng.random((9, 4)), np.array([1, 5, 3])
+    model = AttentionModel.fit(features, counts, np.array([1.0, 0.0, 1.0]), steps=5)
+    scores, attention = model.predict(features, counts)
+    for score, weights, passages in zip(scores, np.split(attention, [1, 6]), np.split(features, [1, 6]), strict=True):
+        alone, reversed_weights = model.predict(passages[::-1], np.array([len(passages)]))
+        assert (alone[0], *reversed_weights[::-1], 1) == pytest.approx((score, *weights, weights.sum()))
+
+
 def test_attention_finds_the_one_spoilt_passage_of_held_out_documents(spark):
     # Junk made up for the test fills one passage in twelve of every other document.
     rng, rows, spoilt = random.Random(1), [], {}

@@ -2,15 +2,39 @@
 
 import zlib
 from collections import Counter
+from functools import partial
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from kinledger.llm import queries
+from kinledger.llm.packing import default_tokenizer_path
+from kinledger.plans.parallel import in_parallel
 from kinledger.sql_definitions import definition
 from tests.comparison import assert_same_table
-from tests.llm.corpus import words_of
+from tests.llm.corpus import frame, words_of
+
+DOCUMENT_JOBS = """
+    benchmark_contamination deduplicated_lines deduplicated_passages document_shards near_duplicates license_notices
+    packed_pieces quality_scores sketched_duplicates
+""".split()
+# Made up for the tests.
+ODD_TABLES = {
+    "documents": (
+        "doc_id long, text string, lang string, source string",
+        [(1, None, None, None), (2, "", "en", None), (3, "a b", "en", "x"), (4, "a b", "en", "x"), (5, " \n", "", "")],
+    ),
+    "labels": ("doc_id long, quality int", [(1, None), (3, 1), (9, 0)]),
+    "benchmark": ("item_id long, text string", [(1, None), (None, "b c")]),
+    "embeddings": (
+        "vec_id long, embedding array<float>",
+        [(0, [3e7, 0]), (1, [1, 1]), (2, [0.5, 1]), (3, [np.nan, 9]), (20, [np.inf, 9]), (5, [None, 9]), (40, None)],
+    ),
+}
 
 
 @pytest.fixture(scope="module")
@@ -72,3 +96,54 @@ def test_documents_that_quote_a_whole_item_are_flagged_and_few_others(spark, fol
     flagged = {row.doc_id for row in queries.benchmark_contamination(spark, folder).where("contaminated").collect()}
     quoting = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
     assert quoting and quoting <= flagged and len(flagged) < 0.1 * len(texts)
+
+
+def test_held_out_labels_cannot_move_a_score(spark, folder, tmp_path):
+    (tmp_path / "documents.parquet").symlink_to(f"{folder}/documents.parquet")
+    flipped = F.when(queries.is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
+    labels = spark.read.parquet(f"{folder}/labels.parquet").withColumn("quality", flipped)
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    assert_same_table(queries.quality_scores(spark, str(tmp_path)), queries.quality_scores(spark, folder))
+
+
+def test_the_checksums_of_the_pieces_are_those_of_the_tokenizers_ids(spark, folder, texts):
+    encoded = Tokenizer.from_file(default_tokenizer_path()).encode_batch(list(texts.values()), add_special_tokens=False)
+    ids = {doc_id: np.array([*each.ids, 0], "<u4") for doc_id, each in zip(texts, encoded, strict=True)}
+    pieces = queries.packed_pieces(spark, folder).collect()
+    assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
+    assert all(piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length]) for piece in pieces)
+
+
+def test_exactly_the_later_copies_of_lines_and_passages_are_counted(spark, folder, texts):
+    seen, lines, words_gone = set(), Counter(), {}
+    for doc_id, text in sorted(texts.items()):
+        for line in filter(words_of, text.split("\n")):
+            lines[doc_id] += line in seen
+            seen.add(line)
+        words, gone = words_of(text), set()
+        for start in range(len(words) - 49):
+            run = hash(tuple(words[start : start + 50]))
+            gone.update(range(start, start + 50) if run in seen else ())
+            seen.add(run)
+        words_gone[doc_id] = len(gone)
+    assert Counter(dict(queries.deduplicated_lines(spark, folder).select("doc_id", "exact_repeats").collect())) == lines
+    assert dict(queries.deduplicated_passages(spark, folder).select("doc_id", "removed_words").collect()) == words_gone
+
+
+@pytest.mark.parametrize("has_rows", [True, False])
+def test_every_job_copes_with_odd_and_with_empty_tables(spark, tmp_path, has_rows):
+    for table, (schema, rows) in ODD_TABLES.items():
+        frame(spark, rows if has_rows else [], schema).write.parquet(str(tmp_path / f"{table}.parquet"))
+
+    def rows_of(name: str) -> list:
+        return getattr(queries, name)(spark, str(tmp_path)).collect()
+
+    names = (*DOCUMENT_JOBS, "nearest_embeddings", "source_divergences")
+    results = in_parallel(spark, {name: partial(rows_of, name) for name in names})
+    if not has_rows:
+        assert results == dict.fromkeys(names, [])
+        return
+    assert all(sorted(row.doc_id for row in results[name]) == [1, 2, 3, 4, 5] for name in DOCUMENT_JOBS)
+    assert sorted(results["nearest_embeddings"]) == [(0, 1, 1, 122_880_000_000), (0, 2, 2, 61_440_000_000)]
+    assert sorted(results["source_divergences"]) == [("en", "", "pair", "x", 0, 1), ("en", "x", "pair", "", 0, 1)]
+    assert min(results["document_shards"])[:3] == (1, 8, 0)

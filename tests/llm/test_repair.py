@@ -43,11 +43,12 @@ def test_the_parser_finds_the_least_of_all_scripts(costs):
     rng = random.Random(costs.delete)
     for length in [0, 1, 1, 1, 1, *[2] * 20, *[3] * 12]:
         initials, faults = "".join(rng.choices("sua?", k=length)), "".join(rng.choices("---tbd", k=length))
-        assert cheapest_repairs(initials, faults, START, costs)[ACCEPTED] == by_trying_every_script(initials, faults, costs)
+        found = cheapest_repairs(initials, faults, START, costs)[ACCEPTED]
+        assert found == by_trying_every_script(initials, faults, costs)
 
 
 def test_a_worked_example(spark):
-    said = [("system", "Be brief."), ("user", "Hi!"), ("user", "Hi!"), ("user", "Hello."), ("user", ""), ("user", "And")]
+    said = [("system", "Be brief."), *(("user", text) for text in ("Hi!", "Hi!", "Hello.", "", "And"))]
     repairs = repair_conversations(frame(spark, [(1, 2 * place, *turn) for place, turn in enumerate(said)], TURNS))
     assert repairs.report().first()[1:-1] == (5, 1, 1, 1, 4, 7, "KKDRDD")
     assert [row[1:] for row in repairs.turns().collect()] == [

@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pyarrow.parquet as pq
 import pytest
@@ -46,6 +47,17 @@ def test_written_shards_follow_an_uneven_key(spark, tmp_path):
     assert sum(stored, []) == ids and list(map(len, stored)) == [334, 333, 334]
 
 
+def test_shards_are_those_of_a_plain_sort_cut_at_even_shares_of_its_bytes(spark):
+    rng = random.Random(2)
+    rows = sorted((doc_id, "é" * rng.randrange(300)) for doc_id in rng.sample(range(-(10**9), 10**9), 3000))
+    sharded = assign_shards(frame(spark, rows), 7, [F.col("doc_id")], tolerance=0, task_bytes=50_000).collect()
+    shards = list(by_shard(sharded).values())
+    assert [row[:2] for shard in shards for row in shard] == rows
+    before = [0, *accumulate(len(text.encode()) + 8 for _, text in rows)]
+    for number, cut in enumerate(accumulate(map(len, shards[:-1])), 1):
+        assert before[cut - 1] <= before[-1] * number / 7 <= before[cut + 1]
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (None, "a"), (None, None), (3, "b"), (3, "b"), (4, "x" * 2_000_000)]
     sharded = assign_shards(with_clashing_columns(frame(spark, rows), "size", "shard"), 24).collect()
