@@ -22,7 +22,15 @@ from kinledger.settings import build_session
 from kinledger.sources.store import SnapshotStore
 from kinledger.sources.tables import Sources
 
-COMMANDS = (look_up, refresh_log, stored_copies, expired_copies, import_transfer, rejected_records, release_for_research)
+COMMANDS = (
+    look_up,
+    refresh_log,
+    stored_copies,
+    expired_copies,
+    import_transfer,
+    rejected_records,
+    release_for_research,
+)
 
 
 def _secret_in(path: str) -> bytes:

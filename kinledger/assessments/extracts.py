@@ -47,7 +47,10 @@ def write_extracts(run: Run, export_dir: str) -> DataFrame:
     contents = None if None in versions else json.dumps([run.as_of.isoformat(), delivery.editions(summary), *versions])
 
     def write(name: str, build: Builder) -> Receipt:
-        return export_once(run, delivery, name, lambda: build(run).withColumn("extracted_at", run.now), lambda: contents)
+        def stamped() -> DataFrame:
+            return build(run).withColumn("extracted_at", run.now)
+
+        return export_once(run, delivery, name, stamped, lambda: contents)
 
     builders = {
         "assessment_common": common_attributes,

@@ -39,7 +39,7 @@ def _as_id(text: str) -> Column:
 
 
 def lookup_directory(store: SnapshotStore) -> DataFrame:
-    """For each snapshot, lookup and value that occurs, null too: the rows found, the current ones, and their id range."""
+    """For each snapshot, lookup and value that occurs, null too: the rows found, the current ones, and their ids."""
     entries = {name: _entries(snapshot, store.read(name)) for name, snapshot in SEARCHABLE_SNAPSHOTS.items()}
     return labelled_union(entries, "snapshot")
 

@@ -30,7 +30,7 @@ def load_delivery(spark: SparkSession, source_dir: str, delivery: int, **options
     log, batch_id = PartitionedTable(run.store, "load_log", by_id_range("delivery")), f"{_BATCH_PREFIX}{delivery}"
     referrals, totals = LatestReferrals(run.store), MonthlyVisitTotals(run.store)
 
-    def logged(name: str, table: PartitionedTable, shown: LatestReferrals | MonthlyVisitTotals, key: list[str]) -> tuple:
+    def logged(name: str, table: PartitionedTable, shown: LatestReferrals | MonthlyVisitTotals, key: list) -> tuple:
         """What changed, and the rows afterwards. The whole table is counted only if the log has not followed it."""
         inserted, updated, deleted = _changes(*shown.around(batch_id), key)
         is_previous = F.concat(F.lit(_BATCH_PREFIX), "delivery") == table.batch_before(batch_id)

@@ -31,7 +31,12 @@ def dated_transfer(run: Run, export_dir: str | None) -> Delivery:
 
 
 def export_once(
-    run: Run, delivery: Delivery, output: str, rows: Callable[[], DataFrame], made_from: Callable[[], str | None], order=()
+    run: Run,
+    delivery: Delivery,
+    output: str,
+    rows: Callable[[], DataFrame],
+    made_from: Callable[[], str | None],
+    order: Sequence = (),
 ) -> Receipt:
     """Write an output, unless its receipt shows that it was already made from the very same contents."""
     with run.journal.step(export_name(output)) as step:

@@ -77,7 +77,8 @@ def nightly_delivery(spark: SparkSession, source_dir: str, export_dir: str | Non
         reporting.will_publish(TRANSFER_DATASETS)
         steps = {replica_name(table): partial(replica.rows, table) for table in ALLOW_LIST}
         steps |= {dataset.name: partial(dataset, reporting) for dataset in (*_CURATED, *TRANSFER_DATASETS)}
-        steps |= {export_name(each.name): partial(export_dataset, reporting, transfer, each) for each in TRANSFER_DATASETS}
+        export = partial(export_dataset, reporting, transfer)
+        steps |= {export_name(dataset.name): partial(export, dataset) for dataset in TRANSFER_DATASETS}
         with reporting.sharing():
             done = in_parallel(spark, steps)
         receipts = {name: done[export_name(name)] for name in names_of(TRANSFER_DATASETS)}

@@ -63,7 +63,7 @@ def expired_copies(spark: SparkSession, target_dir: str, keep: int = 1) -> DataF
 
 
 def _states(store: SnapshotStore, table: str, keep: int) -> Iterator[tuple[str, str]]:
-    """Folders are listed before versions are read, and those before attempts, so whatever starts meanwhile is spared."""
+    """Folders are listed before versions are read, and those before attempts, so what starts meanwhile is spared."""
     unexplained = set(Files(store.spark).names(f"{store.data_folder(table)}/*"))
     newest, unfinished, published = 0, [], 0
     for version in store.history(table):
@@ -87,6 +87,6 @@ def _is_needed(unfinished: list[Attempt], table: str, number: int, run_id: str)
 
 
 def _row_count(spark: SparkSession, path: str) -> int:
-    """From the footers alone. A copy that was cut off while it was written or deleted counts the files that are whole."""
+    """From the footers alone. Of a copy whose writing or deleting was cut off, the whole files count."""
     options = {"recursiveFileLookup": True, "ignoreCorruptFiles": True, "ignoreMissingFiles": True}
     return spark.read.load(path, "parquet", "unused int", **options).count()

@@ -168,7 +168,8 @@ class Run(Workspace):
         """Whether this run stored that, from source tables that are known to be unchanged if it follows them."""
         if not stored or stored.run_id != self.run_id:
             return False
-        return all(now is not None and now == stored.inputs[name] for name, now in self.inputs_of(stored.inputs).items())
+        versions = self.inputs_of(stored.inputs)
+        return all(version is not None and version == stored.inputs[table] for table, version in versions.items())
 
     def require_declared_columns(self, tables: Sequence[str]) -> None:
         """Stop before anything is written if a source table has lost a column."""

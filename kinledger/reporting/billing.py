@@ -1,8 +1,8 @@
 """What providers bill for visits, intakes and incident reports.
 
 Every charge has the `CHARGE_COLUMNS`: what was done and when, the payee who held the referral at that time, the rate in
-force, the quantities and their `amount_cents`, which is exact until it is rounded half up. Nothing is left out for being
-doubtful. A charge that must not be paid has the first `hold_reason` that applies:
+force, the quantities and their `amount_cents`, which is exact until it is rounded half up. Nothing is left out for
+being doubtful. A charge that must not be paid has the first `hold_reason` that applies:
 
     unapproved          nobody approved the incident report
     duplicate           it repeats the report or incident `duplicate_of`
@@ -71,7 +71,7 @@ def _billed_referrals(run: Run, *columns: str) -> DataFrame:
 
 
 def _priced(run: Run, services: DataFrame, cents: str, doubts: Mapping[str, str]) -> DataFrame:
-    """Add as payee whoever held the referral at a row's `created_at`, and what the SQL `cents` comes to at their rate."""
+    """Add as payee whoever held the referral at a row's `created_at`, and the SQL `cents` at their rate."""
     held = with_holder(run, services).withColumnRenamed("provider_id", "org_id")
     rated = with_rate(run, held.join(provider_identities(run, "routing_org"), "org_id", "left"), "service_date")
     return rated.withColumnRenamed("org_id", "payee_id").withColumns(
@@ -114,7 +114,8 @@ def visit_charges(run: Run) -> DataFrame:
     }
     billable = reports.where(f"{APPROVED} AND ({ATTENDED} OR {MISSED})").withColumns(quantities)
     billable = billable.withColumn("miles", F.expr(f"coalesce(double({exact_miles}), miles)"))
-    per_hour = f"bigint({VISIT_SECONDS}) * rate.visit_hour_cents + IF(miles = 0, 0, {exact_miles} * rate.mile_cents) * 3600"
+    mileage = f"IF(miles = 0, 0, {exact_miles} * rate.mile_cents)"
+    per_hour = f"bigint({VISIT_SECONDS}) * rate.visit_hour_cents + {mileage} * 3600"
     # Cutting to whole half cents keeps all that rounding needs, where dividing would already round.
     cents = f"IF(no_show = 1, rate.no_show_cents, try_cast({per_hour} AS decimal(29, 9)) div 1800 * 0.5)"
     doubts = {

@@ -1,5 +1,5 @@
-SELECT incident_id AS record_id, r.referral_id, incident_date AS service_date, t.provider_id AS payee_id, finance_number,
-       rate_id, NULL::DOUBLE AS hours, NULL::DOUBLE AS miles, incident_cents::BIGINT AS amount_cents,
+SELECT incident_id AS record_id, r.referral_id, incident_date AS service_date, t.provider_id AS payee_id,
+       finance_number, rate_id, NULL::DOUBLE AS hours, NULL::DOUBLE AS miles, incident_cents::BIGINT AS amount_cents,
        CASE WHEN approved_at IS NULL THEN 'unapproved'
             WHEN duplicate_of IS NOT NULL THEN 'duplicate'
             WHEN finance_number IS NULL THEN 'no_payee'

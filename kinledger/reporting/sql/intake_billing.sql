@@ -1,5 +1,5 @@
-SELECT r.referral_id AS record_id, r.referral_id, intake_date AS service_date, t.provider_id AS payee_id, finance_number,
-       rate_id, intake_hours AS hours, NULL::DOUBLE AS miles,
+SELECT r.referral_id AS record_id, r.referral_id, intake_date AS service_date, t.provider_id AS payee_id,
+       finance_number, rate_id, intake_hours AS hours, NULL::DOUBLE AS miles,
        round(TRY_CAST(intake_hours::VARCHAR AS DECIMAL(27, 15)) * intake_hour_cents)::BIGINT AS amount_cents,
        CASE WHEN finance_number IS NULL THEN 'no_payee' WHEN amount_cents IS NULL THEN 'no_amount' END AS hold_reason,
        CASE WHEN intake_hours <= 0 OR intake_hours > 24 THEN 'implausible_hours'

@@ -33,8 +33,8 @@ charges AS (
     ) rate ON true
     WHERE state = 'approved' AND (is_attended OR is_missed)
 )
-SELECT report_id AS record_id, referral_id, visit_date AS service_date, provider_id AS payee_id, finance_number, rate_id,
-       seconds / 3600 AS hours, distance::DOUBLE AS miles, cents::BIGINT AS amount_cents,
+SELECT report_id AS record_id, referral_id, visit_date AS service_date, provider_id AS payee_id, finance_number,
+       rate_id, seconds / 3600 AS hours, distance::DOUBLE AS miles, cents::BIGINT AS amount_cents,
        CASE WHEN kept_report_id IS NOT NULL THEN 'duplicate'
             WHEN finance_number IS NULL THEN 'no_payee'
             WHEN cents IS NULL THEN 'no_amount' END AS hold_reason,

@@ -65,7 +65,7 @@ def token_keys(identified: DataFrame, pseudonyms: Pseudonyms) -> DataFrame:
 def release_for_research(
     spark: SparkSession, source_dir: str, release_dir: str, key_dir: str, secret: str | bytes, **options
 ) -> DataFrame:
-    """Replace the release in one target and the table from its tokens to the source ids in another; returns the release.
+    """Replace the release in one target, and the table from its tokens to the source ids in another; returns the first.
 
     Neither target may lie within the other. The keys are published first, so no release is ever out that cannot be
     traced. Keep the secret to let researchers link later releases to this one, and change it to prevent that.
@@ -93,6 +93,6 @@ def _require_apart(files: Files, release_dir: str, key_dir: str) -> None:
 
 
 def research_extract(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Show what a research release would hold, by making one in scratch folders under a secret that is then forgotten."""
-    folder = session_folder(spark).path
-    return release_for_research(spark, source_dir, f"{folder}/release", f"{folder}/keys", secrets.token_hex(), **options)
+    """Show what a research release would hold, by making one in scratch folders under a secret that nobody keeps."""
+    folder, secret = session_folder(spark).path, secrets.token_hex()
+    return release_for_research(spark, source_dir, f"{folder}/release", f"{folder}/keys", secret, **options)

@@ -19,9 +19,9 @@ _KEYS_PER_ROW_GROUP = 200_000
 class Layout:
     """The lookups that a table serves: by the columns `keys`, and by `partition`, a name with its SQL text expression.
 
-    Each partition value has its own folder, which costs the one shuffle. Keys cost only a sort inside each task: Parquet
-    then rules out row groups by dictionary or Bloom filter, and pages by their bounds. Keys with few values go first,
-    so that the next key rises over many pages before it starts again.
+    Each partition value has its own folder, which costs the one shuffle. Keys cost only a sort inside each task:
+    Parquet then rules out row groups by dictionary or Bloom filter, and pages by their bounds. Keys with few values go
+    first, so that the next key rises over many pages before it starts again.
     """
 
     keys: tuple[str, ...] = ()
@@ -39,7 +39,7 @@ class Layout:
         return None
 
     def arranged(self, rows: DataFrame) -> DataFrame:
-        """The rows as the store should write them. Rebalancing gives a small partition one file, and a huge one many."""
+        """The rows as they should be written. Rebalancing gives a small partition one file, and a huge one many."""
         if not self.partition:
             return rows.sortWithinPartitions(*self.keys) if self.keys else rows
         placed = rows.withColumn(PARTITION, F.coalesce(F.expr(self.partition[1]), F.lit(_NULL_PARTITION)))

@@ -13,9 +13,9 @@ HELD = referral(1, version_created_at=MAY)
 
 def visit(report_id: int, transport: str | list | None = None, **columns) -> dict:
     """A visit of one hour, on a day of its own, unless `columns` say otherwise."""
-    times = {"visit_date": date(2024, 5, report_id), "start_time": "10:00:00", "end_time": "11:00:00", "created_at": MAY}
+    times = {"visit_date": date(2024, 5, report_id), "start_time": "10:00:00", "end_time": "11:00:00"}
     details = json.dumps(transport) if isinstance(transport, list) else transport
-    return report(report_id, 1, **times | columns, transport_details=details)
+    return report(report_id, 1, **times | {"created_at": MAY} | columns, transport_details=details)
 
 
 def test_unreadable_and_implausible_travel_is_marked_and_kept(spark, tmp_path):
@@ -98,7 +98,7 @@ def test_the_most_specific_rate_applies_and_lends_no_prices(spark, tmp_path):
 
 
 def test_an_intake_goes_to_its_days_holder_and_is_marked_if_that_is_doubtful(spark, tmp_path):
-    def handed_on(referral_id: int, first_holder: int, after_hours: int, intake_hours: float | None = 1.5) -> list[dict]:
+    def handed_on(referral_id: int, first_holder: int, after_hours: int, intake_hours: float | None = 1.5) -> list:
         intake = {"intake_date": MAY.date(), "intake_hours": intake_hours}
         handed_at = MAY + timedelta(hours=after_hours)
         return [
@@ -115,7 +115,8 @@ def test_an_intake_goes_to_its_days_holder_and_is_marked_if_that_is_doubtful(spa
     ]
     referrals = [*handed_on(1, OTHER_PROVIDER, 48), *handed_on(2, DESK, 9), *handed_on(3, DESK, 48)]
     referrals += [*handed_on(4, unregistered, 48), *handed_on(5, DESK, 9, 90), *handed_on(6, DESK, 9, 0)]
-    source = write_sources(tmp_path, organizations=organizations, service_referrals=referrals + handed_on(7, DESK, 9, None))
+    referrals += handed_on(7, DESK, 9, None)
+    source = write_sources(tmp_path, organizations=organizations, service_referrals=referrals)
     charges = jobs.intake_billing(spark, source)
     assert by_key(charges, "record_id", "payee_id", "amount_cents", "hold_reason", "review_reason") == {
         1: (OTHER_PROVIDER, 6000, None, None),

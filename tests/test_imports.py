@@ -47,7 +47,8 @@ def load(store: SnapshotStore, folder: str) -> dict:
 def test_records_are_typed_and_counted_whatever_lines_they_span(store, tmp_path):
     folder = transfer(tmp_path / "one", {PARTIES: 2, ACTIONS: 0}, **{PARTIES: [PARTY, PARTY], ACTIONS: []})
     assert load(store, folder) == {PARTIES: (2, 2, 0, "loaded", 2), ACTIONS: (0, 0, 0, "loaded", 0)}
-    assert rows_of(store.read(PARTIES)) == [(1, 2, None, 'Moss, "Ana"\nsecond line', 1, "Child", date(2020, 2, 29), 4)] * 2
+    typed = (1, 2, None, 'Moss, "Ana"\nsecond line', 1, "Child", date(2020, 2, 29), 4)
+    assert rows_of(store.read(PARTIES)) == [typed, typed]
     assert rejected_records(store.spark, store.root).count() == 0
 
 
@@ -78,7 +79,11 @@ def test_a_file_whose_columns_are_in_another_order_is_refused(store, tmp_path):
 
 
 def test_repeating_a_delivery_changes_nothing_even_after_a_newer_one(store, tmp_path):
-    old, new = (transfer(tmp_path / str(n), {ACTIONS: n, PARTIES: 1}, **{ACTIONS: [ACTION] * n, PARTIES: ["?"]}) for n in (1, 2))
+    def with_actions(count: int) -> str:
+        records = {ACTIONS: [ACTION] * count, PARTIES: ["?"]}
+        return transfer(tmp_path / str(count), {ACTIONS: count, PARTIES: 1}, **records)
+
+    old, new = with_actions(1), with_actions(2)
     with stopping_at(ACTIONS):
         load(store, old)
     assert load(store, old)[ACTIONS] == (1, 1, 0, "loaded", 1)

@@ -25,7 +25,7 @@ from tests.interruption import stopping_at
 from tests.outputs import file_states, received
 from tests.sample_data import report, write_sources
 
-INCIDENT_DATASETS = {"incident_report_detail", "incident_report_actions", "incident_report_participant", "incident_billing"}
+INCIDENT_DATASETS = {"incident_billing", *(f"incident_report_{part}" for part in ("detail", "actions", "participant"))}
 BILLING = {"visit_billing", "intake_billing", "incident_billing"}
 
 
@@ -84,7 +84,8 @@ def test_the_other_tables_are_exported_but_no_summary_appears(nights):
 
 
 def test_a_restart_redoes_only_what_failed_or_has_a_changed_or_missing_token(nights):
-    from_incidents = {"replica/incident_reports"} | {f"curated_incident_{of}" for of in ("reports", "parties", "actions")}
+    from_incidents = {f"curated_incident_{part}" for part in ("reports", "parties", "actions")}
+    from_incidents.add("replica/incident_reports")
     assert nights.outcomes(2, "built") == from_incidents | with_exports(INCIDENT_DATASETS | BILLING)
     assert nights.outcomes(2, "kept") == nights.outcomes(1, "built") - nights.outcomes(2, "built")
     assert len({step.run_id for step in nights.steps}) == 1 and {step.as_of for step in nights.steps} == {DEFAULT_AS_OF}

@@ -25,7 +25,8 @@ def key_of(kind: str, secret: str = SECRET) -> bytes:
 
 
 def token_of(kind: str, source_id, secret: str = SECRET) -> str | None:
-    return None if source_id is None else hmac.digest(key_of(kind, secret), str(source_id).encode(), "sha256").hex()[:32]
+    digest = hmac.digest(key_of(kind, secret), str(source_id).encode(), "sha256")
+    return None if source_id is None else digest.hex()[:32]
 
 
 def expected_release(source_dir: str, secret: str = SECRET) -> pa.Table:

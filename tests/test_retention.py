@@ -56,7 +56,7 @@ def test_listing_changes_nothing_and_ignores_what_no_refresh_wrote(spark, store)
         store.publish("latest_referrals", spark.range(7), run_id)
     before = file_states(root)
     expired = expired_copies(spark, store.root)
-    assert rows_of(expired.select("layer", "dataset", "row_count")) == [("reporting", TABLE, rows) for rows in (1, 2, 3)]
+    assert by_key(expired, "row_count", "layer", "dataset") == dict.fromkeys((1, 2, 3), ("reporting", TABLE))
     assert expired.where("bytes > 0").count() == 3 and file_states(root) == before
 
 

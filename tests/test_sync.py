@@ -4,7 +4,6 @@ import pytest
 
 from kinledger.plans.replication import sync_replica
 from kinledger.plans.run import MissingTargetError
-from kinledger.sources.files import Files
 from kinledger.sources.store import SnapshotStore
 from kinledger.sources.tables import SourceError
 from tests.comparison import assert_same_table, by_key
@@ -14,7 +13,8 @@ from tests.sample_data import report, table_frame
 @pytest.fixture
 def sync(spark, tmp_path):
     def outcomes(tables: dict, **tokens) -> dict:
-        return by_key(sync_replica(spark, tables, tokens, str(tmp_path)), "table_name", "outcome", "stored_token", "row_count")
+        synced = sync_replica(spark, tables, tokens, str(tmp_path))
+        return by_key(synced, "table_name", "outcome", "stored_token", "row_count")
 
     return outcomes
 
@@ -32,7 +32,8 @@ def test_only_an_exactly_equal_token_spares_the_read(spark, sync, reports, tmp_p
     assert sync({"visit_reports": reports(1)}, visit_reports="a") == {"visit_reports": ("copied", "a", 1)}
     assert sync({"visit_reports": unreachable}, visit_reports="a") == {"visit_reports": ("kept", "a", 1)}
     for count, token in enumerate(("A", "", None, None, "a"), 2):
-        assert sync({"visit_reports": reports(count)}, visit_reports=token) == {"visit_reports": ("copied", token, count)}
+        outcomes = sync({"visit_reports": reports(count)}, visit_reports=token)
+        assert outcomes == {"visit_reports": ("copied", token, count)}
     assert_same_table(SnapshotStore(spark, str(tmp_path)).read("replica/visit_reports"), reports(6))
 
 
@@ -64,9 +65,8 @@ def test_a_table_without_a_token_is_copied_again_even_after_a_stop(sync, reports
 
 def test_a_copy_and_its_token_appear_together(sync, reports, monkeypatch):
     sync({"visit_reports": reports(1)}, visit_reports="a")
-    create_text = Files.create_text
     with monkeypatch.context() as patch:
-        patch.setattr(Files, "create_text", lambda f, to, text: unreachable() if "versions" in to else create_text(f, to, text))
+        patch.setattr(SnapshotStore, "record", lambda *_: unreachable())
         assert sync({"visit_reports": reports(2)}, visit_reports="b") == {"visit_reports": ("failed", "a", 1)}
     assert sync({"visit_reports": reports(2)}, visit_reports="b") == {"visit_reports": ("copied", "b", 2)}
 
