@@ -184,11 +184,19 @@ def _refined(unsettled: DataFrame, offered: DataFrame, k: int) -> DataFrame:
     return paired.applyInArrow(narrow, "block long, searches binary, is_settled boolean")
 
 
+def _growing_parts(blocks: Iterator[np.ndarray], most_rows: int) -> Iterator[np.ndarray]:
+    """The first parts are small, since until their scores have raised the floors, nearly every score reaches them."""
+    size = min(32, most_rows)
+    for block in blocks:
+        while len(block):
+            yield block[:size]
+            block, size = block[size:], min(2 * size, most_rows)
+
+
 def _scores(searches: _Searches, floors: np.ndarray, blocks: Iterator[np.ndarray]) -> Iterator[Scored]:
     """Score all pairs, and give the query's row, the candidate's id and the score of those that reach the `floors`."""
-    step, norms = max(_SCORES_AT_ONCE // len(searches.ids), 1), _norms(searches.vectors)
-    as_doubles = searches.vectors.astype(np.float64)
-    for part in (block[start : start + step] for block in blocks for start in range(0, len(block), step)):
+    norms, as_doubles = _norms(searches.vectors), searches.vectors.astype(np.float64)
+    for part in _growing_parts(blocks, max(_SCORES_AT_ONCE // len(searches.ids), 1)):
         width = min(searches.vectors.shape[1], part.shape[1] - 1)
         ids, vectors = part[:, 0], part[:, 1 : width + 1]
         # Doubles multiply much faster than longs, and are exact up to 2^53.
@@ -226,7 +234,7 @@ def _histograms(searches: _Searches, candidates: Iterator[np.ndarray]) -> np.nda
         depths = np.where(by_score[rows], searches.high[rows] - scores, ids - searches.first[rows])
         cells = rows * _BINS + (depths.view(np.uint64) // widths[rows]).view(np.int64)
         np.add.at(counts.ravel(), cells[within], 1)
-        if done.bit_count() == 1:
+        if done < 8 or done.bit_count() == 1:
             floors[:] = searches.floors(last_needed())
     return counts * (np.arange(_BINS) <= last_needed()[:, None])
 
