@@ -151,6 +151,10 @@ def _links(sets: ShingleSets, marks: np.ndarray, threshold: Fraction, cuts: int
     drawn = np.random.default_rng(cuts).permutation(count)[:_PIVOTS]
     pivots = drawn[_pivots_among(sets.take(drawn), threshold)]
     shared, united = sets.compared_with(sets.take(pivots))
+    if len(pivots) == 1 and (shared / united).min() < threshold:
+        # A region that fits into one cell is bisected between its pivot and the set that is farthest from that.
+        pivots = np.append(pivots, (shared / united).argmin())
+        shared, united = sets.compared_with(sets.take(pivots))
     a, b = np.nonzero(shared * threshold.denominator >= united * threshold.numerator)
     belongs_here = (marks[a] & marks[pivots[b]] == 0) & (~np.isin(a, pivots) | (a < pivots[b]))
     yield a[belongs_here], pivots[b[belongs_here]]
