@@ -96,7 +96,7 @@ def _encode(
     encoder = None
     for batch in batches:
         encoder = encoder or Encoder(definition, id_type)
-        for part in slices(batch["text"], BATCH_BYTES):
+        for part in slices(batch["text"], BATCH_BYTES // 2):
             release_memory()
             ids, counts = encoder.encode(batch["text"][part])
             columns = {
