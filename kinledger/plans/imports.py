@@ -96,17 +96,20 @@ def _summary(transfer: Delivery) -> list[Row]:
     receipt = transfer.receipt(TRANSFER_SUMMARY)
     if not (path := _located(transfer, TRANSFER_SUMMARY, receipt and receipt.folder)):
         raise TransferError(f"{transfer.folder} has no {TRANSFER_SUMMARY}, so it is not complete")
-    entries = TRANSFER_DIALECT.parse(transfer.spark, path, StructType.fromDDL(SUMMARY_SCHEMA)).take(len(_DATASETS) + 1)
-    sound = {entry.table_name for entry in entries if entry[RAW_TEXT] is None and entry.row_count is not None}
-    if not entries or len(sound & _DATASETS.keys()) < len(entries):
-        raise TransferError(f"{path} is empty or damaged, or lists a table twice or one that is never transferred")
-    return entries
+    columns = StructType.fromDDL(SUMMARY_SCHEMA)
+    # The summary of a flattened transfer has no use for its last column, the folder.
+    for schema in (columns, columns[:-1]):
+        entries = transfer.dialect.parse(transfer.spark, path, schema).take(len(_DATASETS) + 1)
+        sound = {entry.table_name for entry in entries if entry[RAW_TEXT] is None and entry.row_count is not None}
+        if entries and len(sound & _DATASETS.keys()) == len(entries):
+            return entries
+    raise TransferError(f"{path} is empty or damaged, or lists a table twice or one that is never transferred")
 
 
 def _report(run: Run, transfer: Delivery, entry: Row) -> tuple:
     table, files = entry.table_name, Files(run.spark)
     verdict = Verdict(entry.row_count)
-    if path := _located(transfer, table, entry.folder):
+    if path := _located(transfer, table, entry.asDict().get("folder")):
         digest = sha256(f"{fingerprint(run.spark, path)}/{entry.row_count}".encode()).hexdigest()
         record = f"{run.store.root}/_imports/{table}/{digest}.json"
         if files.exists(record):

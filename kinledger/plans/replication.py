@@ -69,7 +69,8 @@ class Replica:
         with run.journal.step(name) as step:
             note_reads([table])
             held, token = run.store.current(name), run.sources.tokens.get(table)
-            if run.has_built(held) if token is None else held and held.inputs.get(table) == token:
+            is_unchanged = run.has_built(held) if token is None else held and held.inputs.get(table) == token
+            if is_unchanged:
                 step.outcome = "kept"
                 return held
             inputs = run.inputs_of([table]) if token is None else {table: token}

@@ -108,3 +108,17 @@ def test_a_summary_cannot_point_outside_its_transfer(store, tmp_path):
     write_file(tmp_path / "private" / "part-0.csv", HEADERS[ACTIONS], ACTION)
     write_file(tmp_path / "one" / "transfer_summary.csv", HEADERS["transfer_summary"], f"{ACTIONS},1,,../private")
     assert load(store, str(tmp_path / "one"))[ACTIONS][3] == "missing"
+
+
+def test_a_summary_needs_no_folders_if_each_table_lies_in_its_own(store, tmp_path):
+    write_file(tmp_path / "one" / ACTIONS / "part-0.csv", HEADERS[ACTIONS], ACTION)
+    summary = ("table_name,row_count,exported_at", f"{ACTIONS},1,")
+    write_file(tmp_path / "one" / "transfer_summary" / "part-0.csv", *summary)
+    assert load(store, str(tmp_path / "one")) == {ACTIONS: (1, 1, 0, "loaded", 1)}
+
+
+def test_the_raw_text_is_whole_wherever_a_record_lies_in_a_large_file(store, tmp_path):
+    bad = [f'x{number},2,3,"{"long " * 2000}\n{number}",' for number in range(500)]
+    records = [record for each in bad for record in (ACTION, each)]
+    assert load(store, transfer(tmp_path / "one", {ACTIONS: 1000}, **{ACTIONS: records}))[ACTIONS][1:3] == (1000, 500)
+    assert sorted(rejected_records(store.spark, store.root).toArrow()["raw_text"].to_pylist()) == sorted(bad)
