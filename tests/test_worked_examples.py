@@ -407,3 +407,21 @@ def test_key_changes_are_taken_against_the_published_episodes(spark, tmp_path):
     jobs.child_referral_episode(spark, removed("2024-04-01"), target_dir=str(tmp_path / "out"))
     changes = jobs.episode_key_changes(spark, removed("2024-04-02"), target_dir=str(tmp_path / "out"))
     assert rows_of(changes) == [("c", "c_20240401", "c_20240402", 1, "redated")]
+
+
+def test_family_ratings_keep_their_domain_and_the_place_of_their_assessment(spark, tmp_path):
+    def rated(*ratings: tuple) -> list[dict]:
+        return records("item_id rating comment", *ratings)
+
+    first = {"family_functioning": rated(("home", 2, "too\t small"), ("home", -1, None))}
+    third = {"family_functioning": [], "caregiver_advocacy": rated(("voice", 0, ""))}
+    statuses = (("a", "open"), ("b", "deleted"))
+    cases = [{"collection_name": "cases", "case_id": id_, "case_profile": {"case_status": s}} for id_, s in statuses]
+    forms = records("form_id case_id assessments", ("f1", "a", [first, None, third]), ("f2", "b", [first]))
+    source = write_sources(tmp_path, case_documents=cases, assessment_forms=forms)
+    ratings = jobs.assessment_family_ratings(spark, source)
+    assert rows_of(ratings.select("form_id", "assessment_sequence", "domain", "item_id", "rating", "comment")) == [
+        ("f1", 1, "family_functioning", "home", 2, "too small"),
+        ("f1", 1, "family_functioning", "home", None, None),
+        ("f1", 3, "caregiver_advocacy", "voice", 0, ""),
+    ]
