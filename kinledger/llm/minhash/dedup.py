@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from kinledger.llm.frames import join_stored, kept, one_per_id, quoted
 from kinledger.llm.jaccard.components import components
 from kinledger.llm.jaccard.sets import ShingleSets
+from kinledger.llm.minhash.camps import with_camps
 from kinledger.llm.minhash.lists import BlockSize, leader_blocks, listed_documents, remaining_blocks
 from kinledger.llm.minhash.sketches import Block, SketchRule
 from kinledger.llm.ragged import bounds_of
@@ -89,7 +90,7 @@ def _components(texts: DataFrame, listed: DataFrame, rule: SketchRule, size: Blo
     so_far = components(links, scratch, size.shingles).withColumnRenamed("node", "doc_id")
     members = listed.join(first.select("doc_id", "is_whole").distinct(), "doc_id").join(so_far, "doc_id", "left")
     members = scratch.stage(members.withColumn("component", F.coalesce("component", "doc_id")))
-    further = links_in(scratch.stage(remaining_blocks(members, size, scratch)))
+    further = links_in(scratch.stage(remaining_blocks(with_camps(members, sets, rule, scratch), size, scratch)))
     return components(links.union(further), scratch, size.shingles)
 
 

@@ -2,7 +2,7 @@
 
 No list is expanded into pairs of documents, and none is gathered in one task. Documents first meet the others that have
 the same *leader*, the lowest id in any of their lists, which connects nearly all that belongs together. Only the lists
-that then still hold several components are worked off in full, two blocks at a time.
+that then still hold several `camps` are worked off in full, two blocks at a time.
 """
 
 from dataclasses import dataclass
@@ -53,34 +53,39 @@ def leader_blocks(listed: DataFrame, size: BlockSize, scratch: Scratch) -> DataF
 
 
 def remaining_blocks(members: DataFrame, size: BlockSize, scratch: Scratch) -> DataFrame:
-    """Each `task` and `side` of a document, such that any two of one list and of different components meet somewhere.
+    """Each `task` and `side` of a document, such that any two of one list and of different camps meet somewhere.
 
-    `members` are the listed documents with their `component` so far, and whether their leader's group `is_whole`.
+    `members` are the listed documents with their `component` so far, whether their leader's group `is_whole`, and
+    the columns of `with_camps`.
     """
     placed = scratch.stage(_in_blocks(members, size, scratch))
-    postings = placed.select(F.explode("values").alias("value"), "block", "is_whole", "component")
-    alike = F.expr("IF(min(component) = max(component), min(component), NULL) AS component")
+    postings = placed.select(F.explode("values").alias("value"), "block", "is_whole", "camp")
+    alike = F.expr("IF(min(camp) = max(camp), min(camp), NULL) AS camp")
     entries = scratch.stage(postings.groupBy("value", "block", "is_whole").agg(alike))
-    # Blocks that lie wholly in a list's commonest component need not meet each other, and are never paired.
-    counted = entries.dropna().groupBy("value", "component").count()
-    commonest = counted.groupBy("value").agg(F.max_by("component", "count").alias("component"))
-    others = join_stored(entries, scratch.stage(commonest), ["value", "component"], "left_anti", spread_by="block")
-    others = scratch.stage(others.selectExpr("value", "block AS other", "component AS other_component"))
+    # Blocks that lie wholly in a list's commonest camp need not meet each other, and are never paired.
+    counted = entries.dropna().groupBy("value", "camp").count()
+    commonest = counted.groupBy("value").agg(F.max_by("camp", "count").alias("camp"))
+    others = join_stored(entries, scratch.stage(commonest), ["value", "camp"], "left_anti", spread_by="block")
+    others = scratch.stage(others.selectExpr("value", "block AS other", "camp AS other_camp"))
     meetings = join_stored(entries, others, ["value"], spread_by="block")
-    due = meetings.where("(component = other_component) IS NOT TRUE AND NOT (block = other AND is_whole)")
+    due = meetings.where("(camp = other_camp) IS NOT TRUE AND NOT (block = other AND is_whole)")
     pairs = due.selectExpr("array_distinct(sort_array(array(block, other))) AS blocks").distinct()
     visits = scratch.stage(pairs.selectExpr("xxhash64(blocks) AS task", "explode(blocks) AS block"))
     return join_stored(placed, visits, ["block"]).selectExpr("doc_id", "task", "block AS side", "component")
 
 
 def _in_blocks(members: DataFrame, size: BlockSize, scratch: Scratch) -> DataFrame:
-    """A whole group stays one block. In the others, each large component gets blocks of its own."""
+    """A whole group stays one block. In the others, each large component has its own blocks, and so do the aloof."""
     loads = members.where("NOT is_whole").groupBy("component").agg(F.sum(size.share_of_block()).alias("load"))
     weighed = join_stored(members, scratch.stage(loads.where("load > 0.5")), ["component"], "left", spread_by="doc_id")
-    grouped = weighed.withColumn("group", F.expr("IF(is_whole OR load IS NULL, leader, xxhash64(component))"))
-    sliced = _with_slices(grouped, "group", size, scratch)
+    group = F.expr(
+        """CASE WHEN is_whole THEN leader
+                WHEN load IS NOT NULL THEN xxhash64(component)
+                ELSE xxhash64(leader, is_aloof) END"""
+    )
+    sliced = _with_slices(weighed.withColumn("group", group), "group", size, scratch)
     block = F.xxhash64("group", F.expr("IF(is_whole, 0, pmod(xxhash64(doc_id), slices))"))
-    return sliced.select("doc_id", "values", "component", "is_whole", block.alias("block"))
+    return sliced.select("doc_id", "values", "component", "camp", "is_whole", block.alias("block"))
 
 
 def _with_slices(documents: DataFrame, group: str, size: BlockSize, scratch: Scratch) -> DataFrame:

@@ -71,6 +71,26 @@ def test_a_crowd_and_a_common_passage_cost_work_in_proportion(spark, task_sizes)
     assert task_sizes["remaining_blocks"] == []
 
 
+@pytest.mark.parametrize("own_words", [18, 50])
+def test_documents_of_one_template_that_do_not_link_need_not_meet(spark, task_sizes, own_words):
+    template = invented_words(random.Random(4), 190)
+    texts = [template + [f"w{number}x{place}" for place in range(own_words)] for number in range(2000)]
+    groups = minhash_groups(frame(spark, list(enumerate(map(" ".join, texts)))), size=BlockSize(50))
+    assert groups.where("NOT kept").isEmpty()
+    assert sum(task_sizes["leader_blocks"]) >= 2000 and task_sizes["remaining_blocks"] == []
+
+
+def test_links_hidden_among_documents_of_one_template_are_found(either_spark):
+    # The template has 170 shingles, so two documents link exactly if they have 30 words of their own at most.
+    template = [f"t{place}" for place in range(174)]
+    lengths = [40] * 150 + [15, 15, 16, 16, 17, 14]
+    texts = [template + [f"w{number}x{place}" for place in range(length)] for number, length in enumerate(lengths)]
+    texts = [" ".join(words) for words in (*texts, texts[7][:-1], texts[90][:-3])]
+    groups = minhash_groups(frame(either_spark, list(enumerate(texts))), size=BlockSize(8)).collect()
+    assert sorted(groups) == expected_groups(texts)
+    assert {row.doc_id for row in groups if not row.kept} == {151, 152, 153, 155, 156, 157}
+
+
 def test_estimates_and_confirmations_equal_those_of_plain_sets():
     rule, texts = SketchRule(k=32, miss_chance=1e-6), [text for text in related_texts(random.Random(3), 30) if text]
     sets = ShingleSets.of_texts(pa.array(texts), 5)
