@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from kinledger import jobs
 from kinledger.curated.lookups import SEARCHABLE_SNAPSHOTS, look_up
 from kinledger.plans.attempts import refresh_log
+from kinledger.plans.editions import expired_editions, stored_editions
+from kinledger.plans.exports import TRANSFER_SUMMARY
 from kinledger.plans.imports import import_transfer, rejected_records
 from kinledger.plans.parallel import JobError
 from kinledger.plans.replication import from_replica
 from kinledger.plans.retention import expired_copies, stored_copies
 from kinledger.plans.run import MissingTargetError
+from kinledger.plans.verification import mend_transfer, verify_delivery
 from kinledger.research.release import release_for_research
 from kinledger.settings import build_session
 from kinledger.sources.store import SnapshotStore
@@ -27,6 +30,10 @@ COMMANDS = (
     refresh_log,
     stored_copies,
     expired_copies,
+    stored_editions,
+    expired_editions,
+    verify_delivery,
+    mend_transfer,
     import_transfer,
     rejected_records,
     release_for_research,
@@ -42,6 +49,7 @@ def _secret_in(path: str) -> bytes:
 _ARGUMENTS = {
     "source_dir": ("source_dir", {"help": "the folder that holds each source table as <table>.<format>"}),
     "transfer_dir": ("transfer_dir", {"help": "the dated folder of a received transfer"}),
+    "delivery_dir": ("delivery_dir", {"help": "a dated transfer folder, or the folder of the assessment extracts"}),
     "target_dir": ("target_dir", {"help": "where the tables are kept"}),
     "release_dir": ("release_dir", {"help": "where the release is kept"}),
     "key_dir": ("key_dir", {"help": "where the table from tokens to source ids is kept"}),
@@ -49,7 +57,8 @@ _ARGUMENTS = {
     "lookup": ("lookup", {"help": "visit_month, referral_id or org_id"}),
     "value": ("value", {"nargs": "?", "help": "left out, it finds the rows that have none"}),
     "secret": ("--secret-file", {"dest": "secret", "type": _secret_in, "required": True, "metavar": "FILE"}),
-    "keep": ("--keep", {"type": int, "default": 1, "help": "the published copies to keep of each dataset"}),
+    "keep": ("--keep", {"type": int, "default": 1, "help": "how many copies of each dataset, or deliveries, to keep"}),
+    "summary": ("--summary", {"default": TRANSFER_SUMMARY, "help": "for the extracts of a day: row_counts_<date>"}),
     "export_dir": ("--export-dir", {"help": "where the files are written"}),
     "delivery": ("--delivery", {"type": int, "required": True, "help": "the number of the delivery"}),
 }

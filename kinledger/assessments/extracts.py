@@ -1,6 +1,7 @@
 """Handing the assessment store to its two consumers: a file recipient and a staging area."""
 
 import json
+from contextlib import nullcontext
 from datetime import date
 from functools import partial
 
@@ -18,6 +19,7 @@ from kinledger.assessments.documents import all_forms, kept_forms
 from kinledger.assessments.ratings import DOMAINS, flat_ratings
 from kinledger.operators.skew import repeated, salted_join
 from kinledger.operators.summaries import row_counts
+from kinledger.plans.attempts import attempting
 from kinledger.plans.exports import export_once
 from kinledger.plans.parallel import in_parallel
 from kinledger.plans.run import Builder, Run
@@ -41,6 +43,7 @@ def write_extracts(run: Run, export_dir: str) -> DataFrame:
     """Write the six extracts to `<export_dir>/assessments`, then their row counts, which are also returned.
 
     Until those counts are written, a run with the same present time and sources keeps the extracts that are done.
+    A run with a target also logs its steps there, and refuses a source table that has lost a field.
     """
     delivery, summary = extract_delivery(run.spark, export_dir), counts_name(run.as_of.date())
     versions = [run.sources.version(table) for table in ("case_documents", "assessment_forms")]
@@ -57,9 +60,9 @@ def write_extracts(run: Run, export_dir: str) -> DataFrame:
         "assessment_providers": therapy_providers,
         **{domain: partial(_kept_ratings, domain=domain) for domain in DOMAINS},
     }
-    with run.sharing():
+    with attempting(run, "extracts", ()) if run.target_dir else nullcontext(), run.sharing():
         receipts = in_parallel(run.spark, {name: partial(write, name, build) for name, build in builders.items()})
-    return delivery.summarize(summary, receipts).select("table_name", "row_count")
+        return delivery.summarize(summary, receipts).select("table_name", "row_count")
 
 
 def _kept_ratings(run: Run, domain: str) -> DataFrame:

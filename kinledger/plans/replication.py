@@ -69,7 +69,10 @@ class Replica:
         with run.journal.step(name) as step:
             note_reads([table])
             held, token = run.store.current(name), run.sources.tokens.get(table)
-            is_unchanged = run.has_built(held) if token is None else held and held.inputs.get(table) == token
+            if token is None:
+                is_unchanged = run.has_built(name, held)
+            else:
+                is_unchanged = held and held.inputs.get(table) == token and run.store.is_whole(name, held)
             if is_unchanged:
                 step.outcome = "kept"
                 return held

@@ -164,9 +164,9 @@ class Run(Workspace):
         """The versions of source tables, if this run follows them."""
         return {table: self.version_of(table) for table in sorted(tables)} if self.version_of else {}
 
-    def has_built(self, stored: Version | None) -> bool:
-        """Whether this run stored that, from source tables that are known to be unchanged if it follows them."""
-        if not stored or stored.run_id != self.run_id:
+    def has_built(self, name: str, stored: Version | None) -> bool:
+        """Whether this run stored that, it is still whole, and its source tables are unchanged if it follows them."""
+        if not stored or stored.run_id != self.run_id or not self.store.is_whole(name, stored):
             return False
         versions = self.inputs_of(stored.inputs)
         return all(version is not None and version == stored.inputs[table] for table, version in versions.items())
@@ -222,7 +222,7 @@ class Run(Workspace):
     def _store(self, dataset: Dataset) -> tuple[Version, DataFrame]:
         with self.journal.step(dataset.name) as step:
             current = self.store.current(dataset.name)
-            if self.has_built(current):
+            if self.has_built(dataset.name, current):
                 step.outcome = "kept"
                 note_reads(current.inputs)
                 return current, self.store.read(dataset.name, current).drop(REFRESHED_AT)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
@@ -38,29 +38,30 @@ class Dialect:
     def _options(self, **changes) -> dict:
         return _OPTIONS | {"sep": self.separator, "timeZone": self.time_zone} | changes
 
-    def write(self, rows: DataFrame, path: str, order: Sequence = ()) -> int:
-        """Write a new folder and return the number of records, counted as they are written.
+    def write(self, rows: DataFrame, path: str, order: Sequence = ()) -> tuple[int, str]:
+        """Write a new folder and return the number of records and their checksum, both taken as they are written.
 
         With an `order`, the part files are in that order when taken by name.
         """
         written = Observation()
         ordered = rows.orderBy(*order) if order else rows
-        zoned = ordered.withColumns({name: as_instant(F.col(name)) for name in _timestamp_columns(rows.schema)})
-        zoned.observe(written, F.count("*").alias("records")).write.options(**self._options()).csv(path)
-        return written.get["records"]
+        observed = ordered.observe(written, F.count("*").alias("records"), checksum_of(rows.columns).alias("checksum"))
+        zoned = observed.withColumns({name: as_instant(F.col(name)) for name in _timestamp_columns(rows.schema)})
+        zoned.write.options(**self._options()).csv(path)
+        return written.get["records"], written.get["checksum"]
 
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         """The rows that were written. A record that does not fit their schema fails the read."""
         return self._load(spark, path, schema, mode="FAILFAST")
 
-    def parse(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    def parse(self, spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
         """One row per record of files that may be damaged. Store all its columns, or Spark checks only those in use.
 
         A record with too few or too many fields, or with one that is not of its column's type, has its `RAW_TEXT` and
         `FILE_NAME`. So has a header other than the schema's, since the fields below it cannot be trusted.
         """
         with_raw_text = StructType([*schema, StructField(RAW_TEXT, StringType())])
-        records = self._load(spark, path, with_raw_text, header=False, columnNameOfCorruptRecord=RAW_TEXT)
+        records = self._load(spark, path, with_raw_text, header=False, columnNameOfCorruptRecord=RAW_TEXT, **options)
         origin = F.when(F.col(RAW_TEXT).isNotNull(), F.col("_metadata.file_name"))
         marked = records.withColumns({RAW_TEXT: F.regexp_replace(RAW_TEXT, r"^\n+|\n\z", ""), FILE_NAME: origin})
         return marked.where(~F.col(RAW_TEXT).eqNullSafe(self.separator.join(schema.names)))
@@ -73,5 +74,14 @@ class Dialect:
         return reader.csv(path, zoned).withColumns({name: from_instant(F.col(name)) for name in times})
 
 
+def checksum_of(columns: Sequence[str]) -> Column:
+    """The sum of the rows' 64-bit hashes, as text. It is independent of their order, and finds accidents, not forgery.
+
+    Spark's hash skips nulls, so whether each value is null is hashed as well.
+    """
+    hashed = F.xxhash64(*columns, *map(F.isnull, columns))
+    return F.coalesce(F.sum(hashed.cast("decimal(20)")).cast("string"), F.lit("0"))
+
+
 def _timestamp_columns(schema: StructType) -> list[str]:
     return [field.name for field in schema if isinstance(field.dataType, TimestampNTZType)]

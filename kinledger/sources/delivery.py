@@ -30,7 +30,8 @@ class Receipt:
     """One whole edition of an output, in `folder` below the delivery's.
 
     `made_from` identifies its contents, so that a restarted job knows them for done. A summary `lists` the number of
-    the receipt of each output that it counted.
+    the receipt of each output that it counted. Its `size` in bytes shows at once if a file was lost or cut short, and
+    the `checksum` of its rows shows any other change on reading them.
     """
 
     number: int
@@ -40,6 +41,9 @@ class Receipt:
     written_at: str
     made_from: str | None
     lists: dict[str, int]
+    separator: str = ","
+    size: int | None = None
+    checksum: str | None = None
 
 
 class Delivery:
@@ -71,13 +75,23 @@ class Delivery:
     def path(self, receipt: Receipt) -> str:
         return f"{self.folder}/{receipt.folder}"
 
+    def is_whole(self, receipt: Receipt) -> bool:
+        """Whether an edition still has all its bytes. No file is opened."""
+        return self._files.has_size(self.path(receipt), receipt.size)
+
     def read(self, receipt: Receipt) -> DataFrame:
         """An edition as the rows that were written."""
         return self.dialect.read(self.spark, self.path(receipt), StructType.fromDDL(receipt.columns))
 
     def write(self, output: str, rows: DataFrame, order: Sequence = (), made_from: str | None = None) -> Receipt:
         """Write the next edition of an output and make it current."""
-        return self._write(output, rows, order, made_from, {})
+        return self._publish(output, self._draft(output, rows, order, made_from, {}))
+
+    def write_again(self, output: str, receipt: Receipt, rows: DataFrame, order: Sequence = ()) -> Receipt | None:
+        """Replace a damaged edition. The new one becomes current only if it has the very rows of the receipt."""
+        again = self._draft(output, rows, order, receipt.made_from, {})
+        is_same = again.records == receipt.records and receipt.checksum in (None, again.checksum)
+        return self._publish(output, again) if is_same else None
 
     def summarize(self, summary: str, receipts: Mapping[str, Receipt]) -> DataFrame:
         """Complete the delivery of these editions, and return their rows of the summary.
@@ -87,18 +101,21 @@ class Delivery:
         listed = self.listed_by(summary)
         if (merged := listed | dict(receipts)) != listed:
             numbers = {output: receipt.number for output, receipt in merged.items()}
-            self._write(summary, self._summary_rows(merged), (), None, numbers)
+            self._publish(summary, self._draft(summary, self._summary_rows(merged), (), None, numbers))
         return self._summary_rows(receipts)
 
     def _summary_rows(self, receipts: Mapping[str, Receipt]) -> DataFrame:
         rows = [(name, r.records, datetime.fromisoformat(r.written_at), r.folder) for name, r in receipts.items()]
         return literal_frame(self.spark, rows, SUMMARY_SCHEMA)
 
-    def _write(self, output: str, rows: DataFrame, order: Sequence, made_from: str | None, lists: dict) -> Receipt:
+    def _draft(self, output: str, rows: DataFrame, order: Sequence, made_from: str | None, lists: dict) -> Receipt:
         number = self.editions(output) + 1
         folder = f"{output}/{number:04d}-{uuid4().hex[:12]}"
-        records = self.dialect.write(rows, f"{self.folder}/{folder}", order)
+        records, checksum = self.dialect.write(rows, f"{self.folder}/{folder}", order)
+        columns, size = rows.schema.toNullable().toDDL(), self._files.size(f"{self.folder}/{folder}")
         now = datetime.now(UTC).replace(tzinfo=None).isoformat()
-        receipt = Receipt(number, folder, records, rows.schema.toNullable().toDDL(), now, made_from, lists)
-        self._files.create_text(self._receipt_path(output, number), json.dumps(asdict(receipt)))
+        return Receipt(number, folder, records, columns, now, made_from, lists, self.dialect.separator, size, checksum)
+
+    def _publish(self, output: str, receipt: Receipt) -> Receipt:
+        self._files.create_text(self._receipt_path(output, receipt.number), json.dumps(asdict(receipt)))
         return receipt

@@ -37,6 +37,10 @@ class Files:
         system, located = self._locate(path)
         return system.getContentSummary(located).getLength()
 
+    def has_size(self, path: str, size: int | None) -> bool:
+        """Whether the path exists and holds so many bytes, or any number for None."""
+        return self.exists(path) and size in (None, self.size(path))
+
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
         system, located = self._locate(pattern)

@@ -32,7 +32,8 @@ class Version:
     """One published state of a table. `folders` maps each partition to its folder below the table's.
 
     `layout` records how a table's writer assigns rows to partitions, which must not change over the table's life.
-    `copy` names the folder that was written for this version, and `inputs` the state of each source that went into it.
+    `copy` names the folder of `size` bytes that was written for this version, and `inputs` the state of each source
+    that went into it.
     """
 
     number: int
@@ -42,6 +43,7 @@ class Version:
     layout: str
     copy: str = ""
     inputs: Inputs = field(default_factory=dict)
+    size: int | None = None
 
     def copies(self) -> set[str]:
         """The names of all copies that it is made of."""
@@ -74,6 +76,10 @@ class SnapshotStore:
     def current(self, table: str) -> Version | None:
         return next(self.history(table), None)
 
+    def is_whole(self, table: str, version: Version) -> bool:
+        """Whether a version's copy still has all its bytes. One that lost a file would just read as fewer rows."""
+        return self._files.has_size(f"{self.data_folder(table)}/{version.copy}", version.size)
+
     def paths(self, table: str, version: Version, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that hold a version of the table, or some of its partitions if it has any."""
         wanted = version.folders.keys() if partitions is None else version.folders.keys() & {*partitions, _WHOLE_TABLE}
@@ -112,7 +118,8 @@ class SnapshotStore:
                 writer.parquet(own.path)
                 folders = {_WHOLE_TABLE: f"data/{copy}"}
         schema = StructType([column for column in rows.schema if column.name != PARTITION])
-        return Draft(self, table, Version(number, run_id, schema, folders, layout, copy, dict(inputs or {})), own)
+        version = Version(number, run_id, schema, folders, layout, copy, dict(inputs or {}), self._files.size(own.path))
+        return Draft(self, table, version, own)
 
     def publish(
         self, table: str, rows: DataFrame, run_id: str, check: Callable[[DataFrame], None] | None = None

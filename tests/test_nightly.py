@@ -17,6 +17,7 @@ from kinledger.plans.nightly import over_snapshots
 from kinledger.plans.parallel import JobError, in_parallel
 from kinledger.plans.replication import ALLOW_LIST
 from kinledger.plans.run import DEFAULT_AS_OF, REFRESHED_AT, MissingTargetError, Run
+from kinledger.plans.verification import verify_delivery
 from kinledger.sources.store import SnapshotStore
 from kinledger.sources.tables import Sources
 from kinledger.sql_definitions import definition
@@ -121,6 +122,11 @@ def test_the_recipient_gets_back_every_dataset_with_its_types(spark, nights, tmp
         assert_same_table(recipient.read(dataset.name), sender.read(dataset.name).drop(REFRESHED_AT))
 
 
+def test_kept_and_new_exports_all_have_the_checksums_of_their_receipts(spark, nights):
+    found = verify_delivery(spark, str(nights.target / "exports" / "2025-01-01"))
+    assert by_key(found, "table_name", "status") == {each.name: "intact" for each in TRANSFER_DATASETS}
+
+
 def test_the_command_line_shows_the_log(spark, nights, tmp_path):
     main(["refresh_log", str(nights.target), "--output", str(tmp_path / "log")])
     assert spark.read.parquet(str(tmp_path / "log")).count() == len(nights.steps) == 2 * 59
