@@ -6,11 +6,13 @@
 
 Every way to edit the turns so far has its own LR stack, and all stacks share one graph (Tomita, "Efficient parsing for
 natural language", 1986). Stacks with equal tops are merged, and of two edges from one top to equal states only that
-with the least (cost, audit) stays. So the graph has at most four tops, and the time is linear in the turns.
+with the least (cost, audit) stays. So the graph has at most four tops, and the time is linear in the turns. Nothing
+below the tops ever changes, so conversations that open alike grow their stacks on one remembered graph.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import NamedTuple
 
 # The states of the LR(0) automaton, each named by what it has just read.
@@ -32,6 +34,9 @@ ENTRIES = {START: "", SYSTEM: "s", USER: "u", EXCHANGES: "ua"}
 NEW_ROLES = {"u": "user", "a": "assistant"}
 # The letter that stands for each fault of a turn.
 FAULTS = {"blank": "b", "duplicate": "d", "truncated": "t"}
+_MUST_GO = (FAULTS["blank"], FAULTS["duplicate"])
+# A worker remembers the graphs of so many openings, of up to so many turns. Neither number changes a result.
+_OPENINGS, _OPENING_TURNS = 2048, 12
 
 
 @dataclass(frozen=True)
@@ -119,24 +124,53 @@ class _Tops(dict[int, _Node]):
         return self.advanced(Repair(), insertions).advanced(Repair(), insertions)
 
 
-def cheapest_repairs(initials: str, faults: str, entry: int, costs: EditCosts) -> dict[int, Repair]:
-    """The least (cost, audit) that takes some turns from the top `entry` to each other top, and to `ACCEPTED`.
+class _Turn(NamedTuple):
+    """What the parser knows of a turn that may stay. All turns that must go are alike to it, and are None."""
 
-    Turns are given by the initial of their role and the letter of their fault. Only on the way to `ACCEPTED` is
-    anything inserted after the last, so the repairs of consecutive runs of turns fit together in just one way.
-    """
+    role: str
+    is_truncated: bool
+
+
+class _Place(NamedTuple):
+    """The tops right after some turns, and those that are `ready` for the next once any insertions are made."""
+
+    tops: _Tops
+    ready: _Tops
+
+    def after(self, turn: _Turn | None, costs: EditCosts) -> "_Place":
+        shifts = []
+        if turn:
+            penalty = costs.truncated if turn.is_truncated else 0
+            reroled = (Repair(penalty + costs.rerole, "R", new) for new in NEW_ROLES if new != turn.role)
+            shifts = [Repair(penalty, "K", turn.role), *reroled]
+        tops = self.ready.advanced(Repair(costs.delete, "D"), shifts)
+        return _Place(tops, tops.with_insertions(costs))
+
+
+@lru_cache(maxsize=_OPENINGS)
+def _after_opening(turns: tuple[_Turn | None, ...], entry: int, costs: EditCosts) -> _Place:
+    if turns:
+        return _after_opening(turns[:-1], entry, costs).after(turns[-1], costs)
     tops = _Tops()
     tops.merge(START, None, Repair())
     for role in ENTRIES[entry]:
         (top,), tops = tops.values(), _Tops()
         tops.push(top, role, Repair())
-    for role, fault in zip(initials, faults, strict=True):
-        shifts = []
-        if fault not in (FAULTS["blank"], FAULTS["duplicate"]):
-            penalty = costs.truncated if fault == FAULTS["truncated"] else 0
-            reroled = (Repair(penalty + costs.rerole, "R", new) for new in NEW_ROLES if new != role)
-            shifts = [Repair(penalty, "K", role), *reroled]
-        tops = tops.with_insertions(costs).advanced(Repair(costs.delete, "D"), shifts)
-    finished = tops.with_insertions(costs)
-    accepted = min(finished[state].best() for state in _ACCEPTING if state in finished)
-    return {state: node.best() for state, node in tops.items()} | {ACCEPTED: accepted}
+    return _Place(tops, tops.with_insertions(costs))
+
+
+def cheapest_repairs(initials: str, faults: str, entry: int, costs: EditCosts) -> dict[int, Repair]:
+    """The least (cost, audit) that takes some turns from the top `entry` to each other top, and to `ACCEPTED`.
+
+    Turns are given by the initial of their role and the letter of their fault. Only on the way to `ACCEPTED` is
+    anything inserted after the last, so the repairs of consecutive runs of turns fit together in just one way.
+    """
+    turns = tuple(
+        None if fault in _MUST_GO else _Turn(role, fault == FAULTS["truncated"])
+        for role, fault in zip(initials, faults, strict=True)
+    )
+    place = _after_opening(turns[:_OPENING_TURNS], entry, costs)
+    for turn in turns[_OPENING_TURNS:]:
+        place = place.after(turn, costs)
+    accepted = min(place.ready[state].best() for state in _ACCEPTING if state in place.ready)
+    return {state: node.best() for state, node in place.tops.items()} | {ACCEPTED: accepted}

@@ -6,6 +6,7 @@ from itertools import product
 
 import pytest
 
+from kinledger.llm.repair import parser
 from kinledger.llm.repair.conversations import repair_conversations
 from kinledger.llm.repair.parser import ACCEPTED, START, EditCosts, cheapest_repairs
 from tests.llm.corpus import frame, with_clashing_columns
@@ -47,6 +48,19 @@ def test_the_parser_finds_the_least_of_all_scripts(costs):
         assert found == by_trying_every_script(initials, faults, costs)
 
 
+def test_remembered_openings_change_no_repair(monkeypatch):
+    rng = random.Random(3)
+    cases = [
+        (("ua" * length)[:length], "".join(rng.choices("------tbd", k=length)), entry, costs)
+        for length in [*range(20)] * 4
+        for entry in parser.ENTRIES
+        for costs in (EditCosts(), EditCosts(4, 3, 1, 0))
+    ]
+    on_shared_graphs = [cheapest_repairs(*case) for case in cases]
+    monkeypatch.setattr(parser, "_after_opening", parser._after_opening.__wrapped__)
+    assert on_shared_graphs == [cheapest_repairs(*case) for case in cases]
+
+
 def test_a_worked_example(spark):
     said = [("system", "Be brief."), *(("user", text) for text in ("Hi!", "Hi!", "Hello.", "", "And"))]
     repairs = repair_conversations(frame(spark, [(1, 2 * place, *turn) for place, turn in enumerate(said)], TURNS))
