@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from kinledger import jobs
 from kinledger.curated.lookups import SEARCHABLE_SNAPSHOTS, look_up
 from kinledger.plans.attempts import refresh_log
+from kinledger.plans.changes import apply_changes, export_changes
 from kinledger.plans.editions import expired_editions, stored_editions
 from kinledger.plans.exports import TRANSFER_SUMMARY
 from kinledger.plans.imports import import_transfer, rejected_records
+from kinledger.plans.nights import dataset_freshness
 from kinledger.plans.parallel import JobError
 from kinledger.plans.replication import from_replica
 from kinledger.plans.retention import expired_copies, stored_copies
@@ -28,6 +30,7 @@ from kinledger.sources.tables import Sources
 COMMANDS = (
     look_up,
     refresh_log,
+    dataset_freshness,
     stored_copies,
     expired_copies,
     stored_editions,
@@ -36,6 +39,8 @@ COMMANDS = (
     mend_transfer,
     import_transfer,
     rejected_records,
+    export_changes,
+    apply_changes,
     release_for_research,
 )
 
@@ -50,6 +55,9 @@ _ARGUMENTS = {
     "source_dir": ("source_dir", {"help": "the folder that holds each source table as <table>.<format>"}),
     "transfer_dir": ("transfer_dir", {"help": "the dated folder of a received transfer"}),
     "delivery_dir": ("delivery_dir", {"help": "a dated transfer folder, or the folder of the assessment extracts"}),
+    "summary_dir": ("summary_dir", {"help": "<date>/transfer_summary, or assessments/row_counts_<date>"}),
+    "changes_dir": ("changes_dir", {"help": "the folder of the changes from one delivery to another"}),
+    "since": ("--since", {"help": "the summary folder of the delivery that the recipient holds; else all is sent"}),
     "target_dir": ("target_dir", {"help": "where the tables are kept"}),
     "release_dir": ("release_dir", {"help": "where the release is kept"}),
     "key_dir": ("key_dir", {"help": "where the table from tokens to source ids is kept"}),

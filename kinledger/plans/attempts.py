@@ -2,7 +2,7 @@
 
     <target>/_attempts/<job>/<number>.json      the attempt's run id, its present time, and the versions it set out from
     <target>/_attempts/<job>/<number>.steps     what became of each step, one JSON document per line
-    <target>/_attempts/<job>/<number>.finished  written once all of its steps have succeeded
+    <target>/_attempts/<job>/<number>.finished  the versions that it left, written once all of its steps have succeeded
 """
 
 import json
@@ -32,6 +32,14 @@ class Attempt:
     base: dict[str, int]
 
 
+@dataclass(frozen=True)
+class Result:
+    """The version that each table had when a refresh with the present time `as_of` finished."""
+
+    as_of: str
+    versions: dict[str, int]
+
+
 class Attempts:
     """The attempts of all jobs that refresh one store."""
 
@@ -45,7 +53,7 @@ class Attempts:
     def last_number(self, job: str) -> int:
         return self._files.last_number(partial(self._path, job))
 
-    def record(self, job: str, number: int, ending: str, documents: Iterable[dict] = ()) -> None:
+    def record(self, job: str, number: int, ending: str, documents: Iterable[dict]) -> None:
         self._files.create_text(self._path(job, number, ending), "\n".join(map(json.dumps, documents)))
 
     def unfinished(self, job: str) -> Attempt | None:
@@ -56,6 +64,12 @@ class Attempts:
         record = json.loads(self._files.read_text(self._path(job, last)))
         return Attempt(*(record[field.name] for field in fields(Attempt)))
 
+    def last_result(self, job: str) -> Result | None:
+        """That of the job's last finished attempt, however many have been stopped since."""
+        marks = (self._path(job, number, "finished") for number in range(self.last_number(job), 0, -1))
+        record = next(map(self._files.read_text, filter(self._files.exists, marks)), None)
+        return Result(**json.loads(record)) if record else None
+
     def all_unfinished(self) -> list[Attempt]:
         return list(filter(None, map(self.unfinished, self._files.names(f"{self.folder}/*"))))
 
@@ -67,13 +81,17 @@ def attempting(run: Run, job: str, tables: Iterable[str]) -> Iterator[Attempt]:
     After a finished refresh everything is built again. After a stopped one with the same present time, a run that was
     not given an id takes over its id, and so keeps each of its steps whose own source tables have not changed since.
     """
-    attempts = Attempts(run.store)
+    attempts, tables = Attempts(run.store), list(tables)
+
+    def versions() -> dict[str, int]:
+        return {table: version.number for table in tables if (version := run.store.current(table))}
+
     if stopped := attempts.unfinished(job):
         base = stopped.base
         if stopped.as_of == run.as_of.isoformat() and not run.is_named:
             run.run_id = stopped.run_id
     else:
-        base = {table: version.number for table in tables if (version := run.store.current(table))}
+        base = versions()
     run.follow_sources()
     attempt, number = Attempt(run.run_id, run.as_of.isoformat(), base), attempts.last_number(job) + 1
     attempts.record(job, number, "json", [asdict(attempt)])
@@ -82,7 +100,7 @@ def attempting(run: Run, job: str, tables: Iterable[str]) -> Iterator[Attempt]:
     finally:
         heading = {"job": job, "attempt": number, "run_id": attempt.run_id, "as_of": attempt.as_of}
         attempts.record(job, number, "steps", [heading | asdict(step) for step in list(run.journal.steps.values())])
-    attempts.record(job, number, "finished")
+    attempts.record(job, number, "finished", [asdict(Result(attempt.as_of, versions()))])
 
 
 def refresh_log(spark: SparkSession, target_dir: str) -> DataFrame:

@@ -40,8 +40,8 @@ def export_once(
 ) -> Receipt:
     """Write an output, unless it was already made from the very same contents and none of its files is lost."""
     with run.journal.step(export_name(output)) as step:
-        contents, receipt = made_from(), delivery.receipt(output)
-        if contents and receipt and receipt.made_from == contents and delivery.is_whole(receipt):
+        contents = made_from()
+        if receipt := delivery.finished(output, contents):
             step.outcome = "kept"
             return receipt
         return delivery.write(output, rows(), order, contents)

@@ -20,6 +20,7 @@ from kinledger.plans.replication import ALLOW_LIST, Replica, replica_name
 from kinledger.plans.run import Run
 from kinledger.sources.scratch import session_folder
 
+NIGHTLY_JOB = "nightly"
 _CURATED = (*snapshots.CURATED_SNAPSHOTS, snapshots.repeated_locations)
 # The tables that a night stores in each layer.
 STORED_LAYERS = {
@@ -71,7 +72,7 @@ def nightly_delivery(spark: SparkSession, source_dir: str, export_dir: str | Non
     """
     run = Run(spark, source_dir, **options)
     run.require_target()
-    with attempting(run, "nightly", [table for tables in STORED_LAYERS.values() for table in tables]):
+    with attempting(run, NIGHTLY_JOB, [table for tables in STORED_LAYERS.values() for table in tables]):
         replica, transfer = Replica(run), dated_transfer(run, export_dir)
         reporting = over_snapshots(replica.reader())
         reporting.will_publish(TRANSFER_DATASETS)

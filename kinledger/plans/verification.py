@@ -54,7 +54,7 @@ def verify_delivery(spark: SparkSession, delivery_dir: str, summary: str = TRANS
 
     It changes nothing and needs only the folder, so a recipient can run it too.
     """
-    findings = _findings(spark, delivery_dir, _listed(Delivery(spark, delivery_dir, Dialect()), summary))
+    findings = _findings(spark, delivery_dir, listed_outputs(Delivery(spark, delivery_dir, Dialect()), summary))
     return literal_frame(spark, list(findings.values()), FINDING_SCHEMA)
 
 
@@ -66,7 +66,7 @@ def mend_transfer(spark: SparkSession, delivery_dir: str, target_dir: str) -> Da
     if the target no longer holds exactly its rows. Started again after a stop, it mends what is still listed as it was.
     """
     transfer, store = Delivery(spark, delivery_dir, TRANSFER_DIALECT), SnapshotStore(spark, target_dir)
-    listed = _listed(transfer, TRANSFER_SUMMARY)
+    listed = listed_outputs(transfer, TRANSFER_SUMMARY)
     findings = _findings(spark, delivery_dir, listed)
     damaged = [each for each in TRANSFER_DATASETS if each.name in findings and findings[each.name].is_damaged]
     exports = {each.name: partial(_export_again, store, transfer, each, listed[each.name]) for each in damaged}
@@ -77,17 +77,19 @@ def mend_transfer(spark: SparkSession, delivery_dir: str, target_dir: str) -> Da
     return literal_frame(spark, report, f"{FINDING_SCHEMA}, mended boolean")
 
 
-def _listed(delivery: Delivery, summary: str) -> dict[str, Receipt]:
+def listed_outputs(delivery: Delivery, summary: str) -> dict[str, Receipt]:
+    """The editions that a summary counted. A delivery without one is refused."""
     if not (listed := delivery.listed_by(summary)):
         raise TransferError(f"{delivery.folder} has no {summary}, so it is not complete")
     return listed
 
 
 def _findings(spark: SparkSession, delivery_dir: str, listed: Mapping[str, Receipt]) -> dict[str, Finding]:
-    return in_parallel(spark, {name: partial(_examine, spark, delivery_dir, name, listed[name]) for name in listed})
+    return in_parallel(spark, {name: partial(examine, spark, delivery_dir, name, listed[name]) for name in listed})
 
 
-def _examine(spark: SparkSession, delivery_dir: str, output: str, receipt: Receipt) -> Finding:
+def examine(spark: SparkSession, delivery_dir: str, output: str, receipt: Receipt) -> Finding:
+    """What one pass over an edition's files shows, as `verify_delivery` reports it."""
     path, schema = f"{delivery_dir.rstrip('/')}/{receipt.folder}", StructType.fromDDL(receipt.columns)
     if not Files(spark).names(f"{path}/[^._]*"):
         return Finding(output, receipt.records)

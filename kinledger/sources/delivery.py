@@ -79,6 +79,11 @@ class Delivery:
         """Whether an edition still has all its bytes. No file is opened."""
         return self._files.has_size(self.path(receipt), receipt.size)
 
+    def finished(self, output: str, made_from: str | None) -> Receipt | None:
+        """The current edition, if it was made from the very same contents and none of its files is lost."""
+        receipt = self.receipt(output)
+        return receipt if made_from and receipt and receipt.made_from == made_from and self.is_whole(receipt) else None
+
     def read(self, receipt: Receipt) -> DataFrame:
         """An edition as the rows that were written."""
         return self.dialect.read(self.spark, self.path(receipt), StructType.fromDDL(receipt.columns))
