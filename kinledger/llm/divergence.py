@@ -48,9 +48,9 @@ def audit_sources(
     all values are 0. Texts are used whole, repeated rows count again, other columns are ignored, and no rows give none.
     """
     with Scratch(documents.sparkSession) as scratch:
-        shares = scratch.stage(_shares(documents, min_documents, cell or CellSize(), scratch))
+        shares, sources = _shares(documents, min_documents, cell or CellSize(), scratch)
         typical = shares.where("p > q").selectExpr(*GROUP, "term AS item", "(p - q) * (p - q) div (p + q) AS value")
-        pairs = _ranked(_pair_divergences(shares), "pair")
+        pairs = _ranked(_pair_divergences(shares, sources), "pair")
         return kept(pairs.union(_ranked(typical, "term").where(F.col("rank") <= top_terms)))
 
 
@@ -60,15 +60,16 @@ def _ranked(items: DataFrame, part: str) -> DataFrame:
 
 
 def _share(count: str, total: str) -> Column:
-    """In decimals, since a billion times the count of a common term does not fit into 64 bits."""
-    return F.expr(f"1 + CAST({count} + {_PRIOR} AS decimal(20)) * {_SCALE} div greatest({total} + {_PRIOR} * terms, 1)")
+    """In decimals only where a billion times the count does not fit into 64 bits. Both ways are exact."""
+    uses, scaled = f"({count} + {_PRIOR})", f"{_SCALE}L div greatest({total} + {_PRIOR} * terms, 1)"
+    return F.expr(f"1 + IF({uses} <= {2**63 // _SCALE}, {uses} * {scaled}, CAST({uses} AS decimal(20)) * {scaled})")
 
 
-def _shares(documents: DataFrame, min_documents: int, cell: CellSize, scratch: Scratch) -> DataFrame:
-    """A row for each kept term that a source uses, with its share `p` there and `q` in the language.
+def _shares(documents: DataFrame, min_documents: int, cell: CellSize, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """A row for each kept term that a source uses, and a row for each source.
 
-    The term has a `place` in its `term_block`. A source that uses none of a block has one row without a term, and
-    `unseen` is its share of every term that it does not use.
+    The term has its share `p` there and `q` in the language, and a `place` in its `term_block`. The source has the
+    extent of its cube, and its share of every term that it does not use as `unseen`.
     """
     counts = scratch.stage(term_counts(documents))
     spread = counts.groupBy("lang", "term").agg(F.sum("count").alias("total"), F.sum("documents").alias("documents"))
@@ -83,11 +84,11 @@ def _shares(documents: DataFrame, min_documents: int, cell: CellSize, scratch: S
     used = scratch.stage(counts.drop("documents").join(placed, ["lang", "term"]))
 
     sized = groups.join(used.groupBy(*GROUP).agg(F.sum("count").alias("uses")), list(GROUP), "left").fillna(0, "uses")
-    sliced = join_stored(sized, cubes, ["cube"], spread_by="source")
-    sliced = sliced.withColumn("term_block", F.explode(F.sequence(F.lit(0), F.col("term_blocks") - 1)))
-    shares = {"p": _share("count", "uses"), "unseen": _share("0", "uses")}
-    weighed = sliced.join(used, list(_SLICE), "left").withColumns(shares)
-    return weighed.select(*_SLICE, "source_blocks", "terms", "term", "place", "q", *shares)
+    sources = scratch.stage(join_stored(sized, cubes, ["cube"], spread_by="source"))
+    group = F.xxhash64(*GROUP).alias("group")
+    weighed = join_stored(used.select("*", group), sources.select(group, "uses", "terms"), ["group"], spread_by="term")
+    shares = weighed.select(*_SLICE, "term", "place", "q", _share("count", "uses").alias("p"))
+    return shares, sources.select(*GROUP, "source_blocks", "term_blocks", "terms", _share("0", "uses").alias("unseen"))
 
 
 def _cubes(vocabulary: DataFrame, groups: DataFrame, cell: CellSize) -> DataFrame:
@@ -101,12 +102,12 @@ def _cubes(vocabulary: DataFrame, groups: DataFrame, cell: CellSize) -> DataFram
     )
 
 
-def _pair_divergences(shares: DataFrame) -> DataFrame:
+def _pair_divergences(shares: DataFrame, sources: DataFrame) -> DataFrame:
     """Only the cells on and above the diagonal are computed, and each sum is then given to both of its sources."""
-    entries = F.expr("collect_list(struct(place, int(p) AS p)) FILTER (WHERE place IS NOT NULL) AS entries")
-    slices = shares.groupBy(*_SLICE, "source_blocks", "terms", "unseen").agg(entries)
-    copies = slices.selectExpr(
-        "* EXCEPT (entries)",
+    filled = shares.groupBy(*_SLICE).agg(F.expr("collect_list(struct(place, int(p) AS p)) AS entries"))
+    slices = sources.withColumn("term_block", F.explode(F.sequence(F.lit(0), F.col("term_blocks") - 1)))
+    copies = slices.join(filled, list(_SLICE), "left").selectExpr(
+        "* EXCEPT (entries, term_blocks)",
         "entries.place AS places",
         "entries.p AS shares",
         "pmod(xxhash64(source), source_blocks) AS own_block",

@@ -70,8 +70,9 @@ def test_every_pair_is_summed_from_several_small_cells(spark, monkeypatch):
     assert cells >= 6
 
 
-def test_shares_stay_exact_for_counts_of_a_huge_corpus(spark):
-    count, total, terms = 10**13 + 7, 3 * 10**14 + 1, 10**8
+@pytest.mark.parametrize("count", [2**63 // 10**9 - 2, 2**63 // 10**9 - 1, 10**13 + 7])
+def test_shares_stay_exact_for_counts_of_a_huge_corpus(spark, count):
+    total, terms = 3 * 10**14 + 1, 10**8
     row = frame(spark, [(count, total, terms)], "count long, total long, terms long")
     assert row.select(divergence._share("count", "total")).first()[0] == 1 + 10**9 * (count + 2) // (total + 2 * terms)
 
