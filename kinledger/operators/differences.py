@@ -1,11 +1,13 @@
 """The difference between two states of a table that has no key and may repeat rows, and applying it.
 
-From one night to the next nearly all rows stay as they are. So only digests of the rows are compared at first, and
-while the changed digests are few enough to broadcast, no unchanged row is ever shuffled. Beyond that limit all rows are
-grouped. Equal rows are summed before every shuffle, so one that fills a third of a table is no large group.
+From one night to the next nearly all rows stay as they are. So only digests of the rows are compared at first, and a
+broadcast Bloom filter of the changed ones keeps nearly all other rows out of the shuffle. The filter's size is bounded:
+the more changes it holds, the more unchanged rows pass it, and those cancel out when whole rows are compared. Equal
+rows are summed before every shuffle, so one that fills a third of a table is no large group.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +18,10 @@ from kinledger.sources.scratch import Scratch
 
 # How many copies of a row were added, or removed if it is negative.
 CHANGE = "_change"
-_DIGEST = "_digest"
-# A digest takes as much room in a broadcast as this many ids.
-_IDS_PER_DIGEST = 4
+_HASH = "_hash"
+# A word of the filter takes as much room in a broadcast as this many ids.
+_IDS_PER_WORD = 4
+_BITS_PER_ROW = 4
 
 
 def difference(before: DataFrame, after: DataFrame, scratch: Scratch) -> DataFrame:
@@ -28,22 +31,51 @@ def difference(before: DataFrame, after: DataFrame, scratch: Scratch) -> DataFra
     """
     columns = after.columns
     signed = _weighing(before, -1).unionByName(_weighing(after, 1))
-    digests = _summed(signed.select(_digest(columns).alias(_DIGEST), CHANGE))
-    if (changed := _broadcast_if_few(scratch.stage(digests.drop(CHANGE)))) is not None:
-        signed = signed.join(changed, _digest(columns) == F.col(_DIGEST), "left_semi")
-    return _summed(signed).select(*columns, CHANGE)
+    # Together the two hashes make a digest of 96 bits.
+    digests = signed.select(_row_hash(columns).alias(_HASH), F.hash(*_hashed_parts(columns)).alias("_more"), CHANGE)
+    changed = scratch.stage(_summed(digests).select(_HASH))
+    candidates, _ = _RowFilter(changed, columns, scratch).split(signed)
+    return _summed(candidates).select(*columns, CHANGE)
 
 
 def patched(rows: DataFrame, changes: DataFrame, scratch: Scratch) -> DataFrame:
-    """The rows after a `difference` is applied to them. Removing more copies than there are leaves none."""
+    """The rows after a `difference` is applied to them. Removing more copies than there are leaves none.
+
+    Only removals have to meet the rows; what is merely added is appended.
+    """
     columns, changes = rows.columns, scratch.stage(changes)
-    touched, untouched = rows, rows.where("false")
-    if (changed := _broadcast_if_few(changes.select(_digest(columns).alias(_DIGEST)))) is not None:
-        is_changed = _digest(columns) == F.col(_DIGEST)
-        touched, untouched = (rows.join(changed, is_changed, how) for how in ("left_semi", "left_anti"))
-    counted = _summed(_weighing(touched, 1).unionByName(changes))
-    single, several = counted.where(F.col(CHANGE) == 1), counted.where(F.col(CHANGE) > 1)
-    return untouched.unionByName(single.union(repeated(several, F.col(CHANGE))).drop(CHANGE))
+    fewest, most = changes.agg(F.min(CHANGE), F.max(CHANGE)).fillna(0).first()
+    if fewest < 0:
+        hashes = changes.where(F.col(CHANGE) < 0).select(_row_hash(columns).alias(_HASH))
+        removed = _RowFilter(hashes, columns, scratch)
+        (touched, rows), (touching, added) = removed.split(rows), removed.split(changes)
+        changes = added.unionByName(_summed(_weighing(touched, 1).unionByName(touching)))
+    copies = changes.where(F.col(CHANGE) == 1)
+    if fewest < 0 or most > 1:
+        copies = copies.union(repeated(changes.where(F.col(CHANGE) > 1), F.col(CHANGE)))
+    return rows.unionByName(copies.drop(CHANGE))
+
+
+class _RowFilter:
+    """A Bloom filter of row hashes, as a table of 64-bit words. A hash picks one word and a few of its bits."""
+
+    def __init__(self, hashes: DataFrame, columns: Sequence[str], scratch: Scratch):
+        self._size = min(hashes.count() + 1, Limits.of(hashes.sparkSession).broadcast_ids // _IDS_PER_WORD)
+        self._columns = columns
+        self._word = F.pmod(_HASH, F.lit(self._size))
+        bits = (F.expr(f"shiftleft(1L, int(shiftright({_HASH}, {58 - 6 * n}) & 63))") for n in range(_BITS_PER_ROW))
+        self._bits = reduce(lambda left, right: left.bitwiseOR(right), bits)
+        words = hashes.groupBy(self._word.alias("_word")).agg(F.bit_or(self._bits).alias("_bits"))
+        self._words = scratch.stage(words) if self._size else None
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have one of the hashes, and those that cannot. Where nothing may be broadcast, all may."""
+        if not self._size:
+            return rows, rows.where("false")
+        hashed = rows.withColumn(_HASH, _row_hash(self._columns))
+        passes = (self._word == F.col("_word")) & (F.col("_bits").bitwiseAND(self._bits) == self._bits)
+        words = F.broadcast(self._words)
+        return tuple(hashed.join(words, passes, how).drop(_HASH) for how in ("left_semi", "left_anti"))
 
 
 def _weighing(rows: DataFrame, weight: int) -> DataFrame:
@@ -55,12 +87,10 @@ def _summed(signed: DataFrame) -> DataFrame:
     return totals.where(F.col(CHANGE) != 0)
 
 
-def _digest(columns: Sequence[str]) -> Column:
-    """96 bits. Spark's hashes skip nulls, so whether each value is null is hashed as well."""
-    parts = [*columns, *map(F.isnull, columns)]
-    return F.struct(F.xxhash64(*parts).alias("high"), F.hash(*parts).alias("low"))
+def _hashed_parts(columns: Sequence[str]) -> list[Column | str]:
+    """Spark's hashes skip nulls, so whether each value is null is hashed as well."""
+    return [*columns, *map(F.isnull, columns)]
 
 
-def _broadcast_if_few(digests: DataFrame) -> DataFrame | None:
-    fits = digests.count() * _IDS_PER_DIGEST <= Limits.of(digests.sparkSession).broadcast_ids
-    return F.broadcast(digests) if fits else None
+def _row_hash(columns: Sequence[str]) -> Column:
+    return F.xxhash64(*_hashed_parts(columns))

@@ -24,6 +24,7 @@ from tests.comparison import by_key, rows_of
 from tests.interruption import stopping_at
 from tests.outputs import current_edition, file_states, received
 from tests.sample_data import OddTables, write_sources
+from tests.traffic import shuffling
 
 COLUMNS = "n int, a string, b string"
 ONE, TWO, THREE = (1, "x", None), (2, "", 'a,"b"\nc'), (None, None, None)
@@ -95,6 +96,30 @@ def test_unchanged_rows_are_set_aside_by_a_broadcast_only_within_the_limit(spark
     assert not any("Broadcast" in plan for plan in plans(large_table_spark))
 
 
+def test_unchanged_rows_stay_out_of_the_shuffle_when_changes_outnumber_the_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.kinledger.broadcastIds", "400")
+    text = "concat_ws('', transform(sequence(1, 8), n -> sha2(id || '/' || n, 512))) AS text"
+    old, new = (session.range(first, first + 5000).selectExpr("id", text) for first in (0, 100))
+    with Scratch(session) as scratch:
+        with shuffling(session) as comparing:
+            changes = scratch.stage(difference(old, new, scratch))
+        with shuffling(session) as applying:
+            restored = rows_of(patched(old, changes, scratch))
+        assert changes.count() == 200 and restored == rows_of(new)
+    assert comparing.size < 5000 * 1024 / 5 and applying.rows < 5000 / 5
+
+
+def test_a_full_filter_changes_no_result_and_a_row_may_be_both_added_and_removed(spark):
+    session = spark.newSession()
+    session.conf.set("spark.kinledger.broadcastIds", "4")
+    old, new = session.range(300), session.range(100, 400)
+    mixed = literal_frame(session, [(0, -5), (0, 2), (1, -1), (1, 3), (7, 2), (8, -1)], "id bigint, _change bigint")
+    with Scratch(session) as scratch:
+        assert rows_of(patched(old, difference(old, new, scratch), scratch)) == rows_of(new)
+        assert Counter(rows_of(patched(session.range(3), mixed, scratch))) == {(1,): 3, (2,): 1, (7,): 2}
+
+
 def test_only_changed_records_travel_and_they_restore_the_whole_tables(exchange):
     exchange.deliver(1, visits=[ONE, ONE, ONE, TWO], providers=[TWO], gone=[ONE])
     exchange.deliver(2, visits=[THREE, TWO, ONE], providers=[TWO], gone=[])
