@@ -24,6 +24,8 @@ SESSION_DEFAULTS = {
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# For the tables that a run stores or stages. With Spark's default, Snappy, text takes twice the room.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": 7}
 
 
 @dataclass(frozen=True)

@@ -30,10 +30,14 @@ _OPTIONS = {
 
 @dataclass(frozen=True)
 class Dialect:
-    """A folder of UTF-8 part files, each with a header, whose times show the clocks of `time_zone`."""
+    """A folder of UTF-8 part files, each with a header, whose times show the clocks of `time_zone`.
+
+    They are written with the codec `compression`, such as 'gzip'. Reading goes by each file's ending instead.
+    """
 
     separator: str = ","
     time_zone: str = "UTC"
+    compression: str = "none"
 
     def _options(self, **changes) -> dict:
         return _OPTIONS | {"sep": self.separator, "timeZone": self.time_zone} | changes
@@ -47,7 +51,7 @@ class Dialect:
         ordered = rows.orderBy(*order) if order else rows
         observed = ordered.observe(written, F.count("*").alias("records"), checksum_of(rows.columns).alias("checksum"))
         zoned = observed.withColumns({name: as_instant(F.col(name)) for name in _timestamp_columns(rows.schema)})
-        zoned.write.options(**self._options()).csv(path)
+        zoned.write.options(**self._options(compression=self.compression)).csv(path)
         return written.get["records"], written.get["checksum"]
 
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -30,8 +30,9 @@ def session_folder(spark: SparkSession) -> OwnFolder:
 class Scratch:
     """Tables written to cut lineage or to compute something once for several readers. A `with` block discards them."""
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, **parquet_options):
         self._spark = spark
+        self._parquet_options = parquet_options
         self._folder = session_folder(spark)
         self._numbers = count()
 
@@ -44,7 +45,7 @@ class Scratch:
     def stage(self, rows: DataFrame) -> DataFrame:
         """Write the rows and read them back. Readers get column pruning, and the optimizer gets their true size."""
         path = f"{self._folder.path}/stage-{next(self._numbers)}"
-        rows.write.parquet(path)
+        rows.write.options(**self._parquet_options).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def discard(self) -> None:

@@ -18,6 +18,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from kinledger.settings import PARQUET_OPTIONS
 from kinledger.sources.files import Files, OwnFolder
 from kinledger.sources.literals import empty_frame
 
@@ -108,7 +109,7 @@ class SnapshotStore:
         base = self.current(table)
         number, layout = (base.number + 1, base.layout) if base else (1, "")
         own = OwnFolder(self.spark, self.data_folder(table), f"{number:010d}")
-        copy, writer = posixpath.basename(own.path), rows.write.mode("append").options(**options)
+        copy, writer = posixpath.basename(own.path), rows.write.mode("append").options(**PARQUET_OPTIONS | options)
         with _removing_on_error(own):
             if PARTITION in rows.columns:
                 writer.partitionBy(PARTITION).parquet(own.path)

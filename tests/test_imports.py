@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from kinledger.__main__ import main
@@ -52,6 +53,12 @@ def test_records_are_typed_and_counted_whatever_lines_they_span(store, tmp_path)
     assert rejected_records(store.spark, store.root).count() == 0
 
 
+def test_a_loaded_table_is_stored_compactly(store, tmp_path):
+    load(store, transfer(tmp_path / "one", {PARTIES: 1}, **{PARTIES: [PARTY]}))
+    files = Path(store.data_folder(PARTIES)).rglob("*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
 def test_bad_records_are_quarantined_and_their_table_keeps_its_rows(store, tmp_path):
     load(store, transfer(tmp_path / "one", {PARTIES: 1}, **{PARTIES: [PARTY]}))
     bad = [f"{PARTY},extra", "1,2", PARTY.replace("1,2", "x,2"), PARTY.replace("2020", "2021"), f"{PARTY}.5"]
