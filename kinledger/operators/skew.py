@@ -57,6 +57,24 @@ def find_heavy_keys(rows: DataFrame, column: str, limit: int) -> HeavyKeys:
     return HeavyKeys(column, tuple(value for value, _ in heaviest), tuple(shares))
 
 
+def _salts(facts: DataFrame, heavy: HeavyKeys) -> Column:
+    return heavy.salts(most=4 * shuffle_partitions(facts))
+
+
+def _with_salt(facts: DataFrame, heavy: HeavyKeys, spread_by: str) -> DataFrame:
+    return facts.withColumn("_salt", F.pmod(F.hash(spread_by), _salts(facts, heavy)))
+
+
+def placed_for_join(facts: DataFrame, heavy: HeavyKeys, spread_by: str) -> tuple[DataFrame, list[str]]:
+    """The facts partitioned as `salted_join` needs them, and the columns that place them.
+
+    A window over those columns, and any further ones, then shares the join's shuffle.
+    """
+    if not heavy:
+        return facts.repartition(heavy.column), [heavy.column]
+    return _with_salt(facts, heavy, spread_by).repartition(heavy.column, "_salt"), [heavy.column, "_salt"]
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -74,8 +92,8 @@ def salted_join(
     on = [heavy.column, *also_on]
     if not heavy:
         return facts.join(lookup, on, how)
-    salts = heavy.salts(most=4 * shuffle_partitions(facts))
-    salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    salts = _salts(facts, heavy)
+    salted = facts if "_salt" in facts.columns else _with_salt(facts, heavy, spread_by)
     if how in ("inner", "left", "left_semi", "left_anti"):
         copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     else:

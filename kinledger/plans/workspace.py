@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinledger.lineage import Once
+from kinledger.operators.latest import latest_row
 from kinledger.operators.skew import HeavyKeys, find_heavy_keys, salted_join
-from kinledger.settings import Limits
+from kinledger.operators.summaries import repeated_keys
+from kinledger.settings import PARQUET_OPTIONS, Limits
 from kinledger.sources.schemas import ROW_IDS
 from kinledger.sources.scratch import Scratch
 from kinledger.sources.tables import Sources
@@ -32,6 +34,27 @@ class Workspace:
         """Rows of a source table, hashed over all cores if it is so small that one task would do all their parsing."""
         return rows.repartition(self.spark.sparkContext.defaultParallelism, key) if self.is_small(table) else rows
 
+    def sole_and_rivals(self, table: str, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """Split rows of a source table into those known to be alone with their non-null `key`, and the rest.
+
+        Repeated keys are found on that column alone. None is known if they are too many to broadcast, or if the table
+        is so small that looking would cost more than it saves.
+        """
+        if self.is_small(table):
+            return rows.where("false"), rows
+        repeats = self.stage(repeated_keys(rows, [key]).select(key))
+        if not (count := repeats.count()):
+            return rows, rows.where("false")
+        if count > self.limits.broadcast_ids:
+            return rows.where("false"), rows
+        sides = (rows.join(F.broadcast(repeats), key, how) for how in ("left_anti", "left_semi"))
+        return tuple(side.select(rows.columns) for side in sides)
+
+    def latest(self, table: str, rows: DataFrame, key: str) -> DataFrame:
+        """Each key's row with the highest id. Where most keys have only one row, only the others are shuffled."""
+        sole, rivals = self.sole_and_rivals(table, rows, key)
+        return sole.unionByName(latest_row(self.spread(table, rivals, key), [key], [ROW_IDS[table]]))
+
     def heavy_keys(self, table: str, column: str = "referral_id") -> HeavyKeys:
         """The heavy values of a source column, counted once."""
         return self.once((table, column), lambda: self.heavy_keys_in(self.sources[table], column, table))
@@ -50,7 +73,7 @@ class Workspace:
 
     @property
     def _scratch(self) -> Scratch:
-        return self.once(Scratch, lambda: Scratch(self.spark))
+        return self.once(Scratch, lambda: Scratch(self.spark, **PARQUET_OPTIONS))
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Write rows to shared storage and read them back."""

@@ -2,7 +2,7 @@
 
 The *current* version is the highest one that is marked current and not deleted. A report is *live* if it is current and
 its referral is live. JSON is read before the shuffle that picks current versions, so a job that needs only totals and
-codes moves a few numbers per report instead of its text.
+codes moves a few numbers per report instead of its text. A job that needs everything picks them on their ids instead.
 """
 
 from collections.abc import Callable, Sequence
@@ -154,12 +154,18 @@ def highest_version(versions: DataFrame) -> DataFrame:
     return latest_row(versions, ["report_id"], ["version_id"])
 
 
-def _read_marked(run: Run, *readers: Reader) -> DataFrame:
-    marked = run.sources["visit_reports"].where("is_current AND deleted_at IS NULL AND report_id IS NOT NULL")
-    marked = run.spread("visit_reports", marked, "report_id")
+def _marked(run: Run) -> DataFrame:
+    return run.sources["visit_reports"].where("is_current AND deleted_at IS NULL AND report_id IS NOT NULL")
+
+
+def _read(versions: DataFrame, readers: Sequence[Reader]) -> DataFrame:
     for read in readers:
-        marked = read(marked)
-    return marked
+        versions = read(versions)
+    return versions
+
+
+def _read_marked(run: Run, *readers: Reader) -> DataFrame:
+    return _read(run.spread("visit_reports", _marked(run), "report_id"), readers)
 
 
 def read_current(run: Run, *readers: Reader) -> DataFrame:
@@ -169,7 +175,10 @@ def read_current(run: Run, *readers: Reader) -> DataFrame:
 
 @shared
 def _fully_read(run: Run) -> DataFrame:
-    return read_current(run, *ALL_READERS).drop("description")
+    """A referral's reports name the same people, so side by side they compress well, staged and in later shuffles."""
+    current = _read(run.latest("visit_reports", _marked(run), "report_id"), ALL_READERS)
+    unused = ("description", "version_created_at", "submitted_at", "approved_at")
+    return current.drop(*unused).sortWithinPartitions("referral_id", "report_id")
 
 
 def current_reports(run: Run, *readers: Reader) -> DataFrame:

@@ -4,13 +4,14 @@ Each aspect of a visit is a set of columns computed from the report's own row an
 therefore reads the largest table once and adds all aspects in passing, rather than joining one result per aspect.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinledger.curated.scope import condensed_holdings
 from kinledger.functions.parsing import clock_minutes, distance_miles, whole_number
 from kinledger.functions.temporal import at_second
 from kinledger.functions.text import complete_name, flag
+from kinledger.operators.skew import placed_for_join
 from kinledger.plans.run import Run, dataset
 from kinledger.records.codes import with_codes
 from kinledger.records.referrals import join_referrals, live_families, parsed_referrals, presence_digest
@@ -127,18 +128,31 @@ def visited_referrals(run: Run) -> DataFrame:
     return with_tenures(run, referrals, with_milestones=True)
 
 
+def _supervised_contents(run: Run) -> DataFrame:
+    """The current reports, fully read and with their supervisor, in the partitions where they will meet their referral.
+
+    Each current version's supervisor travels there as a row of its own, since a join would need another shuffle.
+    """
+    ids = ("referral_id", "version_id")
+    supervisors = with_supervisor(run, current_reports(run).select(*ids))
+    supervisors = supervisors.select(*ids, F.struct("supervisor_id", "supervisor_name").alias("chosen"))
+    both = report_contents(run).unionByName(supervisors, allowMissingColumns=True).dropna(subset=ids)
+    placed, place = placed_for_join(both, run.heavy_keys("visit_reports"), "version_id")
+    supervisor = F.first("chosen", ignorenulls=True).over(Window.partitionBy(*place, "version_id"))
+    reports = placed.withColumn("supervisor", supervisor).where("chosen IS NULL AND supervisor IS NOT NULL")
+    return reports.selectExpr("* EXCEPT (chosen, supervisor)", "supervisor.*")
+
+
 @dataset("visit_report_detail")
 def visit_details(run: Run) -> DataFrame:
     """One row per live report.
 
-    Current versions and their holders are found on ids and times alone, so the reports' contents are shuffled only
-    once, to meet those and the supervisors.
+    Current versions and their supervisors are found on ids alone, so the reports' contents are shuffled only once, to
+    meet those and their referral. A referral's attributes are never shuffled once per visit.
     """
-    placing = ("referral_id", "created_at", "visit_date")
     referrals = run.stage_if_large(visited_referrals(run), "service_referrals")
-    current = join_referrals(run, "visit_reports", current_reports(run).select("version_id", *placing), referrals)
-    current = with_holder(run, current).withColumns(milestones_before_visit())
-    reports = with_supervisor(run, report_contents(run).drop(*placing).join(current, "version_id"))
+    reports = join_referrals(run, "visit_reports", _supervised_contents(run), referrals)
+    reports = with_holder(run, reports).withColumns(milestones_before_visit())
     return with_visit_codes(run, reports.withColumns(attendance_flags())).selectExpr(*VISIT_COLUMNS)
 
 
