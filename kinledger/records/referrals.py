@@ -82,18 +82,26 @@ def identified_children() -> Column:
     return F.expr("filter(children, (child, i) -> array_position(children.person_id, child.person_id) = i + 1)")
 
 
+def _marked(run: Run) -> DataFrame:
+    return run.sources["service_referrals"].where("is_current AND deleted_at IS NULL AND referral_id IS NOT NULL")
+
+
+def _with_lists(versions: DataFrame, lists: Collection[str]) -> DataFrame:
+    return versions.withColumns({name: json_elements(*LISTS[name]) for name in lists})
+
+
 def _current(run: Run, lists: Collection[str]) -> DataFrame:
-    marked = run.sources["service_referrals"].where("is_current AND deleted_at IS NULL AND referral_id IS NOT NULL")
+    marked = _marked(run)
     if lists:
-        marked = run.spread("service_referrals", marked, "referral_id")
-        marked = marked.withColumns({name: json_elements(*LISTS[name]) for name in lists})
+        marked = _with_lists(run.spread("service_referrals", marked, "referral_id"), lists)
     return latest_row(marked, ["referral_id"], ["version_id"])
 
 
 @shared
 def parsed_referrals(run: Run) -> DataFrame:
     """The current referrals with all their lists, and without their long texts."""
-    return _current(run, LISTS).drop("child_details", "parent_details", "safety_issues", "notes")
+    current = run.latest("service_referrals", _marked(run), "referral_id")
+    return _with_lists(current, LISTS).drop("child_details", "parent_details", "safety_issues", "notes")
 
 
 def current_referrals(run: Run, *lists: str) -> DataFrame:

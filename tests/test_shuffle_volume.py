@@ -3,6 +3,7 @@
 import pytest
 
 from kinledger.plans.run import Run
+from kinledger.records.referrals import current_referrals
 from kinledger.records.reports import current_reports
 from kinledger.reporting.visits import visit_details
 from kinledger.sources.tables import Sources
@@ -38,6 +39,14 @@ def test_only_reports_with_several_current_versions_are_shuffled(run_over):
     assert shuffled.size < 50 * ROWS
 
 
+def test_only_referrals_with_several_current_versions_are_shuffled(run_over):
+    run = run_over(service_referrals=["greatest(id, 9) AS referral_id", f"{NOISE.format('id')} AS safety_explanation"])
+    with run.sharing(), shuffling(run.spark) as shuffled:
+        chosen = by_key(current_referrals(run), "referral_id", "version_id")
+    assert chosen == {number: number for number in range(9, ROWS)}
+    assert shuffled.size < 50 * ROWS
+
+
 @pytest.mark.parametrize("heavy_rows", [ROWS, ROWS // 10])
 def test_a_referral_is_not_shuffled_again_with_each_of_its_visits(run_over, heavy_rows):
     office = f"IF(id < 200, {NOISE.format('id')}, NULL) AS office"
