@@ -30,6 +30,13 @@ class Workspace:
         """Rows that number no more than `table`'s, marked for broadcast if it is small. Otherwise Spark chooses."""
         return F.broadcast(rows) if self.is_small(table) else rows
 
+    def counted_lookup(self, rows: DataFrame, table: str) -> DataFrame:
+        """Narrow rows that are usually far fewer than `table`'s, marked for broadcast if a count bears that out."""
+        if self.is_small(table):
+            return F.broadcast(rows)
+        rows = self.stage(rows)
+        return F.broadcast(rows) if rows.count() * len(rows.columns) < self.limits.broadcast_ids else rows
+
     def spread(self, table: str, rows: DataFrame, key: str) -> DataFrame:
         """Rows of a source table, hashed over all cores if it is so small that one task would do all their parsing."""
         return rows.repartition(self.spark.sparkContext.defaultParallelism, key) if self.is_small(table) else rows

@@ -15,12 +15,13 @@ def surplus_reports(run: Run) -> DataFrame:
     compared by its SHA-256 digest, and each report meets only its group's summary, never the other reports.
     """
     attendee_set = F.unhex(F.sha2(F.to_json(F.sort_array(distinct_attendees())), 256))
-    reports = (
-        current_reports(run, with_attendees)
-        .dropna(subset=["referral_id", "visit_date", "start_time"])
-        .withColumns({"attendee_set": attendee_set, "is_approved": F.expr(APPROVED)})
-        .select("report_id", "referral_id", "visit_date", "start_time", "report_type", "attendee_set", "is_approved")
-    )
+    slot = ["referral_id", "visit_date", "start_time"]
+    reports = current_reports(run, with_attendees).dropna(subset=slot)
+    if run.is_sharing:
+        # Staged reports are cheap to read twice, and nearly all of them are alone in their slot.
+        _, reports = run.sole_and_rivals("visit_reports", reports.withColumn("slot", F.xxhash64(*slot)), "slot")
+    reports = reports.withColumns({"attendee_set": attendee_set, "is_approved": F.expr(APPROVED)})
+    reports = reports.select("report_id", *slot, "report_type", "attendee_set", "is_approved")
     heavy = run.heavy_keys("visit_reports")
     grouped = with_windows(
         run.stage_for(heavy, reports),

@@ -38,8 +38,8 @@ from kinledger.records.reports import (
     ATTENDED,
     MISSED,
     VISIT_SECONDS,
+    current_reports,
     leg_minutes,
-    reports_of,
     unreadable_leg_fields,
     with_times,
     with_travel,
@@ -97,7 +97,7 @@ def visit_charges(run: Run) -> DataFrame:
     Times may run past midnight. One leg without a readable distance leaves the visit's miles unknown.
     """
     bounds = BillingBounds.of(run.spark)
-    reports = reports_of(run, _billed_referrals(run), with_times, with_travel)
+    reports = current_reports(run, with_times, with_travel)
     travel_minutes = sum_of_known(F.transform("legs", lambda leg: F.pmod(leg_minutes(leg), F.lit(24 * 60))))
     all_miles = F.aggregate("legs", F.lit(0.0), lambda total, leg: total + distance_miles(leg["distance"]))
     # Nine places undo the error of adding decimal distances in binary.
@@ -114,6 +114,8 @@ def visit_charges(run: Run) -> DataFrame:
     }
     billable = reports.where(f"{APPROVED} AND ({ATTENDED} OR {MISSED})").withColumns(quantities)
     billable = billable.withColumn("miles", F.expr(f"coalesce(double({exact_miles}), miles)"))
+    # The quantities are taken first, so that no leg is shuffled to meet the referral.
+    billable = join_referrals(run, "visit_reports", billable, _billed_referrals(run))
     mileage = f"IF(miles = 0, 0, {exact_miles} * rate.mile_cents)"
     per_hour = f"bigint({VISIT_SECONDS}) * rate.visit_hour_cents + {mileage} * 3600"
     # Cutting to whole half cents keeps all that rounding needs, where dividing would already round.
@@ -123,6 +125,7 @@ def visit_charges(run: Run) -> DataFrame:
         "implausible_travel": f"travel_hours > {bounds.max_travel_hours} OR travel_miles > {bounds.max_travel_miles}",
     }
     repeats = surplus_reports(run).selectExpr("report_id", "kept_report_id AS duplicate_of")
+    repeats = run.counted_lookup(repeats, "visit_reports")
     # Repeats are joined last, when the rows have shed their referral's tenures.
     priced = _priced(run, billable, cents, doubts).join(repeats, "report_id", "left")
     details = "visit_type is_virtual no_show travel_hours duplicate_of".split()

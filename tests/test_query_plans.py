@@ -9,7 +9,7 @@ from kinledger.curated.snapshots import CURATED_SNAPSHOTS, scoped_report_version
 from kinledger.operators.skew import find_heavy_keys
 from kinledger.plans.refresh import REPORTING_DATASETS
 from kinledger.plans.run import Run
-from kinledger.reporting.billing import BILLING_DATASETS
+from kinledger.reporting.billing import BILLING_DATASETS, visit_charges
 from kinledger.reporting.children import roster
 from kinledger.reporting.incidents import incident_details
 from kinledger.reporting.referrals import referral_details
@@ -60,6 +60,12 @@ def test_the_visit_dataset_reads_and_shuffles_the_contents_of_reports_once(unske
     assert len(scans(plan + plan_of(visited_referrals(unskewed_run)), "service_referrals")) <= 3
 
 
+def test_billing_shuffles_neither_legs_nor_priced_rows(unskewed_run, plan_of):
+    with unskewed_run.sharing():
+        shuffles = exchanges(plan_of(visit_charges(unskewed_run)))
+    assert shuffles and not re.findall(r"\b(?:legs|amount_cents)#", "".join(shuffles))
+
+
 def test_the_roster_parses_the_history_once(unskewed_run, plan_of):
     assert len(scans(plan_of(roster(unskewed_run)), "service_referrals")) == 1
 

@@ -3,6 +3,7 @@
 import pytest
 
 from kinledger.plans.run import Run
+from kinledger.quality.duplicates import surplus_reports
 from kinledger.records.referrals import current_referrals
 from kinledger.records.reports import current_reports
 from kinledger.reporting.visits import visit_details
@@ -61,3 +62,13 @@ def test_a_referral_is_not_shuffled_again_with_each_of_its_visits(run_over, heav
         lengths = rows_of(visits.selectExpr("report_id", "length(service_type)", "supervisor_name"))
     assert sorted(lengths) == [(number, 2048, " ") for number in range(ROWS)]
     assert shuffled.size < 400 * ROWS
+
+
+def test_reports_that_are_alone_in_their_slot_are_not_compared(run_over):
+    slot = ["greatest(id, 1) AS referral_id", "DATE '2024-05-01' AS visit_date", "'10:00:00' AS start_time"]
+    run = run_over(visit_reports=["id AS report_id", *slot, f"{NOISE.format('greatest(id, 1)')} AS report_type"])
+    with run.sharing():
+        current_reports(run)
+        with shuffling(run.spark) as shuffled:
+            assert rows_of(surplus_reports(run)) == [(1, 1, 0, 2)]
+    assert shuffled.size < 50 * ROWS
