@@ -53,8 +53,9 @@ def repeated_locations(run: Run) -> DataFrame:
 def contracted_referral_versions(run: Run) -> DataFrame:
     """Every version held by a contracted organization, with service flags and its rank among the kept versions."""
     versions = run.sources["service_referrals"]
+    # A referral's versions repeat its long texts, so side by side they take far less room in the shuffle.
     ranked = with_windows(
-        held_by_contracted(run, versions),
+        held_by_contracted(run, versions).sortWithinPartitions("referral_id"),
         run.heavy_keys("service_referrals"),
         ["version_id"],
         version_rank=running_sum("1"),

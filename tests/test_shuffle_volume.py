@@ -2,6 +2,7 @@
 
 import pytest
 
+from kinledger.curated.snapshots import contracted_referral_versions
 from kinledger.plans.run import Run
 from kinledger.quality.duplicates import surplus_reports
 from kinledger.records.referrals import current_referrals
@@ -72,3 +73,12 @@ def test_reports_that_are_alone_in_their_slot_are_not_compared(run_over):
         with shuffling(run.spark) as shuffled:
             assert rows_of(surplus_reports(run)) == [(1, 1, 0, 2)]
     assert shuffled.size < 50 * ROWS
+
+
+def test_the_texts_that_versions_repeat_take_little_room_in_the_shuffle(run_over):
+    notes = f"{NOISE.format('id % 1000')} AS notes"
+    run = run_over(service_referrals=["id % 1000 AS referral_id", f"{PROVIDER} AS org_id", notes])
+    with shuffling(run.spark) as shuffled:
+        ranks = by_key(run.publish(contracted_referral_versions), "version_id", "version_rank")
+    assert ranks == {number: number // 1000 + 1 for number in range(ROWS)}
+    assert shuffled.size < 1000 * ROWS
