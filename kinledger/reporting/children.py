@@ -103,17 +103,11 @@ def with_first_visits(run: Run, children: DataFrame, how: str) -> DataFrame:
     """Join children to the first approved report of their referral that names them exactly, and the first attended one.
 
     Reports are reduced to one row per name before they meet the children, so a referral with a huge number of reports
-    never reaches the join. The report type is a key of the first reduction, as picking a text would force a sort.
+    never reaches the join.
     """
-    per_type = (
-        current_reports(run, with_attendee_digests)
-        .where(APPROVED)
-        .withColumn("name", F.explode("name_digests"))
-        .groupBy("referral_id", "name", "report_type")
-        .agg(*(F.min_by(name, "report_id").alias(name) for name in ("report_id", "visit_date", "is_virtual")))
-    )
+    mentions = current_reports(run, with_attendee_digests).where(APPROVED).withColumn("name", F.explode("name_digests"))
     attended_id = f"IF({ATTENDED}, report_id, NULL)"
-    firsts = per_type.groupBy("referral_id", "name").agg(
+    firsts = mentions.groupBy("referral_id", "name").agg(
         F.expr("min(report_id) AS first_report_id"),
         F.expr("min_by(visit_date, report_id) AS first_report_date"),
         F.expr(f"min_by(IF({ATTENDED}, 'Attended', report_type), report_id) AS first_report_status"),

@@ -7,6 +7,7 @@ from kinledger.plans.run import Run
 from kinledger.quality.duplicates import surplus_reports
 from kinledger.records.referrals import current_referrals
 from kinledger.records.reports import current_reports
+from kinledger.reporting.children import with_first_visits
 from kinledger.reporting.visits import visit_details
 from kinledger.sources.tables import Sources
 from tests.comparison import by_key, rows_of
@@ -82,3 +83,14 @@ def test_the_texts_that_versions_repeat_take_little_room_in_the_shuffle(run_over
         ranks = by_key(run.publish(contracted_referral_versions), "version_id", "version_rank")
     assert ranks == {number: number // 1000 + 1 for number in range(ROWS)}
     assert shuffled.size < 1000 * ROWS
+
+
+def test_first_visits_take_one_shuffle_of_the_names(run_over):
+    attendees = "to_json(array(named_struct('firstName', 'Ana', 'lastName', 'Moss'))) AS attendees"
+    run = run_over(visit_reports=["id AS report_id", "id AS referral_id", "'approved' AS state", attendees])
+    children = run.spark.range(2).selectExpr("id AS referral_id", "'Ana' AS first_name", "'Moss' AS last_name")
+    with run.sharing():
+        firsts = with_first_visits(run, run.stage(children), "left")
+        with shuffling(run.spark) as shuffled:
+            assert by_key(firsts, "referral_id", "first_report_id") == {0: 0, 1: 1}
+    assert shuffled.rows < 1.5 * ROWS
