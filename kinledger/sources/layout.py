@@ -11,7 +11,7 @@ from kinledger.sources.store import PARTITION
 _NULL_PARTITION = "none"
 # A page is the least that a lookup can read. Parquet's own limit is ten times this.
 _PAGE_ROWS = 2000
-# Bloom filters are sized for this many distinct keys in a row group.
+# Bloom filters are sized for up to this many distinct keys in a row group, and shrink in one that has fewer.
 _KEYS_PER_ROW_GROUP = 200_000
 
 
@@ -19,7 +19,7 @@ _KEYS_PER_ROW_GROUP = 200_000
 class Layout:
     """The lookups that a table serves: by the columns `keys`, and by `partition`, a name with its SQL text expression.
 
-    Each partition value has its own folder, which costs the one shuffle. Keys cost only a sort inside each task:
+    Each partition value has its own folder. Folders and keys cost only a sort inside each task, and no shuffle:
     Parquet then rules out row groups by dictionary or Bloom filter, and pages by their bounds. Keys with few values go
     first, so that the next key rises over many pages before it starts again.
     """
@@ -39,14 +39,15 @@ class Layout:
         return None
 
     def arranged(self, rows: DataFrame) -> DataFrame:
-        """The rows as they should be written. Rebalancing gives a small partition one file, and a huge one many."""
+        """The rows as they should be written. A task writes one file for each partition that it has rows of."""
         if not self.partition:
             return rows.sortWithinPartitions(*self.keys) if self.keys else rows
         placed = rows.withColumn(PARTITION, F.coalesce(F.expr(self.partition[1]), F.lit(_NULL_PARTITION)))
-        return placed.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, *self.keys)
+        return placed.sortWithinPartitions(PARTITION, *self.keys)
 
     def parquet_options(self) -> dict[str, object]:
-        options: dict[str, object] = {"parquet.page.row.count.limit": _PAGE_ROWS} if self.keys else {}
+        for_keys = {"parquet.page.row.count.limit": _PAGE_ROWS, "parquet.bloom.filter.adaptive.enabled": True}
+        options: dict[str, object] = for_keys if self.keys else {}
         for key in self.keys:
             options[f"parquet.bloom.filter.enabled#{key}"] = True
             options[f"parquet.bloom.filter.expected.ndv#{key}"] = _KEYS_PER_ROW_GROUP

@@ -2,7 +2,7 @@
 
 import pytest
 
-from kinledger.curated.snapshots import contracted_referral_versions
+from kinledger.curated.snapshots import contracted_referral_versions, scoped_report_versions
 from kinledger.plans.run import Run
 from kinledger.quality.duplicates import surplus_reports
 from kinledger.records.referrals import current_referrals
@@ -94,3 +94,12 @@ def test_first_visits_take_one_shuffle_of_the_names(run_over):
         with shuffling(run.spark) as shuffled:
             assert by_key(firsts, "referral_id", "first_report_id") == {0: 0, 1: 1}
     assert shuffled.rows < 1.5 * ROWS
+
+
+def test_reports_reach_their_month_folders_without_a_shuffle(run_over):
+    day = "add_months(DATE '2024-01-15', int(id % 4)) AS visit_date"
+    run = run_over(visit_reports=["id AS referral_id", day, f"{NOISE.format('id')} AS description"])
+    with shuffling(run.spark) as shuffled:
+        assert run.publish(scoped_report_versions).count() == ROWS
+    assert list(run.store.current(scoped_report_versions.name).folders) == [f"2024-0{month}" for month in range(1, 5)]
+    assert shuffled.size < 50 * ROWS
